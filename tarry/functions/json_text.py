@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _STRING_LITERAL = r'"((?:[^"\\]++|\\.)*+)"'
+_WELL_FORMED_CONTENT = r'(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+'
+# A field name, a string value or a run of digits; the groups hold what an outline keeps of each.
+_TOKEN = rf'("{_WELL_FORMED_CONTENT}"\s*+:)|("){_WELL_FORMED_CONTENT}(")|([1-9])[0-9]++'
 
 
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -40,6 +43,14 @@ def text_fields(text: Column, names: Sequence[str]) -> Column:
     return _parse_one(text, f"struct<{fields}>", names[0])
 
 
+def outline(text: Column) -> Column:
+    """Empty the string values of JSON text and shorten its numbers, without parsing it.
+
+    Field names, value types and syntax errors all stay, and most texts come out alike.
+    """
+    return F.regexp_replace(text, _TOKEN, "$1$2$3$4")
+
+
 def field_types(text: Column) -> Column:
     """List a JSON object's top-level fields as structs of `field_name` and `json_type`.
 

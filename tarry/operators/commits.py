@@ -59,7 +59,7 @@ def discontinuities(commits: DataFrame) -> DataFrame:
         with_running(
             commits.select("*", _hour_of("committed_at")),
             PARTITION,
-            block="hour_start_ms",
+            block=["hour_start_ms"],
             order=_COMMIT_ORDER,
             expected_offset=previous("until_offset"),
         )
@@ -113,7 +113,7 @@ def _with_deliveries(selected: DataFrame, messages: DataFrame, commits: DataFram
         with_running(
             among_edges(selected.distinct()),
             PARTITION,
-            block="block",
+            block=["block"],
             order=["msg_offset", "is_message"],
             summary_rows=among_edges(messages.select(*POSITION)),
             open_commits=sum_before("commit_step"),

@@ -1,15 +1,20 @@
 """Connected components and PageRank as iterated joins. Only a few numbers leave the cluster."""
 
+from itertools import pairwise
+
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tarry.functions.clock import bucket
 from tarry.operators.skew import fits_broadcast, join_lookup
+from tarry.session import overridden
 from tarry.workspace import cut_lineage, materialize
 
 _STEPS_PER_CYCLE = 12
+_RESIDUALS = [f"residual_{step}" for step in range(_STEPS_PER_CYCLE + 1)]
 _EDGES_PER_LANE = 250_000
+_LANE = ["id", "lane"]
 
 
 def _is_forest_of_stars(edges: DataFrame) -> bool:
@@ -33,7 +38,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     ends = F.greatest(*links.columns).alias("node"), F.least(*links.columns).alias("parent")
     edges = cut_lineage(links.select(*ends).where(F.col("node") != F.col("parent")).distinct())
-    small = fits_broadcast(edges)
+    small = fits_broadcast(edges, as_widest=True)
 
     def with_least_parent_of(edges: DataFrame, end: str, other_end: str) -> DataFrame:
         least = edges.groupBy(F.col("node").alias(end)).agg(F.min("parent").alias("least"))
@@ -52,48 +57,77 @@ def connected_components(links: DataFrame) -> DataFrame:
     return edges.withColumnRenamed("parent", "root")
 
 
-def _weighted_sum(columns: list[str], weights: np.ndarray) -> Column:
-    return sum(F.col(name) * float(weight) for name, weight in zip(columns, weights, strict=True))
+def _weighted_sum(weights: np.ndarray) -> Column:
+    terms = zip(_RESIDUALS, weights.tolist(), strict=True)
+    return F.expr(" + ".join(f"{name} * {weight!r}D" for name, weight in terms))
 
 
-def _push(state: DataFrame, routes: DataFrame, source: str, target: str) -> DataFrame:
-    """Send every node's `source` value along its edges; what arrives is the column `target`."""
-    own = [name for name in state.columns if name != "id"]
-    return (
-        state.withColumn("lane", F.explode(F.sequence(F.lit(0), F.col("lanes") - 1)))
-        .join(routes, ["id", "lane"])
-        .groupBy(F.col("to_id").alias("id"))
-        .agg(
-            *(F.max(F.when(F.col("stays"), F.col(name))).alias(name) for name in own),
-            F.sum(F.col(source) * F.col("share")).alias(target),
-        )
-    )
-
+def _run_cycle(state: DataFrame, routes: DataFrame) -> DataFrame:
+    """Send each node's residual along its routes, again and again, keeping what arrives each time.
 
-def _extrapolate(state: DataFrame, residuals: list[str]) -> tuple[DataFrame, float]:
+    A node's earlier columns travel on the route by which it `stays`. The steps are one statement
+    because a chain of DataFrame calls would have the growing plan analysed after every call.
+    """
+    query = "{state}"
+    for step, (source, target) in enumerate(pairwise(_RESIDUALS), start=1):
+        own = ["lanes", "mass", *_RESIDUALS[:step]]
+        kept = ", ".join(f"max(if(stays, {name}, NULL)) AS {name}" for name in own)
+        query = f"""(
+            SELECT to_id AS id, {kept}, sum({source} * share) AS {target}
+            FROM (SELECT *, explode(sequence(0, lanes - 1)) AS lane FROM {query})
+            JOIN {{routes}} USING (id, lane)
+            GROUP BY to_id
+        )"""
+    return cut_lineage(state.sparkSession.sql(query, state=state, routes=routes))
+
+
+def _extrapolate(state: DataFrame) -> tuple[DataFrame, float]:
     """Mix a cycle's iterates so that their residuals cancel (reduced-rank extrapolation).
 
     Returns the new state and its residual's absolute sum. The mix is used only if it beats the
     last iterate, so convergence is never slower than without it.
     """
-    rows, columns = np.triu_indices(len(residuals))
-    products = (f"sum({residuals[i]} * {residuals[j]})" for i, j in zip(rows, columns, strict=True))
-    gram = np.zeros((len(residuals), len(residuals)))
-    gram[rows, columns] = gram[columns, rows] = state.selectExpr(*products).first()
+    size = len(_RESIDUALS)
+    products = (F.expr(f"sum(col * {name})") for name in _RESIDUALS)
+    by_step = state.select(F.posexplode(F.array(*_RESIDUALS)), *_RESIDUALS).groupBy("pos")
+    gram = np.array(sorted(by_step.agg(*products).collect()))[:, 1:]
     ridge = np.diag(np.maximum(np.diag(gram), 1e-16 * gram.max()) * 1e-14)
-    mix = np.linalg.solve(gram + ridge, np.ones(len(residuals)))
-    choices = [np.eye(len(residuals))[-1], mix / mix.sum()]
-    errors = state.agg(*(F.sum(F.abs(_weighted_sum(residuals, c))) for c in choices)).first()
+    mix = np.linalg.solve(gram + ridge, np.ones(size))
+    choices = [np.eye(size)[-1], mix / mix.sum()]
+    errors = state.agg(*(F.sum(F.abs(_weighted_sum(choice))) for choice in choices)).first()
     best = int(np.nanargmin(errors))
     mixed = state.select(
         "id",
         "lanes",
-        (F.col("mass") + _weighted_sum(residuals, 1 - np.cumsum(choices[best]))).alias("mass"),
-        _weighted_sum(residuals, choices[best]).alias(residuals[0]),
+        (F.col("mass") + _weighted_sum(1 - np.cumsum(choices[best]))).alias("mass"),
+        _weighted_sum(choices[best]).alias(_RESIDUALS[0]),
     )
     return mixed, errors[best]
 
 
+def _settle(nodes: DataFrame, routes: DataFrame, share_left: float) -> DataFrame:
+    """Give each node the `mass` that has passed it once only `share_left` is still in flight.
+
+    The routes are laid out once, or broadcast if they are small, and every step joins them as
+    they lie. Planning each step anew would only cost time, so that is switched off.
+    """
+    in_flight = node_count = nodes.count()
+    fixed_layout = {
+        "spark.sql.adaptive.enabled": "false",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.shuffle.partitions": str(routes.count() // _EDGES_PER_LANE + 2),
+    }
+    state = nodes.select("id", "lanes", F.lit(0.0).alias("mass"), F.lit(1.0).alias(_RESIDUALS[0]))
+    with overridden(nodes.sparkSession, fixed_layout):
+        if fits_broadcast(routes):
+            routes = F.broadcast(routes)
+        else:
+            routes = cut_lineage(routes.repartition(*_LANE).sortWithinPartitions(*_LANE))
+        while in_flight > share_left * node_count:
+            state, in_flight = _extrapolate(_run_cycle(state, routes))
+    return state.select("id", "mass")
+
+
 def page_rank(
     nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10
 ) -> DataFrame:
@@ -121,12 +155,5 @@ def page_rank(
         F.lit(False).alias("stays"),
     )
     routes = materialize(outgoing.union(nodes.select("id", F.lit(0), "id", F.lit(0), F.lit(True))))
-
-    residuals = [f"residual_{step}" for step in range(_STEPS_PER_CYCLE + 1)]
-    state = nodes.select("id", "lanes", F.lit(0.0).alias("mass"), F.lit(1.0).alias(residuals[0]))
-    in_flight = node_count = nodes.count()
-    while 2 * in_flight / (1 - damping) > tolerance * node_count:
-        for source, target in zip(residuals, residuals[1:], strict=False):
-            state = _push(state, routes, source, target)
-        state, in_flight = _extrapolate(cut_lineage(state), residuals)
-    return state.select("id", (F.col("mass") / state.agg(F.sum("mass")).scalar()).alias("score"))
+    mass = _settle(nodes, routes, share_left=tolerance * (1 - damping) / 2)
+    return mass.select("id", (F.col("mass") / mass.agg(F.sum("mass")).scalar()).alias("score"))

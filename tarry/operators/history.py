@@ -5,11 +5,14 @@ from pyspark.sql import functions as F
 
 from tarry.functions.clock import DAY_MS, MINUTE_MS, bucket, floor_to, utc_date
 from tarry.functions.store_text import dwell_key
+from tarry.operators.dwell import gaps
 from tarry.operators.lateness import with_stretch
 from tarry.operators.marginal import with_added_dwell
 from tarry.operators.running import following, sum_before, with_running
+from tarry.operators.skew import join_lookup, prefilter
 from tarry.operators.visits import dwell_of_subsets, merge_spans, time_cells
 from tarry.settings import GAP_MS, KEY
+from tarry.workspace import materialize
 
 VISIT_KEY = [*KEY, "start_ms"]
 _AS_OF_BLOCK_US = 30 * MINUTE_MS * 1_000
@@ -32,7 +35,7 @@ def running_totals(pings: DataFrame, gap_ms: int = GAP_MS) -> DataFrame:
     return with_running(
         per_batch,
         KEY,
-        block="stretch",
+        block=["stretch"],
         order=["batch_id"],
         earlier_ms=sum_before("added_ms"),
         next_batch_id=following("batch_id"),
@@ -71,41 +74,45 @@ def daily_snapshots(pings: DataFrame, gap_ms: int = GAP_MS) -> DataFrame:
     )
 
 
+def _rises(pings: DataFrame, gap_ms: int) -> DataFrame:
+    """List what each time adds to its store key: as it was received, and as it is dated."""
+    first_receipts = pings.groupBy(*KEY, "event_ms").agg(
+        F.min(F.unix_micros("received_at")).alias("moment_us")
+    )
+    known = with_added_dwell(first_receipts, KEY, ["moment_us", "event_ms"], gap_ms).select(
+        dwell_key().alias("store_key"), "moment_us", F.col("added_ms").alias("known_rise")
+    )
+    settled = gaps(pings, gap_ms).select(
+        dwell_key().alias("store_key"),
+        F.try_multiply("event_ms", F.lit(1_000)).alias("moment_us"),
+        F.col("counted_ms").alias("settled_rise"),
+    )
+    rises = known.unionByName(settled.dropna(), allowMissingColumns=True)
+    return rises.withColumn("is_request", F.lit(False))
+
+
 def totals_as_of(lookups: DataFrame, pings: DataFrame, gap_ms: int = GAP_MS) -> DataFrame:
     """Answer each past request twice: from the pings received by then, and those dated by then.
 
     Requests are sorted in among their key's rises in dwell and read off a running sum, so a
     much-requested key with many pings costs their sum and not their product.
     """
-    bases = F.create_map(
-        F.lit("known"), "received_us", F.lit("settled"), F.try_multiply("event_ms", F.lit(1_000))
-    )
-    arrivals = (
-        pings.groupBy(*KEY, "event_ms")
-        .agg(F.min(F.unix_micros("received_at")).alias("received_us"))
-        .select(*KEY, "event_ms", F.explode(bases).alias("basis", "moment_us"))
-        .where(F.col("moment_us").isNotNull())
-    )
-    rises = with_added_dwell(arrivals, [*KEY, "basis"], ["moment_us", "event_ms"], gap_ms).select(
-        dwell_key().alias("store_key"),
-        "moment_us",
-        F.lit(False).alias("is_request"),
-        F.when(F.col("basis") == "known", F.col("added_ms")).alias("known_rise"),
-        F.when(F.col("basis") == "settled", F.col("added_ms")).alias("settled_rise"),
-    )
     question = ["store_key", "moment_us"]
     requests = lookups.withColumn("moment_us", F.unix_micros("requested_at"))
     questions = requests.select(*question, F.lit(True).alias("is_request")).dropna().distinct()
-    timeline = rises.unionByName(questions, allowMissingColumns=True)
+    pings = prefilter(pings, [dwell_key()], lookups.select("store_key"))
+    timeline = _rises(pings, gap_ms).unionByName(questions, allowMissingColumns=True)
     answers = with_running(
         timeline.withColumn("block", bucket("moment_us", _AS_OF_BLOCK_US)),
         ["store_key"],
-        block="block",
+        block=["block"],
         order=["moment_us", "is_request"],
         known_ms=sum_before("known_rise"),
         settled_ms=sum_before("settled_rise"),
     ).where("is_request")
-    return requests.join(answers, question, "left").select("request_id", "known_ms", "settled_ms")
+    answers = materialize(answers.select(*question, "known_ms", "settled_ms"))
+    answered = join_lookup(requests, answers, question, spread_by="request_id")
+    return answered.select("request_id", "known_ms", "settled_ms")
 
 
 def page_days(pings: DataFrame, subsets: dict[str, Column], gap_ms: int = GAP_MS) -> DataFrame:

@@ -15,7 +15,7 @@ from tarry.functions.gaps import counted
 from tarry.operators.estimates import exact_median
 from tarry.operators.marginal import with_added_dwell
 from tarry.operators.running import max_before, max_before_ties, min_before, with_running
-from tarry.operators.skew import join_lookup
+from tarry.operators.skew import crowded_keys, join_lookup, prefilter, with_lanes
 from tarry.operators.visits import dwell_of_subsets
 from tarry.settings import GAP_MS, KEY, RETENTION_MS
 from tarry.workspace import materialize
@@ -53,7 +53,7 @@ def marked_deliveries(pings: DataFrame, *keep: str) -> DataFrame:
     return with_running(
         pings.groupBy(*DELIVERY, "stretch", *keep).agg(F.count("*").alias("copies")),
         KEY,
-        block="stretch",
+        block=["stretch"],
         order=["batch_id"],
         summary_rows=pings,
         mark_ms=max_before_ties("event_ms"),
@@ -73,12 +73,23 @@ def first_deliveries(pings: DataFrame) -> DataFrame:
 
 
 def per_ping_lateness(pings: DataFrame) -> DataFrame:
-    """Measure how far each ping lies behind the newest time its key had delivered before it."""
+    """Measure how far each ping lies behind the newest time its key had delivered before it.
+
+    Every copy keeps its row here, so a crowded stretch is cut further, by batch and ping id.
+    """
+    pings, stretch = with_stretch(pings), [*KEY, "stretch"]
+    ids = F.min("ping_id").alias("first_id"), F.max("ping_id").alias("last_id")
+    blocked = with_lanes(pings, stretch, crowded_keys(pings, stretch, *ids)).withColumns(
+        {
+            "crowded_batch": F.when(F.col("lanes") > 1, F.col("batch_id")).otherwise(0),
+            "lane": F.zeroifnull(F.width_bucket("ping_id", "first_id", "last_id", "lanes")),
+        }
+    )
     behind = F.col("prior_max_ms") - F.col("event_ms")
     return with_running(
-        with_stretch(pings),
+        blocked,
         KEY,
-        block="stretch",
+        block=["stretch", "crowded_batch", "lane"],
         order=["batch_id", "ping_id"],
         prior_max_ms=max_before("event_ms"),
     ).select(
@@ -140,7 +151,7 @@ def explain_pings(pings: DataFrame, gap_ms: int = GAP_MS) -> DataFrame:
     explained = with_running(
         with_stretch(with_added_dwell(firsts, KEY, order, gap_ms)),
         KEY,
-        block="stretch",
+        block=["stretch"],
         order=order,
         summary_rows=with_stretch(pings),
         newest_ms=max_before("event_ms"),
@@ -209,6 +220,29 @@ def expired_pings(pings: DataFrame, retention_ms: int = RETENTION_MS) -> DataFra
     )
 
 
+def backfill_expired(pings: DataFrame, expired: DataFrame, gap_ms: int = GAP_MS) -> DataFrame:
+    """Give the `recovered_ms` by which a side table of expired pings raises each key's total.
+
+    A ping's effect depends only on the times within a gap of it, so just the cells around
+    expired pings are shuffled. A time was lost if even its first delivery expired.
+    """
+    cell = bucket("event_ms", gap_ms)
+    around = expired.select(*KEY, F.explode(F.sequence(cell - 1, cell + 1)).alias("cell"))
+    firsts = (
+        prefilter(pings, [*KEY, cell], around)
+        .groupBy(*KEY, "event_ms")
+        .agg(F.min("batch_id").alias("batch_id"))
+        .join(expired.select(*DELIVERY, F.lit(1).alias("lost")).distinct(), DELIVERY, "left")
+    )
+    subsets = {"before_ms": F.col("lost").isNull(), "after_ms": F.lit(True)}
+    return (
+        dwell_of_subsets(firsts, subsets, {"recovered_times": F.col("lost")}, gap_ms=gap_ms)
+        .where(F.col("recovered_times") > 0)
+        .withColumn("recovered_ms", F.col("after_ms") - F.col("before_ms"))
+        .select(*KEY, "recovered_times", "recovered_ms")
+    )
+
+
 def dwell_under_retention(
     pings: DataFrame, retention_ms: int = RETENTION_MS, gap_ms: int = GAP_MS
 ) -> DataFrame:

@@ -33,14 +33,14 @@ def _number_arrivals(pings: DataFrame, gap_ms: int) -> DataFrame:
     deliveries = with_running(
         pings.select(*DELIVERY, "stretch").distinct(),
         KEY,
-        block="stretch",
+        block=["stretch"],
         order=_ARRIVAL,
         summary_rows=pings,
         newest_ms=max_before("event_ms"),
     ).withColumn("inserts", in_order.cast("long"))
     inserted = F.zeroifnull("inserted")
     return with_running(
-        deliveries, KEY, block="stretch", order=_ARRIVAL, inserted=sum_before("inserts")
+        deliveries, KEY, block=["stretch"], order=_ARRIVAL, inserted=sum_before("inserts")
     ).select(
         *KEY,
         "event_ms",
@@ -66,7 +66,7 @@ def _assign_generations(arrivals: DataFrame, retention_ms: int) -> DataFrame:
         with_running(
             timeline,
             KEY,
-            block="hour",
+            block=["hour"],
             order=["event_ms", "is_time"],
             purges_survived=max_before("purge_no"),
         )

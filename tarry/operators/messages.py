@@ -127,13 +127,13 @@ def time_spellings(messages: DataFrame, lenient: bool = False) -> DataFrame:
 def field_drift(messages: DataFrame) -> DataFrame:
     """Count messages per day, top-level JSON field and value type.
 
-    Messages are counted per set of fields first, so only those few sets are taken apart.
+    Messages are counted per outline first, so only those few outlines are parsed.
     """
     expected = F.col("field_name").isin(*RECORD_FIELDS) & (F.col("json_type") == "string")
     return (
-        messages.groupBy(_append_day(), json_text.field_types(F.col("msg_value")).alias("fields"))
+        messages.groupBy(_append_day(), json_text.outline(F.col("msg_value")).alias("outline"))
         .agg(F.count_distinct(*POSITION).alias("messages"))
-        .select("append_day", F.inline("fields"), "messages")
+        .select("append_day", F.inline(json_text.field_types(F.col("outline"))), "messages")
         .groupBy("append_day", "field_name", "json_type")
         .agg(F.sum("messages").alias("messages"))
         .withColumn("expected", expected)

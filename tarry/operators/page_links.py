@@ -25,7 +25,7 @@ def _moves(pings: DataFrame, gap_ms: int) -> DataFrame:
     pause = F.col("start_ms") - F.col("before.end_ms")
     return (
         with_running(
-            visits, ["mac"], block="hour", order=["start_ms", "id"], before=previous("visit")
+            visits, ["mac"], block=["hour"], order=["start_ms", "id"], before=previous("visit")
         )
         .where((F.col("before.id") != F.col("id")) & (pause <= gap_ms))
         .select(

@@ -80,7 +80,7 @@ def following(column: str) -> Measure:
 def with_running(
     rows: DataFrame,
     keys: Sequence[str],
-    block: str,
+    block: Sequence[str],
     order: Sequence[str],
     summary_rows: DataFrame | None = None,
     **measures: Measure,
@@ -89,27 +89,27 @@ def with_running(
 
     Args:
         keys: Columns that are never null.
-        block: A column that never falls as `order` rises. The result is partitioned by `keys`
+        block: Columns that never fall as `order` rises. The result is partitioned by `keys`
             and `block`, so a grouping that includes them needs no further shuffle.
         summary_rows: Cheaper rows that give the same block summaries, such as the table from
             which `rows` were de-duplicated. Its blocks shrink before they are shuffled.
     """
     row_order = F.struct(*order) if len(order) > 1 else F.col(order[0])
-    within = Window.partitionBy(*keys, block).orderBy(*order)
-    across = Window.partitionBy(*keys).orderBy(block)
+    within = Window.partitionBy(*keys, *block).orderBy(*order)
+    across = Window.partitionBy(*keys).orderBy(*block)
     carried = (
         (rows if summary_rows is None else summary_rows)
-        .groupBy(*keys, block)
+        .groupBy(*keys, *block)
         .agg(*(m.summarise(m.column, row_order).alias(name) for name, m in measures.items()))
         .select(
             *keys,
-            block,
+            *block,
             *(m.scan(name, across).alias(f"carried_{name}") for name, m in measures.items()),
         )
     )
     return (
         rows.withColumns({name: m.scan(m.column, within) for name, m in measures.items()})
-        .join(carried, [*keys, block])
+        .join(carried, [*keys, *block])
         .withColumns(
             {name: m.merge(F.col(name), F.col(f"carried_{name}")) for name, m in measures.items()}
         )

@@ -2,17 +2,20 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-BROADCAST_LIMIT_SETTING = "spark.tarry.broadcastLimitBytes"
-_BROADCAST_LIMIT_BYTES = 32 << 20
-# A key is hot if it holds one row in this many, so there are at most this many hot keys.
-_HOT_ONE_IN = 1_000
-_SALTS = 512
+# Session settings, with their defaults.
+BROADCAST_LIMIT_SETTING, _BROADCAST_LIMIT_BYTES = "spark.tarry.broadcastLimitBytes", 32 << 20
+LANE_ROWS_SETTING, _LANE_ROWS = "spark.tarry.rowsPerLane", 50_000
+_MAX_CROWDED_KEYS = 100_000
 
 
-def heavy_keys(rows: DataFrame, keys: Sequence[str], one_in: int = _HOT_ONE_IN) -> DataFrame:
+def _setting(rows: DataFrame, name: str, default: int) -> int:
+    return int(rows.sparkSession.conf.get(name, str(default)))
+
+
+def heavy_keys(rows: DataFrame, keys: Sequence[str], one_in: int) -> DataFrame:
     """Return the keys that hold at least one row in `one_in`, with `key_rows` and `all_rows`."""
     return (
         rows.groupBy(*keys)
@@ -22,11 +25,53 @@ def heavy_keys(rows: DataFrame, keys: Sequence[str], one_in: int = _HOT_ONE_IN)
     )
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Measure whether `rows`, uncompressed, are under the session's broadcast limit."""
-    limit = int(rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(_BROADCAST_LIMIT_BYTES)))
-    size = rows.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
-    return (size or 0) <= limit
+def crowded_keys(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
+    """Find the keys with too many rows for one task, and the number of `lanes` that each needs.
+
+    A lane takes at least a 100,000th of all rows and keys are given by their hash, so the result
+    is at most 100,000 rows of fixed width, however large `rows` and their keys are.
+    """
+    share = rows.agg(F.count("*") / _MAX_CROWDED_KEYS).scalar()
+    lane_rows = F.greatest(share, F.lit(_setting(rows, LANE_ROWS_SETTING, _LANE_ROWS)))
+    return (
+        rows.groupBy(F.xxhash64(*keys).alias("key_hash"))
+        .agg(F.count("*").alias("key_rows"), *aggregates)
+        .withColumn("lanes", F.ceil(F.col("key_rows") / lane_rows))
+        .where(F.col("lanes") > 1)
+        .drop("key_rows")
+    )
+
+
+def with_lanes(rows: DataFrame, keys: Sequence[str], crowded: DataFrame) -> DataFrame:
+    """Add the columns of `crowded_keys`. Other keys get one lane, and null aggregates."""
+    return (
+        rows.withColumn("key_hash", F.xxhash64(*keys))
+        .join(F.broadcast(crowded), "key_hash", "left")
+        .fillna({"lanes": 1})
+        .drop("key_hash")
+    )
+
+
+def fits_broadcast(rows: DataFrame, as_widest: bool = False) -> bool:
+    """Measure whether `rows`, uncompressed, are under the session's broadcast limit.
+
+    With `as_widest` every row counts as much as the widest, for values that are yet to move.
+    """
+    width = F.octet_length(F.to_json(F.struct("*")))
+    size = rows.agg(F.count("*") * F.max(width) if as_widest else F.sum(width)).first()[0]
+    return (size or 0) <= _setting(rows, BROADCAST_LIMIT_SETTING, _BROADCAST_LIMIT_BYTES)
+
+
+def prefilter(rows: DataFrame, values: Sequence[Column | str], wanted: DataFrame) -> DataFrame:
+    """Drop, before any shuffle, the rows whose `values` are not a row of `wanted`.
+
+    This only saves work. Values are compared by hash, so a few others may stay, and all rows
+    stay if there are too many wanted values to broadcast.
+    """
+    hashes = wanted.select(F.xxhash64(*wanted.columns).alias("wanted")).distinct()
+    if not fits_broadcast(hashes):
+        return rows
+    return rows.join(F.broadcast(hashes), F.xxhash64(*values) == F.col("wanted"), "left_semi")
 
 
 def join_lookup(
@@ -38,17 +83,15 @@ def join_lookup(
 ) -> DataFrame:
     """Left-join `rows`, which may be skewed, to a `lookup` with one row per key.
 
-    A lookup that is measured to be small is broadcast. Otherwise the hot keys' rows are salted
-    by their `spread_by` column, and only those keys' lookup rows are repeated for every salt.
-    A caller that joins many lookups of one size can measure once and pass `small`.
+    A lookup that is measured to be small is broadcast. Otherwise a crowded key's rows, a null
+    key's too, are dealt to lanes by their `spread_by` column, and its lookup row is repeated for
+    every lane. A caller that joins many lookups of one size can measure once and pass `small`.
     """
     on = list(on)
     if fits_broadcast(lookup) if small is None else small:
         return rows.join(F.broadcast(lookup), on, "left")
-    hot = F.broadcast(heavy_keys(rows, on).select(*on, F.lit(_SALTS).alias("salts")))
-    salts = F.coalesce("salts", F.lit(1))
-    salted = rows.join(hot, on, "left").withColumn("salt", F.pmod(F.hash(spread_by), salts))
-    repeated = lookup.join(hot, on, "left").withColumn(
-        "salt", F.explode(F.sequence(F.lit(0), salts - 1))
-    )
-    return salted.drop("salts").join(repeated.drop("salts"), [*on, "salt"], "left").drop("salt")
+    crowded = crowded_keys(rows, on)
+    every_lane = F.explode(F.sequence(F.lit(0), F.col("lanes") - 1))
+    dealt = with_lanes(rows, on, crowded).withColumn("lane", F.pmod(F.hash(spread_by), "lanes"))
+    repeated = with_lanes(lookup, on, crowded).withColumn("lane", every_lane)
+    return dealt.drop("lanes").join(repeated.drop("lanes"), [*on, "lane"], "left").drop("lane")

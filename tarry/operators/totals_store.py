@@ -9,6 +9,13 @@ from tarry.operators.visits import link_spans, time_cells
 from tarry.settings import GAP_MS, KEY
 
 
+def as_entries(totals: DataFrame) -> DataFrame:
+    """Write per-key totals as text keys and values. Keys that join to one text are summed."""
+    return totals.groupBy(dwell_key().alias("store_key")).agg(
+        F.sum("stay_ms").cast("string").alias("store_value")
+    )
+
+
 def look_up(store: DataFrame, store_key: str) -> DataFrame:
     """Read one key, with the filter pushed to the scan. Gives one row, found or not."""
     return (

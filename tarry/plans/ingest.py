@@ -9,7 +9,7 @@ from tarry.operators import messages
 from tarry.operators.visits import dwell_per_key
 from tarry.settings import KEY
 from tarry.sinks.table_store import TableStore, replace
-from tarry.sources.tables import read_table
+from tarry.sources.tables import read_messages_to_parse
 from tarry.workspace import materialize
 
 logger = logging.getLogger(__name__)
@@ -17,7 +17,7 @@ logger = logging.getLogger(__name__)
 
 def _decoded_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse the log once, for jobs that use both its pings and its invalid messages."""
-    decoded = messages.decode(read_table(spark, data_dir, "ping_messages"))
+    decoded = messages.decode(read_messages_to_parse(spark, data_dir))
     columns = [*messages.QUARANTINE_COLUMNS, *KEY, "event_ms"]
     return materialize(messages.without_valid_values(decoded).select(*columns))
 
@@ -30,21 +30,27 @@ def message_quarantine(
     Writes the tables `quarantine` and `reasons`, and logs the latter's count per reason.
     """
     store = TableStore(spark, output_dir)
-    decoded = messages.decode(read_table(spark, data_dir, "ping_messages"))
+    decoded = messages.decode(read_messages_to_parse(spark, data_dir))
     quarantine = store.save("quarantine", replace(messages.quarantined(decoded)))
     reasons = store.save("reasons", replace(messages.count_by_reason(quarantine)))
     logger.info("quarantined messages by reason: %s", dict(reasons.collect()))
     return quarantine
 
 
+def quarantine_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many messages are invalid for each reason, as a check that writes nothing."""
+    decoded = messages.decode(read_messages_to_parse(spark, data_dir))
+    return messages.count_by_reason(messages.quarantined(decoded))
+
+
 def ingest_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many rows were read twice, invalid or resent, per topic and day."""
-    return messages.quality_report(read_table(spark, data_dir, "ping_messages"))
+    return messages.quality_report(read_messages_to_parse(spark, data_dir))
 
 
 def event_time_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every time text in the log as epoch milliseconds, and those that cannot be read."""
-    return messages.time_spellings(read_table(spark, data_dir, "ping_messages"))
+    return messages.time_spellings(read_messages_to_parse(spark, data_dir))
 
 
 def lenient_time_parse(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,12 +58,12 @@ def lenient_time_parse(spark: SparkSession, data_dir: str) -> DataFrame:
 
     `time_form` is `free_form` for text that only the JDK's lenient date parser accepts.
     """
-    return messages.time_spellings(read_table(spark, data_dir, "ping_messages"), lenient=True)
+    return messages.time_spellings(read_messages_to_parse(spark, data_dir), lenient=True)
 
 
 def message_field_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The JSON fields and value types that senders use each day, to catch schema drift."""
-    return messages.field_drift(read_table(spark, data_dir, "ping_messages"))
+    return messages.field_drift(read_messages_to_parse(spark, data_dir))
 
 
 def quarantine_replay(

@@ -8,6 +8,8 @@ FROM ({DECODED_MESSAGES})
 WHERE reason IS NOT NULL
 """
 
+QUARANTINE_COUNTS = f"SELECT reason, count(*) AS messages FROM ({MESSAGE_QUARANTINE}) GROUP BY ALL"
+
 INGEST_QUALITY_REPORT = f"""
 SELECT topic, append_day, rows_read, messages, invalid_messages, distinct_pings,
     messages - invalid_messages - distinct_pings AS resent_messages

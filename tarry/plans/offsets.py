@@ -9,7 +9,7 @@ from tarry.functions.clock import epoch_ms
 from tarry.operators import commits, offsets
 from tarry.settings import BATCH_MS, GAP_MS
 from tarry.sinks.table_store import TableStore, replace, upsert
-from tarry.sources.tables import read_table
+from tarry.sources.tables import read_messages_to_parse, read_table
 from tarry.workspace import materialize
 
 REWIND_TO = datetime(2025, 3, 19, tzinfo=UTC)
@@ -91,5 +91,5 @@ def message_delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def skipped_offset_repair(spark: SparkSession, data_dir: str, gap_ms: int = GAP_MS) -> DataFrame:
     """The dwell that each key lost through messages that consumers skipped."""
-    log = read_table(spark, data_dir, "ping_messages")
+    log = read_messages_to_parse(spark, data_dir)
     return commits.repair_skipped(log, read_table(spark, data_dir, "offset_commits"), gap_ms)

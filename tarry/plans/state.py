@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from tarry.functions.clock import DAY_MS, epoch_ms
 from tarry.operators import saved_state, totals_store
+from tarry.operators.visits import dwell_per_key
 from tarry.settings import GAP_MS, KEY, RETENTION_MS
+from tarry.sinks.key_value import Connect, publish
 from tarry.sinks.table_store import TableStore, replace
 from tarry.sources.tables import read_pings, read_table
 from tarry.workspace import materialize
@@ -77,6 +79,25 @@ def idle_key_eviction(
     return saved_state.idle_keys(states, pings, epoch_ms(now), idle_limit_ms)
 
 
+def dwell_store_rebuild(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    gap_ms: int = GAP_MS,
+    connect: Connect | None = None,
+) -> DataFrame:
+    """The text keys and values of the store of totals, rebuilt from the pings after it was lost.
+
+    Replaces the table `entries`, and with `connect` publishes it to a key-value store.
+    """
+    totals = dwell_per_key(read_pings(spark, data_dir), gap_ms=gap_ms)
+    store = TableStore(spark, output_dir)
+    entries = store.save("entries", replace(totals_store.as_entries(totals)))
+    if connect is not None:
+        publish(entries, connect)
+    return entries
+
+
 def dwell_point_lookup(
     spark: SparkSession, data_dir: str, store_key: str = PLACEHOLDER_ON_HOME
 ) -> DataFrame:

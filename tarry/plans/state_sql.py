@@ -86,6 +86,12 @@ FULL JOIN (
 WHERE idle_ms > 604800000
 """
 
+DWELL_STORE_REBUILD = f"""
+SELECT id || '-' || mac AS store_key, sum(stay_ms)::VARCHAR AS store_value
+FROM ({dwell_of(USABLE_PINGS)})
+GROUP BY ALL
+"""
+
 DWELL_POINT_LOOKUP = f"""
 SELECT store_key, store_value IS NOT NULL AS found, store_value, {STORED_NUMBER} AS stay_ms
 FROM (SELECT 'home-02:00:00:00:00:00' AS store_key) LEFT JOIN dwell_store USING (store_key)

@@ -1,7 +1,7 @@
 """The streaming jobs, run to the end over a replay of the input tables.
 
 Each returns the table that its job wrote. Given the same `output_dir` again, a job resumes from
-its checkpoint there.
+its checkpoint there. Without `settings`, it uses the defaults, sized for its input.
 """
 
 import dataclasses
@@ -10,36 +10,57 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarry.functions.clock import DAY_MS, MINUTE_MS
+from tarry.operators.lateness import backfill_expired
 from tarry.settings import KEY, StreamSettings
 from tarry.sinks.table_store import TableStore, replace
 from tarry.sources.message_log import ArchivedLog
-from tarry.sources.replay import replay
-from tarry.sources.tables import read_table, usable
+from tarry.sources.replay import key_groups_for, replay
+from tarry.sources.tables import read_pings, read_table, usable
 from tarry.streaming import message_jobs, ping_jobs, window_jobs
 from tarry.streaming.progress import progress_report, record_progress
-from tarry.streaming.runner import stop_after_next_batch
+from tarry.streaming.runner import recorded_rule, stop_after_next_batch
 
 PING_TOPIC = "page-pings"
-DEFAULTS = StreamSettings()
+
+# Orders of replay. With the ping id as a tie-breaker, no trigger outgrows its row limit.
+_BY_BATCH = ["batch_id", "ping_id"]
+_BY_WHOLE_BATCH = ["batch_id"]
+_BY_RECEIPT = ["received_at", "ping_id"]
+
+
+def _sized_for(spark: SparkSession, data_dir: str, *tables: str) -> StreamSettings:
+    row_count = sum(read_table(spark, data_dir, name).count() for name in tables)
+    return StreamSettings(key_groups=key_groups_for(row_count))
 
 
 def _archived_log(data_dir: str, store: TableStore) -> ArchivedLog:
     return ArchivedLog(read_table(store.spark, data_dir, "ping_messages"), store.path / "replay")
 
 
-def _ping_stream(data_dir: str, store: TableStore, order_by: str, *further: str) -> DataFrame:
-    pings = read_table(store.spark, data_dir, "pings").select(*KEY, "event_ms", order_by, *further)
+def _ping_stream(data_dir: str, store: TableStore, order_by: list[str]) -> DataFrame:
+    pings = read_table(store.spark, data_dir, "pings").select(*KEY, "event_ms", *order_by)
     return usable(replay(pings, order_by, store.path / "replay"))
 
 
+def _streamed_totals(
+    spark: SparkSession, data_dir: str, output_dir: str | None, settings: StreamSettings | None
+) -> TableStore:
+    settings = settings or _sized_for(spark, data_dir, "pings")
+    store = TableStore(spark, output_dir)
+    pings = _ping_stream(data_dir, store, _BY_BATCH)
+    ping_jobs.start_totals(pings, store, settings).awaitTermination()
+    return store
+
+
 def dwell_stream_job(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
     topic: str = PING_TOPIC,
-    settings: StreamSettings = DEFAULTS,
+    settings: StreamSettings | None = None,
 ) -> DataFrame:
     """The main job: a topic's messages streamed into totals that late pings keep correcting."""
+    settings = settings or _sized_for(spark, data_dir, "ping_messages")
     store = TableStore(spark, output_dir)
     log = _archived_log(data_dir, store)
     message_jobs.start_dwell(log, topic, store, settings).awaitTermination()
@@ -51,9 +72,10 @@ def resumed_dwell_job(
     data_dir: str,
     output_dir: str | None = None,
     topic: str = PING_TOPIC,
-    settings: StreamSettings = DEFAULTS,
+    settings: StreamSettings | None = None,
 ) -> DataFrame:
     """The main job started from stored offsets, with the `messages` that each total rests on."""
+    settings = settings or _sized_for(spark, data_dir, "ping_messages")
     store = TableStore(spark, output_dir)
     log, stored = _archived_log(data_dir, store), read_table(spark, data_dir, "offset_store")
     message_jobs.start_dwell(log, topic, store, settings, stored).awaitTermination()
@@ -65,9 +87,10 @@ def offset_tracking_job(
     data_dir: str,
     output_dir: str | None = None,
     topic: str = PING_TOPIC,
-    settings: StreamSettings = DEFAULTS,
+    settings: StreamSettings | None = None,
 ) -> DataFrame:
     """A copy of the offset store after a topic has been consumed from the positions in it."""
+    settings = settings or StreamSettings()
     store = TableStore(spark, output_dir)
     log, stored = _archived_log(data_dir, store), read_table(spark, data_dir, "offset_store")
     message_jobs.start_offset_tracking(log, topic, store, settings, stored).awaitTermination()
@@ -78,9 +101,10 @@ def ping_ingest_job(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    settings: StreamSettings = DEFAULTS,
+    settings: StreamSettings | None = None,
 ) -> DataFrame:
     """All topics decoded into a typed table of pings, with invalid messages set aside."""
+    settings = settings or StreamSettings()
     store = TableStore(spark, output_dir)
     log = _archived_log(data_dir, store)
     message_jobs.start_ingest(log, None, store, settings).awaitTermination()
@@ -92,9 +116,10 @@ def stream_progress_report(
     data_dir: str,
     output_dir: str | None = None,
     topic: str = PING_TOPIC,
-    settings: StreamSettings = DEFAULTS,
+    settings: StreamSettings | None = None,
 ) -> DataFrame:
     """Each trigger's offset ranges, input rate, duration and state size in the main job."""
+    settings = settings or _sized_for(spark, data_dir, "ping_messages")
     store = TableStore(spark, output_dir)
     monitor = TableStore(spark, f"{store.path}/monitor")
     log = _archived_log(data_dir, store)
@@ -106,11 +131,12 @@ def dwell_restart_job(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    settings: StreamSettings = DEFAULTS,
+    settings: StreamSettings | None = None,
 ) -> DataFrame:
     """A recovery drill: the totals of a stream that is stopped after one trigger and restarted."""
+    settings = settings or _sized_for(spark, data_dir, "pings")
     store = TableStore(spark, output_dir)
-    pings = _ping_stream(data_dir, store, "batch_id")
+    pings = _ping_stream(data_dir, store, _BY_WHOLE_BATCH)
     # With its next trigger a day away, the job is idle between batches when it is stopped.
     daily = dataclasses.replace(settings, trigger_ms=DAY_MS)
     stop_after_next_batch(ping_jobs.start_totals(pings, store, daily))
@@ -123,28 +149,60 @@ def state_restore_job(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    settings: StreamSettings = DEFAULTS,
+    settings: StreamSettings | None = None,
 ) -> DataFrame:
     """The totals of a stream started from saved state, so that open visits go on."""
+    settings = settings or _sized_for(spark, data_dir, "pings", "key_states")
     store = TableStore(spark, output_dir)
-    pings = _ping_stream(data_dir, store, "batch_id")
+    pings = _ping_stream(data_dir, store, _BY_BATCH)
     saved = read_table(spark, data_dir, "key_states")
     ping_jobs.start_totals(pings, store, settings, saved).awaitTermination()
     return store.read("totals").select(*KEY, "stay_ms", "max_event_ms", "expired_pings", "restored")
 
 
+def stream_state_export(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    settings: StreamSettings | None = None,
+) -> DataFrame:
+    """A stream's whole state, read from its checkpoint into a table `key_states` to start from."""
+    store = _streamed_totals(spark, data_dir, output_dir, settings)
+    return store.save("key_states", replace(ping_jobs.export_state(store)))
+
+
+def expired_ping_backfill(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    settings: StreamSettings | None = None,
+) -> DataFrame:
+    """A stream's totals made whole from its side table of expired pings, as a table `repairs`."""
+    store = _streamed_totals(spark, data_dir, output_dir, settings)
+    gap_ms = recorded_rule(store)["gap_ms"]
+    recovered = backfill_expired(read_pings(spark, data_dir), store.read("expired"), gap_ms)
+    repairs = (
+        store.read("totals")
+        .select(*KEY, F.col("stay_ms").alias("streamed_ms"))
+        .join(recovered, KEY)
+        .withColumn("stay_ms", F.col("streamed_ms") + F.col("recovered_ms"))
+    )
+    return store.save("repairs", replace(repairs))
+
+
 def dwell_store_sync_job(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    settings: StreamSettings = DEFAULTS,
+    settings: StreamSettings | None = None,
 ) -> DataFrame:
     """A copy of the store of totals after a stream has written to it, with each key's `action`."""
+    settings = settings or _sized_for(spark, data_dir, "pings")
     store = TableStore(spark, output_dir)
     before = read_table(spark, data_dir, "dwell_store")
     if "entries" not in store.tables():
         store.commit({"entries": replace(before.withColumn("written", F.lit(False)))})
-    pings = _ping_stream(data_dir, store, "batch_id")
+    pings = _ping_stream(data_dir, store, _BY_BATCH)
     ping_jobs.start_store_sync(pings, store, settings).awaitTermination()
     action = (
         F.when(F.col("old_value").isNull(), "inserted")
@@ -162,11 +220,12 @@ def stream_dwell_changes(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    settings: StreamSettings = DEFAULTS,
+    settings: StreamSettings | None = None,
 ) -> DataFrame:
     """A change feed of totals that tells newly spent time from corrections by late pings."""
+    settings = settings or _sized_for(spark, data_dir, "pings")
     store = TableStore(spark, output_dir)
-    pings = _ping_stream(data_dir, store, "batch_id")
+    pings = _ping_stream(data_dir, store, _BY_WHOLE_BATCH)
     ping_jobs.start_change_feed(pings, store, settings).awaitTermination()
     return store.read("changes")
 
@@ -176,11 +235,12 @@ def stream_long_stay_alerts(
     data_dir: str,
     output_dir: str | None = None,
     threshold_ms: int = 30 * MINUTE_MS,
-    settings: StreamSettings = DEFAULTS,
+    settings: StreamSettings | None = None,
 ) -> DataFrame:
     """One alert per visitor and page, raised when their total dwell reaches the threshold."""
+    settings = settings or _sized_for(spark, data_dir, "pings")
     store = TableStore(spark, output_dir)
-    pings = _ping_stream(data_dir, store, "batch_id")
+    pings = _ping_stream(data_dir, store, _BY_WHOLE_BATCH)
     ping_jobs.start_long_stay_alerts(pings, store, settings, threshold_ms).awaitTermination()
     return store.read("alerts")
 
@@ -189,11 +249,12 @@ def stream_page_dwell(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    settings: StreamSettings = DEFAULTS,
+    settings: StreamSettings | None = None,
 ) -> DataFrame:
     """Live totals of visitors, visits and dwell per page."""
+    settings = settings or _sized_for(spark, data_dir, "pings")
     store = TableStore(spark, output_dir)
-    pings = _ping_stream(data_dir, store, "batch_id")
+    pings = _ping_stream(data_dir, store, _BY_BATCH)
     ping_jobs.start_page_totals(pings, store, settings).awaitTermination()
     return store.read("pages")
 
@@ -202,12 +263,13 @@ def stream_page_visits(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    settings: StreamSettings = DEFAULTS,
+    settings: StreamSettings | None = None,
 ) -> DataFrame:
     """Each visit, emitted once when no late ping can change it or when the input ends."""
+    settings = settings or StreamSettings()
     store = TableStore(spark, output_dir)
     if not window_jobs.visits_are_closed(store):
-        pings = _ping_stream(data_dir, store, "received_at")
+        pings = _ping_stream(data_dir, store, _BY_RECEIPT)
         window_jobs.start_visits(pings, store, settings).awaitTermination()
         window_jobs.close_open_visits(store, settings)
     return store.read("visits")
@@ -217,11 +279,12 @@ def stream_dedupe_pings(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    settings: StreamSettings = DEFAULTS,
+    settings: StreamSettings | None = None,
 ) -> DataFrame:
     """Each ping passed on once, however often it is resent, with state that stays bounded."""
+    settings = settings or StreamSettings()
     store = TableStore(spark, output_dir)
-    pings = _ping_stream(data_dir, store, "received_at", "ping_id")
+    pings = _ping_stream(data_dir, store, _BY_RECEIPT)
     window_jobs.start_dedupe(pings, store, settings).awaitTermination()
     return store.read("pings")
 
@@ -230,10 +293,11 @@ def stream_page_traffic(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    settings: StreamSettings = DEFAULTS,
+    settings: StreamSettings | None = None,
 ) -> DataFrame:
     """The visitors heard on each page in the last five minutes, for every minute."""
+    settings = settings or StreamSettings()
     store = TableStore(spark, output_dir)
-    pings = _ping_stream(data_dir, store, "received_at")
+    pings = _ping_stream(data_dir, store, _BY_RECEIPT)
     window_jobs.start_page_traffic(pings, store, settings).awaitTermination()
     return store.read("traffic")

@@ -94,6 +94,29 @@ LEFT JOIN ({dwell_of("FROM together")}) t USING (id, mac)
 LEFT JOIN saved USING (id, mac)
 """
 
+STREAM_STATE_EXPORT = f"""
+WITH marks AS (
+    SELECT id, mac, coalesce(max(mark_ms), 0) AS mark_ms FROM ({MARKED_PINGS}) GROUP BY ALL
+), open_times AS (
+    SELECT id, mac, unnest(list_append(range(start_ms, end_ms, 300000), end_ms)) AS event_ms
+    FROM ({visits_of(ACCEPTED_PINGS)}) JOIN marks USING (id, mac)
+    WHERE end_ms >= mark_ms - 14400000 - 300000
+)
+SELECT id, mac, list(event_ms ORDER BY event_ms) AS times, stay_ms, max_event_ms AS max_ms
+FROM open_times JOIN ({dwell_of(ACCEPTED_PINGS)}) USING (id, mac)
+GROUP BY ALL
+"""
+
+EXPIRED_PING_BACKFILL = f"""
+SELECT id, mac,
+    kept.stay_ms AS streamed_ms,
+    whole.distinct_times - kept.distinct_times AS recovered_times,
+    whole.stay_ms - kept.stay_ms AS recovered_ms,
+    whole.stay_ms
+FROM ({dwell_of(ACCEPTED_PINGS)}) kept JOIN ({dwell_of(USABLE_PINGS)}) whole USING (id, mac)
+WHERE recovered_times > 0
+"""
+
 DWELL_STORE_SYNC_JOB = f"""
 SELECT store_key,
     coalesce(total::VARCHAR, s.store_value) AS store_value,

@@ -5,13 +5,19 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+_DEFAULTS = {
+    "spark.ui.enabled": "false",
+    # Recording the Python call site of every column slows the plans built in each trigger.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def build_session(master: str | None = None, conf: Mapping[str, str] | None = None) -> SparkSession:
     """Return a session. Sizing is left to `spark-submit` unless `conf` says otherwise."""
-    builder = SparkSession.builder.appName("tarry").config("spark.ui.enabled", "false")
+    builder = SparkSession.builder.appName("tarry")
     if master:
         builder = builder.master(master)
-    return builder.config(map=dict(conf or {})).getOrCreate()
+    return builder.config(map={**_DEFAULTS, **(conf or {})}).getOrCreate()
 
 
 @contextmanager

@@ -26,6 +26,9 @@ class StreamSettings:
             through the input that is there and stops.
         state_partitions: Partitions of the state store, fixed by a checkpoint's first run.
             Defaults to the session's shuffle partitions if set, else to one per core.
+        key_groups: Hash the keys into this many state entries, or with None give each its own.
+            Every entry that a trigger touches costs a Python call and is rewritten whole, so
+            groups are faster if a trigger has pings for more than about one key in fifty.
         idle_ttl_ms: Forget a key after this much wall-clock time without a ping, so that
             its total starts again from 0. With None, keys are kept for ever.
     """
@@ -35,6 +38,7 @@ class StreamSettings:
     batch_ms: int = BATCH_MS
     trigger_ms: int | None = None
     state_partitions: int | None = None
+    key_groups: int | None = None
     idle_ttl_ms: int | None = None
 
     def __post_init__(self) -> None:
@@ -44,3 +48,5 @@ class StreamSettings:
             raise ValueError("retention_ms must not be negative")
         if self.idle_ttl_ms is not None and self.trigger_ms is None:
             raise ValueError("idle_ttl_ms follows the wall clock, so it needs a trigger_ms")
+        if self.key_groups is not None and (self.key_groups <= 0 or self.idle_ttl_ms is not None):
+            raise ValueError("key_groups must be positive, and cannot be combined with idle_ttl_ms")

@@ -1,37 +1,47 @@
-"""Publishing `store_key` and `store_value` rows to a key-value store."""
+"""Exchanging `store_key` and `store_value` rows with a key-value store such as Redis."""
 
-from collections.abc import Callable, Iterator, Mapping
+import re
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import closing
 from itertools import islice
 from typing import Protocol
 
-from pyspark.sql import DataFrame, Row
+import pyarrow as pa
+from pyspark.sql import DataFrame, Row, SparkSession
 
 _ENTRIES_PER_REQUEST = 1_000
+_ENTRY = pa.schema({"store_key": pa.string(), "store_value": pa.string()})
 
 
 class KeyValueClient(Protocol):
-    """What a store's client must offer. A `redis.Redis` does."""
+    """What a store's client must offer. A `redis.Redis` that decodes responses does."""
 
     def mset(self, mapping: Mapping[str, str]) -> object: ...
 
+    def mget(self, keys: Sequence[str]) -> list[str | None]: ...
+
+    def scan_iter(self, match: str) -> Iterator[str]: ...
+
     def close(self) -> None: ...
 
 
-def redis_connector(url: str) -> Callable[[], KeyValueClient]:
+Connect = Callable[[], KeyValueClient]
+
+
+def redis_connector(url: str) -> Connect:
     """Return a function that connects to `url`; executors need the `redis` package for it."""
 
-    def connect() -> KeyValueClient:
+    def connect() -> "KeyValueClient":
         try:
             import redis
         except ImportError as error:
-            raise RuntimeError("publishing to Redis needs the redis package") from error
-        return redis.Redis.from_url(url)
+            raise RuntimeError("connecting to Redis needs the redis package") from error
+        return redis.Redis.from_url(url, decode_responses=True)
 
     return connect
 
 
-def publish(entries: DataFrame, connect: Callable[[], KeyValueClient]) -> None:
+def publish(entries: DataFrame, connect: Connect) -> None:
     """Set every entry, from the executors, over one connection per partition.
 
     Values are absolute, so a task or batch that runs again does no harm. Errors fail the task.
@@ -43,3 +53,15 @@ def publish(entries: DataFrame, connect: Callable[[], KeyValueClient]) -> None:
                 client.mset(request)
 
     entries.select("store_key", "store_value").foreachPartition(send)
+
+
+def fetch(spark: SparkSession, connect: Connect, prefix: str, at_most: int) -> DataFrame:
+    """Read back the few entries whose key starts with `prefix`; more than `at_most` is an error."""
+    pattern = re.sub(r"[\\*?\[\]]", r"\\\g<0>", prefix) + "*"
+    with closing(connect()) as client:
+        found = list(islice(client.scan_iter(match=pattern), at_most + 1))
+        if len(found) > at_most:
+            raise ValueError(f"more than {at_most} keys start with {prefix!r}")
+        keys = sorted(set(found))
+        values = client.mget(keys) if keys else []
+    return spark.createDataFrame(pa.table([keys, values], schema=_ENTRY)).dropna()

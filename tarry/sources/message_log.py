@@ -36,10 +36,9 @@ class ArchivedLog:
 
     def stream(self, topic: str | None, start_offsets: Mapping[int, int]) -> DataFrame:
         rows = self.messages if topic is None else self.messages.where(F.col("topic") == topic)
+        order = ["appended_at", "msg_offset"]
         # An archive may hold a row twice; the log it stands for has one message per position.
-        stream = replay(
-            rows.distinct(), "appended_at", self.folder, self.rows_per_trigger, rows.count()
-        )
+        stream = replay(rows.distinct(), order, self.folder, self.rows_per_trigger, rows.count())
         if not start_offsets:
             return stream
         starts = rows.sparkSession.createDataFrame(

@@ -2,6 +2,7 @@
 
 import math
 import time
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
@@ -11,19 +12,22 @@ from tarry.workspace import SharedPath, write_once
 # holds its state.
 ROWS_PER_TRIGGER = 20_000_000
 _MIN_TRIGGERS = 3
-_MIN_ROWS_PER_FILE = 16_000
+_MIN_ROWS_PER_FILE = 30_000
 _MAX_FILES_PER_TRIGGER = 128
 _PACE_FILE = "_files_per_trigger"
+_ROWS_PER_KEY_GROUP = 4_096
+_MIN_KEY_GROUPS = 128
+_MAX_TRIGGERS_WITH_KEY_GROUPS = 50
 
 
 def replay(
     rows: DataFrame,
-    order_by: str,
+    order_by: Sequence[str],
     folder: SharedPath,
     rows_per_trigger: int = ROWS_PER_TRIGGER,
     expected_rows: int | None = None,
 ) -> DataFrame:
-    """Return a stream of `rows` by ascending `order_by`; equal values share a trigger.
+    """Return a stream of `rows` by ascending `order_by`. Rows that tie in it share a trigger.
 
     The first call copies the rows to `folder`, one file per range of `order_by`, and dates the
     files in that order, which is the order that Spark's file source follows. Later calls reuse
@@ -40,7 +44,7 @@ def replay(
             spark.sparkContext.defaultParallelism,
             _MAX_FILES_PER_TRIGGER,
         )
-        rows.repartitionByRange(triggers * files_per_trigger, order_by).write.parquet(str(target))
+        rows.repartitionByRange(triggers * files_per_trigger, *order_by).write.parquet(str(target))
         files = sorted(target.glob("part-*"), key=_partition_index)
         first_second = int(time.time()) - len(files)
         for index, file in enumerate(files):
@@ -52,5 +56,16 @@ def replay(
     return reader.schema(rows.schema).parquet(str(folder))
 
 
+def key_groups_for(row_count: int) -> int | None:
+    """Choose `StreamSettings.key_groups` for a replay of so many rows.
+
+    The groups grow in number with the rows, so each holds a few thousand keys at most. A long
+    replay gets none, because each of its triggers touches only a small share of the keys.
+    """
+    if row_count > _MAX_TRIGGERS_WITH_KEY_GROUPS * ROWS_PER_TRIGGER:
+        return None
+    return max(_MIN_KEY_GROUPS, row_count // _ROWS_PER_KEY_GROUP)
+
+
 def _partition_index(file: str) -> int:
     return int(file.rsplit("/", 1)[1].split("-")[1])

@@ -29,9 +29,14 @@ SCHEMAS = {
 }
 
 
+def read_as(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """Read Parquet from any path with the fixed schema of the table `name`."""
+    return spark.read.schema(SCHEMAS[name]).parquet(path)
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one input table with its fixed schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    """Read one input table."""
+    return read_as(spark, f"{data_dir}/{name}.parquet", name)
 
 
 def usable(pings: DataFrame) -> DataFrame:
@@ -42,3 +47,13 @@ def usable(pings: DataFrame) -> DataFrame:
 def read_pings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the usable pings, which is what every operator expects as `pings`."""
     return usable(read_table(spark, data_dir, "pings"))
+
+
+def read_messages_to_parse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read the message log, dealt out to all cores if its scan would leave most of them idle.
+
+    Parsing a message costs far more than moving it. A large log has splits enough and stays put.
+    """
+    messages = read_table(spark, data_dir, "ping_messages")
+    cores = spark.sparkContext.defaultParallelism
+    return messages.repartition(cores) if 2 * messages.rdd.getNumPartitions() < cores else messages

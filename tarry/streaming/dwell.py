@@ -1,92 +1,28 @@
-"""The stateful operator behind the live totals: pings in, one update per key and trigger out.
+"""The stateful operator behind the live totals: pings in, updates of their keys out.
 
 Spark's watermark is one clock for all keys, and its session windows report a visit only once it
 is over. Totals that are current within seconds, with a retention that follows each key's own
 newest time, need keyed state.
 """
 
-from collections.abc import Callable, Iterator
-
-import numpy as np
-import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.streaming.state import GroupStateTimeout
 
 from tarry.functions.gaps import list_dwell, usable_times
+from tarry.functions.store_text import dwell_key
 from tarry.settings import KEY, StreamSettings
-from tarry.streaming import key_state
+from tarry.streaming import key_state, state_step
 from tarry.streaming.combine import pack_locally
-from tarry.streaming.key_state import SAVED_BATCH, STATE_SCHEMA, KeyState
+from tarry.streaming.key_state import SAVED_BATCH
+from tarry.streaming.state_step import STATE_SCHEMA, UPDATE_SCHEMA, StateStep
 
 # The state step travels with its tasks, so executors don't need this package installed.
 cloudpickle.register_pickle_by_value(key_state)
+cloudpickle.register_pickle_by_value(state_step)
 
-_TOTALS = {
-    "id": "string",
-    "mac": "string",
-    "stay_ms": "bigint",
-    "max_event_ms": "bigint",
-    "accepted_pings": "bigint",
-    "expired_pings": "bigint",
-    "restored": "boolean",
-}
-_UPDATE = {
-    **_TOTALS,
-    "is_new": "boolean",
-    "added_ms": "bigint",
-    "added_visits": "bigint",
-    "changes": (
-        "array<struct<batch_id bigint, in_order_ms bigint, compensation_ms bigint, stay_ms bigint>>"
-    ),
-    "expired": "array<struct<batch_id bigint, event_ms bigint, copies bigint, mark_ms bigint>>",
-}
-
-
-def _state_step(settings: StreamSettings, with_changes: bool) -> Callable:
-    gap_ms, retention_ms, idle_ttl_ms = settings.gap_ms, settings.retention_ms, settings.idle_ttl_ms
-    columns = pd.Index(list(_UPDATE))
-
-    def step(
-        key: tuple, chunks: Iterator[pd.DataFrame], saved: GroupState
-    ) -> Iterator[pd.DataFrame]:
-        if saved.hasTimedOut:
-            saved.remove()
-            return
-        is_new = not saved.exists
-        state = KeyState() if is_new else KeyState(*saved.get)
-        stay_before, visits_before = state.stay_ms, state.visits
-        packs = []
-        for chunk in chunks:
-            packs += [pack.reshape(3, -1) for pack in chunk["pings"].values]
-            if "carried_ms" in chunk:
-                state.stay_ms += int(chunk["carried_ms"].values.sum())
-                state.restored |= bool(chunk["restored"].values.any())
-        pings = np.concatenate(packs, axis=1)
-        changes, expired = state.absorb(pings, gap_ms, retention_ms) if pings.size else ([], [])
-        saved.update(tuple(vars(state).values()))
-        if idle_ttl_ms is not None:
-            saved.setTimeoutDuration(idle_ttl_ms)
-
-        # One block of objects is several times cheaper to build per key than typed columns.
-        update = np.empty((1, len(columns)), dtype=object)
-        update[0] = (
-            *key,
-            state.stay_ms,
-            state.max_event_ms or None,
-            state.accepted_pings,
-            state.expired_pings,
-            state.restored,
-            is_new,
-            state.stay_ms - stay_before,
-            state.visits - visits_before,
-            changes if with_changes else None,
-            expired,
-        )
-        yield pd.DataFrame(update, columns=columns, dtype=object)
-
-    return step
+TOTALS_COLUMNS = [*KEY, "stay_ms", "max_event_ms", "accepted_pings", "expired_pings", "restored"]
 
 
 def _saved_as_pings(states: DataFrame, gap_ms: int) -> DataFrame:
@@ -97,8 +33,8 @@ def _saved_as_pings(states: DataFrame, gap_ms: int) -> DataFrame:
         F.concat(
             F.array_repeat(F.lit(SAVED_BATCH), length), "times", F.array_repeat(F.lit(0), length)
         ).alias("pings"),
-        (F.col("stay_ms") - list_dwell("times", gap_ms)).alias("carried_ms"),
-        F.lit(True).alias("restored"),
+        # In a list, since pandas would round a column of 64-bit integers that has nulls.
+        F.array(F.col("stay_ms") - list_dwell("times", gap_ms)).alias("carried_ms"),
     )
 
 
@@ -110,42 +46,77 @@ def track_dwell(
 ) -> DataFrame:
     """Keep each key's dwell over a stream of usable pings that arrive by `batch_id`.
 
-    A trigger may hold any number of batches. Each key with a ping in it gives one row: its totals,
-    what the trigger added to them, its `expired` pings and, if asked for, its `changes` by batch.
+    A trigger may hold any number of batches. Read the resulting updates with `totals_of`,
+    `expired_of` and `changes_of`, or sum their `added_ms`, `added_visits` and `is_new`.
 
     Args:
         saved_states: A stream of saved states that all arrive in the first trigger.
+        with_changes: Also report what each batch added to a key.
     """
     packed = pack_locally(pings, KEY, ["batch_id", "event_ms"]).select(
         *KEY, F.concat("batch_id", "event_ms", "copies").alias("pings")
     )
     if saved_states is not None:
-        packed = packed.withColumns({"carried_ms": F.lit(0), "restored": F.lit(False)})
-        packed = packed.unionByName(_saved_as_pings(saved_states, settings.gap_ms))
+        saved = _saved_as_pings(saved_states, settings.gap_ms)
+        packed = packed.unionByName(saved, allowMissingColumns=True)
+    group = F.xxhash64(dwell_key())
+    if settings.key_groups is not None:
+        group = F.pmod(group, settings.key_groups)
     keeps_keys = settings.idle_ttl_ms is None
-    return packed.groupBy(*KEY).applyInPandasWithState(
-        _state_step(settings, with_changes),
-        ", ".join(f"{name} {kind}" for name, kind in _UPDATE.items()),
-        STATE_SCHEMA,
-        "append",
-        GroupStateTimeout.NoTimeout if keeps_keys else GroupStateTimeout.ProcessingTimeTimeout,
+    return (
+        packed.withColumn("key_group", group)
+        .groupBy("key_group")
+        .applyInPandasWithState(
+            StateStep(settings.gap_ms, settings.retention_ms, settings.idle_ttl_ms, with_changes),
+            UPDATE_SCHEMA,
+            STATE_SCHEMA,
+            "append",
+            GroupStateTimeout.NoTimeout if keeps_keys else GroupStateTimeout.ProcessingTimeTimeout,
+        )
     )
 
 
+def _as_rows(table: str, *names: str) -> Column:
+    """Turn a list of columns into rows with those `names`."""
+    return F.inline(F.arrays_zip(*(F.col(table)[i].alias(name) for i, name in enumerate(names))))
+
+
 def totals_of(updates: DataFrame) -> DataFrame:
-    """Keep the absolute values of updates, which are safe to write more than once."""
-    return updates.select(*_TOTALS)
+    """Give each updated key's absolute values, which are safe to write more than once."""
+    return updates.where(F.col("stay_ms").isNotNull()).select(*TOTALS_COLUMNS)
 
 
-def expired_of(updates: DataFrame) -> DataFrame:
-    """List the expired pings of one trigger's updates, with their marks and numbers of copies."""
-    return (
-        updates.select(*KEY, F.inline("expired"))
-        .groupBy(*KEY, "batch_id", "event_ms", "mark_ms")
-        .agg(F.sum("copies").alias("copies"))
+def entries_of(updates: DataFrame) -> DataFrame:
+    """Give the updated totals as text keys and values. Keys that join to one text are summed."""
+    return updates.where(F.col("store_ms").isNotNull()).select(
+        dwell_key().alias("store_key"), F.col("store_ms").cast("string").alias("store_value")
     )
 
 
+def expired_of(updates: DataFrame) -> DataFrame:
+    """List the expired pings with their marks. A row stands for `copies` deliveries of its ping."""
+    return updates.select(*KEY, _as_rows("expired", "batch_id", "event_ms", "copies"), "mark_ms")
+
+
 def changes_of(updates: DataFrame) -> DataFrame:
     """List each batch that raised a key's dwell, with the in-order and late parts of the rise."""
-    return updates.select(*KEY, F.inline("changes"))
+    columns = ("batch_id", "in_order_ms", "compensation_ms", "stay_ms")
+    return updates.select(*KEY, _as_rows("changes", *columns))
+
+
+def as_saved_states(entries: DataFrame, gap_ms: int) -> DataFrame:
+    """Turn the entries of the state store into saved states, from which a new job can start.
+
+    State knows visits and not pings. So `times` lists each open visit's two ends and one time per
+    gap in between, against which every later ping counts just as against the real ones.
+    """
+
+    def times_along(start: Column, end: Column) -> Column:
+        return F.array_union(F.sequence(start, end, F.lit(gap_ms)), F.array(end))
+
+    return entries.select(F.inline("value.groupState.keys")).select(
+        *KEY,
+        F.flatten(F.zip_with("starts", "ends", times_along)).alias("times"),
+        "stay_ms",
+        F.col("max_event_ms").alias("max_ms"),
+    )

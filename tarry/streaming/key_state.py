@@ -1,27 +1,59 @@
 """One key's streaming state, and the step that takes a trigger's pings into it.
 
 The state holds visits, not pings: the bounds of those that a late ping could still touch. They
-are more than a gap apart and lie within the retention, so there are about 50 at most.
+are more than a gap apart and lie within the retention, so there are about 50 at most. Pings are
+first cut into runs with NumPy, so Python's work follows a key's batches and not its pings.
 """
 
 from bisect import bisect_left, bisect_right
+from collections.abc import Iterable
 from dataclasses import dataclass, field
+from itertools import pairwise
 
 import numpy as np
 
 # The batch in which saved history arrives, before any ping.
 SAVED_BATCH = -(2**63)
 
-STATE_SCHEMA = (
+STATE_FIELDS = (
     "starts array<bigint>, ends array<bigint>, stay_ms bigint, visits bigint,"
     " max_event_ms bigint, batch_id bigint, mark_ms bigint,"
     " accepted_pings bigint, expired_pings bigint, restored boolean"
 )
 
+# An array of pings has one row per ping and these columns.
+BATCH, TIME, COPIES = range(3)
+
+# Pings of one key and batch with no long gap between them: their batch, their first and last
+# time, their number of copies, and the pings themselves by ascending time.
+Run = tuple[int, int, int, int, np.ndarray]
+
+
+def cut_into_runs(
+    pings: np.ndarray, key_numbers: np.ndarray, key_count: int, gap_ms: int
+) -> list[list[Run]]:
+    """Return each key's runs by batch and time, given the number of the key of every ping."""
+    order = np.lexsort((pings[:, TIME], pings[:, BATCH], key_numbers))
+    pings, key_numbers = pings[order], key_numbers[order]
+    batches, times, copies = pings.T
+    is_border = np.ones(len(pings) + 1, dtype=bool)
+    is_border[1:-1] = (
+        (key_numbers[1:] != key_numbers[:-1])
+        | (batches[1:] != batches[:-1])
+        | (times[1:] - times[:-1] > gap_ms)
+    )
+    borders = np.flatnonzero(is_border)
+    firsts, lasts = borders[:-1], borders[1:] - 1
+    figures = (batches[firsts], times[firsts], times[lasts], np.add.reduceat(copies, firsts))
+    members = (pings[first:until] for first, until in pairwise(borders.tolist()))
+    runs = list(zip(*(column.tolist() for column in figures), members, strict=True))
+    key_borders = key_numbers[firsts].searchsorted(np.arange(key_count + 1))
+    return [runs[first:until] for first, until in pairwise(key_borders.tolist())]
+
 
 @dataclass
 class KeyState:
-    """The fields of `STATE_SCHEMA`. A time of 0 stands for none.
+    """The `STATE_FIELDS` of one key. A time of 0 stands for none.
 
     `batch_id` is the key's latest batch and `mark_ms` its greatest time before that batch, kept
     so that a batch is judged the same way if it is split over two triggers.
@@ -38,40 +70,38 @@ class KeyState:
     expired_pings: int = 0
     restored: bool = False
 
-    def absorb(self, pings: np.ndarray, gap_ms: int, retention_ms: int) -> tuple[list, list]:
-        """Take in three parallel rows of batch ids, times and copies, in any order.
-
-        Pings of a batch that the key has already left behind count as part of its latest one.
+    def absorb(self, runs: Iterable[Run], gap_ms: int, retention_ms: int) -> tuple[list, list]:
+        """Take in the key's runs. A batch that it has left behind counts as part of its latest.
 
         Returns:
-            `(batch_id, in_order_ms, compensation_ms, stay_ms)` for each batch that raised the
-            total, and `(batch_id, event_ms, copies, mark_ms)` for the expired pings.
+            `[batch_id, in_order_ms, compensation_ms, stay_ms]` for each batch that raised the
+            total, and `(mark_ms, pings)` for each run that had expired pings.
         """
-        batches = np.maximum(pings[0], self.batch_id)
-        order = np.lexsort((pings[1], batches))
-        batches, times, copies = batches[order], pings[1][order], pings[2][order]
-
-        newest_before = np.maximum.accumulate(np.concatenate(([self.max_event_ms], times)))
-        marks = newest_before[batches.searchsorted(batches)]
-        marks[batches == self.batch_id] = self.mark_ms
-        accepted = marks - times <= retention_ms
-        expired = np.array((batches, times, copies, marks)).T[~accepted]
-        self.batch_id, self.mark_ms = int(batches[-1]), int(marks[-1])
-        self.accepted_pings += int(copies[accepted].sum())
-        self.expired_pings += int(expired[:, 2].sum())
-
-        changes = {}
-        for batch_id, start, end in _runs(batches[accepted], times[accepted], gap_ms):
+        changes, expired = [], []
+        for batch_id, start, end, copies, pings in runs:
+            if batch_id > self.batch_id:
+                self.batch_id, self.mark_ms = batch_id, self.max_event_ms
+            horizon = self.mark_ms - retention_ms
+            if start < horizon:
+                too_old = pings[: pings[:, TIME].searchsorted(horizon)]
+                lost = int(too_old[:, COPIES].sum())
+                expired.append((self.mark_ms, too_old))
+                self.expired_pings += lost
+                if end < horizon:
+                    continue
+                start, copies = int(pings[len(too_old), TIME]), copies - lost
+            self.accepted_pings += copies
             in_order_ms = self._advance(start, end, gap_ms)
-            rise_ms = self._cover(start, end, gap_ms)
-            if rise_ms:
-                _, in_order, late, _ = changes.get(batch_id, (0, 0, 0, 0))
-                late += rise_ms - in_order_ms
-                changes[batch_id] = (batch_id, in_order + in_order_ms, late, self.stay_ms)
+            late_ms = self._cover(start, end, gap_ms) - in_order_ms
+            if changes and changes[-1][0] == self.batch_id:
+                _, earlier_in_order_ms, earlier_late_ms, _ = changes.pop()
+                in_order_ms, late_ms = in_order_ms + earlier_in_order_ms, late_ms + earlier_late_ms
+            if in_order_ms or late_ms:
+                changes.append([self.batch_id, in_order_ms, late_ms, self.stay_ms])
 
         out_of_reach = bisect_left(self.ends, self.mark_ms - retention_ms - gap_ms)
         del self.starts[:out_of_reach], self.ends[:out_of_reach]
-        return list(changes.values()), list(map(tuple, expired.tolist()))
+        return changes, expired
 
     def _advance(self, start: int, end: int, gap_ms: int) -> int:
         """Move the greatest time up to a run's end; return the dwell above the old one."""
@@ -83,7 +113,8 @@ class KeyState:
 
     def _cover(self, start: int, end: int, gap_ms: int) -> int:
         """Merge a run with the visits within a gap of it; return the rise in dwell."""
-        near = slice(bisect_left(self.ends, start - gap_ms), bisect_right(self.starts, end + gap_ms))
+        first = bisect_left(self.ends, start - gap_ms)
+        near = slice(first, bisect_right(self.starts, end + gap_ms, first))
         starts, ends = self.starts[near], self.ends[near]
         if starts:
             start, end = min(start, starts[0]), max(end, ends[-1])
@@ -92,11 +123,3 @@ class KeyState:
         self.visits += 1 - len(starts)
         self.stay_ms += rise_ms
         return rise_ms
-
-
-def _runs(batches: np.ndarray, times: np.ndarray, gap_ms: int) -> list[list[int]]:
-    """Reduce sorted pings to `[batch_id, start, end]` for each unbroken run within a batch."""
-    borders = np.ones(len(times) + 1, dtype=bool)
-    borders[1:-1] = (batches[1:] != batches[:-1]) | (times[1:] - times[:-1] > gap_ms)
-    opens, closes = borders[:-1], borders[1:]
-    return np.array((batches[opens], times[opens], times[closes])).T.tolist()

@@ -3,36 +3,35 @@
 Each starts its query, or resumes it from the checkpoint in `store`, and returns it running.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tarry.functions.store_text import dwell_key
 from tarry.settings import KEY, StreamSettings
-from tarry.sinks.key_value import KeyValueClient, publish
+from tarry.sinks.key_value import Connect, publish
 from tarry.sinks.table_store import TableStore, Write, append, upsert
-from tarry.streaming.dwell import changes_of, expired_of, totals_of, track_dwell
-from tarry.streaming.runner import append_to, start_job, upsert_into
-from tarry.workspace import write_once
+from tarry.streaming.dwell import (
+    as_saved_states,
+    changes_of,
+    entries_of,
+    expired_of,
+    totals_of,
+    track_dwell,
+)
+from tarry.streaming.runner import (
+    append_to,
+    delivered_once,
+    read_state,
+    recorded_rule,
+    start_job,
+    upsert_into,
+)
 
 # Spark refuses an aggregate after custom state in case a watermark drops rows between the two.
 # These jobs have no watermark.
 _SUM_AFTER_STATE = {"spark.sql.streaming.statefulOperator.checkCorrectness.enabled": "false"}
 
 
-def _delivered_once(states: DataFrame, store: TableStore) -> DataFrame:
-    """Stream a copy of `states`, taken at the job's first start, whole in the first trigger.
-
-    The checkpoint records that the copy has been read, so a restart doesn't apply it again.
-    """
-    states = states.select(*KEY, "times", "stay_ms")
-    folder = store.path / "saved_state"
-    write_once(folder, lambda staging: states.write.parquet(str(staging)))
-    return states.sparkSession.readStream.schema(states.schema).parquet(str(folder))
-
-
 def start_totals(
     pings: DataFrame,
     store: TableStore,
@@ -44,15 +43,23 @@ def start_totals(
     def writes(updates: DataFrame, _trigger_no: int) -> dict[str, Write]:
         return {"totals": upsert(totals_of(updates), KEY), "expired": append(expired_of(updates))}
 
-    saved = None if saved_states is None else _delivered_once(saved_states, store)
+    saved = None if saved_states is None else delivered_once(saved_states, store)
     return start_job(track_dwell(pings, settings, saved), store, writes, settings)
 
 
+def export_state(store: TableStore) -> DataFrame:
+    """Read every key's state, idle keys included, from the checkpoint of a job that keeps totals.
+
+    A new job can start from the result, which is how state moves to other partitions or groups.
+    """
+    return as_saved_states(read_state(store), recorded_rule(store)["gap_ms"])
+
+
 def start_store_sync(
     pings: DataFrame,
     store: TableStore,
     settings: StreamSettings,
-    connect: Callable[[], KeyValueClient] | None = None,
+    connect: Connect | None = None,
 ) -> StreamingQuery:
     """Keep the table `entries` of text keys and totals, and with `connect` a key-value store.
 
@@ -64,12 +71,8 @@ def start_store_sync(
             publish(entries, connect)
         return {"entries": upsert(entries, ["store_key"])}
 
-    entries = (
-        track_dwell(pings, settings)
-        .groupBy(dwell_key().alias("store_key"))
-        .agg(F.sum("added_ms").cast("string").alias("store_value"), F.lit(True).alias("written"))
-    )
-    return start_job(entries, store, writes, settings, "update", _SUM_AFTER_STATE)
+    entries = entries_of(track_dwell(pings, settings)).withColumn("written", F.lit(True))
+    return start_job(entries, store, writes, settings)
 
 
 def start_page_totals(

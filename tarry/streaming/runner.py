@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tarry.session import overridden
-from tarry.settings import StreamSettings
+from tarry.settings import KEY, StreamSettings
 from tarry.sinks.table_store import TableStore, Write, append, upsert
-from tarry.workspace import SharedPath
+from tarry.workspace import SharedPath, write_once
 
 Writes = Callable[[DataFrame, int], dict[str, Write]]
 
@@ -20,6 +20,14 @@ _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
+# On a mounted file system, Spark's default way to rename a checkpoint file starts subprocesses.
+_PLAIN_RENAMES = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+}
+_RULE_SETTINGS = ("gap_ms", "retention_ms", "batch_ms", "key_groups")
+_ROWS_PER_FILE = 100_000
 _POLL_SECONDS = 0.05
 
 
@@ -33,6 +41,20 @@ def _state_partitions(spark: SparkSession, settings: StreamSettings) -> str:
     return str(configured or spark.sparkContext.defaultParallelism)
 
 
+def recorded_rule(store: TableStore) -> dict[str, int | None]:
+    """Return the settings, by name, that the state of the job in `store` rests on."""
+    return json.loads((store.path / "rule/settings.json").read_text())
+
+
+def _require_same_rule(store: TableStore, settings: StreamSettings) -> None:
+    """Record the settings that a job's state rests on, and refuse to resume it under others."""
+    rule = {name: getattr(settings, name) for name in _RULE_SETTINGS}
+    text = json.dumps(rule)
+    write_once(store.path / "rule", lambda staging: (staging / "settings.json").write_text(text))
+    if (recorded := recorded_rule(store)) != rule:
+        raise ValueError(f"the job in {store.path} was started with {recorded}, not with {rule}")
+
+
 def start_job(
     stream: DataFrame,
     store: TableStore,
@@ -49,14 +71,15 @@ def start_job(
     """
     spark = stream.sparkSession
     checkpoint = checkpoint_of(store)
+    _require_same_rule(store, settings)
 
     def commit(batch: DataFrame, batch_id: int) -> None:
         stream_id = json.loads((checkpoint / "metadata").read_text())["id"]
         batch.persist()
         try:
             # State advances here, exactly once, however many tables read the batch afterwards.
-            batch.write.format("noop").mode("append").save()
-            store.commit(writes(batch, batch_id), (stream_id, batch_id))
+            files = batch.count() // _ROWS_PER_FILE + 1
+            store.commit(writes(batch.coalesce(files), batch_id), (stream_id, batch_id))
         finally:
             batch.unpersist()
 
@@ -66,11 +89,23 @@ def start_job(
     else:
         writer = writer.trigger(processingTime=f"{settings.trigger_ms} milliseconds")
     partitions = {"spark.sql.shuffle.partitions": _state_partitions(spark, settings)}
+    renames = _PLAIN_RENAMES if checkpoint.scheme() == "file" else {}
     # A query copies the session's settings as it starts, so they need not outlive this call.
-    with overridden(spark, {**_STATE_ON_DISK, **partitions, **(conf or {})}):
+    with overridden(spark, {**_STATE_ON_DISK, **partitions, **renames, **(conf or {})}):
         return writer.option("checkpointLocation", str(checkpoint)).start()
 
 
+def delivered_once(states: DataFrame, store: TableStore) -> DataFrame:
+    """Stream a copy of `states`, taken at the job's first start, whole in the first trigger.
+
+    The checkpoint records that the copy has been read, so a restart doesn't apply it again.
+    """
+    states = states.select(*KEY, "times", "stay_ms")
+    folder = store.path / "saved_state"
+    write_once(folder, lambda staging: states.write.parquet(str(staging)))
+    return states.sparkSession.readStream.schema(states.schema).parquet(str(folder))
+
+
 def append_to(table: str) -> Writes:
     """The `writes` of a job that appends each trigger's rows to one table."""
     return lambda rows, _trigger_no: {table: append(rows)}

@@ -17,6 +17,8 @@ from tarry.streaming.runner import append_to, read_state, start_job, upsert_into
 
 # How far a gateway's clock may run ahead of the moment of receipt.
 MAX_AHEAD_MS = 300_000
+# Counting the rows in the state store takes a read before every write.
+_UNCOUNTED_STATE = {"spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false"}
 
 
 def _admitted(pings: DataFrame, settings: StreamSettings) -> DataFrame:
@@ -51,11 +53,11 @@ def start_page_traffic(
     """
     reach_ms = (slides_per_window - 1) * slide_ms
     time, is_ping = F.col("event_ms"), F.col("is_ping")
-    slides = _admitted(pings, settings).withColumn("slide", floor_to(time, slide_ms))
-    window_starts = F.sequence(F.col("slide") - reach_ms, "slide", F.lit(slide_ms))
-    kinds = F.create_map(F.lit(True), time, F.lit(False), window_starts)
+    slides = F.array_distinct(F.transform(time, lambda ms: floor_to(ms, slide_ms)))
+    windows = F.transform(slides, lambda ms: F.sequence(ms - reach_ms, ms, F.lit(slide_ms)))
+    kinds = F.create_map(F.lit(True), time, F.lit(False), F.array_distinct(F.flatten(windows)))
     facts = (
-        pack_locally(slides, [*KEY, "slide"], ["event_ms"])
+        pack_locally(_admitted(pings, settings), KEY, ["event_ms"])
         .select(*KEY, F.explode(kinds).alias("is_ping", "times"))
         .select(*KEY, "is_ping", F.explode("times").alias("event_ms"))
     )
@@ -73,7 +75,7 @@ def start_page_traffic(
         .select("id", window_start.alias("window_start_ms"), "visitors", "distinct_pings")
     )
     writes = upsert_into("traffic", ["id", "window_start_ms"])
-    return start_job(traffic, store, writes, settings, "update")
+    return start_job(traffic, store, writes, settings, "update", _UNCOUNTED_STATE)
 
 
 def _as_visits(sessions: DataFrame, gap_ms: int) -> DataFrame:

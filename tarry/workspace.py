@@ -21,6 +21,9 @@ class SharedPath:
     def __truediv__(self, name: str) -> "SharedPath":
         return SharedPath(self._spark, f"{self}/{name}")
 
+    def scheme(self) -> str:
+        return self._fs.getUri().getScheme()
+
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
