@@ -5,7 +5,11 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STRICT_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "corrupt",
+}
 _STRING_LITERAL = r'"((?:[^"\\]++|\\.)*+)"'
 _WELL_FORMED_CONTENT = r'(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+'
 # A field name, a string value or a run of digits; the groups hold what an outline keeps of each.
@@ -18,19 +22,22 @@ def _let(value: Column, body: Callable[[Column], Column]) -> Column:
 
 
 def _parse_one(text: Column, as_type: str, seal_field: str) -> Column:
-    """Parse `text` as `as_type`, rejecting what follows the object as `from_json` does not.
+    """Parse `text` as `as_type`, closing two gaps in `from_json`.
 
-    The text is read as the first element of an array that ends with a seal, its own hash.
-    Only if the text is exactly one value does the seal come out as the second of two.
+    It ignores what follows a value. So the text is read as the first element of an array that
+    ends with a seal, its own hash, which comes second of two only after exactly one value. It
+    also carries on after errors inside a field, which only an outermost struct can report.
     """
     seal = F.xxhash64(text).cast("string")
-    sealed = F.concat(F.lit("["), text, F.lit(f',{{"{seal_field}":"'), seal, F.lit('"}]'))
+    sealed = F.concat(F.lit('{"both":['), text, F.lit(f',{{"{seal_field}":"'), seal, F.lit('"}]}'))
 
     def first_of_two(parsed: Column) -> Column:
-        intact = (F.size(parsed) == 2) & (F.get(parsed, 1)[seal_field] == seal)
-        return F.when(intact, F.get(parsed, 0))
+        both = parsed["both"]
+        intact = (F.size(both) == 2) & (F.get(both, 1)[seal_field] == seal)
+        return F.when(parsed["corrupt"].isNull() & intact, F.get(both, 0))
 
-    return _let(F.from_json(sealed, f"array<{as_type}>", _STANDARD_JSON), first_of_two)
+    schema = f"both array<{as_type}>, corrupt string"
+    return _let(F.from_json(sealed, schema, _STRICT_JSON), first_of_two)
 
 
 def text_fields(text: Column, names: Sequence[str]) -> Column:

@@ -81,8 +81,8 @@ def per_ping_lateness(pings: DataFrame) -> DataFrame:
     ids = F.min("ping_id").alias("first_id"), F.max("ping_id").alias("last_id")
     blocked = with_lanes(pings, stretch, crowded_keys(pings, stretch, *ids)).withColumns(
         {
-            "crowded_batch": F.when(F.col("lanes") > 1, F.col("batch_id")).otherwise(0),
-            "lane": F.zeroifnull(F.width_bucket("ping_id", "first_id", "last_id", "lanes")),
+            "crowded_batch": F.when(F.col("key_lanes") > 1, F.col("batch_id")).otherwise(0),
+            "lane": F.zeroifnull(F.width_bucket("ping_id", "first_id", "last_id", "key_lanes")),
         }
     )
     behind = F.col("prior_max_ms") - F.col("event_ms")

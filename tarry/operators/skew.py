@@ -26,7 +26,7 @@ def heavy_keys(rows: DataFrame, keys: Sequence[str], one_in: int) -> DataFrame:
 
 
 def crowded_keys(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
-    """Find the keys with too many rows for one task, and the number of `lanes` that each needs.
+    """Find the keys with too many rows for one task, and how many `key_lanes` each needs.
 
     A lane takes at least a 100,000th of all rows and keys are given by their hash, so the result
     is at most 100,000 rows of fixed width, however large `rows` and their keys are.
@@ -36,8 +36,8 @@ def crowded_keys(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> D
     return (
         rows.groupBy(F.xxhash64(*keys).alias("key_hash"))
         .agg(F.count("*").alias("key_rows"), *aggregates)
-        .withColumn("lanes", F.ceil(F.col("key_rows") / lane_rows))
-        .where(F.col("lanes") > 1)
+        .withColumn("key_lanes", F.ceil(F.col("key_rows") / lane_rows))
+        .where(F.col("key_lanes") > 1)
         .drop("key_rows")
     )
 
@@ -47,7 +47,7 @@ def with_lanes(rows: DataFrame, keys: Sequence[str], crowded: DataFrame) -> Data
     return (
         rows.withColumn("key_hash", F.xxhash64(*keys))
         .join(F.broadcast(crowded), "key_hash", "left")
-        .fillna({"lanes": 1})
+        .fillna({"key_lanes": 1})
         .drop("key_hash")
     )
 
@@ -91,7 +91,10 @@ def join_lookup(
     if fits_broadcast(lookup) if small is None else small:
         return rows.join(F.broadcast(lookup), on, "left")
     crowded = crowded_keys(rows, on)
-    every_lane = F.explode(F.sequence(F.lit(0), F.col("lanes") - 1))
-    dealt = with_lanes(rows, on, crowded).withColumn("lane", F.pmod(F.hash(spread_by), "lanes"))
-    repeated = with_lanes(lookup, on, crowded).withColumn("lane", every_lane)
-    return dealt.drop("lanes").join(repeated.drop("lanes"), [*on, "lane"], "left").drop("lane")
+
+    def in_lanes(side: DataFrame, lane: Column) -> DataFrame:
+        return with_lanes(side, on, crowded).withColumn("key_lane", lane).drop("key_lanes")
+
+    dealt = in_lanes(rows, F.pmod(F.hash(spread_by), "key_lanes"))
+    repeated = in_lanes(lookup, F.explode(F.sequence(F.lit(0), F.col("key_lanes") - 1)))
+    return dealt.join(repeated, [*on, "key_lane"], "left").drop("key_lane")

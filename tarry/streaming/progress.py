@@ -13,8 +13,8 @@ _PROGRESS = pa.schema(
     {
         "trigger_no": pa.int64(),
         "duration_ms": pa.int64(),
-        "state_keys": pa.int64(),
-        "updated_keys": pa.int64(),
+        "state_entries": pa.int64(),
+        "updated_entries": pa.int64(),
         "state_bytes": pa.int64(),
     }
 )
@@ -25,8 +25,8 @@ def _as_row(progress: StreamingQueryProgress) -> dict[str, int]:
     return {
         "trigger_no": progress.batchId,
         "duration_ms": progress.batchDuration,
-        "state_keys": sum(state.numRowsTotal for state in states),
-        "updated_keys": sum(state.numRowsUpdated for state in states),
+        "state_entries": sum(state.numRowsTotal for state in states),
+        "updated_entries": sum(state.numRowsUpdated for state in states),
         "state_bytes": sum(state.memoryUsedBytes for state in states),
     }
 

@@ -86,7 +86,7 @@ _ARROW_TYPES = {
     "int": pa.int32(),
     "bigint": pa.int64(),
     "string": pa.string(),
-    "timestamp": pa.timestamp("us"),
+    "timestamp": pa.timestamp("us", "UTC"),
     "array<bigint>": pa.list_(pa.int64()),
 }
 
@@ -106,7 +106,12 @@ def write_tables(folder: Path, rows: Mapping[str, Sequence[tuple]]) -> str:
     """Write every input table to `folder`; those without an entry in `rows` are empty."""
     folder.mkdir(exist_ok=True)
     for name in SCHEMAS:
-        pq.write_table(arrow_table(name, rows.get(name, [])), folder / f"{name}.parquet")
+        table = arrow_table(name, rows.get(name, []))
+        zoneless = [
+            field.with_type(pa.timestamp("us")) if pa.types.is_timestamp(field.type) else field
+            for field in table.schema
+        ]
+        pq.write_table(table.cast(pa.schema(zoneless)), folder / f"{name}.parquet")
     return str(folder)
 
 
