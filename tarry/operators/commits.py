@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tarry.functions.clock import HOUR_MS, bucket, floor_to
 from tarry.functions.store_text import offset_key
 from tarry.operators.messages import decode, valid
-from tarry.operators.running import previous, sum_before, with_running
+from tarry.operators.running import previous, split_crowded, sum_before, with_running
 from tarry.operators.visits import dwell_of_subsets
 from tarry.settings import GAP_MS, KEY, PARTITION, POSITION
 
@@ -55,14 +55,13 @@ def hourly_lag(messages: DataFrame, commits: DataFrame) -> DataFrame:
 def discontinuities(commits: DataFrame) -> DataFrame:
     """List the commits that don't start where their partition's previous commit ended."""
     jump = F.col("from_offset") - F.col("expected_offset")
+    order = ["committed_us", "commit_id"]
+    timed = commits.withColumns(
+        {"hour_start_ms": _hour_of("committed_at"), "committed_us": F.unix_micros("committed_at")}
+    )
+    timed, block = split_crowded(timed, PARTITION, "hour_start_ms", *order)
     return (
-        with_running(
-            commits.select("*", _hour_of("committed_at")),
-            PARTITION,
-            block=["hour_start_ms"],
-            order=_COMMIT_ORDER,
-            expected_offset=previous("until_offset"),
-        )
+        with_running(timed, PARTITION, block, order, expected_offset=previous("until_offset"))
         .where(jump != 0)
         .select(
             "commit_id",

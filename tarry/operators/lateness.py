@@ -14,8 +14,14 @@ from tarry.functions.clock import bucket, delay_ms
 from tarry.functions.gaps import counted
 from tarry.operators.estimates import exact_median
 from tarry.operators.marginal import with_added_dwell
-from tarry.operators.running import max_before, max_before_ties, min_before, with_running
-from tarry.operators.skew import crowded_keys, join_lookup, prefilter, with_lanes
+from tarry.operators.running import (
+    max_before,
+    max_before_ties,
+    min_before,
+    split_crowded,
+    with_running,
+)
+from tarry.operators.skew import join_lookup, prefilter
 from tarry.operators.visits import dwell_of_subsets
 from tarry.settings import GAP_MS, KEY, RETENTION_MS
 from tarry.workspace import materialize
@@ -73,31 +79,12 @@ def first_deliveries(pings: DataFrame) -> DataFrame:
 
 
 def per_ping_lateness(pings: DataFrame) -> DataFrame:
-    """Measure how far each ping lies behind the newest time its key had delivered before it.
-
-    Every copy keeps its row here, so a crowded stretch is cut further, by batch and ping id.
-    """
-    pings, stretch = with_stretch(pings), [*KEY, "stretch"]
-    ids = F.min("ping_id").alias("first_id"), F.max("ping_id").alias("last_id")
-    blocked = with_lanes(pings, stretch, crowded_keys(pings, stretch, *ids)).withColumns(
-        {
-            "crowded_batch": F.when(F.col("key_lanes") > 1, F.col("batch_id")).otherwise(0),
-            "lane": F.zeroifnull(F.width_bucket("ping_id", "first_id", "last_id", "key_lanes")),
-        }
-    )
-    behind = F.col("prior_max_ms") - F.col("event_ms")
-    return with_running(
-        blocked,
-        KEY,
-        block=["stretch", "crowded_batch", "lane"],
-        order=["batch_id", "ping_id"],
-        prior_max_ms=max_before("event_ms"),
-    ).select(
-        "ping_id",
-        *KEY,
-        "event_ms",
-        "prior_max_ms",
-        F.greatest(behind, F.lit(0)).alias("lateness_ms"),
+    """Measure how far each ping lies behind the newest time its key had delivered before it."""
+    order = ["batch_id", "ping_id"]
+    pings, block = split_crowded(with_stretch(pings), KEY, "stretch", *order)
+    lateness = F.greatest(F.col("prior_max_ms") - F.col("event_ms"), F.lit(0))
+    return with_running(pings, KEY, block, order, prior_max_ms=max_before("event_ms")).select(
+        "ping_id", *KEY, "event_ms", "prior_max_ms", lateness.alias("lateness_ms")
     )
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tarry.functions.clock import bucket
+from tarry.operators.skew import crowded_keys, with_lanes
 
 # A block this many integers wide has at most 4 MB of distinct values.
 _VALUES_PER_BLOCK = 1 << 19
@@ -117,6 +118,24 @@ def with_running(
     )
 
 
+def split_crowded(
+    rows: DataFrame, keys: Sequence[str], block: str, moment: str, number: str
+) -> tuple[DataFrame, list[str]]:
+    """Cut crowded blocks further, for rows in the order of `moment` and then a unique `number`.
+
+    Where every row must be kept, any number of them can share a moment. Returns the rows and the
+    columns of their finer blocks.
+    """
+    numbers = F.min(number).alias("first_number"), F.max(number).alias("last_number")
+    rows = with_lanes(rows, [*keys, block], crowded_keys(rows, [*keys, block], *numbers))
+    finer = {
+        "block_moment": F.when(F.col("key_lanes") > 1, F.col(moment)),
+        "block_lane": F.width_bucket(number, "first_number", "last_number", "key_lanes"),
+    }
+    rows = rows.withColumns({name: F.zeroifnull(value) for name, value in finer.items()})
+    return rows.drop("key_lanes", "first_number", "last_number"), [block, *finer]
+
+
 def consecutive_values(rows: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
     """Return each key's distinct values of an integer column, each with the `previous` one.
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 # Session settings, with their defaults.
 BROADCAST_LIMIT_SETTING, _BROADCAST_LIMIT_BYTES = "spark.tarry.broadcastLimitBytes", 32 << 20
-LANE_ROWS_SETTING, _LANE_ROWS = "spark.tarry.rowsPerLane", 50_000
+LANE_ROWS_SETTING, _LANE_ROWS = "spark.tarry.rowsPerLane", 10_000
 _MAX_CROWDED_KEYS = 100_000
 
 

@@ -23,6 +23,8 @@ cloudpickle.register_pickle_by_value(key_state)
 cloudpickle.register_pickle_by_value(state_step)
 
 TOTALS_COLUMNS = [*KEY, "stay_ms", "max_event_ms", "accepted_pings", "expired_pings", "restored"]
+_A_GROUP_PER_KEY = 2**62
+_NOTE_GROUPS_PER_CORE = 4
 
 
 def _saved_as_pings(states: DataFrame, gap_ms: int) -> DataFrame:
@@ -56,12 +58,27 @@ def track_dwell(
     packed = pack_locally(pings, KEY, ["batch_id", "event_ms"]).select(
         *KEY, F.concat("batch_id", "event_ms", "copies").alias("pings")
     )
+    return track_packed(packed, settings, saved_states, with_changes)
+
+
+def track_packed(
+    packed: DataFrame,
+    settings: StreamSettings,
+    saved_states: DataFrame | None = None,
+    with_changes: bool = False,
+) -> DataFrame:
+    """Do as `track_dwell` does, with `pings` already packed per key as `StateStep` takes them.
+
+    Rows that have a text `note` instead come out among the updates as they are.
+    """
     if saved_states is not None:
         saved = _saved_as_pings(saved_states, settings.gap_ms)
         packed = packed.unionByName(saved, allowMissingColumns=True)
-    group = F.xxhash64(dwell_key())
-    if settings.key_groups is not None:
-        group = F.pmod(group, settings.key_groups)
+    group = F.pmod(F.xxhash64(dwell_key()), settings.key_groups or _A_GROUP_PER_KEY)
+    if "note" in packed.columns:
+        lanes = _NOTE_GROUPS_PER_CORE * packed.sparkSession.sparkContext.defaultParallelism
+        note_group = -1 - F.pmod(F.hash("note"), lanes)
+        group = F.when(F.col("note").isNull(), group).otherwise(note_group)
     keeps_keys = settings.idle_ttl_ms is None
     return (
         packed.withColumn("key_group", group)
@@ -95,7 +112,7 @@ def entries_of(updates: DataFrame) -> DataFrame:
 
 def expired_of(updates: DataFrame) -> DataFrame:
     """List the expired pings with their marks. A row stands for `copies` deliveries of its ping."""
-    return updates.select(*KEY, _as_rows("expired", "batch_id", "event_ms", "copies"), "mark_ms")
+    return updates.select(*KEY, _as_rows("expired", "batch_id", "event_ms", "copies", "mark_ms"))
 
 
 def changes_of(updates: DataFrame) -> DataFrame:

@@ -1,14 +1,16 @@
-"""One key's streaming state, and the step that takes a trigger's pings into it.
+"""A key's streaming state, and how a trigger's pings are taken into the states of several keys.
 
 The state holds visits, not pings: the bounds of those that a late ping could still touch. They
-are more than a gap apart and lie within the retention, so there are about 50 at most. Pings are
-first cut into runs with NumPy, so Python's work follows a key's batches and not its pings.
+are more than a gap apart and lie within the retention, so there are about 50 at most.
+
+Pings are judged against their marks and joined into runs with NumPy, all keys at once. Only the
+runs are then merged one by one, so a key that sends millions of pings costs little Python.
 """
 
 from bisect import bisect_left, bisect_right
-from collections.abc import Iterable
+from collections.abc import Sequence
 from dataclasses import dataclass, field
-from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 
@@ -21,35 +23,6 @@ STATE_FIELDS = (
     " accepted_pings bigint, expired_pings bigint, restored boolean"
 )
 
-# An array of pings has one row per ping and these columns.
-BATCH, TIME, COPIES = range(3)
-
-# Pings of one key and batch with no long gap between them: their batch, their first and last
-# time, their number of copies, and the pings themselves by ascending time.
-Run = tuple[int, int, int, int, np.ndarray]
-
-
-def cut_into_runs(
-    pings: np.ndarray, key_numbers: np.ndarray, key_count: int, gap_ms: int
-) -> list[list[Run]]:
-    """Return each key's runs by batch and time, given the number of the key of every ping."""
-    order = np.lexsort((pings[:, TIME], pings[:, BATCH], key_numbers))
-    pings, key_numbers = pings[order], key_numbers[order]
-    batches, times, copies = pings.T
-    is_border = np.ones(len(pings) + 1, dtype=bool)
-    is_border[1:-1] = (
-        (key_numbers[1:] != key_numbers[:-1])
-        | (batches[1:] != batches[:-1])
-        | (times[1:] - times[:-1] > gap_ms)
-    )
-    borders = np.flatnonzero(is_border)
-    firsts, lasts = borders[:-1], borders[1:] - 1
-    figures = (batches[firsts], times[firsts], times[lasts], np.add.reduceat(copies, firsts))
-    members = (pings[first:until] for first, until in pairwise(borders.tolist()))
-    runs = list(zip(*(column.tolist() for column in figures), members, strict=True))
-    key_borders = key_numbers[firsts].searchsorted(np.arange(key_count + 1))
-    return [runs[first:until] for first, until in pairwise(key_borders.tolist())]
-
 
 @dataclass
 class KeyState:
@@ -70,49 +43,8 @@ class KeyState:
     expired_pings: int = 0
     restored: bool = False
 
-    def absorb(self, runs: Iterable[Run], gap_ms: int, retention_ms: int) -> tuple[list, list]:
-        """Take in the key's runs. A batch that it has left behind counts as part of its latest.
-
-        Returns:
-            `[batch_id, in_order_ms, compensation_ms, stay_ms]` for each batch that raised the
-            total, and `(mark_ms, pings)` for each run that had expired pings.
-        """
-        changes, expired = [], []
-        for batch_id, start, end, copies, pings in runs:
-            if batch_id > self.batch_id:
-                self.batch_id, self.mark_ms = batch_id, self.max_event_ms
-            horizon = self.mark_ms - retention_ms
-            if start < horizon:
-                too_old = pings[: pings[:, TIME].searchsorted(horizon)]
-                lost = int(too_old[:, COPIES].sum())
-                expired.append((self.mark_ms, too_old))
-                self.expired_pings += lost
-                if end < horizon:
-                    continue
-                start, copies = int(pings[len(too_old), TIME]), copies - lost
-            self.accepted_pings += copies
-            in_order_ms = self._advance(start, end, gap_ms)
-            late_ms = self._cover(start, end, gap_ms) - in_order_ms
-            if changes and changes[-1][0] == self.batch_id:
-                _, earlier_in_order_ms, earlier_late_ms, _ = changes.pop()
-                in_order_ms, late_ms = in_order_ms + earlier_in_order_ms, late_ms + earlier_late_ms
-            if in_order_ms or late_ms:
-                changes.append([self.batch_id, in_order_ms, late_ms, self.stay_ms])
-
-        out_of_reach = bisect_left(self.ends, self.mark_ms - retention_ms - gap_ms)
-        del self.starts[:out_of_reach], self.ends[:out_of_reach]
-        return changes, expired
-
-    def _advance(self, start: int, end: int, gap_ms: int) -> int:
-        """Move the greatest time up to a run's end; return the dwell above the old one."""
-        newest = self.max_event_ms
-        if end <= newest:
-            return 0
-        self.max_event_ms = end
-        return end - (newest if newest and start - newest <= gap_ms else start)
-
-    def _cover(self, start: int, end: int, gap_ms: int) -> int:
-        """Merge a run with the visits within a gap of it; return the rise in dwell."""
+    def cover(self, start: int, end: int, gap_ms: int) -> int:
+        """Merge a span of presence with the visits within a gap of it; return the rise in dwell."""
         first = bisect_left(self.ends, start - gap_ms)
         near = slice(first, bisect_right(self.starts, end + gap_ms, first))
         starts, ends = self.starts[near], self.ends[near]
@@ -123,3 +55,139 @@ class KeyState:
         self.visits += 1 - len(starts)
         self.stay_ms += rise_ms
         return rise_ms
+
+    def forget_before(self, time: int) -> None:
+        """Drop the visits that ended before `time`. Their dwell stays in the total."""
+        count = bisect_left(self.ends, time)
+        del self.starts[:count], self.ends[:count]
+
+
+class _Arrivals(NamedTuple):
+    """Pings by key, batch and time, each with the key's `newest` time before it and its `mark`."""
+
+    key: np.ndarray
+    batch: np.ndarray
+    time: np.ndarray
+    copies: np.ndarray
+    mark: np.ndarray
+    newest: np.ndarray
+
+    def where(self, keep: np.ndarray) -> "_Arrivals":
+        return _Arrivals(*(column[keep] for column in self))
+
+
+def absorb(
+    states: Sequence[KeyState], pings: np.ndarray, gap_ms: int, retention_ms: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Take pings, in any order, into `states`.
+
+    A ping of a batch that its key has left behind counts as part of the key's latest batch.
+    Tables are arrays of columns, and a key is an index into `states`.
+
+    Args:
+        pings: The columns key, batch, time and copies.
+
+    Returns:
+        The batches that raised a total, as key, batch, in-order rise, late rise and new total,
+        and the expired pings, as key, batch, time, copies and mark. Both are sorted by key.
+    """
+    stay_before = np.array([state.stay_ms for state in states])
+    arrivals = _line_up(states, pings)
+    is_expired = arrivals.mark - arrivals.time > retention_ms
+    accepted, expired = arrivals.where(~is_expired), arrivals.where(is_expired)
+    in_order_ms, late_ms = _merge_runs(states, accepted, gap_ms)
+    _move_on(states, arrivals, is_expired, reach_ms=retention_ms + gap_ms)
+    return (
+        _changes_by_batch(accepted, in_order_ms, late_ms, stay_before),
+        np.array((expired.key, expired.batch, expired.time, expired.copies, expired.mark)),
+    )
+
+
+def _previous(column: np.ndarray) -> np.ndarray:
+    return np.concatenate((column[:1], column[:-1]))
+
+
+def _opens_group(*columns: np.ndarray) -> np.ndarray:
+    """Whether each row is the first of a group of neighbours that are equal in `columns`."""
+    opens = np.logical_or.reduce([column != _previous(column) for column in columns])
+    opens[:1] = True
+    return opens
+
+
+def _bounds(opens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The first and the last row of each group."""
+    firsts = np.flatnonzero(opens)
+    return firsts, np.append(firsts, len(opens))[1:] - 1
+
+
+def _first_of_group(column: np.ndarray, opens: np.ndarray) -> np.ndarray:
+    return column[opens][opens.cumsum() - 1]
+
+
+def _running_max(column: np.ndarray, key: np.ndarray) -> np.ndarray:
+    """Restart at every key, by lifting the ranks of its values above those of all lower keys."""
+    values, ranks = np.unique(column, return_inverse=True)
+    lift = key * len(values)
+    return values[np.maximum.accumulate(ranks + lift) - lift]
+
+
+def _line_up(states: Sequence[KeyState], pings: np.ndarray) -> _Arrivals:
+    saved = np.array([(state.batch_id, state.mark_ms, state.max_event_ms) for state in states])
+    saved_batch, saved_mark, saved_newest = saved.T
+    key, batch, time, copies = pings
+    batch = np.maximum(batch, saved_batch[key])
+    order = np.lexsort((time, batch, key))
+    key, batch, time, copies = key[order], batch[order], time[order], copies[order]
+    newest = _running_max(np.where(_opens_group(key), saved_newest[key], _previous(time)), key)
+    mark = _first_of_group(newest, _opens_group(key, batch))
+    mark = np.where(batch == saved_batch[key], saved_mark[key], mark)
+    return _Arrivals(key, batch, time, copies, mark, newest)
+
+
+def _merge_runs(
+    states: Sequence[KeyState], pings: _Arrivals, gap_ms: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Add pings to their keys' visits; return the dwell that each adds in order and late.
+
+    A run has no long gap and goes on into another batch only in order. All its late pings thus
+    lie in its first batch, so what they add can be put down to its first ping.
+    """
+    step, lead = pings.time - _previous(pings.time), pings.time - pings.newest
+    in_order_ms = np.where((pings.newest > 0) & (lead > 0) & (lead <= gap_ms), lead, 0)
+    follows_newest = (step == lead) & (lead >= 0)
+    firsts, lasts = _bounds(
+        _opens_group(pings.key) | (step > gap_ms) | (_opens_group(pings.batch) & ~follows_newest)
+    )
+    runs = np.array((pings.key[firsts], pings.time[firsts], pings.time[lasts])).T.tolist()
+    rises = np.array([states[key].cover(start, end, gap_ms) for key, start, end in runs], np.int64)
+    late_ms = np.zeros_like(in_order_ms)
+    late_ms[firsts] = rises - np.add.reduceat(in_order_ms, firsts)
+    return in_order_ms, late_ms
+
+
+def _move_on(
+    states: Sequence[KeyState], pings: _Arrivals, is_expired: np.ndarray, reach_ms: int
+) -> None:
+    """Note each key's latest batch and counts, and forget the visits now out of its reach."""
+    firsts, lasts = _bounds(_opens_group(pings.key))
+    last = pings.where(lasts)
+    counts = [np.add.reduceat(pings.copies * kind, firsts) for kind in (~is_expired, is_expired)]
+    per_key = np.array((last.key, last.batch, last.mark, last.time.clip(last.newest), *counts))
+    for key, batch_id, mark_ms, max_event_ms, accepted, expired in per_key.T.tolist():
+        state = states[key]
+        state.batch_id, state.mark_ms, state.max_event_ms = batch_id, mark_ms, max_event_ms
+        state.accepted_pings += accepted
+        state.expired_pings += expired
+        state.forget_before(mark_ms - reach_ms)
+
+
+def _changes_by_batch(
+    pings: _Arrivals, in_order_ms: np.ndarray, late_ms: np.ndarray, stay_before: np.ndarray
+) -> np.ndarray:
+    firsts = np.flatnonzero(_opens_group(pings.key, pings.batch))
+    key, batch = pings.key[firsts], pings.batch[firsts]
+    in_order_ms, late_ms = np.add.reduceat(in_order_ms, firsts), np.add.reduceat(late_ms, firsts)
+    rise = in_order_ms + late_ms
+    risen = rise.cumsum()
+    stay_ms = stay_before[key] + risen - _first_of_group(risen - rise, _opens_group(key))
+    return np.array((key, batch, in_order_ms, late_ms, stay_ms))[:, rise > 0]

@@ -1,4 +1,4 @@
-"""The function that Spark calls with one entry of the state store and that entry's new pings.
+"""The function that Spark calls with one entry of the state store and that entry's new rows.
 
 An entry holds a list of keys. By default those are the keys that share one store key, so nearly
 always just one; with `StreamSettings.key_groups` it holds a larger group.
@@ -6,36 +6,38 @@ always just one; with `StreamSettings.key_groups` it holds a larger group.
 
 from collections import Counter
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 from pyspark.sql.streaming.state import GroupState
 
-from tarry.streaming.key_state import STATE_FIELDS, KeyState, Run, cut_into_runs
+from tarry.streaming.key_state import STATE_FIELDS, KeyState, absorb
 
 STATE_SCHEMA = f"keys array<struct<id string, mac string, {STATE_FIELDS}>>"
 UPDATE_SCHEMA = (
     "id string, mac string, stay_ms bigint, max_event_ms bigint, accepted_pings bigint,"
     " expired_pings bigint, restored boolean, is_new boolean, added_ms bigint,"
-    " added_visits bigint, store_ms bigint, changes array<array<bigint>>, mark_ms bigint,"
-    " expired array<array<bigint>>"
+    " added_visits bigint, store_ms bigint, changes array<array<bigint>>,"
+    " expired array<array<bigint>>, note string"
 )
+# One wild clock can expire all of a hot key's pings, so they are spread over several rows.
 _EXPIRED_PER_ROW = 10_000
 
 Key = tuple[str, str]
 
 
 class Update(NamedTuple):
-    """A row of `UPDATE_SCHEMA`: a key's new totals, or some of its expired pings with their mark.
+    """A row of `UPDATE_SCHEMA`: a key's new totals, some of its `expired` pings, or a `note`.
 
     `store_ms` is the dwell of all keys that share this one's store key, given for one of them.
     `changes` and `expired` are small tables, each given as a list of its columns.
     """
 
-    id: str
-    mac: str
+    id: str | None = None
+    mac: str | None = None
     stay_ms: int | None = None
     max_event_ms: int | None = None
     accepted_pings: int | None = None
@@ -45,9 +47,42 @@ class Update(NamedTuple):
     added_ms: int = 0
     added_visits: int = 0
     store_ms: int | None = None
-    changes: list | None = None
-    mark_ms: int | None = None
-    expired: list | None = None
+    changes: list[list[int]] | None = None
+    expired: list[list[int]] | None = None
+    note: str | None = None
+
+
+@dataclass
+class _Input:
+    """The packs of pings that a trigger brings to an entry, and the key that each belongs to."""
+
+    owners: list[Key] = field(default_factory=list)
+    packs: list[np.ndarray] = field(default_factory=list)
+    carried_ms: dict[Key, int] = field(default_factory=dict)
+
+    def add(self, rows: pd.DataFrame) -> None:
+        owners = list(zip(rows["id"].values, rows["mac"].values, strict=True))
+        self.owners += owners
+        self.packs += [pack.reshape(3, -1) for pack in rows["pings"].values]
+        if "carried_ms" in rows:
+            carried = zip(owners, rows["carried_ms"].values, strict=True)
+            self.carried_ms.update((key, int(ms[0])) for key, ms in carried if ms is not None)
+
+    def keys_and_pings(self) -> tuple[list[Key], np.ndarray]:
+        """Return the distinct keys, and all pings as one table that refers to them by index."""
+        indices = {key: index for index, key in enumerate(dict.fromkeys(self.owners))}
+        sizes = [pack.shape[1] for pack in self.packs]
+        owners = np.repeat([indices[key] for key in self.owners], sizes)
+        return list(indices), np.vstack((owners, np.concatenate(self.packs, axis=1)))
+
+
+def _split_by_key(table: np.ndarray, key_count: int) -> list[np.ndarray]:
+    borders = table[0].searchsorted(np.arange(key_count + 1)).tolist()
+    return [table[1:, first:until] for first, until in pairwise(borders)]
+
+
+def _as_frame(updates: list[Update]) -> pd.DataFrame:
+    return pd.DataFrame(updates, columns=Update._fields, dtype=object)
 
 
 @dataclass(frozen=True)
@@ -56,6 +91,7 @@ class StateStep:
 
     A pack lists its pings' batches, then their times, then their copies. A row that restores
     saved state has a `carried_ms` of one entry: the dwell that its pings don't account for.
+    Rows in a negative group have only a `note`, which is passed on.
     """
 
     gap_ms: int
@@ -64,75 +100,51 @@ class StateStep:
     with_changes: bool
 
     def __call__(
-        self, _group: tuple, chunks: Iterator[pd.DataFrame], entry: GroupState
+        self, group: tuple[int], chunks: Iterator[pd.DataFrame], entry: GroupState
     ) -> Iterator[pd.DataFrame]:
         if entry.hasTimedOut:
             entry.remove()
-            return
-        states = {row[:2]: KeyState(*row[2:]) for row in entry.get[0]} if entry.exists else {}
-        runs_by_key, carried_ms = _unpack(chunks, self.gap_ms)
-        totals, expired = [], []
-        for key, runs in runs_by_key.items():
-            is_new = key not in states
-            state = states.setdefault(key, KeyState())
-            stay_before, visits_before = state.stay_ms, state.visits
-            if key in carried_ms:
-                state.stay_ms, state.restored = state.stay_ms + carried_ms[key], True
-            changes, too_old = state.absorb(runs, self.gap_ms, self.retention_ms)
-            expired += _expired_updates(key, too_old)
-            totals.append(
-                Update(
-                    *key,
-                    stay_ms=state.stay_ms,
-                    max_event_ms=state.max_event_ms or None,
-                    accepted_pings=state.accepted_pings,
-                    expired_pings=state.expired_pings,
-                    restored=state.restored,
-                    is_new=is_new,
-                    added_ms=state.stay_ms - stay_before,
-                    added_visits=state.visits - visits_before,
-                    changes=_columns(changes) if self.with_changes else None,
-                )
+        elif group[0] < 0:
+            for chunk in chunks:
+                yield _as_frame([Update(note=note) for note in chunk["note"].values])
+        else:
+            states = {row[:2]: KeyState(*row[2:]) for row in entry.get[0]} if entry.exists else {}
+            new = _Input()
+            for chunk in chunks:
+                new.add(chunk)
+            updates = list(self._update(states, new))
+            entry.update(([(*key, *vars(state).values()) for key, state in states.items()],))
+            if self.idle_ttl_ms is not None:
+                entry.setTimeoutDuration(self.idle_ttl_ms)
+            yield _as_frame(updates)
+
+    def _update(self, states: dict[Key, KeyState], new: _Input) -> Iterator[Update]:
+        keys, pings = new.keys_and_pings()
+        before = {key: (states[key].stay_ms, states[key].visits) for key in keys if key in states}
+        touched = [states.setdefault(key, KeyState()) for key in keys]
+        for key, carried_ms in new.carried_ms.items():
+            states[key].stay_ms += carried_ms
+            states[key].restored = True
+        tables = absorb(touched, pings, self.gap_ms, self.retention_ms)
+
+        store_ms = Counter()
+        for key, state in states.items():
+            store_ms["-".join(key)] += state.stay_ms
+        per_key = (_split_by_key(table, len(keys)) for table in tables)
+        for key, state, changes, expired in zip(keys, touched, *per_key, strict=True):
+            stay_before, visits_before = before.get(key, (0, 0))
+            yield Update(
+                *key,
+                stay_ms=state.stay_ms,
+                max_event_ms=state.max_event_ms or None,
+                accepted_pings=state.accepted_pings,
+                expired_pings=state.expired_pings,
+                restored=state.restored,
+                is_new=key not in before,
+                added_ms=state.stay_ms - stay_before,
+                added_visits=state.visits - visits_before,
+                store_ms=store_ms.pop("-".join(key), None),
+                changes=changes.tolist() if self.with_changes else None,
             )
-        entry.update(([(*key, *vars(state).values()) for key, state in states.items()],))
-        if self.idle_ttl_ms is not None:
-            entry.setTimeoutDuration(self.idle_ttl_ms)
-        updates = _with_store_totals(totals, states) + expired
-        yield pd.DataFrame(updates, columns=Update._fields, dtype=object)
-
-
-def _unpack(
-    chunks: Iterator[pd.DataFrame], gap_ms: int
-) -> tuple[dict[Key, list[Run]], dict[Key, int]]:
-    """Return the runs of every key, and the carried dwell of those that are being restored."""
-    numbers, owners, packs, carried_ms = {}, [], [], {}
-    for chunk in chunks:
-        keys = list(zip(chunk["id"].values, chunk["mac"].values, strict=True))
-        owners += [numbers.setdefault(key, len(numbers)) for key in keys]
-        packs += [pack.reshape(3, -1) for pack in chunk["pings"].values]
-        if "carried_ms" in chunk:
-            restored = zip(keys, chunk["carried_ms"].values, strict=True)
-            carried_ms.update((key, int(ms[0])) for key, ms in restored if ms is not None)
-    key_numbers = np.repeat(owners, [pack.shape[1] for pack in packs])
-    runs = cut_into_runs(np.concatenate(packs, axis=1).T, key_numbers, len(numbers), gap_ms)
-    return dict(zip(numbers, runs, strict=True)), carried_ms
-
-
-def _columns(rows: list[list[int]]) -> list[tuple] | None:
-    return list(zip(*rows, strict=True)) or None
-
-
-def _expired_updates(key: Key, too_old: list[tuple[int, np.ndarray]]) -> list[Update]:
-    """Spread expired pings over rows of bounded size: one wild clock can expire all of a key's."""
-    return [
-        Update(*key, mark_ms=mark_ms, expired=pings[at : at + _EXPIRED_PER_ROW].T.tolist())
-        for mark_ms, pings in too_old
-        for at in range(0, len(pings), _EXPIRED_PER_ROW)
-    ]
-
-
-def _with_store_totals(totals: list[Update], states: dict[Key, KeyState]) -> list[Update]:
-    store_ms = Counter()
-    for key, state in states.items():
-        store_ms["-".join(key)] += state.stay_ms
-    return [row._replace(store_ms=store_ms.pop(f"{row.id}-{row.mac}", None)) for row in totals]
+            for first in range(0, expired.shape[1], _EXPIRED_PER_ROW):
+                yield Update(*key, expired=expired[:, first : first + _EXPIRED_PER_ROW].tolist())

@@ -14,6 +14,7 @@ from tarry.settings import KEY, StreamSettings
 from tarry.sinks.table_store import TableStore, append, replace
 from tarry.streaming.combine import least_locally, pack_locally
 from tarry.streaming.runner import append_to, read_state, start_job, upsert_into
+from tarry.workspace import materialize
 
 # How far a gateway's clock may run ahead of the moment of receipt.
 MAX_AHEAD_MS = 300_000
@@ -35,7 +36,8 @@ def start_dedupe(pings: DataFrame, store: TableStore, settings: StreamSettings)
     """Append each distinct ping to the table `pings` once, remembering it while it could recur."""
     candidates = least_locally(_admitted(pings, settings), [*KEY, "event_ms"], "ping_id")
     firsts = _watermarked(candidates, settings).dropDuplicates([*KEY, "event_time"])
-    return start_job(firsts.drop("event_time"), store, append_to("pings"), settings)
+    writes = append_to("pings")
+    return start_job(firsts.drop("event_time"), store, writes, settings, conf=_UNCOUNTED_STATE)
 
 
 def start_page_traffic(
@@ -111,5 +113,5 @@ def close_open_visits(store: TableStore, settings: StreamSettings) -> None:
     They are also listed in `closed_at_end`, since the end of the input may have cut them short.
     """
     if not visits_are_closed(store):
-        remaining = _as_visits(read_state(store).select("value.*"), settings.gap_ms)
+        remaining = materialize(_as_visits(read_state(store).select("value.*"), settings.gap_ms))
         store.commit({"visits": append(remaining), "closed_at_end": replace(remaining)})

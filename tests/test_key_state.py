@@ -1,4 +1,4 @@
-"""One key's state against the plain rule, for any batches cut into triggers anywhere."""
+"""Keys' states against the plain rule, for any batches cut into triggers anywhere."""
 
 from itertools import chain, pairwise
 
@@ -6,61 +6,81 @@ import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tarry.streaming.key_state import KeyState, cut_into_runs
+from tarry.streaming.key_state import KeyState, absorb
 from tests import brute_force
 
 GAP, RETENTION = 5, 20
-BATCHES = st.lists(st.lists(st.integers(1, 90), min_size=1, max_size=6), min_size=1, max_size=12)
+BATCH = st.lists(st.integers(1, 25) | st.integers(1, 90), min_size=1, max_size=6)
+BATCHES_PER_KEY = st.lists(st.lists(BATCH, min_size=1, max_size=12), min_size=1, max_size=3)
 THOROUGH = settings(max_examples=500, deadline=None, database=None)
 
 
-def absorb(state, pings):
-    rows = np.array([(*ping, 1) for ping in pings], dtype=np.int64).reshape(-1, 3)
-    (runs,) = cut_into_runs(rows[::-1], np.zeros(len(rows), dtype=int), 1, GAP)
-    return state.absorb(runs, GAP, RETENTION)
+def take_in(states, pings):
+    """Absorb `(batch, key, time)` triples; return the changes and the expired pings as rows."""
+    table = np.array([(key, batch, time, 1) for batch, key, time in pings], np.int64).reshape(-1, 4)
+    return [result.T.tolist() for result in absorb(states, table[::-1].T, GAP, RETENTION)]
 
 
-def numbered(batches):
-    return [(batch_id, time) for batch_id, batch in enumerate(batches) for time in batch]
+def by_batch(keys):
+    pings = [
+        (batch_id, key, time)
+        for key, batches in enumerate(keys)
+        for batch_id, batch in enumerate(batches)
+        for time in batch
+    ]
+    return sorted(pings, key=lambda ping: ping[0])
 
 
 @THOROUGH
-@given(BATCHES, st.sets(st.integers(0, 72)))
-def test_totals_do_not_depend_on_where_triggers_fall(batches, cuts):
-    pings, state, expired = numbered(batches), KeyState(), []
+@given(BATCHES_PER_KEY, st.sets(st.integers(0, 72)))
+def test_totals_do_not_depend_on_where_triggers_fall(keys, cuts):
+    pings, states, expired = by_batch(keys), [KeyState() for _ in keys], []
     for first, until in pairwise(sorted({0, *cuts, len(pings)})):
-        expired += absorb(state, pings[first:until])[1]
-    kept = list(chain(*brute_force.accepted(batches, RETENTION)))
-    assert state.stay_ms == brute_force.dwell(kept, GAP)
-    assert state.visits == brute_force.visits(kept, GAP)
-    assert state.max_event_ms == max(kept)
-    assert (state.accepted_pings, state.expired_pings) == (len(kept), len(pings) - len(kept))
-    expired_times = [time for _mark, rows in expired for time in rows[:, 1]]
-    assert sorted(kept + expired_times) == sorted(chain(*batches))
+        expired += take_in(states, pings[first:until])[1]
+    for key, (state, batches) in enumerate(zip(states, keys, strict=True)):
+        kept = list(chain(*brute_force.accepted(batches, RETENTION)))
+        lost = [time for owner, _batch, time, *_ in expired if owner == key]
+        assert state.stay_ms == brute_force.dwell(kept, GAP)
+        assert state.visits == brute_force.visits(kept, GAP)
+        assert state.max_event_ms == max(kept)
+        assert (state.accepted_pings, state.expired_pings) == (len(kept), len(lost))
+        assert sorted(kept + lost) == sorted(chain(*batches))
 
 
 @THOROUGH
-@given(BATCHES)
-def test_changes_split_each_rise_into_in_order_and_late(batches):
-    wanted, seen = [], []
-    for batch_id, batch in enumerate(brute_force.accepted(batches, RETENTION)):
-        mark = max(seen, default=0)
-        in_order = brute_force.dwell([time for time in seen + batch if time >= mark], GAP)
-        before, after = brute_force.dwell(seen, GAP), brute_force.dwell(seen + batch, GAP)
-        if after > before:
-            wanted.append([batch_id, in_order, after - before - in_order, after])
-        seen += batch
-    assert absorb(KeyState(), numbered(batches))[0] == wanted
+@given(BATCHES_PER_KEY, st.integers(0, 12))
+def test_changes_split_each_rise_into_in_order_and_late(keys, second_trigger):
+    wanted = []
+    for key, batches in enumerate(keys):
+        seen = []
+        for batch_id, batch in enumerate(brute_force.accepted(batches, RETENTION)):
+            mark = max(seen, default=0)
+            in_order = brute_force.dwell([time for time in seen + batch if time >= mark], GAP)
+            before, after = brute_force.dwell(seen, GAP), brute_force.dwell(seen + batch, GAP)
+            if after > before:
+                wanted.append([key, batch_id, in_order, after - before - in_order, after])
+            seen += batch
+    pings, states = by_batch(keys), [KeyState() for _ in keys]
+    earlier, _ = take_in(states, [ping for ping in pings if ping[0] < second_trigger])
+    later, _ = take_in(states, [ping for ping in pings if ping[0] >= second_trigger])
+    assert sorted(earlier + later) == wanted
 
 
 def test_state_stays_small_however_long_a_key_lives():
     state = KeyState()
-    absorb(state, [(n, 1 + n * (GAP + 1)) for n in range(10_000)])
+    take_in([state], [(n, 0, 1 + n * (GAP + 1)) for n in range(10_000)])
     assert state.visits == 10_000
     assert len(state.starts) <= RETENTION // GAP + 3
 
 
-def test_runs_never_span_two_keys_and_a_key_may_have_none():
-    pings = np.array([[0, 11, 2], [0, 10, 1], [0, 12, 4]])
-    runs = cut_into_runs(pings, np.array([2, 0, 0]), 3, GAP)
-    assert [[run[:4] for run in own] for own in runs] == [[(0, 10, 12, 5)], [], [(0, 11, 11, 2)]]
+def test_a_key_without_pings_is_left_alone():
+    states = [KeyState(), KeyState(), KeyState()]
+    take_in(states, [(0, 0, 10), (0, 2, 11), (0, 0, 12)])
+    assert [state.stay_ms for state in states] == [2, 0, 0]
+    assert states[1] == KeyState()
+
+
+def test_a_straggler_from_an_earlier_batch_is_judged_with_the_latest():
+    state = KeyState()
+    take_in([state], [(1, 0, 50), (2, 0, 90)])
+    assert take_in([state], [(0, 0, 29), (0, 0, 48)]) == [[[0, 2, 0, 2, 2]], [[0, 2, 29, 1, 50]]]
