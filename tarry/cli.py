@@ -28,6 +28,7 @@ def _settings(args: _Arguments) -> StreamSettings:
         gap_ms=args.gap_ms,
         retention_ms=args.retention_ms,
         batch_ms=args.interval_ms,
+        free_form_times=args.free_form_times,
         trigger_ms=None if args.once else args.interval_ms,
         state_partitions=args.state_partitions,
         key_groups=args.key_groups,
@@ -114,6 +115,7 @@ def _add_stream_arguments(command: argparse.ArgumentParser) -> None:
     add("--archive", metavar="PATH", help="replay this Parquet table of messages instead of Kafka")
     add("--once", action="store_true", help="stop when the input that is there has been read")
     add("--interval-ms", type=int, default=BATCH_MS, help="length of a batch")
+    add("--free-form-times", action="store_true", help="accept dates like 'Mar 17, 2025 9:30 AM'")
     add("--rows-per-trigger", type=int, default=ROWS_PER_TRIGGER)
     command.set_defaults(**vars(StreamSettings()))
 

@@ -54,3 +54,8 @@ def free_form_time_ms(text: Column) -> Column:
     """
     zoned = F.concat(F.lit("UTC "), text)
     return F.try_reflect(F.lit("java.util.Date"), F.lit("parse"), zoned).try_cast("long")
+
+
+def lenient_time_ms(text: Column) -> Column:
+    """Read the current spellings and, failing those, free-form dates."""
+    return F.coalesce(current_time_ms(text), free_form_time_ms(text))

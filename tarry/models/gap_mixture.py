@@ -29,7 +29,7 @@ _RESULT = pa.schema(
 
 
 def _refine(x: np.ndarray, share: np.ndarray, in_long: np.ndarray) -> tuple[float, np.ndarray]:
-    """Run EM from a split of the bins; return the mean log-likelihood and (weight, mean, sd) rows."""
+    """Run EM from a split of the bins; return the log-likelihood and (weight, mean, sd) rows."""
     membership = np.array([~in_long, in_long], dtype=float)
     fit = np.zeros((2, 3))
     for _ in range(_MAX_STEPS):

@@ -1,4 +1,4 @@
-"""Quantiles and distinct counts from summaries that can be merged."""
+"""Quantiles, distinct counts and frequent keys from summaries that can be merged."""
 
 from collections.abc import Mapping, Sequence
 
@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from tarry.functions.clock import bucket, delay_ms, utc_date
 from tarry.operators.visits import find_visits
-from tarry.settings import GAP_MS
+from tarry.settings import GAP_MS, KEY
 
 # 2^14 registers: a sketch of at most 16 kB with a standard error of 0.8%.
 _SKETCH_PRECISION = 14
+_SKETCH_MERGERS = 1_024
 _VALUES_PER_BIN = 1 << 16
 
 
@@ -86,3 +87,27 @@ def visitors_from_sketches(sketches: DataFrame) -> DataFrame:
     return daily.unionByName(overall).select(
         "id", "period", F.hll_sketch_estimate("sketch").alias("visitors")
     )
+
+
+def hot_keys(pings: DataFrame, one_in: int) -> DataFrame:
+    """Return the keys with at least one ping in `one_in`, without shuffling all keys.
+
+    A frequent-items sketch, merged in two levels, names candidates. Its error is under half the
+    threshold, so twice `one_in` candidates miss no hot key. Only those are then counted, exactly.
+    """
+    hashed, tracked = pings.withColumn("key_hash", F.xxhash64(*KEY)), 8 * one_in
+    sketch = F.expr(f"approx_top_k_accumulate(key_hash, {tracked})")
+    top = F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {2 * one_in})")
+    summary = (
+        hashed.groupBy(F.spark_partition_id() % _SKETCH_MERGERS)
+        .agg(sketch.alias("sketch"), F.count("*").alias("pings"))
+        .groupBy(F.lit(True))
+        .agg(top["item"].alias("candidates"), F.sum("pings").alias("total_pings"))
+        .select(F.explode("candidates").alias("key_hash"), "total_pings")
+    )
+    return (
+        hashed.join(F.broadcast(summary), "key_hash")
+        .groupBy(*KEY)
+        .agg(F.count("*").alias("ping_count"), F.max("total_pings").alias("total_pings"))
+        .where(F.col("ping_count") * one_in >= F.col("total_pings"))
+    )

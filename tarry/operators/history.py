@@ -101,7 +101,8 @@ def totals_as_of(lookups: DataFrame, pings: DataFrame, gap_ms: int = GAP_MS) ->
     requests = lookups.withColumn("moment_us", F.unix_micros("requested_at"))
     questions = requests.select(*question, F.lit(True).alias("is_request")).dropna().distinct()
     pings = prefilter(pings, [dwell_key()], lookups.select("store_key"))
-    timeline = _rises(pings, gap_ms).unionByName(questions, allowMissingColumns=True)
+    rises = materialize(_rises(pings, gap_ms))
+    timeline = rises.unionByName(questions, allowMissingColumns=True)
     answers = with_running(
         timeline.withColumn("block", bucket("moment_us", _AS_OF_BLOCK_US)),
         ["store_key"],

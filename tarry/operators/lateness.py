@@ -50,22 +50,29 @@ def _copies_where(condition: Column) -> Column:
     return F.when(condition, F.col("copies")).otherwise(0)
 
 
-def marked_deliveries(pings: DataFrame, *keep: str) -> DataFrame:
-    """Count the `copies` of each time in each of a key's batches, and add the batch's `mark_ms`.
+def _deliveries(pings: DataFrame, *keep: str) -> DataFrame:
+    return pings.groupBy(*DELIVERY, *keep).agg(F.count("*").alias("copies"))
 
-    The mark is null in a key's first batch. Columns in `keep` stay, as part of the grouping.
-    """
-    pings = with_stretch(pings)
+
+def _with_marks(deliveries: DataFrame, pings: DataFrame) -> DataFrame:
     return with_running(
-        pings.groupBy(*DELIVERY, "stretch", *keep).agg(F.count("*").alias("copies")),
+        with_stretch(deliveries),
         KEY,
         block=["stretch"],
         order=["batch_id"],
-        summary_rows=pings,
+        summary_rows=with_stretch(pings),
         mark_ms=max_before_ties("event_ms"),
     )
 
 
+def marked_deliveries(pings: DataFrame, *keep: str) -> DataFrame:
+    """Count the `copies` of each time in each of a key's batches, and add the batch's `mark_ms`.
+
+    The mark is null in a key's first batch. Columns in `keep` stay, as part of the grouping.
+    """
+    return _with_marks(_deliveries(pings, *keep), pings)
+
+
 def first_deliveries(pings: DataFrame) -> DataFrame:
     """Keep the first delivery of each distinct ping, by batch and ping id, and count its copies."""
     return (
@@ -153,8 +160,7 @@ def explain_pings(pings: DataFrame, gap_ms: int = GAP_MS) -> DataFrame:
 
 def compensations(pings: DataFrame, gap_ms: int = GAP_MS) -> DataFrame:
     """List each batch's late times per key, ascending, with the dwell that each one adds."""
-    firsts = pings.groupBy(*KEY, "event_ms").agg(F.min("batch_id").alias("batch_id"))
-    gains = with_added_dwell(firsts, KEY, ["batch_id", "event_ms"], gap_ms)
+    gains = with_added_dwell(_deliveries(pings), KEY, ["batch_id", "event_ms"], gap_ms)
 
     def times(late: Column) -> Column:
         return F.array_repeat(late["event_ms"], late["copies"])
@@ -164,11 +170,9 @@ def compensations(pings: DataFrame, gap_ms: int = GAP_MS) -> DataFrame:
 
     entry = F.struct("event_ms", F.col("copies").cast("int").alias("copies"), "added_ms")
     return (
-        marked_deliveries(pings)
+        _with_marks(gains, pings)
         .where(is_late())
-        .join(gains.where(F.col("added_ms") > 0), DELIVERY, "left")
-        .fillna({"added_ms": 0})
-        .groupBy(*KEY, "batch_id")
+        .groupBy(*KEY, "stretch", "batch_id")
         .agg(
             F.sort_array(F.collect_list(entry)).alias("late"),
             F.sum("added_ms").alias("compensation_ms"),

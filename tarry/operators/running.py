@@ -108,9 +108,11 @@ def with_running(
             *(m.scan(name, across).alias(f"carried_{name}") for name, m in measures.items()),
         )
     )
+    # Every row has a match. But an inner join would add null filters to one side only, and the
+    # two sides could then not share a shuffle below them.
     return (
         rows.withColumns({name: m.scan(m.column, within) for name, m in measures.items()})
-        .join(carried, [*keys, *block])
+        .join(carried, [*keys, *block], "left")
         .withColumns(
             {name: m.merge(F.col(name), F.col(f"carried_{name}")) for name, m in measures.items()}
         )

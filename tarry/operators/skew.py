@@ -15,16 +15,6 @@ def _setting(rows: DataFrame, name: str, default: int) -> int:
     return int(rows.sparkSession.conf.get(name, str(default)))
 
 
-def heavy_keys(rows: DataFrame, keys: Sequence[str], one_in: int) -> DataFrame:
-    """Return the keys that hold at least one row in `one_in`, with `key_rows` and `all_rows`."""
-    return (
-        rows.groupBy(*keys)
-        .agg(F.count("*").alias("key_rows"))
-        .withColumn("all_rows", rows.agg(F.count("*")).scalar())
-        .where(F.col("key_rows") * one_in >= F.col("all_rows"))
-    )
-
-
 def crowded_keys(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
     """Find the keys with too many rows for one task, and how many `key_lanes` each needs.
 

@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tarry.operators import audience, estimates, page_links
-from tarry.operators.skew import heavy_keys
-from tarry.settings import GAP_MS, KEY
+from tarry.settings import GAP_MS
 from tarry.sinks.table_store import TableStore, replace_partitions
 from tarry.sources.tables import read_pings
 
@@ -32,7 +31,7 @@ def visitor_cohort_return(spark: SparkSession, data_dir: str, gap_ms: int = GAP_
 
 
 def resident_devices(spark: SparkSession, data_dir: str, gap_ms: int = GAP_MS) -> DataFrame:
-    """Staff, fixed and placeholder devices: three hours or more on a page on at least three days."""
+    """Staff, fixed and placeholder devices: on a page for three hours on three days or more."""
     return audience.residents(read_pings(spark, data_dir), gap_ms=gap_ms)
 
 
@@ -77,9 +76,5 @@ def approx_visit_length_quantiles(
 
 
 def approx_hot_keys(spark: SparkSession, data_dir: str, one_in: int = 1_000) -> DataFrame:
-    """The page and visitor pairs that flood the stream: at least one ping in `one_in`.
-
-    Counts are combined before the shuffle, which makes exact ones as cheap as a sketch's.
-    """
-    hot = heavy_keys(read_pings(spark, data_dir), KEY, one_in)
-    return hot.withColumnsRenamed({"key_rows": "ping_count", "all_rows": "total_pings"})
+    """The page and visitor pairs that flood the stream: at least one ping in `one_in`."""
+    return estimates.hot_keys(read_pings(spark, data_dir), one_in)

@@ -37,7 +37,8 @@ GROUP BY mac
 DWELL_BY_PAGE_HOUR = f"""
 SELECT id, hour_start_ms, sum(overlap_ms)::BIGINT AS stay_ms, count(DISTINCT mac) AS visitors
 FROM (
-    SELECT *, least(end_ms, hour_start_ms + 3600000) - greatest(start_ms, hour_start_ms) AS overlap_ms
+    SELECT *,
+        least(end_ms, hour_start_ms + 3600000) - greatest(start_ms, hour_start_ms) AS overlap_ms
     FROM (
         SELECT *, unnest(range(start_ms - start_ms % 3600000, end_ms, 3600000)) AS hour_start_ms
         FROM ({visits_of(USABLE_PINGS)})

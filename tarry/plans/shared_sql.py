@@ -18,7 +18,9 @@ FROM (
 
 ACCEPTED_PINGS = f"SELECT * FROM ({MARKED_PINGS}) WHERE NOT expired"
 
-STORED_NUMBER = "CASE WHEN regexp_full_match(store_value, '[0-9]{1,18}') THEN store_value::BIGINT END"
+STORED_NUMBER = (
+    "CASE WHEN regexp_full_match(store_value, '[0-9]{1,18}') THEN store_value::BIGINT END"
+)
 
 MESSAGES = "SELECT DISTINCT * FROM ping_messages"
 
@@ -124,8 +126,9 @@ def visits_of(pings: str) -> str:
         end_ms - start_ms AS length_ms,
         count(*) AS distinct_times
     FROM (
-        SELECT *, 1 + count(*) FILTER (gap_ms > 300000) OVER (PARTITION BY id, mac ORDER BY event_ms)
-            AS visit_no
+        SELECT *, 1 + count(*) FILTER (gap_ms > 300000) OVER (
+            PARTITION BY id, mac ORDER BY event_ms
+        ) AS visit_no
         FROM ({gaps_of(pings)})
     )
     GROUP BY id, mac, visit_no
@@ -133,10 +136,11 @@ def visits_of(pings: str) -> str:
 
 
 def added_by_time(pings: str, arrival: str = "batch_id") -> str:
-    """Each distinct time's first `arrival` and the `added_ms` among its nearest earlier arrivals."""
+    """Each distinct time's first `arrival` and its `added_ms` among the earlier arrivals."""
     return f"""
-    WITH firsts AS (SELECT id, mac, event_ms, min({arrival}) AS arrival FROM ({pings}) GROUP BY ALL),
-    neighbours AS (
+    WITH firsts AS (
+        SELECT id, mac, event_ms, min({arrival}) AS arrival FROM ({pings}) GROUP BY ALL
+    ), neighbours AS (
         SELECT a.id, a.mac, a.event_ms, a.arrival,
             a.event_ms - max(b.event_ms) FILTER (b.event_ms < a.event_ms) AS below,
             min(b.event_ms) FILTER (b.event_ms > a.event_ms) - a.event_ms AS above

@@ -33,8 +33,9 @@ def _sized_for(spark: SparkSession, data_dir: str, *tables: str) -> StreamSettin
     return StreamSettings(key_groups=key_groups_for(row_count))
 
 
-def _archived_log(data_dir: str, store: TableStore) -> ArchivedLog:
-    return ArchivedLog(read_table(store.spark, data_dir, "ping_messages"), store.path / "replay")
+def _archived_log(data_dir: str, store: TableStore, *unused: str) -> ArchivedLog:
+    messages = read_table(store.spark, data_dir, "ping_messages").drop("msg_key", *unused)
+    return ArchivedLog(messages, store.path / "replay")
 
 
 def _ping_stream(data_dir: str, store: TableStore, order_by: list[str]) -> DataFrame:
@@ -92,7 +93,8 @@ def offset_tracking_job(
     """A copy of the offset store after a topic has been consumed from the positions in it."""
     settings = settings or StreamSettings()
     store = TableStore(spark, output_dir)
-    log, stored = _archived_log(data_dir, store), read_table(spark, data_dir, "offset_store")
+    log = _archived_log(data_dir, store, "msg_value")
+    stored = read_table(spark, data_dir, "offset_store")
     message_jobs.start_offset_tracking(log, topic, store, settings, stored).awaitTermination()
     return store.read("offsets")
 

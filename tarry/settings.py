@@ -22,6 +22,7 @@ class StreamSettings:
         gap_ms: The longest silence that counts as dwell.
         retention_ms: Pings further than this behind their key's newest time are expired.
         batch_ms: Messages appended in the same slot of this length form one batch.
+        free_form_times: Accept free-form dates in messages instead of quarantining them.
         trigger_ms: Run for ever, looking for input this often. With None the job works
             through the input that is there and stops.
         state_partitions: Partitions of the state store, fixed by a checkpoint's first run.
@@ -36,6 +37,7 @@ class StreamSettings:
     gap_ms: int = GAP_MS
     retention_ms: int = RETENTION_MS
     batch_ms: int = BATCH_MS
+    free_form_times: bool = False
     trigger_ms: int | None = None
     state_partitions: int | None = None
     key_groups: int | None = None

@@ -1,6 +1,6 @@
 """A job's output tables in plain Parquet, written so that a batch takes effect exactly once.
 
-Every commit writes its rows to a staging folder and renames that to `v<number>`. Readers see all
+Every commit writes its rows to a staging folder and renames that to its version. Readers see all
 tables of a commit or none, a failed attempt leaves no trace in them, and nothing is overwritten.
 Like a streaming checkpoint, this needs a file system with atomic renames and a single writer.
 """
@@ -60,7 +60,8 @@ def _newest_per_key(rows: DataFrame, key: Sequence[str]) -> DataFrame:
 
 
 def _folder_name(version: int) -> str:
-    return f"v{version:012d}"
+    """Versions are filed by the thousand, so that no folder grows by an entry per trigger."""
+    return f"v{version // 1_000:09d}/{version % 1_000:03d}"
 
 
 class TableStore:
@@ -81,8 +82,7 @@ class TableStore:
     def version(self) -> int:
         """Return the newest committed version, 0 if there is none."""
         if not self._version:
-            folders = self.path.glob("v[0-9]*")
-            self._version = int(folders[-1].rsplit("/v", 1)[1]) if folders else 0
+            self._version = max(0, (len(self.path.glob("v[0-9]*")) - 1) * 1_000 - 1)
         while (self.path / _folder_name(self._version + 1)).exists():
             self._version += 1
         return self._version
@@ -126,8 +126,9 @@ class TableStore:
         def stage(name: str) -> dict:
             return self._stage(name, writes[name], earlier.get(name), version, staging)
 
+        in_this_job = inheritable_thread_target(self.spark)
         with ThreadPoolExecutor() as pool:
-            tasks = {n: pool.submit(inheritable_thread_target(self.spark)(stage), n) for n in writes}
+            tasks = {name: pool.submit(in_this_job(stage), name) for name in writes}
         manifest["tables"].update({name: task.result() for name, task in tasks.items()})
         (staging / "manifest.json").write_text(json.dumps(manifest))
         staging.rename_to(self.path / _folder_name(version))
@@ -171,9 +172,13 @@ class TableStore:
     def _scan(self, name: str, table: dict, version: int) -> DataFrame:
         """Read the files that make up a table at `version`, superseded rows included."""
         oldest, newest = _folder_name(table["since"]), _folder_name(version)
-        pattern = f"v*/{name}/part=*" if table["partitioned"] else f"v*/{name}"
-        depth = pattern.count("/") + 1
-        folders = [f for f in self.path.glob(pattern) if oldest <= f.split("/")[-depth] <= newest]
+        inside = f"{name}/part=*" if table["partitioned"] else name
+        folders = [
+            folder
+            for thousand in range(table["since"] // 1_000, version // 1_000 + 1)
+            for folder in self.path.glob(f"v{thousand:09d}/*/{inside}")
+            if oldest <= folder.rsplit("/", inside.count("/") + 1)[0][-len(oldest) :] <= newest
+        ]
         if table["partitioned"]:
             folders = list({folder.split("/")[-1]: folder for folder in folders}.values())
         reader = self.spark.read.schema(StructType.fromJson(table["schema"]))

@@ -45,7 +45,7 @@ class ArchivedLog:
             pa.table({"partition_no": list(start_offsets), "start": list(start_offsets.values())})
         )
         return (
-            stream.join(starts, "partition_no", "left")
+            stream.join(F.broadcast(starts), "partition_no", "left")
             .where(F.col("start").isNull() | (F.col("msg_offset") >= F.col("start")))
             .select(*rows.columns)
         )
@@ -72,7 +72,8 @@ class KafkaLog:
         starts = "earliest"
         if start_offsets:
             numbers = range(self.partitions or max(start_offsets) + 1)
-            starts = json.dumps({topic: {n: start_offsets.get(n, _KAFKA_EARLIEST) for n in numbers}})
+            offsets = {number: start_offsets.get(number, _KAFKA_EARLIEST) for number in numbers}
+            starts = json.dumps({topic: offsets})
         return {
             "kafka.bootstrap.servers": self.bootstrap_servers,
             **({"subscribePattern": ".*"} if topic is None else {"subscribe": topic}),

@@ -23,12 +23,14 @@ _STATE_ON_DISK = {
 # On a mounted file system, Spark's default way to rename a checkpoint file starts subprocesses.
 _PLAIN_RENAMES = {
     "spark.sql.streaming.checkpointFileManagerClass": (
-        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+        "org.apache.spark.sql.execution.streaming.checkpointing."
+        "FileSystemBasedCheckpointFileManager"
     ),
 }
 _RULE_SETTINGS = ("gap_ms", "retention_ms", "batch_ms", "key_groups")
 _ROWS_PER_FILE = 100_000
 _POLL_SECONDS = 0.05
+_IDLE_MESSAGES = ("Waiting for next trigger", "Waiting for data to arrive")
 
 
 def checkpoint_of(store: TableStore) -> SharedPath:
@@ -117,10 +119,11 @@ def upsert_into(table: str, key: list[str]) -> Writes:
 
 
 def stop_after_next_batch(query: StreamingQuery) -> None:
-    """Wait until a query that has just been started completes a batch, then stop it."""
+    """Wait until a query that has just been started is through its first trigger, then stop it."""
     try:
-        while query.lastProgress is None and not query.awaitTermination(_POLL_SECONDS):
-            pass
+        while query.lastProgress is None and query.status["message"] not in _IDLE_MESSAGES:
+            if query.awaitTermination(_POLL_SECONDS):
+                break
     finally:
         query.stop()
 

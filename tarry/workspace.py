@@ -49,6 +49,7 @@ class SharedPath:
 
     def rename_to(self, target: "SharedPath") -> None:
         """Move this path; fails if the target exists."""
+        self._fs.mkdirs(target._path.getParent())
         if target.exists() or not self._fs.rename(self._path, target._path):
             raise OSError(f"could not rename {self} to {target}")
 

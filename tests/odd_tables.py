@@ -80,6 +80,7 @@ ODD_TIMES = [
     "02/30/2025 10:00:00",
     "",
 ]
+ODD_OFFSET_KEYS = ["", "-", "-1", "--1", "t", "t-", "t-1\n", "t\n-1", "t-1234567890"]
 ODD_NUMBERS = ["", "-5", " 7", "7\n", "1e3", "٧", "9" * 19, "007"]
 
 _ARROW_TYPES = {
@@ -197,7 +198,12 @@ def odd_messages(seed: int = 0) -> list[tuple]:
 
 
 def _odd_commits(rng: random.Random) -> list[tuple]:
-    starts = {("page-pings", 0): 9, ("page-pings", 1): 65_490, ("page-pings", 10): 2**33, ("x", 3): 0}
+    starts = {
+        ("page-pings", 0): 9,
+        ("page-pings", 1): 65_490,
+        ("page-pings", 10): 2**33,
+        ("x", 3): 0,
+    }
     rows = []
     for partition, offset in starts.items():
         for at_ms in _walk(rng, LOG_START_MS, 30, [0, 0, 5_000, HOUR_MS]):
@@ -236,7 +242,7 @@ def odd_rows(seed: int = 0) -> dict[str, list[tuple]]:
             ("page-pings-2", "99999"),
             ("page-pings-10", f"00{2**33 + 40}"),
             ("page-pings-1-0", "2"),
-            *((key, "1") for key in ("", "-", "-1", "--1", "t", "t-", "t-1\n", "t\n-1", "t-1234567890")),
+            *((key, "1") for key in ODD_OFFSET_KEYS),
             *((f"retired-{n}", value) for n, value in enumerate(ODD_NUMBERS)),
         ],
         "offset_commits": _odd_commits(rng),

@@ -61,6 +61,13 @@ def test_offsets_are_loaded_reported_and_stored_back(
     assert client.content() == {key: value for key, value, _advanced in wanted}
 
 
+def test_ingest_can_accept_free_form_times(store, consume):
+    consume("ingest", "--free-form-times")
+    left = store.read("quarantine").where("reason = 'bad_time'")
+    assert left.where("msg_value LIKE '%03/1_/2025%'").isEmpty()
+    assert not left.isEmpty() and not store.read("pings").isEmpty()
+
+
 def test_run_writes_a_jobs_result(spark, small_dir, tmp_path):
     result = str(tmp_path / "result")
     cli.main(["run", "dwell_total", small_dir, "--result", result], spark)

@@ -45,7 +45,9 @@ def mangled():
     """Messages with a few characters dropped, added or replaced."""
     rng = random.Random(0)
     sources = [value for value in ODD_VALUES if value and len(value) < 1_000]
-    sources.append('{"id":"a:","a:":"\\u12ab","mac" : -120.50e+10, "n": [10, {"m": "\\\\"}], "b":false}')
+    sources.append(
+        '{"id":"a:","a:":"\\u12ab","mac" : -120.50e+10, "n": [10, {"m": "\\\\"}], "b":false}'
+    )
     values = list(ODD_VALUES)
     for text in rng.choices(sources, k=4_000):
         for _edit in range(rng.randint(1, 2)):

@@ -35,7 +35,8 @@ def test_segments_are_tighter_than_quartiles_of_dwell(spark, data_dir):
     SELECT mac, sum(visits)::BIGINT, sum(stay_ms)::BIGINT, count(*)
     FROM ({dwell_of(USABLE_PINGS)}) GROUP BY mac
     """
-    assert sorted(row[:4] for row in visitors.itertuples(False)) == rows_of(run_sql(exact, data_dir))
+    figures = sorted(row[:4] for row in visitors.itertuples(index=False))
+    assert figures == rows_of(run_sql(exact, data_dir))
 
     points = np.log1p(visitors[["visits", "stay_ms", "page_count"]] / [1, 60_000, 1])
     means = points.groupby(visitors["segment"]).mean()

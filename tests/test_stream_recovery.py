@@ -129,7 +129,7 @@ def test_a_run_from_the_resulting_offsets_consumes_nothing(spark, odd_dir, store
     assert rows_of(store.read("offsets")) == [(*row[:2], False) for row in rows_of(after)]
 
 
-def test_the_restart_drill_stops_with_input_unread(spark, odd_dir, monkeypatch):
+def test_the_restart_drill_stops_early_and_reads_nothing_twice(spark, odd_dir, store, monkeypatch):
     queries, start_totals = [], ping_jobs.start_totals
 
     def start_and_remember(*args):
@@ -137,8 +137,11 @@ def test_the_restart_drill_stops_with_input_unread(spark, odd_dir, monkeypatch):
         return queries[-1]
 
     monkeypatch.setattr(ping_jobs, "start_totals", start_and_remember)
-    streams.dwell_restart_job(spark, odd_dir)
-    assert [[progress.batchId for progress in q.recentProgress] for q in queries] == [[0], [1, 2]]
+    for _run in range(2):
+        totals = streams.dwell_restart_job(spark, odd_dir, str(store.path))
+        assert_matches_sql(totals, streams_sql.DWELL_RESTART_JOB, odd_dir)
+    read = [[p.batchId for p in query.recentProgress if p.numInputRows] for query in queries]
+    assert read == [[0], [1, 2], [], []]
 
 
 def test_a_failed_publish_fails_the_batch_and_is_retried(spark, store, tmp_path):
@@ -213,7 +216,8 @@ def test_progress_report_accounts_for_every_message(spark, odd_dir):
     report = streams.stream_progress_report(spark, odd_dir).toPandas()
     topic = read_table(spark, odd_dir, "ping_messages").where("topic = 'page-pings'")
     triggers = report.groupby("trigger_no").first()
-    assert report["messages"].sum() == triggers["trigger_messages"].sum() == topic.distinct().count()
+    assert report["messages"].sum() == topic.distinct().count()
+    assert report["messages"].sum() == triggers["trigger_messages"].sum()
     assert (report["until_offset"] - report["from_offset"] >= report["messages"]).all()
     assert list(triggers.index) == [0, 1, 2]
     assert triggers["state_entries"].is_monotonic_increasing

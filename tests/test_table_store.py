@@ -1,5 +1,7 @@
 """Tables that change together, and each batch at most once."""
 
+import shutil
+
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
@@ -60,10 +62,22 @@ def test_compaction_bounds_what_is_read_and_spares_earlier_runs(spark, store, ta
         compacting.commit({"t": upsert(table(a=value), ["key"])})
     assert rows_of(store.read("t")) == [("a", 6), ("old", 0)]
     assert len(store.read("t").inputFiles()) == 1
-    assert len(store.path.glob("v*/t")) == 4
+    assert len(store.path.glob("v*/*/t")) == 4
     assert rows_of(store.read("t", version=1)) == [("a", 0), ("old", 0)]
 
 
+def test_a_table_spans_the_thousandth_version(spark, store, table, tmp_path):
+    store.commit({"t": append(table(a=1))})
+    first_thousand = tmp_path / "output/v000000000"
+    for version in range(2, 1_000):
+        (first_thousand / f"{version:03d}").mkdir()
+        shutil.copy(first_thousand / "001/manifest.json", first_thousand / f"{version:03d}")
+    store.commit({"t": append(table(b=2))})
+    reopened = TableStore(spark, str(store.path))
+    assert reopened.version() == 1_000
+    assert rows_of(reopened.read("t")) == [("a", 1), ("b", 2)]
+
+
 def test_an_unknown_table_is_an_error(store):
     with pytest.raises(KeyError, match="no table 'totals'"):
         store.read("totals")
