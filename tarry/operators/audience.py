@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tarry.functions.clock import DAY_MS, HOUR_MS, bucket, floor_to
-from tarry.operators.dwell import cut_at_hours
+from tarry.functions.clock import DAY_MS, HOUR_MS, bucket, floor_to, periods_touched
 from tarry.operators.visits import dwell_per_key, find_visits, link_spans, time_cells
 from tarry.settings import GAP_MS, KEY
 
@@ -70,16 +69,17 @@ def residents(
 def peak_occupancy(pings: DataFrame, gap_ms: int = GAP_MS) -> DataFrame:
     """Find the most visitors present at once on each page and day, and when that first was.
 
-    Visits are cut at every hour, so each hour of a busy page is swept by a task of its own.
+    A visit enters anew in every hour that it touches, so each hour of a busy page is swept by a
+    task of its own. Within one millisecond, visitors enter before any leave.
     """
-    presence = find_visits(pings, gap_ms=gap_ms).withColumn("end_ms", F.col("end_ms") + 1)
-    edges = F.create_map("start_ms", F.lit(1), "end_ms", F.lit(-1))
-    so_far = Window.partitionBy("id", "hour_start_ms").orderBy("at_ms")
+    edges = F.create_map(F.lit(1), F.greatest("start_ms", "hour_start_ms"), F.lit(-1), "end_ms")
+    so_far = Window.partitionBy("id", "hour_start_ms").orderBy("at_ms", F.desc("step"))
     return (
-        cut_at_hours(presence)
-        .select("id", "hour_start_ms", F.explode(edges).alias("at_ms", "change"))
-        .groupBy("id", "hour_start_ms", "at_ms")
-        .agg(F.sum("change").alias("change"))
+        find_visits(pings, gap_ms=gap_ms)
+        .withColumn("hour_start_ms", F.explode(periods_touched("start_ms", "end_ms", HOUR_MS)))
+        .select("id", "hour_start_ms", F.explode(edges).alias("step", "at_ms"))
+        .groupBy("id", "hour_start_ms", "at_ms", "step")
+        .agg(F.sum("step").alias("change"))
         .withColumn("present", F.sum("change").over(so_far))
         .groupBy("id", floor_to("hour_start_ms", DAY_MS).alias("day_start_ms"))
         .agg(

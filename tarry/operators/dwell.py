@@ -62,7 +62,7 @@ def by_visitor(pings: DataFrame, gap_ms: int = GAP_MS) -> DataFrame:
     )
 
 
-def cut_at_hours(spans: DataFrame) -> DataFrame:
+def _cut_at_hours(spans: DataFrame) -> DataFrame:
     """Cut spans, `end_ms` excluded, into one piece per clock hour, named by `hour_start_ms`.
 
     Pieces of different hours never meet, so whatever follows can work hour by hour. An empty
@@ -82,7 +82,7 @@ def cut_at_hours(spans: DataFrame) -> DataFrame:
 def by_page_hour(pings: DataFrame, gap_ms: int = GAP_MS) -> DataFrame:
     """Spread each page's dwell over the clock hours in which it was spent."""
     return (
-        cut_at_hours(find_visits(pings, gap_ms=gap_ms).where(F.col("length_ms") > 0))
+        _cut_at_hours(find_visits(pings, gap_ms=gap_ms).where(F.col("length_ms") > 0))
         .groupBy(*KEY, "hour_start_ms")
         .agg(F.sum(F.col("end_ms") - F.col("start_ms")).alias("stay_ms"))
         .groupBy("id", "hour_start_ms")
@@ -99,7 +99,7 @@ def presence_time(pings: DataFrame, gap_ms: int = GAP_MS) -> DataFrame:
     )
     uncovered = F.col("end_ms") - F.greatest("start_ms", F.max("end_ms").over(earlier))
     return (
-        cut_at_hours(find_visits(pings, gap_ms=gap_ms))
+        _cut_at_hours(find_visits(pings, gap_ms=gap_ms))
         .withColumn("present_ms", F.greatest(uncovered, F.lit(0)))
         .groupBy("mac")
         .agg(

@@ -31,10 +31,11 @@ def dwell_of_lists(states: DataFrame, gap_ms: int = GAP_MS) -> DataFrame:
 
 def problems(states: DataFrame, gap_ms: int = GAP_MS) -> DataFrame:
     """List each broken invariant of each row; sound rows give none."""
+    entries = F.array_compact("times")
     checks = {
         "empty": F.size("times") == 0,
         "bad_entry": F.exists("times", lambda time: time.isNull() | (time <= 0)),
-        "not_ascending": F.exists(list_gaps(F.array_compact("times")), lambda gap: gap <= 0),
+        "not_ascending": entries != F.sort_array(F.array_distinct(entries)),
         "max_mismatch": F.col("max_ms") != _newest_saved_time(),
         "stay_too_low": F.col("stay_ms") < list_dwell("history", gap_ms),
     }

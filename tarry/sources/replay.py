@@ -13,7 +13,9 @@ from tarry.workspace import SharedPath, write_once
 ROWS_PER_TRIGGER = 20_000_000
 _MIN_TRIGGERS = 3
 _MIN_ROWS_PER_FILE = 30_000
-_MAX_FILES_PER_TRIGGER = 128
+# A huge table gets few files per trigger. Small row groups still let many tasks read each.
+_MAX_FILES = 20_000
+_ROW_GROUP_BYTES = 4 << 20
 _PACE_FILE = "_files_per_trigger"
 _ROWS_PER_KEY_GROUP = 4_096
 _MIN_KEY_GROUPS = 128
@@ -42,9 +44,10 @@ def replay(
         files_per_trigger = min(
             row_count // (triggers * _MIN_ROWS_PER_FILE) + 1,
             spark.sparkContext.defaultParallelism,
-            _MAX_FILES_PER_TRIGGER,
+            math.ceil(_MAX_FILES / triggers),
         )
-        rows.repartitionByRange(triggers * files_per_trigger, *order_by).write.parquet(str(target))
+        ranges = rows.repartitionByRange(triggers * files_per_trigger, *order_by)
+        ranges.write.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(str(target))
         files = sorted(target.glob("part-*"), key=_partition_index)
         first_second = int(time.time()) - len(files)
         for index, file in enumerate(files):

@@ -131,7 +131,8 @@ def as_saved_states(entries: DataFrame, gap_ms: int) -> DataFrame:
     def times_along(start: Column, end: Column) -> Column:
         return F.array_union(F.sequence(start, end, F.lit(gap_ms)), F.array(end))
 
-    return entries.select(F.inline("value.groupState.keys")).select(
+    columns = entries.select("value.groupState.*")
+    return columns.select(F.inline(F.arrays_zip(*columns.columns))).select(
         *KEY,
         F.flatten(F.zip_with("starts", "ends", times_along)).alias("times"),
         "stay_ms",

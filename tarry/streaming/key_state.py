@@ -17,11 +17,18 @@ import numpy as np
 # The batch in which saved history arrives, before any ping.
 SAVED_BATCH = -(2**63)
 
-STATE_FIELDS = (
-    "starts array<bigint>, ends array<bigint>, stay_ms bigint, visits bigint,"
-    " max_event_ms bigint, batch_id bigint, mark_ms bigint,"
-    " accepted_pings bigint, expired_pings bigint, restored boolean"
-)
+STATE_FIELDS = {
+    "starts": "array<bigint>",
+    "ends": "array<bigint>",
+    "stay_ms": "bigint",
+    "visits": "bigint",
+    "max_event_ms": "bigint",
+    "batch_id": "bigint",
+    "mark_ms": "bigint",
+    "accepted_pings": "bigint",
+    "expired_pings": "bigint",
+    "restored": "boolean",
+}
 
 
 @dataclass

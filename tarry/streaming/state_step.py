@@ -1,13 +1,13 @@
 """The function that Spark calls with one entry of the state store and that entry's new rows.
 
-An entry holds a list of keys. By default those are the keys that share one store key, so nearly
-always just one; with `StreamSettings.key_groups` it holds a larger group.
+An entry is a small table of keys, one array per column. By default those are the keys that share
+one store key, so nearly always just one; with `StreamSettings.key_groups` it is a larger group.
 """
 
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
-from itertools import pairwise
+from itertools import chain, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -16,7 +16,9 @@ from pyspark.sql.streaming.state import GroupState
 
 from tarry.streaming.key_state import STATE_FIELDS, KeyState, absorb
 
-STATE_SCHEMA = f"keys array<struct<id string, mac string, {STATE_FIELDS}>>"
+STATE_SCHEMA = "id array<string>, mac array<string>, " + ", ".join(
+    f"{name} array<{kind}>" for name, kind in STATE_FIELDS.items()
+)
 UPDATE_SCHEMA = (
     "id string, mac string, stay_ms bigint, max_event_ms bigint, accepted_pings bigint,"
     " expired_pings bigint, restored boolean, is_new boolean, added_ms bigint,"
@@ -52,6 +54,9 @@ class Update(NamedTuple):
     note: str | None = None
 
 
+_UPDATE_COLUMNS = pd.Index(Update._fields)
+
+
 @dataclass
 class _Input:
     """The packs of pings that a trigger brings to an entry, and the key that each belongs to."""
@@ -76,13 +81,24 @@ class _Input:
         return list(indices), np.vstack((owners, np.concatenate(self.packs, axis=1)))
 
 
+def _load(entry: GroupState) -> dict[Key, KeyState]:
+    return {row[:2]: KeyState(*row[2:]) for row in zip(*(entry.getOption or ()), strict=True)}
+
+
+def _save(entry: GroupState, states: dict[Key, KeyState]) -> None:
+    rows = [(*key, *vars(state).values()) for key, state in states.items()]
+    entry.update(tuple(list(column) for column in zip(*rows, strict=True)))
+
+
 def _split_by_key(table: np.ndarray, key_count: int) -> list[np.ndarray]:
     borders = table[0].searchsorted(np.arange(key_count + 1)).tolist()
     return [table[1:, first:until] for first, until in pairwise(borders)]
 
 
 def _as_frame(updates: list[Update]) -> pd.DataFrame:
-    return pd.DataFrame(updates, columns=Update._fields, dtype=object)
+    """Make one block of objects, which is far cheaper per entry than a column at a time."""
+    cells = np.fromiter(chain.from_iterable(updates), dtype=object).reshape(len(updates), -1)
+    return pd.DataFrame(cells, columns=_UPDATE_COLUMNS, dtype=object)
 
 
 @dataclass(frozen=True)
@@ -108,12 +124,11 @@ class StateStep:
             for chunk in chunks:
                 yield _as_frame([Update(note=note) for note in chunk["note"].values])
         else:
-            states = {row[:2]: KeyState(*row[2:]) for row in entry.get[0]} if entry.exists else {}
-            new = _Input()
+            states, new = _load(entry), _Input()
             for chunk in chunks:
                 new.add(chunk)
             updates = list(self._update(states, new))
-            entry.update(([(*key, *vars(state).values()) for key, state in states.items()],))
+            _save(entry, states)
             if self.idle_ttl_ms is not None:
                 entry.setTimeoutDuration(self.idle_ttl_ms)
             yield _as_frame(updates)
