@@ -1,3 +1,10 @@
 """Dwell-time analytics on PySpark, correct under late, repeated and out-of-order pings."""
 
+import sys
+
+from pyspark import cloudpickle
+
 __version__ = "0.1.0"
+
+# The little Python that runs in tasks travels with them, so executors don't need this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

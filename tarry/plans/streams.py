@@ -14,7 +14,7 @@ from tarry.operators.lateness import backfill_expired
 from tarry.settings import KEY, StreamSettings
 from tarry.sinks.table_store import TableStore, replace
 from tarry.sources.message_log import ArchivedLog
-from tarry.sources.replay import key_groups_for, replay
+from tarry.sources.replay import replay, settings_for
 from tarry.sources.tables import read_pings, read_table, usable
 from tarry.streaming import message_jobs, ping_jobs, window_jobs
 from tarry.streaming.progress import progress_report, record_progress
@@ -30,7 +30,7 @@ _BY_RECEIPT = ["received_at", "ping_id"]
 
 def _sized_for(spark: SparkSession, data_dir: str, *tables: str) -> StreamSettings:
     row_count = sum(read_table(spark, data_dir, name).count() for name in tables)
-    return StreamSettings(key_groups=key_groups_for(row_count))
+    return settings_for(row_count, spark.sparkContext.defaultParallelism)
 
 
 def _archived_log(data_dir: str, store: TableStore, *unused: str) -> ArchivedLog:
@@ -268,7 +268,7 @@ def stream_page_visits(
     settings: StreamSettings | None = None,
 ) -> DataFrame:
     """Each visit, emitted once when no late ping can change it or when the input ends."""
-    settings = settings or StreamSettings()
+    settings = settings or _sized_for(spark, data_dir, "pings")
     store = TableStore(spark, output_dir)
     if not window_jobs.visits_are_closed(store):
         pings = _ping_stream(data_dir, store, _BY_RECEIPT)
@@ -284,7 +284,7 @@ def stream_dedupe_pings(
     settings: StreamSettings | None = None,
 ) -> DataFrame:
     """Each ping passed on once, however often it is resent, with state that stays bounded."""
-    settings = settings or StreamSettings()
+    settings = settings or _sized_for(spark, data_dir, "pings")
     store = TableStore(spark, output_dir)
     pings = _ping_stream(data_dir, store, _BY_RECEIPT)
     window_jobs.start_dedupe(pings, store, settings).awaitTermination()
@@ -298,7 +298,7 @@ def stream_page_traffic(
     settings: StreamSettings | None = None,
 ) -> DataFrame:
     """The visitors heard on each page in the last five minutes, for every minute."""
-    settings = settings or StreamSettings()
+    settings = settings or _sized_for(spark, data_dir, "pings")
     store = TableStore(spark, output_dir)
     pings = _ping_stream(data_dir, store, _BY_RECEIPT)
     window_jobs.start_page_traffic(pings, store, settings).awaitTermination()

@@ -7,6 +7,7 @@ from pyspark.sql import SparkSession
 
 _DEFAULTS = {
     "spark.ui.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column slows the plans built in each trigger.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

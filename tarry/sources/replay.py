@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from tarry.settings import StreamSettings
 from tarry.workspace import SharedPath, write_once
 
 # What one trigger takes in. This also bounds what a single key can bring to the task that
@@ -17,6 +18,7 @@ _MIN_ROWS_PER_FILE = 30_000
 _MAX_FILES = 20_000
 _ROW_GROUP_BYTES = 4 << 20
 _PACE_FILE = "_files_per_trigger"
+_ROWS_PER_STATE_PARTITION = 5_000_000
 _ROWS_PER_KEY_GROUP = 4_096
 _MIN_KEY_GROUPS = 128
 _MAX_TRIGGERS_WITH_KEY_GROUPS = 50
@@ -59,15 +61,19 @@ def replay(
     return reader.schema(rows.schema).parquet(str(folder))
 
 
-def key_groups_for(row_count: int) -> int | None:
-    """Choose `StreamSettings.key_groups` for a replay of so many rows.
+def settings_for(row_count: int, cores: int) -> StreamSettings:
+    """Return the default settings, with the state store sized for a replay of so many rows.
 
-    The groups grow in number with the rows, so each holds a few thousand keys at most. A long
-    replay gets none, because each of its triggers touches only a small share of the keys.
+    Key groups grow in number with the rows, so each holds a few thousand keys at most, and not
+    with the cores, so a job can resume on another cluster. A long replay gets none, because each
+    of its triggers touches only a small share of the keys.
     """
     if row_count > _MAX_TRIGGERS_WITH_KEY_GROUPS * ROWS_PER_TRIGGER:
-        return None
-    return max(_MIN_KEY_GROUPS, row_count // _ROWS_PER_KEY_GROUP)
+        return StreamSettings()
+    return StreamSettings(
+        state_partitions=max(cores, row_count // _ROWS_PER_STATE_PARTITION),
+        key_groups=max(_MIN_KEY_GROUPS, row_count // _ROWS_PER_KEY_GROUP),
+    )
 
 
 def _partition_index(file: str) -> int:

@@ -1,44 +1,89 @@
-"""Pre-aggregation for stateful steps that have none of their own."""
+"""Pre-aggregation, one Arrow batch at a time, for stateful steps that have none of their own."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tarry.settings import StreamSettings
+from tarry.streaming.folding import fold
+
+_MIN_PINGS_TO_FOLD = 500
+
+
+def _per_arrow_batch(
+    rows: DataFrame, reduce: Callable[[pa.Table], pa.Table], like: DataFrame
+) -> DataFrame:
+    """Apply `reduce` without a shuffle. Its result has the columns of `like`."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from reduce(pa.table(batch)).to_batches()
+
+    return rows.mapInArrow(run, like.schema.toNullable())
+
+
+def _pack(table: pa.Table, keys: list[str]) -> pa.Table:
+    packed = [*table.column_names[len(keys) :], "copies"]
+    counted = table.group_by(table.column_names, use_threads=False).aggregate([([], "count_all")])
+    by_key = counted.rename_columns([*keys, *packed]).group_by(keys, use_threads=False)
+    return by_key.aggregate([(name, "list") for name in packed]).rename_columns([*keys, *packed])
+
+
+def _like_packed(rows: DataFrame, values: Sequence[str]) -> DataFrame:
+    counted = rows.withColumn("copies", F.lit(0).cast("long"))
+    return counted.withColumns({name: F.array(name) for name in [*values, "copies"]})
+
 
 def pack_locally(rows: DataFrame, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
-    """Reduce each Arrow batch to one row per key, without a shuffle.
+    """Reduce each Arrow batch to one row per key.
 
     The `values` columns become parallel arrays of their distinct combinations, and `copies`
-    counts each. A hot key then crosses the shuffle as a few short rows.
+    counts each.
     """
-    keys, packed = list(keys), [*values, "copies"]
-    schema = rows.withColumn("copies", F.lit(0).cast("long")).select(
-        *keys, *(F.array(name).alias(name) for name in packed)
-    )
+    keys, rows = list(keys), rows.select(*keys, *values)
+    return _per_arrow_batch(rows, lambda table: _pack(table, keys), _like_packed(rows, values))
 
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            table = pa.table(batch)
-            counted = table.group_by(table.column_names, use_threads=False)
-            counted = counted.aggregate([([], "count_all")]).rename_columns({"count_all": "copies"})
-            lists = counted.group_by(keys, use_threads=False).aggregate(
-                [(name, "list") for name in packed]
-            )
-            yield from lists.rename_columns([*keys, *packed]).to_batches()
 
-    return rows.select(*keys, *values).mapInArrow(pack, schema.schema.toNullable())
+def pack_pings(
+    rows: DataFrame, keys: Sequence[str], settings: StreamSettings, time: str = "event_ms"
+) -> DataFrame:
+    """Pack `batch_id` and `time` as `pack_locally` does, and put a hot key's bulk in a `fold`.
+
+    `pings` is the three arrays joined. Rows without an `id` are no pings and are never folded.
+    """
+    keys, columns = list(keys), ["batch_id", time, "copies"]
+    gap_ms, retention_ms = settings.gap_ms, settings.retention_ms
+
+    def folded(pack: dict[str, pa.Scalar]) -> dict:
+        pings = np.array([pack[name].values.to_numpy() for name in columns])
+        outer, inner = fold(pings, gap_ms, retention_ms)
+        return {**pack, **dict(zip(columns, outer, strict=True)), "fold": inner}
+
+    def pack_and_fold(table: pa.Table) -> pa.Table:
+        packs = _pack(table, keys)
+        packs = packs.append_column("fold", pa.nulls(len(packs), pa.binary()))
+        is_large = pc.greater_equal(pc.list_value_length(packs[time]), _MIN_PINGS_TO_FOLD)
+        is_hot = pc.and_(is_large, packs["id"].is_valid())
+        hot = zip(*packs.filter(is_hot).columns, strict=True)
+        reduced = [folded(dict(zip(packs.column_names, pack, strict=True))) for pack in hot]
+        others = packs.filter(pc.invert(is_hot))
+        return pa.concat_tables([others, pa.Table.from_pylist(reduced, packs.schema)])
+
+    rows = rows.select(*keys, "batch_id", time)
+    like = _like_packed(rows, ["batch_id", time]).withColumn("fold", F.lit(None).cast("binary"))
+    return _per_arrow_batch(rows, pack_and_fold, like).withColumn("pings", F.concat(*columns))
 
 
 def least_locally(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """Reduce each Arrow batch to the least `value` per key, without a shuffle."""
-    keys = list(keys)
-    rows = rows.select(*keys, value)
+    """Reduce each Arrow batch to the least `value` per key."""
+    keys, rows = list(keys), rows.select(*keys, value)
 
-    def reduce(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            least = pa.table(batch).group_by(keys, use_threads=False).aggregate([(value, "min")])
-            yield from least.rename_columns([*keys, value]).to_batches()
+    def reduce(table: pa.Table) -> pa.Table:
+        least = table.group_by(keys, use_threads=False).aggregate([(value, "min")])
+        return least.rename_columns([*keys, value])
 
-    return rows.mapInArrow(reduce, rows.schema.toNullable())
+    return _per_arrow_batch(rows, reduce, like=rows)

@@ -5,7 +5,7 @@ is over. Totals that are current within seconds, with a retention that follows e
 newest time, need keyed state.
 """
 
-from pyspark import cloudpickle
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
@@ -13,15 +13,11 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 from tarry.functions.gaps import list_dwell, usable_times
 from tarry.functions.store_text import dwell_key
 from tarry.settings import KEY, StreamSettings
-from tarry.streaming import key_state, state_step
-from tarry.streaming.combine import pack_locally
+from tarry.streaming.combine import pack_pings
+from tarry.streaming.folding import unfold
 from tarry.streaming.key_state import SAVED_BATCH
 from tarry.streaming.state_step import STATE_SCHEMA, UPDATE_SCHEMA, StateStep
 
-# The state step travels with its tasks, so executors don't need this package installed.
-cloudpickle.register_pickle_by_value(key_state)
-cloudpickle.register_pickle_by_value(state_step)
-
 TOTALS_COLUMNS = [*KEY, "stay_ms", "max_event_ms", "accepted_pings", "expired_pings", "restored"]
 _A_GROUP_PER_KEY = 2**62
 _NOTE_GROUPS_PER_CORE = 4
@@ -55,9 +51,7 @@ def track_dwell(
         saved_states: A stream of saved states that all arrive in the first trigger.
         with_changes: Also report what each batch added to a key.
     """
-    packed = pack_locally(pings, KEY, ["batch_id", "event_ms"]).select(
-        *KEY, F.concat("batch_id", "event_ms", "copies").alias("pings")
-    )
+    packed = pack_pings(pings, KEY, settings).select(*KEY, "pings", "fold")
     return track_packed(packed, settings, saved_states, with_changes)
 
 
@@ -67,7 +61,7 @@ def track_packed(
     saved_states: DataFrame | None = None,
     with_changes: bool = False,
 ) -> DataFrame:
-    """Do as `track_dwell` does, with `pings` already packed per key as `StateStep` takes them.
+    """Do as `track_dwell` does, with the `pings` and `fold` per key that `pack_pings` makes.
 
     Rows that have a text `note` instead come out among the updates as they are.
     """
@@ -111,8 +105,25 @@ def entries_of(updates: DataFrame) -> DataFrame:
 
 
 def expired_of(updates: DataFrame) -> DataFrame:
-    """List the expired pings with their marks. A row stands for `copies` deliveries of its ping."""
-    return updates.select(*KEY, _as_rows("expired", "batch_id", "event_ms", "copies", "mark_ms"))
+    """List one trigger's expired pings with their marks. A row stands for `copies` deliveries.
+
+    Folds that expired as a whole are dealt out to all cores before they are opened.
+    """
+
+    @F.pandas_udf("array<array<bigint>>")
+    def opened(folds: pd.Series) -> pd.Series:
+        return folds.map(lambda folded: unfold(folded).tolist())
+
+    ping = ("batch_id", "event_ms", "copies")
+    listed = updates.select(*KEY, _as_rows("expired", *ping, "mark_ms"))
+    whole = updates.where(F.col("expired_fold").isNotNull())
+    if whole.isEmpty():
+        return listed
+    return listed.unionByName(
+        whole.repartition(updates.sparkSession.sparkContext.defaultParallelism)
+        .withColumn("expired", opened("expired_fold"))
+        .select(*KEY, _as_rows("expired", *ping), F.col("max_event_ms").alias("mark_ms"))
+    )
 
 
 def changes_of(updates: DataFrame) -> DataFrame:

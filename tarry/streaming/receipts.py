@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from tarry.functions.clock import bucket
 from tarry.operators.messages import QUARANTINE_COLUMNS
 from tarry.operators.offsets import batch_start_ms
-from tarry.settings import KEY, PARTITION
-from tarry.streaming.combine import pack_locally
+from tarry.settings import KEY, PARTITION, StreamSettings
+from tarry.streaming.combine import pack_pings
 
 _RECEIPT_SCHEMA = (
     "topic string, partition_no int, msg_offset bigint, reason string, msg_value string,"
@@ -21,12 +21,13 @@ _RECEIPT_SCHEMA = (
 )
 
 
-def pack_with_receipts(decoded: DataFrame, batch_ms: int) -> DataFrame:
+def pack_with_receipts(decoded: DataFrame, settings: StreamSettings) -> DataFrame:
     """Turn decoded messages into the input of `track_packed`: packs of pings, and receipts.
 
     A ping's batch is that of the moment it was appended. Batches thus follow from the log alone,
     and reading it again gives the same totals.
     """
+    batch_ms = settings.batch_ms
     is_invalid, as_ping = F.col("reason").isNotNull(), F.col("as_ping")
     roles = F.when(is_invalid, F.lit([False])).otherwise(F.lit([False, True]))
     rows = decoded.withColumn("as_ping", F.explode(roles)).select(
@@ -46,9 +47,10 @@ def pack_with_receipts(decoded: DataFrame, batch_ms: int) -> DataFrame:
         ((F.array_max("batch_id") + 1) * batch_ms).alias("until_ms"),
     )
     is_pack = F.col("topic").isNull()
-    return pack_locally(rows, [*KEY, *QUARANTINE_COLUMNS], ["batch_id", "time_or_offset"]).select(
+    return pack_pings(rows, [*KEY, *QUARANTINE_COLUMNS], settings, "time_or_offset").select(
         *KEY,
-        F.when(is_pack, F.concat("batch_id", "time_or_offset", "copies")).alias("pings"),
+        F.when(is_pack, F.col("pings")).alias("pings"),
+        "fold",
         F.when(~is_pack, F.to_json(receipt)).alias("note"),
     )
 

@@ -14,6 +14,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql.streaming.state import GroupState
 
+from tarry.streaming.folding import summary_of, unfold
 from tarry.streaming.key_state import STATE_FIELDS, KeyState, absorb
 
 STATE_SCHEMA = "id array<string>, mac array<string>, " + ", ".join(
@@ -23,7 +24,7 @@ UPDATE_SCHEMA = (
     "id string, mac string, stay_ms bigint, max_event_ms bigint, accepted_pings bigint,"
     " expired_pings bigint, restored boolean, is_new boolean, added_ms bigint,"
     " added_visits bigint, store_ms bigint, changes array<array<bigint>>,"
-    " expired array<array<bigint>>, note string"
+    " expired array<array<bigint>>, expired_fold binary, note string"
 )
 # One wild clock can expire all of a hot key's pings, so they are spread over several rows.
 _EXPIRED_PER_ROW = 10_000
@@ -35,7 +36,8 @@ class Update(NamedTuple):
     """A row of `UPDATE_SCHEMA`: a key's new totals, some of its `expired` pings, or a `note`.
 
     `store_ms` is the dwell of all keys that share this one's store key, given for one of them.
-    `changes` and `expired` are small tables, each given as a list of its columns.
+    `changes` and `expired` are small tables, each given as a list of its columns. The pings in an
+    `expired_fold` all have the row's `max_event_ms` as their mark.
     """
 
     id: str | None = None
@@ -51,6 +53,7 @@ class Update(NamedTuple):
     store_ms: int | None = None
     changes: list[list[int]] | None = None
     expired: list[list[int]] | None = None
+    expired_fold: bytes | None = None
     note: str | None = None
 
 
@@ -63,16 +66,26 @@ class _Input:
 
     owners: list[Key] = field(default_factory=list)
     packs: list[np.ndarray] = field(default_factory=list)
+    folds: list[tuple[Key, bytes]] = field(default_factory=list)
     carried_ms: dict[Key, int] = field(default_factory=dict)
 
     def add(self, rows: pd.DataFrame) -> None:
         owners = list(zip(rows["id"].values, rows["mac"].values, strict=True))
         self.owners += owners
         self.packs += [pack.reshape(3, -1) for pack in rows["pings"].values]
+        self.folds += [row for row in zip(owners, rows["fold"].values, strict=True) if row[1]]
         if "carried_ms" in rows:
             carried = zip(owners, rows["carried_ms"].values, strict=True)
             self.carried_ms.update((key, int(ms[0])) for key, ms in carried if ms is not None)
 
+    def newest_times(self, keys: set[Key]) -> dict[Key, int]:
+        """Return the greatest time that each of `keys` brings. It is never inside a fold."""
+        newest = dict.fromkeys(keys, 0)
+        for key, (_batches, times, _copies) in zip(self.owners, self.packs, strict=True):
+            if key in newest:
+                newest[key] = int(times.max(initial=newest[key]))
+        return newest
+
     def keys_and_pings(self) -> tuple[list[Key], np.ndarray]:
         """Return the distinct keys, and all pings as one table that refers to them by index."""
         indices = {key: index for index, key in enumerate(dict.fromkeys(self.owners))}
@@ -103,7 +116,7 @@ def _as_frame(updates: list[Update]) -> pd.DataFrame:
 
 @dataclass(frozen=True)
 class StateStep:
-    """Takes rows of `id`, `mac` and packed `pings` into the state, and yields updates.
+    """Takes rows of `id`, `mac`, packed `pings` and their `fold` into the state; yields updates.
 
     A pack lists its pings' batches, then their times, then their copies. A row that restores
     saved state has a `carried_ms` of one entry: the dwell that its pings don't account for.
@@ -134,8 +147,10 @@ class StateStep:
             yield _as_frame(updates)
 
     def _update(self, states: dict[Key, KeyState], new: _Input) -> Iterator[Update]:
+        before = {key: (state.stay_ms, state.visits) for key, state in states.items()}
+        if new.folds:
+            yield from self._settle_folds(states, new)
         keys, pings = new.keys_and_pings()
-        before = {key: (states[key].stay_ms, states[key].visits) for key in keys if key in states}
         touched = [states.setdefault(key, KeyState()) for key in keys]
         for key, carried_ms in new.carried_ms.items():
             states[key].stay_ms += carried_ms
@@ -163,3 +178,19 @@ class StateStep:
             )
             for first in range(0, expired.shape[1], _EXPIRED_PER_ROW):
                 yield Update(*key, expired=expired[:, first : first + _EXPIRED_PER_ROW].tolist())
+
+    def _settle_folds(self, states: dict[Key, KeyState], new: _Input) -> Iterator[Update]:
+        """Count the folds that are surely accepted or expired, and open the others into `new`."""
+        newest = new.newest_times({key for key, _ in new.folds})
+        for key, folded in new.folds:
+            state, summary = states.setdefault(key, KeyState()), summary_of(folded)
+            highest_mark = max(state.max_event_ms, newest[key])
+            horizon = highest_mark - self.retention_ms
+            if summary.from_ms >= horizon:
+                state.accepted_pings += summary.copies
+            elif summary.newest_ms < horizon and state.mark_ms == highest_mark:
+                state.expired_pings += summary.copies
+                yield Update(*key, max_event_ms=highest_mark, expired_fold=folded)
+            else:
+                new.owners.append(key)
+                new.packs.append(unfold(folded))

@@ -24,6 +24,21 @@ def accepted(batches: Sequence[Sequence[int]], retention_ms: int = RETENTION_MS)
     return kept
 
 
+def changes(
+    batches: Sequence[Sequence[int]], gap_ms: int = GAP_MS, retention_ms: int = RETENTION_MS
+) -> list[tuple[int, int, int, int]]:
+    """List each batch that raises the dwell with its in-order rise, late rise and new total."""
+    found, seen = [], []
+    for batch_id, batch in enumerate(accepted(batches, retention_ms)):
+        mark = max(seen, default=0)
+        in_order = dwell([time for time in seen + batch if time >= mark], gap_ms)
+        before, after = dwell(seen, gap_ms), dwell(seen + batch, gap_ms)
+        if after > before:
+            found.append((batch_id, in_order, after - before - in_order, after))
+        seen += batch
+    return found
+
+
 def legacy_dwell(
     batches: Sequence[Sequence[int]], gap_ms: int = GAP_MS, retention_ms: int = RETENTION_MS
 ) -> int:

@@ -16,10 +16,13 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
         return pa.table(database.sql(sql))
 
 
+def _as_arrow(table: DataFrame | pa.Table) -> pa.Table:
+    return table.toArrow() if isinstance(table, DataFrame) else table
+
+
 def rows_of(table: DataFrame | pa.Table) -> list[tuple]:
     """Return all rows as tuples, sorted with nulls first."""
-    table = table.toArrow() if isinstance(table, DataFrame) else table
-    rows = zip(*(column.to_pylist() for column in table.columns), strict=True)
+    rows = zip(*(column.to_pylist() for column in _as_arrow(table).columns), strict=True)
     return sorted(rows, key=lambda row: [(value is not None, value) for value in row])
 
 
@@ -30,9 +33,9 @@ def _types(table: pa.Table) -> list[tuple[str, str]]:
     return [(field.name, name_of(field.type)) for field in table.schema]
 
 
-def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
+def assert_matches_sql(result: DataFrame | pa.Table, sql: str, data_dir: str) -> None:
     """Require the same columns, types and rows; only doubles may differ, by rounding."""
-    actual, expected = result.toArrow(), run_sql(sql, data_dir)
+    actual, expected = _as_arrow(result), run_sql(sql, data_dir)
     assert _types(actual) == _types(expected), f"{_types(actual)} != {_types(expected)}"
     for found, wanted in zip(rows_of(actual), rows_of(expected), strict=False):
         close = tuple(pytest.approx(v, rel=1e-12) if isinstance(v, float) else v for v in wanted)

@@ -15,7 +15,9 @@ from tests.odd_tables import odd_rows, write_tables
 def spark() -> Iterator[SparkSession]:
     """A local session, in a zone far from UTC because no result may depend on it."""
     conf = {
-        "spark.driver.memory": "4g",
+        "spark.buffer.pageSize": "2m",
+        "spark.driver.memory": "6g",
+        "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.sql.session.timeZone": "Asia/Kathmandu",
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",

@@ -1,6 +1,8 @@
 """Every job with an exact result returns what its plain SQL statement does."""
 
 import importlib
+from concurrent.futures import ThreadPoolExecutor
+from itertools import product
 
 import pytest
 
@@ -34,6 +36,7 @@ SIZE_DEPENDENT = [
     "expired_ping_backfill",
     "key_state_export",
     "late_dropped",
+    "offset_commit_audit",
     "offset_resume_scan",
     "offset_rewind",
     "page_audience_overlap",
@@ -47,45 +50,43 @@ AS_IF_HUGE = {
     LANE_ROWS_SETTING: "2",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
 }
+# Each situation is the fixture of its tables, and the settings under which they are read.
+SITUATIONS = {
+    "sample": ("small_dir", {}),
+    "odd": ("odd_dir", {}),
+    "empty": ("empty_dir", {}),
+    "as_if_huge": ("odd_dir", AS_IF_HUGE),
+}
+CASES = [*product(WITH_SQL, ["sample", "odd", "empty"]), *product(SIZE_DEPENDENT, ["as_if_huge"])]
 
 
-def check(spark, name, data_dir):
-    job = JOBS[name]
-    sql = getattr(importlib.import_module(f"{job.__module__}_sql"), name.upper())
-    assert_matches_sql(job(spark, data_dir), sql, data_dir)
-
-
-@pytest.mark.parametrize("name", WITH_SQL)
-def test_on_sample_tables(spark, small_dir, name):
-    check(spark, name, small_dir)
-
-
-@pytest.mark.parametrize("name", WITH_SQL)
-def test_on_odd_rows(spark, odd_dir, name):
-    check(spark, name, odd_dir)
+@pytest.fixture(scope="module")
+def results(request, spark):
+    """Run the selected cases a few at a time, since a job on such small tables mostly waits."""
 
+    def run(name, data_dir, conf):
+        session = spark.newSession()
+        with overridden(session, conf):
+            return JOBS[name](session, data_dir).toArrow(), data_dir
 
-@pytest.mark.parametrize("name", SIZE_DEPENDENT)
-def test_on_the_route_for_huge_tables(spark, odd_dir, name):
-    with overridden(spark, AS_IF_HUGE):
-        check(spark, name, odd_dir)
+    started, pool = {}, ThreadPoolExecutor(max_workers=4)
+    for test in request.session.items:
+        if test.module is request.module:
+            name, situation = (test.callspec.params[part] for part in ("name", "situation"))
+            tables, conf = SITUATIONS[situation]
+            started[name, situation] = pool.submit(run, name, request.getfixturevalue(tables), conf)
+    yield started
+    pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize(
-    "name",
-    [
-        "dwell_daily_snapshot",
-        "dwell_point_lookup",
-        "dwell_stream_job",
-        "retention_sensitivity",
-        "site_components",
-        "stream_page_visits",
-    ],
-)
-def test_on_empty_tables(spark, empty_dir, name):
-    check(spark, name, empty_dir)
+@pytest.mark.parametrize(("name", "situation"), CASES)
+def test_job_matches_its_sql(results, name, situation):
+    sql = getattr(importlib.import_module(f"{JOBS[name].__module__}_sql"), name.upper())
+    result, data_dir = results[name, situation].result()
+    assert_matches_sql(result, sql, data_dir)
 
 
-@pytest.mark.parametrize("name", sorted(WITHOUT_SQL))
-def test_other_jobs_give_no_rows_for_empty_tables(spark, empty_dir, name):
-    assert JOBS[name](spark, empty_dir).collect() == []
+@pytest.mark.parametrize(("name", "situation"), [(name, "empty") for name in sorted(WITHOUT_SQL)])
+def test_other_jobs_give_no_rows_for_empty_tables(results, name, situation):
+    result, _data_dir = results[name, situation].result()
+    assert len(result) == 0

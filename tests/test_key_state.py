@@ -50,16 +50,11 @@ def test_totals_do_not_depend_on_where_triggers_fall(keys, cuts):
 @THOROUGH
 @given(BATCHES_PER_KEY, st.integers(0, 12))
 def test_changes_split_each_rise_into_in_order_and_late(keys, second_trigger):
-    wanted = []
-    for key, batches in enumerate(keys):
-        seen = []
-        for batch_id, batch in enumerate(brute_force.accepted(batches, RETENTION)):
-            mark = max(seen, default=0)
-            in_order = brute_force.dwell([time for time in seen + batch if time >= mark], GAP)
-            before, after = brute_force.dwell(seen, GAP), brute_force.dwell(seen + batch, GAP)
-            if after > before:
-                wanted.append([key, batch_id, in_order, after - before - in_order, after])
-            seen += batch
+    wanted = [
+        [key, *change]
+        for key, batches in enumerate(keys)
+        for change in brute_force.changes(batches, GAP, RETENTION)
+    ]
     pings, states = by_batch(keys), [KeyState() for _ in keys]
     earlier, _ = take_in(states, [ping for ping in pings if ping[0] < second_trigger])
     later, _ = take_in(states, [ping for ping in pings if ping[0] >= second_trigger])

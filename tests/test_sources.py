@@ -7,7 +7,7 @@ import pytest
 from tarry.operators.offsets import load_topic_offsets
 from tarry.sinks.key_value import fetch, publish
 from tarry.sources.message_log import KafkaLog, from_kafka_records
-from tarry.sources.replay import key_groups_for, replay
+from tarry.sources.replay import replay, settings_for
 from tarry.sources.tables import read_table
 from tarry.workspace import SharedPath
 from tests.compare import rows_of
@@ -27,9 +27,10 @@ def test_replay_delivers_every_row_once_in_order_and_keeps_ties_together(spark,
 
 
 def test_key_groups_grow_with_a_replay_until_they_no_longer_pay():
-    assert key_groups_for(0) < key_groups_for(10**7) < key_groups_for(10**8)
-    assert 10**9 / key_groups_for(10**9) < 5_000
-    assert key_groups_for(10**12) is None
+    for row_count in (0, 10**7, 10**9):
+        (groups,) = {settings_for(row_count, cores).key_groups for cores in (2, 8_000)}
+        assert row_count / groups < 5_000
+    assert settings_for(10**12, cores=8).key_groups is None
 
 
 def test_only_the_topics_own_usable_offsets_are_loaded(spark, odd_dir):

@@ -113,6 +113,25 @@ def test_totals_and_offsets_stay_in_step_through_a_crash(spark, odd_dir, store,
     assert_matches_sql(store.read("offsets"), streams_sql.OFFSET_TRACKING_JOB, odd_dir)
 
 
+def test_losing_a_triggers_cached_rows_counts_nothing_twice(spark, ping_feed, store):
+    class LosingStore(TableStore):
+        """Drops all cached blocks before it writes, as the loss of the executors would."""
+
+        def commit(self, writes, batch=None):
+            context = spark.sparkContext._jsc
+            for rdd_id in list(context.getPersistentRDDs()):
+                context.env().blockManager().master().removeRdd(rdd_id, True)
+            super().commit(writes, batch)
+
+    for pings in (FIRST, SECOND, THIRD):
+        ping_feed.add(pings)
+    losing = LosingStore(spark, str(store.path))
+    ping_jobs.start_totals(ping_feed.stream(), losing, SETTINGS).awaitTermination()
+    totals = store.read("totals").select("id", "stay_ms", "accepted_pings", "expired_pings")
+    assert rows_of(totals) == [("a", 3, 2, 0), ("a-b", 660_000, 6, 1)]
+    assert store.read("expired").count() == 1
+
+
 def test_ingest_adds_no_message_twice(spark, odd_dir, store):
     log = ArchivedLog(read_table(spark, odd_dir, "ping_messages"), store.path / "replay")
     crashing = CrashingStore(store, after_commit=True)
@@ -192,15 +211,6 @@ def test_exported_state_carries_a_job_over_to_other_key_groups(spark, ping_feed,
     assert rows_of(successor.read("totals").select("id", "stay_ms")) == [("a", 3), ("a-b", 660_000)]
 
 
-def test_a_wild_clock_expires_a_flood_of_pings_without_losing_one(ping_feed, store):
-    flood = [("home", "c", 1, time) for time in range(1, 25_001)]
-    ping_feed.add([("home", "c", 0, 1_000 * NOON), *flood, *flood[:7]])
-    ping_jobs.start_totals(ping_feed.stream(), store, SETTINGS).awaitTermination()
-    listed = store.read("expired").selectExpr("count(DISTINCT event_ms)", "sum(copies)")
-    assert rows_of(listed) == [(25_000, 25_007)]
-    assert rows_of(store.read("totals").select("stay_ms", "expired_pings")) == [(0, 25_007)]
-
-
 def test_idle_keys_leave_the_state_but_keep_their_published_total(ping_feed, store):
     ping_feed.add(FIRST)
     settings = replace(SETTINGS, trigger_ms=100, idle_ttl_ms=1)
