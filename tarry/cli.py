@@ -4,6 +4,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,6 +20,7 @@ from tarry.sources.tables import read_as
 from tarry.streaming import message_jobs
 from tarry.streaming.ping_jobs import export_state
 from tarry.streaming.progress import record_progress
+from tarry.streaming.runner import run_with_retries
 
 _Arguments = argparse.Namespace
 
@@ -55,7 +57,8 @@ def _stored_offsets(spark: SparkSession, args: _Arguments) -> DataFrame | None:
 def _dwell(spark: SparkSession, args: _Arguments) -> None:
     """Stream a topic into dwell totals."""
     store = TableStore(spark, args.output)
-    query = message_jobs.start_dwell(
+    start = partial(
+        message_jobs.start_dwell,
         _log(args, store),
         args.topic,
         store,
@@ -65,23 +68,22 @@ def _dwell(spark: SparkSession, args: _Arguments) -> None:
         connect_totals=args.totals_redis,
         connect_offsets=args.offsets_redis,
     )
-    record_progress(query, TableStore(spark, f"{store.path}/monitor"))
+    monitor = TableStore(spark, f"{store.path}/monitor")
+    run_with_retries(start, wait=partial(record_progress, monitor=monitor))
 
 
 def _offsets(spark: SparkSession, args: _Arguments) -> None:
     """Consume a topic from stored offsets and store each partition's new position."""
     store = TableStore(spark, args.output)
-    stored = _stored_offsets(spark, args)
-    message_jobs.start_offset_tracking(
-        _log(args, store), args.topic, store, _settings(args), stored, args.offsets_redis
-    ).awaitTermination()
+    job = (_log(args, store), args.topic, store, _settings(args), _stored_offsets(spark, args))
+    run_with_retries(partial(message_jobs.start_offset_tracking, *job, args.offsets_redis))
 
 
 def _ingest(spark: SparkSession, args: _Arguments) -> None:
     """Decode a topic into a table of pings and a quarantine of invalid messages."""
     store = TableStore(spark, args.output)
-    query = message_jobs.start_ingest(_log(args, store), args.topic, store, _settings(args))
-    query.awaitTermination()
+    job = (_log(args, store), args.topic, store, _settings(args))
+    run_with_retries(partial(message_jobs.start_ingest, *job))
 
 
 def _run(spark: SparkSession, args: _Arguments) -> None:
@@ -175,8 +177,8 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     parser = _parser()
     args = parser.parse_args(argv)
     if args.command == "jobs":
-        for name, job in all_jobs().items():
-            print(f"{name}: {inspect.getdoc(job).splitlines()[0]}")
+        purposes = {name: inspect.getdoc(job).splitlines()[0] for name, job in all_jobs().items()}
+        print("\n".join(f"{name}: {purpose}" for name, purpose in purposes.items()))
     elif "topic" in args and not args.topic:
         print(f"Name the topic to consume: tarry {args.command} TOPIC --output DIR")
     elif "topic" in args and not args.output:

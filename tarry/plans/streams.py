@@ -18,7 +18,7 @@ from tarry.sources.replay import replay, settings_for
 from tarry.sources.tables import read_pings, read_table, usable
 from tarry.streaming import message_jobs, ping_jobs, window_jobs
 from tarry.streaming.progress import progress_report, record_progress
-from tarry.streaming.runner import recorded_rule, stop_after_next_batch
+from tarry.streaming.runner import recorded_rule, run_with_retries, stop_after_next_batch
 
 PING_TOPIC = "page-pings"
 
@@ -64,7 +64,7 @@ def dwell_stream_job(
     settings = settings or _sized_for(spark, data_dir, "ping_messages")
     store = TableStore(spark, output_dir)
     log = _archived_log(data_dir, store)
-    message_jobs.start_dwell(log, topic, store, settings).awaitTermination()
+    run_with_retries(lambda: message_jobs.start_dwell(log, topic, store, settings))
     return store.read("totals").select(*KEY, "stay_ms", "max_event_ms")
 
 
@@ -79,7 +79,7 @@ def resumed_dwell_job(
     settings = settings or _sized_for(spark, data_dir, "ping_messages")
     store = TableStore(spark, output_dir)
     log, stored = _archived_log(data_dir, store), read_table(spark, data_dir, "offset_store")
-    message_jobs.start_dwell(log, topic, store, settings, stored).awaitTermination()
+    run_with_retries(lambda: message_jobs.start_dwell(log, topic, store, settings, stored))
     return store.read("totals").select(*KEY, "stay_ms", F.col("accepted_pings").alias("messages"))
 
 

@@ -82,7 +82,8 @@ class TableStore:
     def version(self) -> int:
         """Return the newest committed version, 0 if there is none."""
         if not self._version:
-            self._version = max(0, (len(self.path.glob("v[0-9]*")) - 1) * 1_000 - 1)
+            full_thousands = len(self.path.glob("v[0-9]*")) - 1
+            self._version = max(0, full_thousands * 1_000 - 1)
         while (self.path / _folder_name(self._version + 1)).exists():
             self._version += 1
         return self._version
@@ -91,6 +92,10 @@ class TableStore:
         """Return the names of the tables that have been written."""
         return sorted(self._manifest(self.version())["tables"])
 
+    def has_stream_batches(self) -> bool:
+        """Whether any stream has committed a batch here."""
+        return bool(self._manifest(self.version())["batches"])
+
     def read(self, name: str, version: int | None = None) -> DataFrame:
         """Read a table. Pass one `version` to see several tables as of the same commit."""
         version = self.version() if version is None else version

@@ -43,7 +43,7 @@ def start_totals(
     def writes(updates: DataFrame, _trigger_no: int) -> dict[str, Write]:
         return {"totals": upsert(totals_of(updates), KEY), "expired": append(expired_of(updates))}
 
-    saved = None if saved_states is None else delivered_once(saved_states, store)
+    saved = delivered_once(saved_states, store)
     return start_job(track_dwell(pings, settings, saved), store, writes, settings)
 
 

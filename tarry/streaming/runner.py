@@ -1,8 +1,11 @@
 """Starting streaming jobs that write to a table store, and waiting for them."""
 
 import json
-from collections.abc import Callable, Mapping
+import logging
+import time
+from collections.abc import Callable, Mapping, Sequence
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -11,6 +14,8 @@ from tarry.settings import KEY, StreamSettings
 from tarry.sinks.table_store import TableStore, Write, append, upsert
 from tarry.workspace import SharedPath, write_once
 
+logger = logging.getLogger(__name__)
+
 Writes = Callable[[DataFrame, int], dict[str, Write]]
 
 _STATE_ON_DISK = {
@@ -28,6 +33,7 @@ _PLAIN_RENAMES = {
     ),
 }
 _RULE_SETTINGS = ("gap_ms", "retention_ms", "batch_ms", "key_groups")
+_SAVED_STATE = "id string, mac string, times array<bigint>, stay_ms bigint"
 _ROWS_PER_FILE = 100_000
 _POLL_SECONDS = 0.05
 _IDLE_MESSAGES = ("Waiting for next trigger", "Waiting for data to arrive")
@@ -64,15 +70,21 @@ def start_job(
     settings: StreamSettings,
     output_mode: str = "append",
     conf: Mapping[str, str] | None = None,
+    outlives_checkpoint: bool = False,
 ) -> StreamingQuery:
     """Start `stream`, or resume it from its checkpoint, with one commit per trigger.
 
     `writes` turns a trigger's rows and its number into the writes of that commit, by table name.
     If a write fails, so does the job, and its next start repeats the batch. A batch that is
     already in the store rebuilds the state but changes no table.
+
+    A job that has lost its checkpoint would append rows again and overwrite totals with lower
+    ones, so it is refused unless it `outlives_checkpoint`.
     """
     spark = stream.sparkSession
     checkpoint = checkpoint_of(store)
+    if store.has_stream_batches() and not checkpoint.exists() and not outlives_checkpoint:
+        raise RuntimeError(f"{checkpoint} is gone; restore it, or start anew in another folder")
     _require_same_rule(store, settings)
 
     def commit(batch: DataFrame, batch_id: int) -> None:
@@ -97,15 +109,40 @@ def start_job(
         return writer.option("checkpointLocation", str(checkpoint)).start()
 
 
-def delivered_once(states: DataFrame, store: TableStore) -> DataFrame:
-    """Stream a copy of `states`, taken at the job's first start, whole in the first trigger.
-
-    The checkpoint records that the copy has been read, so a restart doesn't apply it again.
+def run_with_retries(
+    start: Callable[[], StreamingQuery],
+    wait: Callable[[StreamingQuery], object] = StreamingQuery.awaitTermination,
+    pauses_seconds: Sequence[float] = (1, 5, 25),
+) -> None:
+    """Run a job to its end. A failed batch is retried after each of the pauses, then given up."""
+    pauses = list(pauses_seconds)
+    while True:
+        query = start()
+        try:
+            wait(query)
+            return
+        except StreamingQueryException as error:
+            if query.lastProgress is not None:
+                pauses = list(pauses_seconds)
+            if not pauses:
+                raise
+            logger.warning("a batch failed and is retried in %s s: %s", pauses[0], error)
+            time.sleep(pauses.pop(0))
+
+
+def delivered_once(states: DataFrame | None, store: TableStore) -> DataFrame | None:
+    """Stream the `states` that a job was first started with, if any, whole in its first trigger.
+
+    The checkpoint records that their copy has been read. So a restart applies nothing again,
+    whatever states it is given.
     """
-    states = states.select(*KEY, "times", "stay_ms")
     folder = store.path / "saved_state"
-    write_once(folder, lambda staging: states.write.parquet(str(staging)))
-    return states.sparkSession.readStream.schema(states.schema).parquet(str(folder))
+    if states is not None and not checkpoint_of(store).exists():
+        states = states.select(*KEY, "times", "stay_ms")
+        write_once(folder, lambda staging: states.write.parquet(str(staging)))
+    if not folder.exists():
+        return None
+    return store.spark.readStream.schema(_SAVED_STATE).parquet(str(folder))
 
 
 def append_to(table: str) -> Writes:

@@ -8,13 +8,14 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tarry.functions.clock import HOUR_MS, MINUTE_MS
+from tarry.operators.offsets import load_topic_offsets
 from tarry.plans import streams, streams_sql
 from tarry.settings import StreamSettings
 from tarry.sinks.table_store import TableStore
 from tarry.sources.message_log import ArchivedLog
 from tarry.sources.tables import read_table
 from tarry.streaming import message_jobs, ping_jobs
-from tarry.streaming.runner import read_state
+from tarry.streaming.runner import checkpoint_of, read_state, run_with_retries
 from tests.compare import assert_matches_sql, rows_of, run_sql
 from tests.doubles import FolderKeyValueStore, refuse_connection
 from tests.odd_tables import arrow_table, moment
@@ -132,6 +133,45 @@ def test_losing_a_triggers_cached_rows_counts_nothing_twice(spark, ping_feed, st
     assert store.read("expired").count() == 1
 
 
+def test_a_failed_batch_is_retried_until_the_pauses_run_out(ping_feed, store):
+    def run(stores):
+        run_with_retries(
+            lambda: ping_jobs.start_change_feed(ping_feed.stream(), stores.pop(0), SETTINGS),
+            pauses_seconds=[0],
+        )
+
+    for pings in (FIRST, SECOND, THIRD):
+        ping_feed.add(pings)
+    crashing = CrashingStore(store, after_commit=False)
+    with pytest.raises(StreamingQueryException, match="gone"):
+        run([crashing, crashing, store])
+    run([crashing, store])
+    assert store.read("changes").count() == 4
+
+
+def test_totals_are_not_overwritten_after_the_checkpoint_is_lost(ping_feed, store):
+    ping_feed.add(FIRST)
+    ping_jobs.start_totals(ping_feed.stream(), store, SETTINGS).awaitTermination()
+    checkpoint_of(store).rename_to(store.path / "mislaid")
+    with pytest.raises(RuntimeError, match="checkpoint is gone"):
+        ping_jobs.start_totals(ping_feed.stream(), store, SETTINGS)
+
+
+def test_offset_tracking_goes_on_from_its_table_after_the_checkpoint_is_lost(
+    spark, odd_dir, store, caplog
+):
+    log = ArchivedLog(read_table(spark, odd_dir, "ping_messages"), store.path / "replay")
+    stored, crashing = read_table(spark, odd_dir, "offset_store"), CrashingStore(store, True)
+    start = message_jobs.start_offset_tracking
+    expect_failure(start(log, "page-pings", crashing, SETTINGS, stored), "gone")
+    reached = load_topic_offsets(store.read("offsets"), "page-pings")
+    checkpoint_of(store).rename_to(store.path / "mislaid")
+    with caplog.at_level("INFO", "tarry"):
+        start(log, "page-pings", store, SETTINGS, stored).awaitTermination()
+    assert str(reached) in caplog.text
+    assert_matches_sql(store.read("offsets"), streams_sql.OFFSET_TRACKING_JOB, odd_dir)
+
+
 def test_ingest_adds_no_message_twice(spark, odd_dir, store):
     log = ArchivedLog(read_table(spark, odd_dir, "ping_messages"), store.path / "replay")
     crashing = CrashingStore(store, after_commit=True)
@@ -187,9 +227,9 @@ def test_saved_state_is_applied_once(spark, ping_feed, store):
         [("a-b", "c", [NOON - 2, None, NOON - 1], huge_ms), ("idle", "c", [], 7)],
         "id string, mac string, times array<bigint>, stay_ms bigint",
     )
-    for pings in (FIRST, SECOND):
+    for pings, states in ((FIRST[:2], saved), (FIRST[2:], saved), (SECOND, None)):
         ping_feed.add(pings)
-        ping_jobs.start_totals(ping_feed.stream(), store, SETTINGS, saved).awaitTermination()
+        ping_jobs.start_totals(ping_feed.stream(), store, SETTINGS, states).awaitTermination()
     assert rows_of(store.read("totals").select("id", "stay_ms", "restored")) == [
         ("a", 0, False),
         ("a-b", huge_ms + 1 + 600_000, True),
