@@ -1,6 +1,8 @@
 """The command line, run on an archived log."""
 
 import logging
+import re
+from pathlib import Path
 
 import pytest
 
@@ -33,6 +35,11 @@ def test_every_job_is_listed_with_its_purpose(capsys):
     assert list(listed) == list(all_jobs())
 
 
+def test_every_job_is_documented():
+    guide = (Path(__file__).parents[1] / "docs/jobs.md").read_text()
+    assert re.findall(r"(?m)^\*\*`(\w+)`", guide) == list(all_jobs())
+
+
 def test_dwell_then_show_and_export(spark, odd_dir, store, consume, tmp_path, capsys):
     consume("dwell", "--state-partitions", "2")
     totals = store.read("totals").select("id", "mac", "stay_ms", "max_event_ms")
