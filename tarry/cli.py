@@ -3,7 +3,8 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
+from datetime import date, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,6 +24,7 @@ from tarry.streaming.progress import record_progress
 from tarry.streaming.runner import run_with_retries
 
 _Arguments = argparse.Namespace
+_OPTION_READERS = {int: int, str: str, date: date.fromisoformat, datetime: datetime.fromisoformat}
 
 
 def _settings(args: _Arguments) -> StreamSettings:
@@ -86,11 +88,25 @@ def _ingest(spark: SparkSession, args: _Arguments) -> None:
     run_with_retries(partial(message_jobs.start_ingest, *job))
 
 
+def _job_options(job: Callable, texts: Mapping[str, str]) -> dict[str, object]:
+    """Read each text as the type of the default of the job's parameter of that name."""
+    readers = {
+        name: _OPTION_READERS[type(parameter.default)]
+        for name, parameter in inspect.signature(job).parameters.items()
+        if type(parameter.default) in _OPTION_READERS
+    }
+    if "output_dir" in inspect.signature(job).parameters:
+        readers["output_dir"] = str
+    if unknown := sorted(set(texts) - set(readers)):
+        raise ValueError(f"{job.__name__} takes {sorted(readers)}, not {unknown}")
+    return {name: readers[name](text) for name, text in texts.items()}
+
+
 def _run(spark: SparkSession, args: _Arguments) -> None:
     """Run a ready-made job over a folder of tables."""
     job = all_jobs()[args.job]
-    writes_tables = "output_dir" in inspect.signature(job).parameters
-    result = job(spark, args.data_dir, **({"output_dir": args.output} if writes_tables else {}))
+    texts = {**dict(args.set), **({"output_dir": args.output} if args.output else {})}
+    result = job(spark, args.data_dir, **_job_options(job, texts))
     if args.result:
         result.write.parquet(args.result)
     else:
@@ -139,6 +155,15 @@ def _add_dwell_arguments(command: argparse.ArgumentParser) -> None:
     add("--idle-ttl-ms", type=int, help="forget keys that have been silent for this long")
 
 
+def _add_run_arguments(command: argparse.ArgumentParser) -> None:
+    add = command.add_argument
+    add("job", choices=all_jobs(), metavar="job", help="see `tarry jobs`")
+    add("data_dir", help="the folder of input tables")
+    add("--set", nargs=2, action="append", default=[], metavar=("PARAMETER", "VALUE"))
+    add("--output", metavar="DIR", help="folder for the job's own tables, if it writes any")
+    add("--result", metavar="DIR", help="write the result to this new folder, not to the screen")
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tarry", description="Dwell-time analytics on Spark.")
     commands = parser.add_subparsers(dest="command", required=True)
@@ -165,10 +190,7 @@ def _parser() -> argparse.ArgumentParser:
     parsers["show"].add_argument("table")
     parsers["show"].add_argument("--where", metavar="SQL", default="true", help="a row filter")
     parsers["export-state"].add_argument("target", help="a new folder for the table")
-    parsers["run"].add_argument("job", choices=all_jobs(), metavar="job", help="see `tarry jobs`")
-    parsers["run"].add_argument("data_dir", help="the folder of input tables")
-    parsers["run"].add_argument("--output", metavar="DIR", help="folder for the job's own tables")
-    parsers["run"].add_argument("--result", metavar="DIR", help="write the result to a new folder")
+    _add_run_arguments(parsers["run"])
     return parser
 
 

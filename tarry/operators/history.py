@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 from tarry.functions.clock import DAY_MS, MINUTE_MS, bucket, floor_to, utc_date
 from tarry.functions.store_text import dwell_key
 from tarry.operators.dwell import gaps
-from tarry.operators.lateness import with_stretch
 from tarry.operators.marginal import with_added_dwell
 from tarry.operators.running import following, sum_before, with_running
 from tarry.operators.skew import join_lookup, prefilter
+from tarry.operators.stretches import with_full_stretch
 from tarry.operators.visits import dwell_of_subsets, merge_spans, time_cells
 from tarry.settings import GAP_MS, KEY
 from tarry.workspace import materialize
@@ -27,7 +27,7 @@ def _added_per_arrival(pings: DataFrame, arrival: str, gap_ms: int) -> DataFrame
 def running_totals(pings: DataFrame, gap_ms: int = GAP_MS) -> DataFrame:
     """Give each key's total after each of its batches, and the batch until which it holds."""
     per_batch = (
-        with_stretch(_added_per_arrival(pings, "batch_id", gap_ms))
+        with_full_stretch(_added_per_arrival(pings, "batch_id", gap_ms))
         .repartition(*KEY, "stretch")
         .groupBy(*KEY, "stretch", "batch_id")
         .agg(F.sum("added_ms").alias("added_ms"))

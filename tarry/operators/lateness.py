@@ -22,18 +22,13 @@ from tarry.operators.running import (
     with_running,
 )
 from tarry.operators.skew import join_lookup, prefilter
+from tarry.operators.stretches import Stretches, with_full_stretch
 from tarry.operators.visits import dwell_of_subsets
 from tarry.settings import GAP_MS, KEY, RETENTION_MS
 from tarry.workspace import materialize
 
 RETENTIONS_MS = (0, 300_000, 3_600_000, 14_400_000, 86_400_000)
 DELIVERY = [*KEY, "batch_id", "event_ms"]
-_BATCHES_PER_STRETCH = 128
-
-
-def with_stretch(rows: DataFrame) -> DataFrame:
-    """Add `stretch`, a run of batches (about ten minutes): the most of a key one task scans."""
-    return rows.withColumn("stretch", bucket("batch_id", _BATCHES_PER_STRETCH))
 
 
 def is_late() -> Column:
@@ -50,29 +45,22 @@ def _copies_where(condition: Column) -> Column:
     return F.when(condition, F.col("copies")).otherwise(0)
 
 
-def _deliveries(pings: DataFrame, *keep: str) -> DataFrame:
-    return pings.groupBy(*DELIVERY, *keep).agg(F.count("*").alias("copies"))
-
+def marked_deliveries(pings: DataFrame, *keep: str) -> DataFrame:
+    """Count the `copies` of each time in each of a key's batches, and add the batch's `mark_ms`.
 
-def _with_marks(deliveries: DataFrame, pings: DataFrame) -> DataFrame:
+    The mark is null in a key's first batch. Columns in `keep` stay, as part of the grouping.
+    """
+    stretches = Stretches(pings)
     return with_running(
-        with_stretch(deliveries),
+        stretches.assign(pings.groupBy(*DELIVERY, *keep).agg(F.count("*").alias("copies"))),
         KEY,
         block=["stretch"],
         order=["batch_id"],
-        summary_rows=with_stretch(pings),
+        summary_rows=stretches.assign(pings),
         mark_ms=max_before_ties("event_ms"),
     )
 
 
-def marked_deliveries(pings: DataFrame, *keep: str) -> DataFrame:
-    """Count the `copies` of each time in each of a key's batches, and add the batch's `mark_ms`.
-
-    The mark is null in a key's first batch. Columns in `keep` stay, as part of the grouping.
-    """
-    return _with_marks(_deliveries(pings, *keep), pings)
-
-
 def first_deliveries(pings: DataFrame) -> DataFrame:
     """Keep the first delivery of each distinct ping, by batch and ping id, and count its copies."""
     return (
@@ -88,7 +76,7 @@ def first_deliveries(pings: DataFrame) -> DataFrame:
 def per_ping_lateness(pings: DataFrame) -> DataFrame:
     """Measure how far each ping lies behind the newest time its key had delivered before it."""
     order = ["batch_id", "ping_id"]
-    pings, block = split_crowded(with_stretch(pings), KEY, "stretch", *order)
+    pings, block = split_crowded(with_full_stretch(pings), KEY, "stretch", *order)
     lateness = F.greatest(F.col("prior_max_ms") - F.col("event_ms"), F.lit(0))
     return with_running(pings, KEY, block, order, prior_max_ms=max_before("event_ms")).select(
         "ping_id", *KEY, "event_ms", "prior_max_ms", lateness.alias("lateness_ms")
@@ -142,12 +130,13 @@ def explain_pings(pings: DataFrame, gap_ms: int = GAP_MS) -> DataFrame:
         .when(time < F.col("oldest_ms"), "before")
         .otherwise("between")
     )
+    stretches = Stretches(pings)
     explained = with_running(
-        with_stretch(with_added_dwell(firsts, KEY, order, gap_ms)),
+        stretches.assign(with_added_dwell(firsts, KEY, order, gap_ms)),
         KEY,
         block=["stretch"],
         order=order,
-        summary_rows=with_stretch(pings),
+        summary_rows=stretches.assign(pings),
         newest_ms=max_before("event_ms"),
         oldest_ms=min_before("event_ms"),
     ).select("ping_id", placement.alias("placement"), "added_ms")
@@ -159,8 +148,12 @@ def explain_pings(pings: DataFrame, gap_ms: int = GAP_MS) -> DataFrame:
 
 
 def compensations(pings: DataFrame, gap_ms: int = GAP_MS) -> DataFrame:
-    """List each batch's late times per key, ascending, with the dwell that each one adds."""
-    gains = with_added_dwell(_deliveries(pings), KEY, ["batch_id", "event_ms"], gap_ms)
+    """List each batch's late times per key, ascending, with the dwell that each one adds.
+
+    Only first deliveries are weighed: unlike all deliveries, a span of time has a bounded number.
+    """
+    firsts = pings.groupBy(*KEY, "event_ms").agg(F.min("batch_id").alias("batch_id"))
+    gains = with_added_dwell(firsts, KEY, ["batch_id", "event_ms"], gap_ms)
 
     def times(late: Column) -> Column:
         return F.array_repeat(late["event_ms"], late["copies"])
@@ -170,9 +163,11 @@ def compensations(pings: DataFrame, gap_ms: int = GAP_MS) -> DataFrame:
 
     entry = F.struct("event_ms", F.col("copies").cast("int").alias("copies"), "added_ms")
     return (
-        _with_marks(gains, pings)
+        marked_deliveries(pings)
         .where(is_late())
-        .groupBy(*KEY, "stretch", "batch_id")
+        .join(gains.where(F.col("added_ms") > 0), DELIVERY, "left")
+        .fillna({"added_ms": 0})
+        .groupBy(*KEY, "batch_id")
         .agg(
             F.sort_array(F.collect_list(entry)).alias("late"),
             F.sum("added_ms").alias("compensation_ms"),

@@ -15,8 +15,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tarry.functions.clock import HOUR_MS, bucket
-from tarry.operators.lateness import DELIVERY, with_stretch
+from tarry.operators.lateness import DELIVERY
 from tarry.operators.running import max_before, sum_before, with_running
+from tarry.operators.stretches import Stretches
 from tarry.operators.visits import dwell_per_key
 from tarry.settings import GAP_MS, KEY, RETENTION_MS
 from tarry.workspace import materialize
@@ -27,7 +28,7 @@ _ARRIVAL = ["batch_id", "event_ms"]
 
 def _number_arrivals(pings: DataFrame, gap_ms: int) -> DataFrame:
     """Give each delivery its `epoch`, the number of purges before it, and flag special ones."""
-    pings = with_stretch(pings)
+    pings = Stretches(pings).assign(pings)
     step = F.col("event_ms") - F.col("newest_ms")
     in_order = step.isNull() | (step > 0)
     deliveries = with_running(

@@ -129,7 +129,10 @@ def split_crowded(
     columns of their finer blocks.
     """
     numbers = F.min(number).alias("first_number"), F.max(number).alias("last_number")
-    rows = with_lanes(rows, [*keys, block], crowded_keys(rows, [*keys, block], *numbers))
+    crowded = crowded_keys(rows, [*keys, block], *numbers, coarse=[block])
+    if crowded is None:
+        return rows, [block]
+    rows = with_lanes(rows, [*keys, block], crowded)
     finer = {
         "block_moment": F.when(F.col("key_lanes") > 1, F.col(moment)),
         "block_lane": F.width_bucket(number, "first_number", "last_number", "key_lanes"),

@@ -15,20 +15,26 @@ def _setting(rows: DataFrame, name: str, default: int) -> int:
     return int(rows.sparkSession.conf.get(name, str(default)))
 
 
-def crowded_keys(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
+def crowded_keys(
+    rows: DataFrame, keys: Sequence[str], *aggregates: Column, coarse: Sequence[str] = ()
+) -> DataFrame | None:
     """Find the keys with too many rows for one task, and how many `key_lanes` each needs.
 
     A lane takes at least a 100,000th of all rows and keys are given by their hash, so the result
     is at most 100,000 rows of fixed width, however large `rows` and their keys are.
+
+    Rows are first counted by `coarse`, some of the `keys` that have few values. If that already
+    rules out a crowded key, the result is None.
     """
-    share = rows.agg(F.count("*") / _MAX_CROWDED_KEYS).scalar()
-    lane_rows = F.greatest(share, F.lit(_setting(rows, LANE_ROWS_SETTING, _LANE_ROWS)))
+    all_rows, most = rows.groupBy(*coarse).count().agg(F.sum("count"), F.max("count")).first()
+    least_lane = _setting(rows, LANE_ROWS_SETTING, _LANE_ROWS)
+    lane_rows = max(least_lane, (all_rows or 0) / _MAX_CROWDED_KEYS)
+    if (most or 0) <= lane_rows:
+        return None
     return (
         rows.groupBy(F.xxhash64(*keys).alias("key_hash"))
-        .agg(F.count("*").alias("key_rows"), *aggregates)
-        .withColumn("key_lanes", F.ceil(F.col("key_rows") / lane_rows))
+        .agg(F.ceil(F.count("*") / lane_rows).alias("key_lanes"), *aggregates)
         .where(F.col("key_lanes") > 1)
-        .drop("key_rows")
     )
 
 
@@ -81,6 +87,8 @@ def join_lookup(
     if fits_broadcast(lookup) if small is None else small:
         return rows.join(F.broadcast(lookup), on, "left")
     crowded = crowded_keys(rows, on)
+    if crowded is None:
+        return rows.join(lookup, on, "left")
 
     def in_lanes(side: DataFrame, lane: Column) -> DataFrame:
         return with_lanes(side, on, crowded).withColumn("key_lane", lane).drop("key_lanes")

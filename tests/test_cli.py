@@ -79,3 +79,11 @@ def test_run_writes_a_jobs_result(spark, small_dir, tmp_path):
     result = str(tmp_path / "result")
     cli.main(["run", "dwell_total", small_dir, "--result", result], spark)
     assert_matches_sql(spark.read.parquet(result), dwell_sql.DWELL_TOTAL, small_dir)
+
+
+def test_run_passes_parameters_by_their_type(spark, odd_dir, store):
+    command = ["run", "offset_rewind", odd_dir, "--output", str(store.path)]
+    cli.main([*command, "--set", "moment", "2020-01-01T00:00Z"], spark)
+    assert ("page-pings-2", "900") in rows_of(store.read("offsets"))
+    with pytest.raises(ValueError, match="not .*gap_ms"):
+        cli.main([*command, "--set", "gap_ms", "1"], spark)

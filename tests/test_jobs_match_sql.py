@@ -31,11 +31,15 @@ WITHOUT_SQL = {
 WITH_SQL = [name for name in JOBS if name not in WITHOUT_SQL]
 # These take another route once their tables are too large to broadcast or a key is crowded.
 SIZE_DEPENDENT = [
+    "batch_compensation",
+    "batch_increment",
+    "batch_split",
     "dwell_bulk_lookup",
     "dwell_lookup_as_of",
     "expired_ping_backfill",
     "key_state_export",
     "late_dropped",
+    "late_marginal",
     "offset_commit_audit",
     "offset_resume_scan",
     "offset_rewind",

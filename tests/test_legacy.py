@@ -7,7 +7,9 @@ import pytest
 
 from tarry.operators import legacy
 from tarry.operators.lateness import DELIVERY
+from tarry.operators.skew import LANE_ROWS_SETTING
 from tarry.plans.lateness import dwell_legacy_parity
+from tarry.session import overridden
 from tarry.sources.tables import read_pings
 from tests import brute_force
 from tests.compare import rows_of
@@ -26,7 +28,8 @@ def test_parity_report(spark, request, tables):
     assert rows_of(dwell_legacy_parity(spark, data_dir)) == wanted
 
 
-def test_histories_in_which_purged_times_keep_coming_back(spark):
+@pytest.mark.parametrize("crowded_from", ["100", "10000"])
+def test_histories_in_which_purged_times_keep_coming_back(spark, crowded_from):
     rng = random.Random(1)
     deliveries = [
         (f"page-{key}", "device", now // 3, max(1, now * pace - rng.choice([0, 0, 2, 9, 31, 70])))
@@ -35,7 +38,9 @@ def test_histories_in_which_purged_times_keep_coming_back(spark):
         for now in rng.choices(range(150), k=rng.randint(1, 200))
     ]
     pings = spark.createDataFrame(pa.table(list(zip(*deliveries, strict=True)), DELIVERY))
-    assert rows_of(legacy.legacy_totals(pings, retention_ms=30, gap_ms=5)) == [
+    with overridden(spark, {LANE_ROWS_SETTING: crowded_from}):
+        totals = legacy.legacy_totals(pings, retention_ms=30, gap_ms=5)
+    assert rows_of(totals) == [
         (*key, brute_force.legacy_dwell(batches, gap_ms=5, retention_ms=30))
         for key, batches in brute_force.batches_by_key(deliveries).items()
     ]

@@ -14,8 +14,9 @@ from tarry.streaming.combine import pack_locally
 from tests.compare import rows_of
 
 ROWS = 40_000
-# One key that pings every ten seconds, and one ping delivered again and again in one batch.
+# One key that pings for days, one that floods for minutes, and one ping delivered over and over.
 ONE_KEY = ("id * 2 AS batch_id", "1 + id * 10000 AS event_ms")
+ONE_BURST = ("id DIV 320 AS batch_id", "1 + id * 15 AS event_ms")
 ONE_PING = ("7L AS batch_id", "1L AS event_ms")
 
 
@@ -61,6 +62,11 @@ def test_a_hot_key_is_spread_over_the_tasks(spark, operator):
     assert largest_share(operator(flood(spark, ONE_KEY))) < 0.2
 
 
+@pytest.mark.parametrize("operator", [lateness.marked_deliveries, lateness.per_ping_lateness])
+def test_a_burst_is_spread_over_the_tasks(spark, operator):
+    assert largest_share(operator(flood(spark, ONE_BURST))) < 0.2
+
+
 @pytest.mark.parametrize("operator", [lateness.explain_pings, lateness.per_ping_lateness])
 def test_copies_that_keep_their_rows_are_spread_over_the_tasks(spark, operator):
     assert largest_share(operator(flood(spark, ONE_PING))) < 0.2
