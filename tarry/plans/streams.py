@@ -15,10 +15,11 @@ from tarry.settings import KEY, StreamSettings
 from tarry.sinks.table_store import TableStore, replace
 from tarry.sources.message_log import ArchivedLog
 from tarry.sources.replay import replay, settings_for
-from tarry.sources.tables import read_pings, read_table, usable
+from tarry.sources.tables import read_table, usable
 from tarry.streaming import message_jobs, ping_jobs, window_jobs
 from tarry.streaming.progress import progress_report, record_progress
-from tarry.streaming.runner import recorded_rule, run_with_retries, stop_after_next_batch
+from tarry.streaming.runner import run_with_retries, stop_after_next_batch
+from tarry.workspace import scratch_folder
 
 PING_TOPIC = "page-pings"
 
@@ -28,29 +29,31 @@ _BY_WHOLE_BATCH = ["batch_id"]
 _BY_RECEIPT = ["received_at", "ping_id"]
 
 
-def _sized_for(spark: SparkSession, data_dir: str, *tables: str) -> StreamSettings:
-    row_count = sum(read_table(spark, data_dir, name).count() for name in tables)
-    return settings_for(row_count, spark.sparkContext.defaultParallelism)
+class _Run:
+    """One job's input and its `store`.
 
+    The replayed copy of the input is kept beside a named output, for resuming. Otherwise it goes
+    when the application ends.
+    """
 
-def _archived_log(data_dir: str, store: TableStore, *unused: str) -> ArchivedLog:
-    messages = read_table(store.spark, data_dir, "ping_messages").drop("msg_key", *unused)
-    return ArchivedLog(messages, store.path / "replay")
+    def __init__(self, spark: SparkSession, data_dir: str, output_dir: str | None) -> None:
+        self._spark, self._data_dir = spark, data_dir
+        self.store = TableStore(spark, output_dir)
+        self._copy = (self.store.path if output_dir else scratch_folder(spark, "input")) / "replay"
 
+    def table(self, name: str) -> DataFrame:
+        return read_table(self._spark, self._data_dir, name)
 
-def _ping_stream(data_dir: str, store: TableStore, order_by: list[str]) -> DataFrame:
-    pings = read_table(store.spark, data_dir, "pings").select(*KEY, "event_ms", *order_by)
-    return usable(replay(pings, order_by, store.path / "replay"))
+    def settings_for(self, *tables: str) -> StreamSettings:
+        row_count = sum(self.table(name).count() for name in tables)
+        return settings_for(row_count, self._spark.sparkContext.defaultParallelism)
 
+    def log(self, *unused_columns: str) -> ArchivedLog:
+        return ArchivedLog(self.table("ping_messages").drop("msg_key", *unused_columns), self._copy)
 
-def _streamed_totals(
-    spark: SparkSession, data_dir: str, output_dir: str | None, settings: StreamSettings | None
-) -> TableStore:
-    settings = settings or _sized_for(spark, data_dir, "pings")
-    store = TableStore(spark, output_dir)
-    pings = _ping_stream(data_dir, store, _BY_BATCH)
-    ping_jobs.start_totals(pings, store, settings).awaitTermination()
-    return store
+    def pings(self, order_by: list[str]) -> DataFrame:
+        pings = self.table("pings").select(*KEY, "event_ms", *order_by)
+        return usable(replay(pings, order_by, self._copy))
 
 
 def dwell_stream_job(
@@ -61,11 +64,10 @@ def dwell_stream_job(
     settings: StreamSettings | None = None,
 ) -> DataFrame:
     """The main job: a topic's messages streamed into totals that late pings keep correcting."""
-    settings = settings or _sized_for(spark, data_dir, "ping_messages")
-    store = TableStore(spark, output_dir)
-    log = _archived_log(data_dir, store)
-    run_with_retries(lambda: message_jobs.start_dwell(log, topic, store, settings))
-    return store.read("totals").select(*KEY, "stay_ms", "max_event_ms")
+    run = _Run(spark, data_dir, output_dir)
+    settings = settings or run.settings_for("ping_messages")
+    run_with_retries(lambda: message_jobs.start_dwell(run.log(), topic, run.store, settings))
+    return run.store.read("totals").select(*KEY, "stay_ms", "max_event_ms")
 
 
 def resumed_dwell_job(
@@ -76,27 +78,23 @@ def resumed_dwell_job(
     settings: StreamSettings | None = None,
 ) -> DataFrame:
     """The main job started from stored offsets, with the `messages` that each total rests on."""
-    settings = settings or _sized_for(spark, data_dir, "ping_messages")
-    store = TableStore(spark, output_dir)
-    log, stored = _archived_log(data_dir, store), read_table(spark, data_dir, "offset_store")
-    run_with_retries(lambda: message_jobs.start_dwell(log, topic, store, settings, stored))
-    return store.read("totals").select(*KEY, "stay_ms", F.col("accepted_pings").alias("messages"))
+    run = _Run(spark, data_dir, output_dir)
+    settings = settings or run.settings_for("ping_messages")
+    log, stored = run.log(), run.table("offset_store")
+    run_with_retries(lambda: message_jobs.start_dwell(log, topic, run.store, settings, stored))
+    totals = run.store.read("totals")
+    return totals.select(*KEY, "stay_ms", F.col("accepted_pings").alias("messages"))
 
 
 def offset_tracking_job(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    topic: str = PING_TOPIC,
-    settings: StreamSettings | None = None,
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, topic: str = PING_TOPIC
 ) -> DataFrame:
     """A copy of the offset store after a topic has been consumed from the positions in it."""
-    settings = settings or StreamSettings()
-    store = TableStore(spark, output_dir)
-    log = _archived_log(data_dir, store, "msg_value")
-    stored = read_table(spark, data_dir, "offset_store")
-    message_jobs.start_offset_tracking(log, topic, store, settings, stored).awaitTermination()
-    return store.read("offsets")
+    run = _Run(spark, data_dir, output_dir)
+    message_jobs.start_offset_tracking(
+        run.log("msg_value"), topic, run.store, StreamSettings(), run.table("offset_store")
+    ).awaitTermination()
+    return run.store.read("offsets")
 
 
 def ping_ingest_job(
@@ -106,11 +104,10 @@ def ping_ingest_job(
     settings: StreamSettings | None = None,
 ) -> DataFrame:
     """All topics decoded into a typed table of pings, with invalid messages set aside."""
+    run = _Run(spark, data_dir, output_dir)
     settings = settings or StreamSettings()
-    store = TableStore(spark, output_dir)
-    log = _archived_log(data_dir, store)
-    message_jobs.start_ingest(log, None, store, settings).awaitTermination()
-    return store.read("pings")
+    message_jobs.start_ingest(run.log(), None, run.store, settings).awaitTermination()
+    return run.store.read("pings")
 
 
 def stream_progress_report(
@@ -121,12 +118,11 @@ def stream_progress_report(
     settings: StreamSettings | None = None,
 ) -> DataFrame:
     """Each trigger's offset ranges, input rate, duration and state size in the main job."""
-    settings = settings or _sized_for(spark, data_dir, "ping_messages")
-    store = TableStore(spark, output_dir)
-    monitor = TableStore(spark, f"{store.path}/monitor")
-    log = _archived_log(data_dir, store)
-    record_progress(message_jobs.start_dwell(log, topic, store, settings), monitor)
-    return progress_report(monitor.read("progress"), store.read("ranges"))
+    run = _Run(spark, data_dir, output_dir)
+    settings = settings or run.settings_for("ping_messages")
+    monitor = TableStore(spark, f"{run.store.path}/monitor")
+    record_progress(message_jobs.start_dwell(run.log(), topic, run.store, settings), monitor)
+    return progress_report(monitor.read("progress"), run.store.read("ranges"))
 
 
 def dwell_restart_job(
@@ -136,14 +132,14 @@ def dwell_restart_job(
     settings: StreamSettings | None = None,
 ) -> DataFrame:
     """A recovery drill: the totals of a stream that is stopped after one trigger and restarted."""
-    settings = settings or _sized_for(spark, data_dir, "pings")
-    store = TableStore(spark, output_dir)
-    pings = _ping_stream(data_dir, store, _BY_WHOLE_BATCH)
+    run = _Run(spark, data_dir, output_dir)
+    settings = settings or run.settings_for("pings")
+    pings = run.pings(_BY_WHOLE_BATCH)
     # With its next trigger a day away, the job is idle between batches when it is stopped.
     daily = dataclasses.replace(settings, trigger_ms=DAY_MS)
-    stop_after_next_batch(ping_jobs.start_totals(pings, store, daily))
-    ping_jobs.start_totals(pings, store, settings).awaitTermination()
-    totals = store.read("totals")
+    stop_after_next_batch(ping_jobs.start_totals(pings, run.store, daily))
+    ping_jobs.start_totals(pings, run.store, settings).awaitTermination()
+    totals = run.store.read("totals")
     return totals.select(*KEY, "accepted_pings", "expired_pings", "stay_ms", "max_event_ms")
 
 
@@ -154,12 +150,12 @@ def state_restore_job(
     settings: StreamSettings | None = None,
 ) -> DataFrame:
     """The totals of a stream started from saved state, so that open visits go on."""
-    settings = settings or _sized_for(spark, data_dir, "pings", "key_states")
-    store = TableStore(spark, output_dir)
-    pings = _ping_stream(data_dir, store, _BY_BATCH)
-    saved = read_table(spark, data_dir, "key_states")
-    ping_jobs.start_totals(pings, store, settings, saved).awaitTermination()
-    return store.read("totals").select(*KEY, "stay_ms", "max_event_ms", "expired_pings", "restored")
+    run = _Run(spark, data_dir, output_dir)
+    settings = settings or run.settings_for("pings", "key_states")
+    saved = run.table("key_states")
+    ping_jobs.start_totals(run.pings(_BY_BATCH), run.store, settings, saved).awaitTermination()
+    totals = run.store.read("totals")
+    return totals.select(*KEY, "stay_ms", "max_event_ms", "expired_pings", "restored")
 
 
 def stream_state_export(
@@ -169,8 +165,10 @@ def stream_state_export(
     settings: StreamSettings | None = None,
 ) -> DataFrame:
     """A stream's whole state, read from its checkpoint into a table `key_states` to start from."""
-    store = _streamed_totals(spark, data_dir, output_dir, settings)
-    return store.save("key_states", replace(ping_jobs.export_state(store)))
+    run = _Run(spark, data_dir, output_dir)
+    settings = settings or run.settings_for("pings")
+    ping_jobs.start_totals(run.pings(_BY_BATCH), run.store, settings).awaitTermination()
+    return run.store.save("key_states", replace(ping_jobs.export_state(run.store)))
 
 
 def expired_ping_backfill(
@@ -180,16 +178,17 @@ def expired_ping_backfill(
     settings: StreamSettings | None = None,
 ) -> DataFrame:
     """A stream's totals made whole from its side table of expired pings, as a table `repairs`."""
-    store = _streamed_totals(spark, data_dir, output_dir, settings)
-    gap_ms = recorded_rule(store)["gap_ms"]
-    recovered = backfill_expired(read_pings(spark, data_dir), store.read("expired"), gap_ms)
+    run = _Run(spark, data_dir, output_dir)
+    settings = settings or run.settings_for("pings")
+    ping_jobs.start_totals(run.pings(_BY_BATCH), run.store, settings).awaitTermination()
+    pings, expired = usable(run.table("pings")), run.store.read("expired")
     repairs = (
-        store.read("totals")
+        run.store.read("totals")
         .select(*KEY, F.col("stay_ms").alias("streamed_ms"))
-        .join(recovered, KEY)
+        .join(backfill_expired(pings, expired, settings.gap_ms), KEY)
         .withColumn("stay_ms", F.col("streamed_ms") + F.col("recovered_ms"))
     )
-    return store.save("repairs", replace(repairs))
+    return run.store.save("repairs", replace(repairs))
 
 
 def dwell_store_sync_job(
@@ -199,20 +198,19 @@ def dwell_store_sync_job(
     settings: StreamSettings | None = None,
 ) -> DataFrame:
     """A copy of the store of totals after a stream has written to it, with each key's `action`."""
-    settings = settings or _sized_for(spark, data_dir, "pings")
-    store = TableStore(spark, output_dir)
-    before = read_table(spark, data_dir, "dwell_store")
-    if "entries" not in store.tables():
-        store.commit({"entries": replace(before.withColumn("written", F.lit(False)))})
-    pings = _ping_stream(data_dir, store, _BY_BATCH)
-    ping_jobs.start_store_sync(pings, store, settings).awaitTermination()
+    run = _Run(spark, data_dir, output_dir)
+    settings = settings or run.settings_for("pings")
+    before = run.table("dwell_store")
+    if "entries" not in run.store.tables():
+        run.store.commit({"entries": replace(before.withColumn("written", F.lit(False)))})
+    ping_jobs.start_store_sync(run.pings(_BY_BATCH), run.store, settings).awaitTermination()
     action = (
         F.when(F.col("old_value").isNull(), "inserted")
         .when(F.col("written"), "replaced")
         .otherwise("kept")
     )
     return (
-        store.read("entries")
+        run.store.read("entries")
         .join(before.withColumnRenamed("store_value", "old_value"), "store_key", "left")
         .select("store_key", "store_value", action.alias("action"))
     )
@@ -225,11 +223,10 @@ def stream_dwell_changes(
     settings: StreamSettings | None = None,
 ) -> DataFrame:
     """A change feed of totals that tells newly spent time from corrections by late pings."""
-    settings = settings or _sized_for(spark, data_dir, "pings")
-    store = TableStore(spark, output_dir)
-    pings = _ping_stream(data_dir, store, _BY_WHOLE_BATCH)
-    ping_jobs.start_change_feed(pings, store, settings).awaitTermination()
-    return store.read("changes")
+    run = _Run(spark, data_dir, output_dir)
+    settings = settings or run.settings_for("pings")
+    ping_jobs.start_change_feed(run.pings(_BY_WHOLE_BATCH), run.store, settings).awaitTermination()
+    return run.store.read("changes")
 
 
 def stream_long_stay_alerts(
@@ -240,11 +237,11 @@ def stream_long_stay_alerts(
     settings: StreamSettings | None = None,
 ) -> DataFrame:
     """One alert per visitor and page, raised when their total dwell reaches the threshold."""
-    settings = settings or _sized_for(spark, data_dir, "pings")
-    store = TableStore(spark, output_dir)
-    pings = _ping_stream(data_dir, store, _BY_WHOLE_BATCH)
-    ping_jobs.start_long_stay_alerts(pings, store, settings, threshold_ms).awaitTermination()
-    return store.read("alerts")
+    run = _Run(spark, data_dir, output_dir)
+    settings = settings or run.settings_for("pings")
+    pings = run.pings(_BY_WHOLE_BATCH)
+    ping_jobs.start_long_stay_alerts(pings, run.store, settings, threshold_ms).awaitTermination()
+    return run.store.read("alerts")
 
 
 def stream_page_dwell(
@@ -254,11 +251,10 @@ def stream_page_dwell(
     settings: StreamSettings | None = None,
 ) -> DataFrame:
     """Live totals of visitors, visits and dwell per page."""
-    settings = settings or _sized_for(spark, data_dir, "pings")
-    store = TableStore(spark, output_dir)
-    pings = _ping_stream(data_dir, store, _BY_BATCH)
-    ping_jobs.start_page_totals(pings, store, settings).awaitTermination()
-    return store.read("pages")
+    run = _Run(spark, data_dir, output_dir)
+    settings = settings or run.settings_for("pings")
+    ping_jobs.start_page_totals(run.pings(_BY_BATCH), run.store, settings).awaitTermination()
+    return run.store.read("pages")
 
 
 def stream_page_visits(
@@ -268,13 +264,12 @@ def stream_page_visits(
     settings: StreamSettings | None = None,
 ) -> DataFrame:
     """Each visit, emitted once when no late ping can change it or when the input ends."""
-    settings = settings or _sized_for(spark, data_dir, "pings")
-    store = TableStore(spark, output_dir)
-    if not window_jobs.visits_are_closed(store):
-        pings = _ping_stream(data_dir, store, _BY_RECEIPT)
-        window_jobs.start_visits(pings, store, settings).awaitTermination()
-        window_jobs.close_open_visits(store, settings)
-    return store.read("visits")
+    run = _Run(spark, data_dir, output_dir)
+    if not window_jobs.visits_are_closed(run.store):
+        settings = settings or run.settings_for("pings")
+        window_jobs.start_visits(run.pings(_BY_RECEIPT), run.store, settings).awaitTermination()
+        window_jobs.close_open_visits(run.store, settings)
+    return run.store.read("visits")
 
 
 def stream_dedupe_pings(
@@ -284,11 +279,10 @@ def stream_dedupe_pings(
     settings: StreamSettings | None = None,
 ) -> DataFrame:
     """Each ping passed on once, however often it is resent, with state that stays bounded."""
-    settings = settings or _sized_for(spark, data_dir, "pings")
-    store = TableStore(spark, output_dir)
-    pings = _ping_stream(data_dir, store, _BY_RECEIPT)
-    window_jobs.start_dedupe(pings, store, settings).awaitTermination()
-    return store.read("pings")
+    run = _Run(spark, data_dir, output_dir)
+    settings = settings or run.settings_for("pings")
+    window_jobs.start_dedupe(run.pings(_BY_RECEIPT), run.store, settings).awaitTermination()
+    return run.store.read("pings")
 
 
 def stream_page_traffic(
@@ -298,8 +292,7 @@ def stream_page_traffic(
     settings: StreamSettings | None = None,
 ) -> DataFrame:
     """The visitors heard on each page in the last five minutes, for every minute."""
-    settings = settings or _sized_for(spark, data_dir, "pings")
-    store = TableStore(spark, output_dir)
-    pings = _ping_stream(data_dir, store, _BY_RECEIPT)
-    window_jobs.start_page_traffic(pings, store, settings).awaitTermination()
-    return store.read("traffic")
+    run = _Run(spark, data_dir, output_dir)
+    settings = settings or run.settings_for("pings")
+    window_jobs.start_page_traffic(run.pings(_BY_RECEIPT), run.store, settings).awaitTermination()
+    return run.store.read("traffic")

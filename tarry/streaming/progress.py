@@ -9,49 +9,51 @@ from pyspark.sql.streaming.listener import StreamingQueryProgress
 from tarry.settings import PARTITION
 from tarry.sinks.table_store import TableStore, upsert
 
-_PROGRESS = pa.schema(
-    {
-        "trigger_no": pa.int64(),
-        "duration_ms": pa.int64(),
-        "state_entries": pa.int64(),
-        "updated_entries": pa.int64(),
-        "state_bytes": pa.int64(),
-    }
-)
+_OBSERVATION = "dwell_keys"
+_FIGURES = ["duration_ms", "updated_keys", "new_keys", "state_entries", "state_bytes"]
+
+
+def with_key_counts(updates: DataFrame) -> DataFrame:
+    """Have every trigger's progress tell how many keys were updated, and how many were new."""
+    counts = F.count("stay_ms").alias("updated_keys"), F.count_if("is_new").alias("new_keys")
+    return updates.observe(_OBSERVATION, *counts)
 
 
 def _as_row(progress: StreamingQueryProgress) -> dict[str, int]:
-    states = progress.stateOperators
+    (state,) = progress.stateOperators
     return {
         "trigger_no": progress.batchId,
         "duration_ms": progress.batchDuration,
-        "state_entries": sum(state.numRowsTotal for state in states),
-        "updated_entries": sum(state.numRowsUpdated for state in states),
-        "state_bytes": sum(state.memoryUsedBytes for state in states),
+        **progress.observedMetrics[_OBSERVATION].asDict(),
+        "state_entries": state.numRowsTotal,
+        "state_bytes": state.memoryUsedBytes + state.customMetrics["rocksdbSstFileSize"],
     }
 
 
 def record_progress(query: StreamingQuery, monitor: TableStore, every_seconds: float = 30) -> None:
-    """Wait for `query` to end, saving its triggers to the table `progress` as it runs.
+    """Wait for the main job's `query` to end, saving its triggers to the table `progress`.
 
     `monitor` is a store of its own, since the job's has the job as its only writer. Spark
     remembers a query's last 100 triggers, so `every_seconds` must be shorter than those take.
     """
     recorded, ended = -1, False
     while not ended:
-        ended = query.awaitTermination(every_seconds)
-        ran = [p for p in query.recentProgress if "addBatch" in p.durationMs]
-        rows = [_as_row(progress) for progress in ran if progress.batchId > recorded]
-        if rows:
-            table = monitor.spark.createDataFrame(pa.Table.from_pylist(rows, _PROGRESS))
-            monitor.commit({"progress": upsert(table, ["trigger_no"])})
-            recorded = rows[-1]["trigger_no"]
+        try:
+            ended = query.awaitTermination(every_seconds)
+        finally:
+            ran = [p for p in query.recentProgress if "addBatch" in p.durationMs]
+            rows = [_as_row(progress) for progress in ran if progress.batchId > recorded]
+            if rows:
+                table = monitor.spark.createDataFrame(pa.Table.from_pylist(rows))
+                monitor.commit({"progress": upsert(table.coalesce(1), ["trigger_no"])})
+                recorded = rows[-1]["trigger_no"]
 
 
 def progress_report(progress: DataFrame, ranges: DataFrame) -> DataFrame:
     """Give one row per trigger and partition: the offsets read, beside the trigger's figures.
 
-    A trigger `keeps_up` if it took no longer than the log took to receive its messages.
+    A trigger `keeps_up` if it took no longer than the log took to receive its messages. A state
+    entry is a key, or a group of keys if the job has key groups.
     """
     triggers = ranges.groupBy("trigger_no").agg(
         F.sum("messages").alias("trigger_messages"),
@@ -70,6 +72,6 @@ def progress_report(progress: DataFrame, ranges: DataFrame) -> DataFrame:
         "trigger_messages",
         per_second("log_span_ms").alias("input_per_second"),
         per_second("duration_ms").alias("processed_per_second"),
-        *_PROGRESS.names[1:],
+        *_FIGURES,
         (F.col("duration_ms") <= F.col("log_span_ms")).alias("keeps_up"),
     )

@@ -62,7 +62,10 @@ class SharedPath:
     def delete(self) -> None:
         self._fs.delete(self._path, True)
 
-    def delete_on_exit(self) -> None:
+    def create_until_exit(self) -> None:
+        """Create a folder that is removed when the application ends; fails if it exists."""
+        if self.exists() or not self._fs.mkdirs(self._path):
+            raise OSError(f"could not create {self}")
         self._fs.deleteOnExit(self._path)
 
 
@@ -90,16 +93,22 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+def scratch_folder(spark: SparkSession, purpose: str) -> SharedPath:
+    """Create a folder in the shared folder that is kept until the application ends."""
+    folder = SharedPath(spark, new_folder(spark, purpose))
+    folder.create_until_exit()
+    return folder
+
+
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once into a table in the shared folder, kept until the application ends.
+    """Compute `rows` once into a table in a scratch folder.
 
     Later readers neither repeat the work nor lose it with an executor, and the planner sees
     the table's true size when it picks a join strategy.
     """
     spark = rows.sparkSession
-    path = new_folder(spark, "intermediate")
+    path = str(scratch_folder(spark, "intermediate") / "rows")
     rows.write.parquet(path)
-    SharedPath(spark, path).delete_on_exit()
     return spark.read.schema(rows.schema).parquet(path)
 
 

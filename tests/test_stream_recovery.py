@@ -272,4 +272,6 @@ def test_progress_report_accounts_for_every_message(spark, odd_dir):
     assert list(triggers.index) == [0, 1, 2]
     assert triggers["state_entries"].is_monotonic_increasing
     assert (triggers[["duration_ms", "state_entries", "state_bytes"]] > 0).all(axis=None)
+    assert triggers["new_keys"].sum() == len(run_sql(streams_sql.DWELL_STREAM_JOB, odd_dir))
+    assert (triggers["updated_keys"] >= triggers["new_keys"]).all()
     assert triggers["keeps_up"].all()
