@@ -187,14 +187,16 @@ def expired_pings(pings: DataFrame, retention_ms: int = RETENTION_MS) -> DataFra
     expired = materialize(
         marked_deliveries(pings).where(is_expired(retention_ms)).select(*DELIVERY, "mark_ms")
     )
-    first_batches = (
-        pings.groupBy(*KEY, "event_ms")
-        .agg(F.min("batch_id").alias("first_batch_id"))
-        .join(expired, [*KEY, "event_ms"], "left_semi")
+    time = [*KEY, "event_ms"]
+    expired_times = expired.select(*time, F.lit(True).alias("has_expired")).distinct()
+    concerned = materialize(
+        join_lookup(pings, expired_times, time, spread_by="ping_id")
+        .where("has_expired")
+        .select("ping_id", *DELIVERY)
     )
-    details = materialize(expired.join(first_batches, [*KEY, "event_ms"]))
+    first_batches = concerned.groupBy(*time).agg(F.min("batch_id").alias("first_batch_id"))
     return (
-        join_lookup(pings, details, DELIVERY, spread_by="ping_id")
+        join_lookup(concerned, expired.join(first_batches, time), DELIVERY, spread_by="ping_id")
         .where(F.col("mark_ms").isNotNull())
         .select(
             "ping_id",

@@ -98,7 +98,6 @@ def merge_backlog(
     states = states.withColumn("mark_ms", _newest_saved_time())
     backlog = join_lookup(pings, states.select(*KEY, "mark_ms"), KEY, spread_by="ping_id").select(
         *KEY,
-        "ping_id",
         F.zeroifnull(mark).alias("mark_ms"),
         F.when(F.zeroifnull(mark) - time <= retention_ms, time).alias("event_ms"),
         F.lit(False).alias("saved"),
@@ -110,7 +109,6 @@ def merge_backlog(
         F.posexplode_outer(usable_times("times")).alias("index", "event_ms"),
         F.lit(True).alias("saved"),
     )
-    times = backlog.unionByName(history, allowMissingColumns=True)
     origin = (
         F.when(F.col("ping_rows") == 0, "state_only")
         .when(F.col("saved_rows") == 0, "pings_only")
@@ -118,7 +116,7 @@ def merge_backlog(
     )
     compensation = F.col("to_mark_ms") - F.col("history_ms")
     totals = dwell_of_subsets(
-        times,
+        backlog.unionByName(history, allowMissingColumns=True),
         subsets={"in_order_ms": time >= mark, "to_mark_ms": time <= mark, "history_ms": saved},
         sums={
             "saved_stay_ms": F.when(F.zeroifnull("index") == 0, F.col("stay_ms")),
@@ -134,6 +132,8 @@ def merge_backlog(
         (F.col("saved_stay_ms") + F.col("in_order_ms") + compensation).alias("stay_ms"),
         "max_event_ms",
     )
+    # Pings that were left out are beyond the retention now too, so the join need not be repeated.
+    times = pings.unionByName(history, allowMissingColumns=True)
     return _with_retained_times(totals, times, retention_ms)
 
 

@@ -6,13 +6,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Session settings, with their defaults.
-BROADCAST_LIMIT_SETTING, _BROADCAST_LIMIT_BYTES = "spark.tarry.broadcastLimitBytes", 32 << 20
-LANE_ROWS_SETTING, _LANE_ROWS = "spark.tarry.rowsPerLane", 10_000
+BROADCAST_LIMIT_SETTING = "spark.tarry.broadcastLimitBytes"
+LANE_ROWS_SETTING = "spark.tarry.rowsPerLane"
+_DEFAULTS = {BROADCAST_LIMIT_SETTING: 32 << 20, LANE_ROWS_SETTING: 10_000}
+
 _MAX_CROWDED_KEYS = 100_000
 
 
-def _setting(rows: DataFrame, name: str, default: int) -> int:
-    return int(rows.sparkSession.conf.get(name, str(default)))
+def _setting(rows: DataFrame, name: str) -> int:
+    return int(rows.sparkSession.conf.get(name, str(_DEFAULTS[name])))
 
 
 def crowded_keys(
@@ -27,8 +29,7 @@ def crowded_keys(
     rules out a crowded key, the result is None.
     """
     all_rows, most = rows.groupBy(*coarse).count().agg(F.sum("count"), F.max("count")).first()
-    least_lane = _setting(rows, LANE_ROWS_SETTING, _LANE_ROWS)
-    lane_rows = max(least_lane, (all_rows or 0) / _MAX_CROWDED_KEYS)
+    lane_rows = max(_setting(rows, LANE_ROWS_SETTING), (all_rows or 0) / _MAX_CROWDED_KEYS)
     if (most or 0) <= lane_rows:
         return None
     return (
@@ -55,7 +56,7 @@ def fits_broadcast(rows: DataFrame, as_widest: bool = False) -> bool:
     """
     width = F.octet_length(F.to_json(F.struct("*")))
     size = rows.agg(F.count("*") * F.max(width) if as_widest else F.sum(width)).first()[0]
-    return (size or 0) <= _setting(rows, BROADCAST_LIMIT_SETTING, _BROADCAST_LIMIT_BYTES)
+    return (size or 0) <= _setting(rows, BROADCAST_LIMIT_SETTING)
 
 
 def prefilter(rows: DataFrame, values: Sequence[Column | str], wanted: DataFrame) -> DataFrame:

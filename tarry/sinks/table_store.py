@@ -7,6 +7,7 @@ Like a streaming checkpoint, this needs a file system with atomic renames and a
 
 import json
 import logging
+import re
 import uuid
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -64,6 +65,11 @@ def _folder_name(version: int) -> str:
     return f"v{version // 1_000:09d}/{version % 1_000:03d}"
 
 
+def _version_of(path: str) -> int:
+    thousands, units = re.findall(r"/v(\d{9})/(\d{3})/", path)[-1]
+    return int(thousands + units)
+
+
 class TableStore:
     """Named tables under one folder that change together, one numbered version at a time."""
 
@@ -176,13 +182,12 @@ class TableStore:
 
     def _scan(self, name: str, table: dict, version: int) -> DataFrame:
         """Read the files that make up a table at `version`, superseded rows included."""
-        oldest, newest = _folder_name(table["since"]), _folder_name(version)
         inside = f"{name}/part=*" if table["partitioned"] else name
         folders = [
             folder
             for thousand in range(table["since"] // 1_000, version // 1_000 + 1)
             for folder in self.path.glob(f"v{thousand:09d}/*/{inside}")
-            if oldest <= folder.rsplit("/", inside.count("/") + 1)[0][-len(oldest) :] <= newest
+            if table["since"] <= _version_of(folder) <= version
         ]
         if table["partitioned"]:
             folders = list({folder.split("/")[-1]: folder for folder in folders}.values())

@@ -5,6 +5,7 @@ import pytest
 from tarry.operators import offsets, saved_state
 from tarry.plans import history_sql, ingest_sql
 from tarry.plans.catalog import all_jobs
+from tarry.plans.shared_sql import SAVED_HISTORY, USABLE_PINGS
 from tarry.settings import KEY, POSITION
 from tests.compare import assert_matches_sql, rows_of, run_sql
 from tests.doubles import FolderKeyValueStore
@@ -69,11 +70,16 @@ def test_exported_state_is_sound(run):
     assert saved_state.problems(run("key_state_export")).isEmpty()
 
 
-def test_merged_state_has_clean_lists(run, store):
+def test_merged_state_lists_the_last_four_hours_of_both_inputs(run, store, odd_dir):
     run("state_merge")
-    found = saved_state.problems(store.read("key_states")).select("problem").distinct()
+    merged = store.read("key_states")
+    found = saved_state.problems(merged).select("problem").distinct()
     assert set(rows_of(found)) <= {("empty",), ("stay_too_low",)}
-    assert saved_state.purge(store.read("key_states")).where("removed_entries > 0").isEmpty()
+    retained = f"""
+    FROM (SELECT id, mac, event_ms FROM ({USABLE_PINGS}) UNION {SAVED_HISTORY})
+    QUALIFY max(event_ms) OVER (PARTITION BY id, mac) - event_ms <= 14400000
+    """
+    assert_matches_sql(merged.selectExpr(*KEY, "explode(times) AS event_ms"), retained, odd_dir)
 
 
 def test_rewound_positions_read_back_as_stored_offsets(run, store):
