@@ -1,10 +1,12 @@
 """Strict reading of JSON objects: anything but exactly one well-formed object gives null."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tarry.functions.binding import let
+
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -14,11 +16,14 @@ _STRING_LITERAL = r'"((?:[^"\\]++|\\.)*+)"'
 _WELL_FORMED_CONTENT = r'(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+'
 # A field name, a string value or a run of digits; the groups hold what an outline keeps of each.
 _TOKEN = rf'("{_WELL_FORMED_CONTENT}"\s*+:)|("){_WELL_FORMED_CONTENT}(")|([1-9])[0-9]++'
-
-
-def _let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """Evaluate `value` once, however often `body` uses it."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
+_END_OF_VALUE = r"\s*+[,}\]]"
+# What may be a number that a parser would write differently: any but a plain integer.
+_FRAGILE_NUMBER = rf"[:,\[]\s*+(?:-0|-?\d++[.eE][-+.\deE]*+){_END_OF_VALUE}"
+# Everything up to the next number outside strings, and that number.
+_NEXT_NUMBER = (
+    r'\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+")*+)'
+    rf"(-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][-+]?\d++)?+)(?={_END_OF_VALUE})"
+)
 
 
 def _parse_one(text: Column, as_type: str, seal_field: str) -> Column:
@@ -37,17 +42,38 @@ def _parse_one(text: Column, as_type: str, seal_field: str) -> Column:
         return F.when(parsed["corrupt"].isNull() & intact, F.get(both, 0))
 
     schema = f"both array<{as_type}>, corrupt string"
-    return _let(F.from_json(sealed, schema, _STRICT_JSON), first_of_two)
+    return let(F.from_json(sealed, schema, _STRICT_JSON), first_of_two)
 
 
 def text_fields(text: Column, names: Sequence[str]) -> Column:
     """Return the named top-level fields of a JSON object as a struct of strings.
 
     Names are case-sensitive, the last of a repeated name counts, and values that are not
-    strings come as their JSON text.
+    strings come as their JSON text, with numbers spelt as they were written.
+
+    `from_json` would take `1.10` or `1e3` through a double. So where a text has such a number,
+    all its numbers cross the parser as strings, between marks made of the text's own hash.
     """
     fields = ", ".join(f"`{name}`: string" for name in names)
-    return _parse_one(text, f"struct<{fields}>", names[0])
+    mark = F.xxhash64(text).cast("string")
+    opening, closing, quote = F.concat(F.lit("<"), mark), F.concat(F.lit(">"), mark), F.lit('"')
+
+    def parse(json: Column) -> Column:
+        return _parse_one(json, f"struct<{fields}>", names[0])
+
+    def unmarked(value: Column) -> Column:
+        for edge in (F.concat(quote, opening), F.concat(closing, quote), opening, closing):
+            value = F.replace(value, edge)
+        return value
+
+    as_string = F.concat(F.lit('$1"'), opening, F.lit("$2"), closing, quote)
+    exact = let(
+        parse(F.regexp_replace(text, _NEXT_NUMBER, as_string)),
+        lambda record: F.when(
+            record.isNotNull(), F.struct(*(unmarked(record[name]).alias(name) for name in names))
+        ),
+    )
+    return F.when(text.rlike(_FRAGILE_NUMBER), exact).otherwise(parse(text))
 
 
 def outline(text: Column) -> Column:
@@ -85,4 +111,4 @@ def field_types(text: Column) -> Column:
         )
 
     fields = _parse_one(F.regexp_replace(text, _STRING_LITERAL, '"s$1"'), "map<string, string>", "")
-    return _let(F.reverse(F.map_entries(fields)), last_of_each_name)
+    return let(F.reverse(F.map_entries(fields)), last_of_each_name)

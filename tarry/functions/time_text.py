@@ -1,9 +1,12 @@
 """Reading senders' time text as epoch milliseconds. Unreadable text gives null."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tarry.functions.clock import HOUR_MS, MINUTE_MS, bucket
+from tarry.functions.binding import let
+from tarry.functions.clock import DAY_MS, HOUR_MS, MINUTE_MS, bucket, utc_date
 
 _WEEKDAY = "(?:Mon|Tue|Wed|Thu|Fri|Sat|Sun)"
 _MONTH = "(?:Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec)"
@@ -16,6 +19,9 @@ _ZONED = (rf"^(?:{_WEEKDAY}, )?(\d\d {_MONTH} \d{{4}} {_CLOCK}) {_ZONE}\z", "dd
 _YEAR_LAST = (rf"^{_WEEKDAY} ({_MONTH} \d\d {_CLOCK} \d{{4}})\z", "MMM dd HH:mm:ss yyyy")
 _MONTH_FIRST = (rf"^\d\d/\d\d/\d{{4}} {_CLOCK}\z", "MM/dd/yyyy HH:mm:ss")
 
+_LAST_TWO_DIGIT_YEAR = 2044
+_CENTURY_MS = 36_525 * DAY_MS
+
 
 def _read_as_utc(text: Column, shape: str, pattern: str, group: int = 0) -> Column:
     local = F.regexp_extract(text, shape, group) if group else text
@@ -51,11 +57,25 @@ def free_form_time_ms(text: Column) -> Column:
 
     That parser takes the last zone it meets, so a leading `UTC` is a default that keeps the
     machine's own zone out. It also lets impossible dates roll over: 30 February is 2 March.
+    Its century for two-digit years moves with the calendar; here they always mean 1945 to 2044.
     """
+
+    def in_fixed_century(ms: Column) -> Column:
+        year = F.year(utc_date(F.when(ms.between(0, 2 * _CENTURY_MS), ms)))
+        digits = year.cast("string")
+        was_short = text.contains(F.right(digits, F.lit(2))) & ~text.contains(digits)
+        return F.when((year > _LAST_TWO_DIGIT_YEAR) & was_short, ms - _CENTURY_MS).otherwise(ms)
+
     zoned = F.concat(F.lit("UTC "), text)
-    return F.try_reflect(F.lit("java.util.Date"), F.lit("parse"), zoned).try_cast("long")
+    parsed = F.try_reflect(F.lit("java.util.Date"), F.lit("parse"), zoned).try_cast("long")
+    return let(parsed, in_fixed_century)
 
 
 def lenient_time_ms(text: Column) -> Column:
     """Read the current spellings and, failing those, free-form dates."""
     return F.coalesce(current_time_ms(text), free_form_time_ms(text))
+
+
+def time_reader(free_form_times: bool) -> Callable[[Column], Column]:
+    """Choose how times are read, alike for a stream and for the jobs that rebuild its totals."""
+    return lenient_time_ms if free_form_times else current_time_ms
