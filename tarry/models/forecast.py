@@ -1,13 +1,14 @@
 """A short forecast of each page's daily dwell: its own level times a pooled weekend effect.
 
-One page's days are few and noisy, so its level is the average of their mean and their median,
-which a single long stay cannot carry away. How weekends differ is learned from all pages at once.
+One page's days are noisy, so its level is the average of their mean and their median, which a
+single long stay cannot carry away. Every day of the history counts, the recent ones more. How
+weekends differ is learned from all pages at once.
 """
 
 from datetime import UTC, date, datetime, time, timedelta
-from statistics import fmean
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tarry.functions.clock import DAY_MS, epoch_ms, received_before, utc_date
@@ -15,71 +16,84 @@ from tarry.operators.history import page_days
 from tarry.settings import GAP_MS
 from tarry.workspace import materialize
 
+HALF_LIFE_DAYS = 28
+_SATURDAY = 5
 
-def _is_weekend(day: date) -> bool:
-    return day.weekday() >= 5
 
+class _Calendar(NamedTuple):
+    """The weight of all days with any dwell, and how each kind of day compares with their mean."""
 
-def _day_factor(day: date, totals: dict[date, int]) -> float:
-    """How days of this kind compare with the average day; 1 if none has been seen."""
-    alike = [total for seen, total in totals.items() if _is_weekend(seen) == _is_weekend(day)]
-    return fmean(alike) / fmean(totals.values()) if alike else 1.0
+    weight: float
+    workday_factor: float
+    weekend_factor: float
 
 
-def _midnight(day: date) -> datetime:
-    return datetime.combine(day, time(), UTC)
-
-
-def _dwell_on(day: date, column: str) -> Column:
-    that_day = F.col("day_start_ms") == epoch_ms(_midnight(day))
-    return F.zeroifnull(F.sum(F.when(that_day, F.col(column))))
+def _calendar(history: DataFrame) -> _Calendar:
+    dwell, on_weekend = F.col("known_ms"), F.col("on_weekend")
+    days = history.groupBy("day", "on_weekend", "weight").agg(F.sum(dwell).alias("known_ms"))
+    factors = (
+        F.coalesce(F.avg(F.when(kind, dwell)) / F.avg(dwell), F.lit(1.0))
+        for kind in (~on_weekend, on_weekend)
+    )
+    return _Calendar(*days.agg(F.zeroifnull(F.sum("weight")), *factors).first())
 
 
-def _level(totals: dict[date, int]) -> Column:
-    """Aggregate a page's days, silent ones as 0, into its dwell on an average day."""
-    if not totals:
-        return F.lit(0.0)
-    days = [_dwell_on(day, "known_ms") / _day_factor(day, totals) for day in totals]
-    ranked, count = F.sort_array(F.array(*days)), len(days)
-    median = (ranked[(count - 1) // 2] + ranked[count // 2]) / 2
-    return (sum(days) / count + median) / 2
+def _levels(history: DataFrame, calendar: _Calendar) -> DataFrame:
+    """Give each page's dwell on an average day. The days on which it has no row count as 0."""
+    factor = F.when(F.col("on_weekend"), calendar.weekend_factor).otherwise(calendar.workday_factor)
+    usual = F.col("known_ms") / factor
+    from_the_top = Window.partitionBy("id").orderBy(usual.desc())
+    mean = F.try_divide(F.sum(usual * F.col("weight")), F.lit(calendar.weight))
+    median = F.max(F.when(F.col("weight_from_top") >= calendar.weight / 2, usual))
+    return (
+        history.withColumn("weight_from_top", F.sum("weight").over(from_the_top))
+        .groupBy("id")
+        .agg(((mean + F.zeroifnull(median)) / 2).alias("level"))
+    )
 
 
 def forecast_page_dwell(
     pings: DataFrame,
     first_day: date,
     horizon_days: int = 3,
-    history_days: int = 28,
+    half_life_days: int = HALF_LIFE_DAYS,
     gap_ms: int = GAP_MS,
 ) -> DataFrame:
-    """Forecast the days from `first_day` on from the pings received before it, beside actuals."""
-    cut = _midnight(first_day)
-    known = received_before(cut)
-    daily = materialize(page_days(pings, {"known_ms": known, "actual_ms": F.lit(True)}, gap_ms))
+    """Forecast the days from `first_day` on from the pings received before it, beside actuals.
+
+    A day's weight halves with every `half_life_days` of its age.
+    """
+    cut = datetime.combine(first_day, time(), UTC)
+    known, day_start = received_before(cut), F.col("day_start_ms")
+    daily = page_days(pings, {"known_ms": known, "actual_ms": F.lit(True)}, gap_ms)
+    in_reach = day_start < epoch_ms(cut) + horizon_days * DAY_MS
+    daily = materialize(daily.where(in_reach).withColumn("day", utc_date(day_start)))
     pages = materialize(pings.where(known).groupBy("id").agg(F.min("received_at").alias("since")))
 
     # Days before the first receipt hold only stray late pings, and would pull the level down.
     first_receipt_ms = pages.agg(F.unix_millis(F.min("since"))).scalar()
-    day_start = F.col("day_start_ms")
-    in_history = day_start.between(epoch_ms(cut) - history_days * DAY_MS, epoch_ms(cut) - 1)
-    history = daily.where(in_history & (day_start > first_receipt_ms - DAY_MS))
-    per_day = history.where(F.col("known_ms") > 0).groupBy(utc_date(day_start)).sum("known_ms")
-    totals = dict(sorted(per_day.collect()))
-
-    days = [first_day + timedelta(days=ahead) for ahead in range(horizon_days)]
-    outlook = [
-        F.struct(
-            F.lit(day.isoformat()).cast("date").alias("forecast_day"),
-            _dwell_on(day, "actual_ms").alias("actual_ms"),
-            F.lit(_day_factor(day, totals)).alias("factor"),
-        )
-        for day in days
-    ]
+    in_history = (day_start > first_receipt_ms - DAY_MS) & (day_start < epoch_ms(cut))
+    history = daily.where(in_history & (F.col("known_ms") > 0)).withColumns(
+        {
+            "on_weekend": F.weekday("day") >= _SATURDAY,
+            "weight": F.pow(0.5, (epoch_ms(cut) - day_start) / (half_life_days * DAY_MS)),
+        }
+    )
+    calendar = _calendar(history)
+
+    def factor(day: date) -> float:
+        return calendar.weekend_factor if day.weekday() >= _SATURDAY else calendar.workday_factor
+
+    days = (first_day + timedelta(days=ahead) for ahead in range(horizon_days))
+    outlook = [F.struct(F.lit(day.isoformat()).cast("date"), F.lit(factor(day))) for day in days]
     return (
-        daily.join(pages, "id", "left_semi")
-        .groupBy("id")
-        .agg(F.array(*outlook).alias("outlook"), _level(totals).alias("level"))
-        .select("id", F.inline("outlook"), "level")
-        .withColumn("forecast_ms", F.col("level") * F.col("factor"))
-        .drop("level", "factor")
+        pages.join(_levels(history, calendar), "id", "left")
+        .select("id", "level", F.inline(F.array(*outlook)).alias("day", "factor"))
+        .join(daily, ["id", "day"], "left")
+        .select(
+            "id",
+            F.col("day").alias("forecast_day"),
+            F.zeroifnull("actual_ms").alias("actual_ms"),
+            (F.zeroifnull("level") * F.col("factor")).alias("forecast_ms"),
+        )
     )

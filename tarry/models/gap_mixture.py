@@ -4,6 +4,8 @@ Spark reduces all gaps to a fine histogram in one pass. Expectation-maximisation
 histogram, which has under 19,000 bins for any 64-bit gaps, and not on the gaps again and again.
 """
 
+import logging
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -12,6 +14,8 @@ from pyspark.sql import functions as F
 from tarry.functions.clock import SECOND_MS
 from tarry.operators import dwell
 
+logger = logging.getLogger(__name__)
+
 MIN_DISTINCT_GAPS = 100
 _BIN_WIDTH = 0.002
 _MIN_SD = 0.01
@@ -44,6 +48,8 @@ def _refine(x: np.ndarray, share: np.ndarray, in_long: np.ndarray) -> tuple[floa
         fit, before = np.hstack([weight, mean, sd]), fit
         if np.abs(fit - before).max() < 1e-7:
             break
+    else:
+        logger.warning("one start of the gap mixture had not settled after %d steps", _MAX_STEPS)
     return float(log_total @ share), fit
 
 

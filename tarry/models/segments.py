@@ -1,5 +1,7 @@
 """Kinds of visitor, learned by k-means from how often, how long and how widely they visit."""
 
+import logging
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
@@ -10,6 +12,10 @@ from tarry.operators.visits import dwell_per_key
 from tarry.settings import GAP_MS
 from tarry.workspace import materialize
 
+logger = logging.getLogger(__name__)
+
+_MAX_STEPS = 100
+
 
 def segment_visitors(
     pings: DataFrame, segments: int = 4, gap_ms: int = GAP_MS, seed: int = 0
@@ -28,7 +34,9 @@ def segment_visitors(
         return visitors.withColumn("segment", F.lit(0))
     point = [F.log1p("visits"), F.log1p(F.col("stay_ms") / MINUTE_MS), F.log1p("page_count")]
     features = visitors.select(array_to_vector(F.array(*point)).alias("features"))
-    model = KMeans(k=segments, seed=seed, maxIter=100, tol=5e-3).fit(features)
+    model = KMeans(k=segments, seed=seed, maxIter=_MAX_STEPS, tol=5e-3).fit(features)
+    if model.summary.numIter == _MAX_STEPS:
+        logger.warning("the visitor segments had not settled after %d steps", _MAX_STEPS)
     centres = sorted((centre.tolist() for centre in model.clusterCenters()), key=lambda c: c[1])
     distances = [
         F.struct(

@@ -5,7 +5,7 @@ from datetime import UTC, date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from tarry.functions.clock import epoch_ms
-from tarry.models.forecast import forecast_page_dwell
+from tarry.models.forecast import HALF_LIFE_DAYS, forecast_page_dwell
 from tarry.models.gap_mixture import fit_gap_mixture
 from tarry.models.return_visits import score_returns
 from tarry.models.segments import segment_visitors
@@ -32,10 +32,14 @@ def return_visit_model(
 
 
 def page_dwell_forecast(
-    spark: SparkSession, data_dir: str, first_day: date = FORECAST_FROM, horizon_days: int = 3
+    spark: SparkSession,
+    data_dir: str,
+    first_day: date = FORECAST_FROM,
+    horizon_days: int = 3,
+    half_life_days: int = HALF_LIFE_DAYS,
 ) -> DataFrame:
     """A forecast of each page's dwell for the next days, beside what happened."""
-    return forecast_page_dwell(read_pings(spark, data_dir), first_day, horizon_days)
+    return forecast_page_dwell(read_pings(spark, data_dir), first_day, horizon_days, half_life_days)
 
 
 def gap_mixture_fit(spark: SparkSession, data_dir: str) -> DataFrame:

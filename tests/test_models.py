@@ -81,6 +81,24 @@ def test_forecast_beats_repeating_last_week(spark, data_dir):
     assert 0 < error <= 0.95 * naive_error
 
 
+def test_the_oldest_of_sixty_days_counts_and_the_plan_does_not_grow(spark):
+    def forecast(days, oldest_stay_ms):
+        cut_ms, rows = epoch_ms(models.PREDICT_FROM), []
+        for age in range(1, days + 1):
+            for time in (0, oldest_stay_ms if age == days else 1_000):
+                time += cut_ms - age * DAY_MS
+                rows.append((len(rows), 0, moment(time), "home", "c", None, time))
+        found = forecast_page_dwell(
+            spark.createDataFrame(arrow_table("pings", rows)), models.FORECAST_FROM
+        )
+        plan = found._jdf.queryExecution().optimizedPlan().toString()
+        return sum(row.forecast_ms for row in found.collect()), plan.count("(")
+
+    (usual, size), (raised, _), (_, short_size) = map(forecast, (60, 60, 3), (1_000, 9_000, 1_000))
+    assert usual == pytest.approx(3_000) and raised != pytest.approx(usual)
+    assert size == short_size
+
+
 def test_pings_after_the_cut_change_no_prediction(spark, small_dir):
     def predictions(pings):
         scores = score_returns(pings, epoch_ms(models.PREDICT_FROM))
