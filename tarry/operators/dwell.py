@@ -5,11 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tarry.functions.clock import HOUR_MS, periods_touched
+from tarry.functions.clock import HOUR_MS, bucket, periods_touched
 from tarry.functions.gaps import counted
-from tarry.operators.running import consecutive_values
+from tarry.operators.running import consecutive_values, in_even_blocks, max_before, with_running
+from tarry.operators.skew import join_lookup
 from tarry.operators.visits import dwell_per_key, find_visits, link_spans, time_cells
 from tarry.settings import GAP_MS, KEY
+from tarry.workspace import materialize
 
 GAP_LIMITS_MS = (30_000, 60_000, 120_000, 300_000, 600_000, 1_800_000)
 
@@ -92,14 +94,12 @@ def by_page_hour(pings: DataFrame, gap_ms: int = GAP_MS) -> DataFrame:
 
 def presence_time(pings: DataFrame, gap_ms: int = GAP_MS) -> DataFrame:
     """Measure each visitor's time on any page, counting simultaneous stays once."""
-    earlier = (
-        Window.partitionBy("mac", "hour_start_ms")
-        .orderBy("start_ms")
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
-    uncovered = F.col("end_ms") - F.greatest("start_ms", F.max("end_ms").over(earlier))
+    order = ["start_ms", "id"]
+    visits = find_visits(pings, gap_ms=gap_ms).select(*KEY, "start_ms", "end_ms")
+    visits = in_even_blocks(visits, ["mac"], order)
+    uncovered = F.col("end_ms") - F.greatest("start_ms", "covered_until_ms")
     return (
-        _cut_at_hours(find_visits(pings, gap_ms=gap_ms))
+        with_running(visits, ["mac"], ["block"], order, covered_until_ms=max_before("end_ms"))
         .withColumn("present_ms", F.greatest(uncovered, F.lit(0)))
         .groupBy("mac")
         .agg(
@@ -110,6 +110,36 @@ def presence_time(pings: DataFrame, gap_ms: int = GAP_MS) -> DataFrame:
     )
 
 
+def journeys(pings: DataFrame, gap_ms: int = GAP_MS) -> DataFrame:
+    """Join each visitor's times on all pages into journeys, broken by silences over `gap_ms`.
+
+    A journey has its first and last time, the pages of those (in a tie the least), its number of
+    pages and the dwell on them. Journeys are found from one row per visitor and cell of time, so
+    a device that is on very many pages is never ordered in one task.
+    """
+    on_pages = link_spans(time_cells(pings, gap_ms=gap_ms), gap_ms=gap_ms)
+    cell = bucket("start_ms", gap_ms).alias("cell")
+    on_pages = materialize(on_pages.select(*KEY, cell, "start_ms", "end_ms", "stay_ms"))
+    anywhere = on_pages.groupBy("mac", "cell").agg(
+        F.min("start_ms").alias("start_ms"), F.max("end_ms").alias("end_ms")
+    )
+    so_far = Window.partitionBy("mac").orderBy("start_ms")
+    journey = F.max(F.when(F.col("opens_visit"), F.col("start_ms"))).over(so_far).alias("journey")
+    cells = materialize(link_spans(anywhere, ["mac"], gap_ms).select("mac", "cell", journey))
+    return (
+        join_lookup(on_pages, cells, ["mac", "cell"], spread_by="id")
+        .groupBy("mac", "journey")
+        .agg(
+            F.max("end_ms").alias("end_ms"),
+            F.min(F.struct("start_ms", "id"))["id"].alias("entry_id"),
+            F.min(F.struct(-F.col("end_ms"), "id"))["id"].alias("exit_id"),
+            F.count_distinct("id").alias("page_count"),
+            F.sum("stay_ms").alias("stay_ms"),
+        )
+        .withColumnRenamed("journey", "start_ms")
+    )
+
+
 def by_gap_limit(pings: DataFrame, limits_ms: Sequence[int] = GAP_LIMITS_MS) -> DataFrame:
     """Give each page's dwell and visits under several gap limits.
 

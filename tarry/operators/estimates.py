@@ -19,25 +19,29 @@ def _received_day() -> Column:
     return utc_date(F.unix_millis("received_at")).alias("received_day")
 
 
-def exact_median(rows: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
+def exact_median(
+    rows: DataFrame, keys: Sequence[str], column: str, weight: str | None = None
+) -> DataFrame:
     """Return each key's `median` of an integer column: the middle value, or the lower of two.
 
     A coarse histogram finds the bin that holds it. Only that bin's values are then ordered,
-    and there are at most 65,536 distinct ones however large the key is.
+    and there are at most 65,536 distinct ones however large the key is. A row stands for as many
+    values as its `weight` says.
     """
-    binned = rows.select(*keys, column, bucket(column, _VALUES_PER_BIN).alias("bin"))
+    binned = rows.withColumn("bin", bucket(column, _VALUES_PER_BIN))
+    count = (F.sum(weight) if weight else F.count("*")).alias("count")
     whole_key = Window.partitionBy(*keys)
     below = F.sum("count").over(whole_key.orderBy("bin")) - F.col("count")
     middle_bins = (
         binned.groupBy(*keys, "bin")
-        .count()
+        .agg(count)
         .withColumn("rank_in_bin", bucket(F.sum("count").over(whole_key) + 1, 2) - below)
         .where(F.col("rank_in_bin").between(1, F.col("count")))
         .drop("count")
     )
     return (
         binned.groupBy(*keys, "bin", column)
-        .count()
+        .agg(count)
         .join(middle_bins, [*keys, "bin"])
         .withColumn("rank", F.sum("count").over(Window.partitionBy(*keys, "bin").orderBy(column)))
         .where(F.col("rank") >= F.col("rank_in_bin"))

@@ -36,31 +36,38 @@ def is_late() -> Column:
     return is_expired(retention_ms=0)
 
 
-def is_expired(retention_ms: int = RETENTION_MS) -> Column:
+def is_expired(retention_ms: int = RETENTION_MS, mark: str = "mark_ms") -> Column:
     """Whether a marked row lies more than `retention_ms` below its mark."""
-    return F.col("mark_ms").isNotNull() & (F.col("mark_ms") - F.col("event_ms") > retention_ms)
+    return F.col(mark).isNotNull() & (F.col(mark) - F.col("event_ms") > retention_ms)
 
 
 def _copies_where(condition: Column) -> Column:
     return F.when(condition, F.col("copies")).otherwise(0)
 
 
-def marked_deliveries(pings: DataFrame, *keep: str) -> DataFrame:
-    """Count the `copies` of each time in each of a key's batches, and add the batch's `mark_ms`.
+def count_deliveries(pings: DataFrame, *keep: str) -> DataFrame:
+    """Count the `copies` of each time in each of a key's batches, and by columns to `keep`."""
+    return pings.groupBy(*DELIVERY, *keep).agg(F.count("*").alias("copies"))
 
-    The mark is null in a key's first batch. Columns in `keep` stay, as part of the grouping.
-    """
-    stretches = Stretches(pings)
+
+def _with_marks(deliveries: DataFrame, source: DataFrame) -> DataFrame:
+    """Add `mark_ms`. `source` is a table with the same deliveries, possibly repeated."""
+    stretches = Stretches(source)
     return with_running(
-        stretches.assign(pings.groupBy(*DELIVERY, *keep).agg(F.count("*").alias("copies"))),
+        stretches.assign(deliveries),
         KEY,
         block=["stretch"],
         order=["batch_id"],
-        summary_rows=stretches.assign(pings),
+        summary_rows=stretches.assign(source),
         mark_ms=max_before_ties("event_ms"),
     )
 
 
+def marked_deliveries(pings: DataFrame) -> DataFrame:
+    """Add to `count_deliveries` each batch's `mark_ms`, which is null in a key's first batch."""
+    return _with_marks(count_deliveries(pings), pings)
+
+
 def first_deliveries(pings: DataFrame) -> DataFrame:
     """Keep the first delivery of each distinct ping, by batch and ping id, and count its copies."""
     return (
@@ -123,20 +130,21 @@ def explain_pings(pings: DataFrame, gap_ms: int = GAP_MS) -> DataFrame:
     """
     order = ["batch_id", "event_ms"]
     time = F.col("event_ms")
-    firsts = first_deliveries(pings.withColumn("mmac", F.lit(None))).select("ping_id", *DELIVERY)
+    firsts = first_deliveries(pings.withColumn("mmac", F.lit(None)))
+    firsts = materialize(firsts.select("ping_id", *DELIVERY))
     placement = (
         F.when(F.col("newest_ms").isNull(), "first")
         .when(time > F.col("newest_ms"), "after")
         .when(time < F.col("oldest_ms"), "before")
         .otherwise("between")
     )
-    stretches = Stretches(pings)
+    stretches = Stretches(firsts)
     explained = with_running(
         stretches.assign(with_added_dwell(firsts, KEY, order, gap_ms)),
         KEY,
         block=["stretch"],
         order=order,
-        summary_rows=stretches.assign(pings),
+        summary_rows=stretches.assign(firsts),
         newest_ms=max_before("event_ms"),
         oldest_ms=min_before("event_ms"),
     ).select("ping_id", placement.alias("placement"), "added_ms")
@@ -152,7 +160,8 @@ def compensations(pings: DataFrame, gap_ms: int = GAP_MS) -> DataFrame:
 
     Only first deliveries are weighed: unlike all deliveries, a span of time has a bounded number.
     """
-    firsts = pings.groupBy(*KEY, "event_ms").agg(F.min("batch_id").alias("batch_id"))
+    deliveries = materialize(count_deliveries(pings))
+    firsts = deliveries.groupBy(*KEY, "event_ms").agg(F.min("batch_id").alias("batch_id"))
     gains = with_added_dwell(firsts, KEY, ["batch_id", "event_ms"], gap_ms)
 
     def times(late: Column) -> Column:
@@ -163,7 +172,7 @@ def compensations(pings: DataFrame, gap_ms: int = GAP_MS) -> DataFrame:
 
     entry = F.struct("event_ms", F.col("copies").cast("int").alias("copies"), "added_ms")
     return (
-        marked_deliveries(pings)
+        _with_marks(deliveries, deliveries)
         .where(is_late())
         .join(gains.where(F.col("added_ms") > 0), DELIVERY, "left")
         .fillna({"added_ms": 0})
@@ -278,10 +287,11 @@ def cost_of_retentions(
 
 def gateway_health(pings: DataFrame, retention_ms: int = RETENTION_MS) -> DataFrame:
     """Count each gateway's late, expired and future-dated pings, with its median and top delay."""
-    pings = pings.withColumn("delay_ms", delay_ms())
+    delayed = pings.withColumn("delay_ms", delay_ms())
+    deliveries = materialize(count_deliveries(delayed, "mmac", "delay_ms"))
     has_gateway = F.col("mmac").isNotNull()
     counts = (
-        marked_deliveries(pings, "mmac", "delay_ms")
+        _with_marks(deliveries, deliveries)
         .where(has_gateway)
         .groupBy("mmac")
         .agg(
@@ -292,7 +302,7 @@ def gateway_health(pings: DataFrame, retention_ms: int = RETENTION_MS) -> DataFr
             F.max("delay_ms").alias("max_delay_ms"),
         )
     )
-    medians = exact_median(pings.where(has_gateway), ["mmac"], "delay_ms")
+    medians = exact_median(deliveries.where(has_gateway), ["mmac"], "delay_ms", weight="copies")
     return counts.join(medians, "mmac").select(
         *counts.columns[:-1], F.col("median").alias("median_delay_ms"), "max_delay_ms"
     )

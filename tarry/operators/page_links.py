@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tarry.functions.clock import HOUR_MS, bucket
+from tarry.functions.clock import bucket
 from tarry.operators.graph import connected_components, page_rank
-from tarry.operators.running import previous, with_running
+from tarry.operators.running import in_even_blocks, previous, with_running
 from tarry.operators.skew import fits_broadcast, join_lookup
 from tarry.operators.visits import dwell_per_key, find_visits
 from tarry.settings import GAP_MS, KEY
@@ -17,16 +17,13 @@ _PAGES_PER_TILE = 256
 def _moves(pings: DataFrame, gap_ms: int) -> DataFrame:
     """List the visits that follow a visitor's previous one, on another page, within `gap_ms`."""
     visits = find_visits(pings, gap_ms=gap_ms).select(
-        *KEY,
-        "start_ms",
-        F.struct("id", "end_ms").alias("visit"),
-        bucket("start_ms", HOUR_MS).alias("hour"),
+        *KEY, "start_ms", F.struct("id", "end_ms").alias("visit")
     )
+    order = ["start_ms", "id"]
+    visits = in_even_blocks(visits, ["mac"], order)
     pause = F.col("start_ms") - F.col("before.end_ms")
     return (
-        with_running(
-            visits, ["mac"], block=["hour"], order=["start_ms", "id"], before=previous("visit")
-        )
+        with_running(visits, ["mac"], ["block"], order, before=previous("visit"))
         .where((F.col("before.id") != F.col("id")) & (pause <= gap_ms))
         .select(
             F.col("before.id").alias("from_id"),

@@ -11,7 +11,8 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tarry.functions.clock import bucket
-from tarry.operators.skew import crowded_keys, with_lanes
+from tarry.operators.skew import crowded_keys, rows_per_lane, with_lanes
+from tarry.workspace import materialize
 
 # A block this many integers wide has at most 4 MB of distinct values.
 _VALUES_PER_BLOCK = 1 << 19
@@ -141,6 +142,17 @@ def split_crowded(
     return rows.drop("key_lanes", "first_number", "last_number"), [block, *finer]
 
 
+def in_even_blocks(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Add a `block` of bounded length for an order of any type, however its values are crowded.
+
+    The rows are sorted once across the cluster and cut by their position. Positions may differ
+    from one attempt to the next, so they are fixed in a table.
+    """
+    ordered = rows.repartitionByRange(*keys, *order).sortWithinPartitions(*keys, *order)
+    block = bucket(F.monotonically_increasing_id(), rows_per_lane(rows))
+    return materialize(ordered.withColumn("block", block))
+
+
 def consecutive_values(rows: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
     """Return each key's distinct values of an integer column, each with the `previous` one.
 

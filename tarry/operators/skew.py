@@ -17,6 +17,11 @@ def _setting(rows: DataFrame, name: str) -> int:
     return int(rows.sparkSession.conf.get(name, str(_DEFAULTS[name])))
 
 
+def rows_per_lane(rows: DataFrame) -> int:
+    """How many rows of one key may meet in a task, in the session of `rows`."""
+    return _setting(rows, LANE_ROWS_SETTING)
+
+
 def crowded_keys(
     rows: DataFrame, keys: Sequence[str], *aggregates: Column, coarse: Sequence[str] = ()
 ) -> DataFrame | None:
@@ -29,7 +34,7 @@ def crowded_keys(
     rules out a crowded key, the result is None.
     """
     all_rows, most = rows.groupBy(*coarse).count().agg(F.sum("count"), F.max("count")).first()
-    lane_rows = max(_setting(rows, LANE_ROWS_SETTING), (all_rows or 0) / _MAX_CROWDED_KEYS)
+    lane_rows = max(rows_per_lane(rows), (all_rows or 0) / _MAX_CROWDED_KEYS)
     if (most or 0) <= lane_rows:
         return None
     return (
@@ -49,14 +54,26 @@ def with_lanes(rows: DataFrame, keys: Sequence[str], crowded: DataFrame) -> Data
     )
 
 
+def _bytes_on_disk(rows: DataFrame) -> int:
+    """What the planner knows of the files behind columns taken straight from a table, else 0."""
+    plan = source = rows._jdf.queryExecution().optimizedPlan()
+    while source.nodeName() == "Project":
+        source = source.child()
+    return int(str(plan.stats().sizeInBytes())) if source.nodeName() == "LogicalRelation" else 0
+
+
 def fits_broadcast(rows: DataFrame, as_widest: bool = False) -> bool:
     """Measure whether `rows`, uncompressed, are under the session's broadcast limit.
 
     With `as_widest` every row counts as much as the widest, for values that are yet to move.
+    A table whose files alone are over the limit is not read.
     """
+    limit = _setting(rows, BROADCAST_LIMIT_SETTING)
+    if _bytes_on_disk(rows) > limit:
+        return False
     width = F.octet_length(F.to_json(F.struct("*")))
     size = rows.agg(F.count("*") * F.max(width) if as_widest else F.sum(width)).first()[0]
-    return (size or 0) <= _setting(rows, BROADCAST_LIMIT_SETTING)
+    return (size or 0) <= limit
 
 
 def prefilter(rows: DataFrame, values: Sequence[Column | str], wanted: DataFrame) -> DataFrame:

@@ -103,12 +103,14 @@ def dwell_of_subsets(
     sums: Mapping[str, Column] | None = None,
     keys: Sequence[str] = KEY,
     gap_ms: int = GAP_MS,
+    newest_of: str = "event_ms",
 ) -> DataFrame:
     """Compute, in one pass, each key's dwell over several subsets of its pings.
 
     Args:
         subsets: For each result column, the condition that its pings meet.
         sums: For each further result column, a value to add up over all of the key's pings.
+        newest_of: The times of which `max_event_ms` is the greatest.
 
     Returns one row per key, with 0 for empty subsets and sums, and the key's `max_event_ms`.
     """
@@ -124,7 +126,7 @@ def dwell_of_subsets(
         stays[name] = F.col(end) - F.col(start) + counted(silence, gap_ms)
     return (
         pings.groupBy(*keys, bucket("event_ms", gap_ms).alias("cell"))
-        .agg(*per_cell, F.max("event_ms").alias("max_event_ms"))
+        .agg(*per_cell, F.max(newest_of).alias("max_event_ms"))
         .withColumns(stays)
         .groupBy(*keys)
         .agg(

@@ -5,13 +5,14 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from tarry.operators import dwell, history, lateness, skew, visits
+from tarry.operators import dwell, history, lateness, page_links, skew, visits
 from tarry.operators.marginal import with_added_dwell
 from tarry.plans.catalog import all_jobs
 from tarry.session import overridden
 from tarry.settings import KEY
 from tarry.streaming.combine import pack_locally
 from tests.compare import rows_of
+from tests.event_log import recorded
 
 ROWS = 40_000
 # One key that pings for days, one that floods for minutes, and one ping delivered over and over.
@@ -72,6 +73,29 @@ def test_copies_that_keep_their_rows_are_spread_over_the_tasks(spark, operator):
     assert largest_share(operator(flood(spark, ONE_PING))) < 0.2
 
 
+@pytest.mark.parametrize("operator", [lateness.explain_pings, lateness.compensations])
+def test_no_stage_brings_a_hot_key_to_one_task(spark, tmp_path, operator):
+    with recorded(spark, tmp_path) as work:
+        operator(flood(spark, ONE_KEY)).toArrow()
+    assert 0 < max(work.shuffled_rows) < 0.35 * ROWS
+
+
+@pytest.mark.parametrize("operator", [dwell.journeys, dwell.presence_time, page_links.transitions])
+def test_no_stage_brings_a_device_on_very_many_pages_to_one_task(spark, tmp_path, operator):
+    pages = 100_000
+    pings = spark.range(pages).selectExpr("string(id) id", "'c' AS mac", "1 + id % 7 AS event_ms")
+    with recorded(spark, tmp_path) as work:
+        operator(pings).toArrow()
+    assert 0 < max(work.shuffled_rows) < 0.25 * pages
+
+
+@pytest.mark.parametrize("name", ["batch_compensation", "gateway_delivery_health", "late_marginal"])
+def test_corrections_scan_the_pings_at_most_twice(spark, small_dir, tmp_path, name):
+    with recorded(spark, tmp_path) as work:
+        all_jobs()[name](spark, small_dir).toArrow()
+    assert 1 <= "".join(work.plans).count("/pings.parquet") <= 2
+
+
 @pytest.mark.parametrize("key", ["home", None])
 def test_a_crowded_join_key_is_spread_over_the_tasks(spark, key):
     rows = flood(spark, ONE_PING).withColumn("id", F.lit(key).cast("string"))
