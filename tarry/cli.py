@@ -10,30 +10,40 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from tarry.operators.offsets import MAX_PARTITIONS_PER_TOPIC
+from tarry.operators.totals_store import look_up
 from tarry.plans.catalog import all_jobs
 from tarry.session import build_session
 from tarry.settings import BATCH_MS, GAP_MS, RETENTION_MS, StreamSettings
-from tarry.sinks.key_value import fetch, redis_connector
+from tarry.sinks.key_value import fetch, fetch_keys, publish, redis_connector
 from tarry.sinks.table_store import TableStore
 from tarry.sources.message_log import ArchivedLog, KafkaLog, MessageLog
-from tarry.sources.replay import ROWS_PER_TRIGGER
 from tarry.sources.tables import read_as
 from tarry.streaming import message_jobs
-from tarry.streaming.ping_jobs import export_state
+from tarry.streaming.ping_jobs import current_entries, export_state, republish
 from tarry.streaming.progress import record_progress
 from tarry.streaming.runner import run_with_retries
 
 _Arguments = argparse.Namespace
-_OPTION_READERS = {int: int, str: str, date: date.fromisoformat, datetime: datetime.fromisoformat}
-
-
-def _settings(args: _Arguments) -> StreamSettings:
+_OPTION_READERS = {
+    int: int,
+    str: str,
+    bool: {"true": True, "false": False}.__getitem__,
+    date: date.fromisoformat,
+    datetime: datetime.fromisoformat,
+}
+
+
+def _settings(spark: SparkSession, args: _Arguments) -> StreamSettings:
+    expected_rows = args.expected_rows
+    if expected_rows is None and args.archive:
+        expected_rows = read_as(spark, args.archive, "ping_messages").count()
     return StreamSettings(
         gap_ms=args.gap_ms,
         retention_ms=args.retention_ms,
         batch_ms=args.interval_ms,
         free_form_times=args.free_form_times,
         trigger_ms=None if args.once else args.interval_ms,
+        expected_rows=expected_rows,
         state_partitions=args.state_partitions,
         key_groups=args.key_groups,
         idle_ttl_ms=args.idle_ttl_ms,
@@ -45,7 +55,7 @@ def _log(args: _Arguments, store: TableStore) -> MessageLog:
         messages = read_as(store.spark, args.archive, "ping_messages")
         return ArchivedLog(messages, store.path / "replay", args.rows_per_trigger)
     options = dict(args.kafka_option)
-    return KafkaLog(store.spark, args.kafka, args.partitions, args.rows_per_trigger, options)
+    return KafkaLog(store.spark, args.kafka, args.rows_per_trigger, options)
 
 
 def _stored_offsets(spark: SparkSession, args: _Arguments) -> DataFrame | None:
@@ -64,7 +74,7 @@ def _dwell(spark: SparkSession, args: _Arguments) -> None:
         _log(args, store),
         args.topic,
         store,
-        _settings(args),
+        _settings(spark, args),
         stored_offsets=_stored_offsets(spark, args),
         saved_states=read_as(spark, args.saved_state, "key_states") if args.saved_state else None,
         connect_totals=args.totals_redis,
@@ -77,14 +87,15 @@ def _dwell(spark: SparkSession, args: _Arguments) -> None:
 def _offsets(spark: SparkSession, args: _Arguments) -> None:
     """Consume a topic from stored offsets and store each partition's new position."""
     store = TableStore(spark, args.output)
-    job = (_log(args, store), args.topic, store, _settings(args), _stored_offsets(spark, args))
-    run_with_retries(partial(message_jobs.start_offset_tracking, *job, args.offsets_redis))
+    job = (_log(args, store), args.topic, store, _settings(spark, args))
+    stored = _stored_offsets(spark, args)
+    run_with_retries(partial(message_jobs.start_offset_tracking, *job, stored, args.offsets_redis))
 
 
 def _ingest(spark: SparkSession, args: _Arguments) -> None:
     """Decode a topic into a table of pings and a quarantine of invalid messages."""
     store = TableStore(spark, args.output)
-    job = (_log(args, store), args.topic, store, _settings(args))
+    job = (_log(args, store), args.topic, store, _settings(spark, args))
     run_with_retries(partial(message_jobs.start_ingest, *job))
 
 
@@ -119,8 +130,25 @@ def _show(spark: SparkSession, args: _Arguments) -> None:
 
 
 def _export_state(spark: SparkSession, args: _Arguments) -> None:
-    """Save a stopped dwell job's state as a table from which a new job can start."""
-    export_state(TableStore(spark, args.output)).write.parquet(args.target)
+    """Save a stopped dwell job's state, and its offsets as of the same batch, for a new job."""
+    store = TableStore(spark, args.output)
+    export_state(store).write.parquet(args.target)
+    if args.offsets_target:
+        store.read("offsets").write.parquet(args.offsets_target)
+
+
+def _republish(spark: SparkSession, args: _Arguments) -> None:
+    """Refill a key-value store with all totals of a stopped job, idle keys included."""
+    republish(TableStore(spark, args.output), partial(publish, connect=args.totals_redis))
+
+
+def _lookup(spark: SparkSession, args: _Arguments) -> None:
+    """Print one key's total, from a job's output folder or from the key-value store it feeds."""
+    if args.totals_redis:
+        entries = fetch_keys(spark, args.totals_redis, [args.key])
+    else:
+        entries = current_entries(TableStore(spark, args.output))
+    look_up(entries, args.key).show(truncate=False)
 
 
 def _add_stream_arguments(command: argparse.ArgumentParser) -> None:
@@ -129,12 +157,11 @@ def _add_stream_arguments(command: argparse.ArgumentParser) -> None:
     add("--output", metavar="DIR", help="folder for the job's tables and checkpoint (required)")
     add("--kafka", metavar="HOSTS", default="localhost:9092", help="bootstrap servers")
     add("--kafka-option", nargs=2, action="append", default=[], metavar=("NAME", "VALUE"))
-    add("--partitions", type=int, default=0, help="the topic's number of partitions")
     add("--archive", metavar="PATH", help="replay this Parquet table of messages instead of Kafka")
     add("--once", action="store_true", help="stop when the input that is there has been read")
     add("--interval-ms", type=int, default=BATCH_MS, help="length of a batch")
     add("--free-form-times", action="store_true", help="accept dates like 'Mar 17, 2025 9:30 AM'")
-    add("--rows-per-trigger", type=int, default=ROWS_PER_TRIGGER)
+    add("--rows-per-trigger", type=int, help="the most that a trigger reads; follows the cores")
     command.set_defaults(**vars(StreamSettings()))
 
 
@@ -150,6 +177,7 @@ def _add_dwell_arguments(command: argparse.ArgumentParser) -> None:
     add("--retention-ms", type=int, default=RETENTION_MS, help="how late a ping may be")
     add("--totals-redis", metavar="URL", type=redis_connector, help="publish the totals here too")
     add("--saved-state", metavar="PATH", help="Parquet table of per-key state to start from")
+    add("--expected-rows", type=int, help="messages over the job's life, to size its state by")
     add("--state-partitions", type=int, help="partitions of the state store")
     add("--key-groups", type=int, help="state entries to hash the keys into")
     add("--idle-ttl-ms", type=int, help="forget keys that have been silent for this long")
@@ -164,6 +192,21 @@ def _add_run_arguments(command: argparse.ArgumentParser) -> None:
     add("--result", metavar="DIR", help="write the result to this new folder, not to the screen")
 
 
+def _add_reading_arguments(parsers: Mapping[str, argparse.ArgumentParser]) -> None:
+    redis = {"metavar": "URL", "type": redis_connector, "help": "the key-value store of totals"}
+    for name in ("show", "export-state", "republish"):
+        parsers[name].add_argument("output", help="the job's output folder")
+    parsers["show"].add_argument("table")
+    parsers["show"].add_argument("--where", metavar="SQL", default="true", help="a row filter")
+    parsers["export-state"].add_argument("target", help="a new folder for the state")
+    parsers["export-state"].add_argument("offsets_target", nargs="?", help="one for the offsets")
+    parsers["republish"].add_argument("--totals-redis", required=True, **redis)
+    parsers["lookup"].add_argument("key", help="<id>-<mac>")
+    source = parsers["lookup"].add_mutually_exclusive_group(required=True)
+    source.add_argument("--output", metavar="DIR", help="the job's output folder")
+    source.add_argument("--totals-redis", **redis)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tarry", description="Dwell-time analytics on Spark.")
     commands = parser.add_subparsers(dest="command", required=True)
@@ -175,6 +218,8 @@ def _parser() -> argparse.ArgumentParser:
         "run": _run,
         "show": _show,
         "export-state": _export_state,
+        "republish": _republish,
+        "lookup": _lookup,
     }
     parsers = {}
     for name, action in actions.items():
@@ -185,11 +230,7 @@ def _parser() -> argparse.ArgumentParser:
     for name in ("dwell", "offsets"):
         _add_offset_arguments(parsers[name])
     _add_dwell_arguments(parsers["dwell"])
-    for name in ("show", "export-state"):
-        parsers[name].add_argument("output", help="the job's output folder")
-    parsers["show"].add_argument("table")
-    parsers["show"].add_argument("--where", metavar="SQL", default="true", help="a row filter")
-    parsers["export-state"].add_argument("target", help="a new folder for the table")
+    _add_reading_arguments(parsers)
     _add_run_arguments(parsers["run"])
     return parser
 

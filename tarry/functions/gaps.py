@@ -28,6 +28,12 @@ def list_dwell(ascending: Column | str, gap_ms: int = GAP_MS) -> Column:
     return F.aggregate(list_gaps(ascending), zero, lambda total, gap: total + counted(gap, gap_ms))
 
 
+def list_visits(times: str, gap_ms: int = GAP_MS) -> Column:
+    """Count the visits in a column of ascending distinct times."""
+    breaks = F.filter(list_gaps(times), lambda gap: gap > gap_ms)
+    return (F.least(F.size(times), F.lit(1)) + F.size(breaks)).cast("long")
+
+
 def register_sql_function(spark: SparkSession) -> None:
     """Make `dwell_ms(times [, gap_ms])` available to SQL, for lists of times in any order."""
     spark.sql(

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tarry.functions.clock import HOUR_MS, bucket, floor_to
 from tarry.functions.store_text import offset_key
+from tarry.functions.time_text import time_reader
 from tarry.operators.messages import decode, valid
 from tarry.operators.running import previous, split_crowded, sum_before, with_running
 from tarry.operators.visits import dwell_of_subsets
@@ -143,10 +144,13 @@ def delivery_audit(messages: DataFrame, commits: DataFrame) -> DataFrame:
     )
 
 
-def repair_skipped(messages: DataFrame, commits: DataFrame, gap_ms: int = GAP_MS) -> DataFrame:
+def repair_skipped(
+    messages: DataFrame, commits: DataFrame, gap_ms: int = GAP_MS, free_form_times: bool = False
+) -> DataFrame:
     """Give the dwell as consumed and with skipped pings put back, for keys that have some."""
     skipped = F.col("skipped")
-    pings = valid(decode(messages)).select(*POSITION, *KEY, "event_ms")
+    decoded = decode(messages, time_reader(free_form_times))
+    pings = valid(decoded).select(*POSITION, *KEY, "event_ms")
     return (
         dwell_of_subsets(
             _with_deliveries(pings, messages, commits).where(skipped | (F.col("deliveries") > 0)),

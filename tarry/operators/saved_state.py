@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tarry.functions.gaps import list_dwell, list_gaps, usable_times
+from tarry.functions.gaps import list_dwell, list_visits, usable_times
 from tarry.operators.skew import join_lookup
 from tarry.operators.visits import dwell_of_subsets, dwell_per_key
 from tarry.settings import GAP_MS, KEY, RETENTION_MS
@@ -20,12 +20,11 @@ def _length(array: Column | str) -> Column:
 
 def dwell_of_lists(states: DataFrame, gap_ms: int = GAP_MS) -> DataFrame:
     """Compute each row's dwell and visits from its list of times alone, without a shuffle."""
-    breaks = F.filter(list_gaps("times"), lambda gap: gap > gap_ms)
     return states.withColumn("times", usable_times("times")).select(
         *KEY,
         _length("times").alias("distinct_times"),
         list_dwell("times", gap_ms).alias("list_stay_ms"),
-        (F.least(_length("times"), F.lit(1)) + _length(breaks)).alias("visits"),
+        list_visits("times", gap_ms).alias("visits"),
     )
 
 
@@ -61,7 +60,7 @@ def purge(states: DataFrame, retention_ms: int = RETENTION_MS) -> DataFrame:
     )
 
 
-def _with_retained_times(totals: DataFrame, times: DataFrame, retention_ms: int) -> DataFrame:
+def with_retained_times(totals: DataFrame, times: DataFrame, retention_ms: int) -> DataFrame:
     """Add each key's list of `times` within the retention behind its `max_ms`.
 
     Older times are dropped before any are gathered, and a list holds each millisecond of the
@@ -81,7 +80,7 @@ def _with_retained_times(totals: DataFrame, times: DataFrame, retention_ms: int)
 
 def export(pings: DataFrame, retention_ms: int = RETENTION_MS, gap_ms: int = GAP_MS) -> DataFrame:
     """Build state from the whole ping history, so that a stream need not replay it."""
-    state = _with_retained_times(dwell_per_key(pings, gap_ms=gap_ms), pings, retention_ms)
+    state = with_retained_times(dwell_per_key(pings, gap_ms=gap_ms), pings, retention_ms)
     purged = F.col("distinct_times") - _length("times")
     return state.select(*KEY, "times", "stay_ms", "max_ms", purged.alias("purged_times"))
 
@@ -134,7 +133,7 @@ def merge_backlog(
     )
     # Pings that were left out are beyond the retention now too, so the join need not be repeated.
     times = pings.unionByName(history, allowMissingColumns=True)
-    return _with_retained_times(totals, times, retention_ms)
+    return with_retained_times(totals, times, retention_ms)
 
 
 def idle_keys(states: DataFrame, pings: DataFrame, now_ms: int, idle_limit_ms: int) -> DataFrame:

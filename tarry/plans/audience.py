@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tarry.operators import audience, estimates, page_links
 from tarry.settings import GAP_MS
-from tarry.sinks.table_store import TableStore, replace_partitions
+from tarry.sinks.table_store import TableStore
+from tarry.sinks.writes import replace_partitions
 from tarry.sources.tables import read_pings
 
 

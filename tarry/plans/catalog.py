@@ -5,9 +5,20 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from tarry.plans import audience, dwell, history, ingest, lateness, models, offsets, state, streams
+from tarry.plans import (
+    audience,
+    dwell,
+    history,
+    ingest,
+    lateness,
+    models,
+    offsets,
+    state,
+    streams,
+    upkeep,
+)
 
-_MODULES = (streams, dwell, lateness, history, ingest, state, offsets, audience, models)
+_MODULES = (streams, upkeep, dwell, lateness, history, ingest, state, offsets, audience, models)
 
 
 def all_jobs() -> dict[str, Callable[..., DataFrame]]:

@@ -44,6 +44,11 @@ def visitor_presence_time(spark: SparkSession, data_dir: str, gap_ms: int = GAP_
     return dwell.presence_time(read_pings(spark, data_dir), gap_ms)
 
 
+def visitor_journeys(spark: SparkSession, data_dir: str, gap_ms: int = GAP_MS) -> DataFrame:
+    """Each visitor's journeys across pages, with entry page, exit page and dwell."""
+    return dwell.journeys(read_pings(spark, data_dir), gap_ms)
+
+
 def gap_limit_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each page's dwell and visits under gap limits from 30 seconds to 30 minutes."""
     return dwell.by_gap_limit(read_pings(spark, data_dir))

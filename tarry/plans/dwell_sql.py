@@ -86,3 +86,20 @@ SELECT user_id, {millis("ts")} AS event_ms FROM events WHERE user_id IS NOT NULL
 EVENT_LOG_DWELL = f"""
 SELECT user_id, stay_ms, visits, max_event_ms FROM ({dwell_of(_TIMED_EVENTS, "user_id")})
 """
+
+VISITOR_JOURNEYS = f"""
+WITH numbered AS (
+    SELECT mac, event_ms,
+        count(*) FILTER (gap_ms > 300000) OVER (PARTITION BY mac ORDER BY event_ms) AS journey
+    FROM ({gaps_of(USABLE_PINGS, "mac")})
+)
+SELECT mac,
+    min(event_ms) AS start_ms,
+    max(event_ms) AS end_ms,
+    first(id ORDER BY event_ms, id) AS entry_id,
+    first(id ORDER BY event_ms DESC, id) AS exit_id,
+    count(DISTINCT id) AS page_count,
+    sum(counted_ms)::BIGINT AS stay_ms
+FROM ({gaps_of(USABLE_PINGS)}) JOIN numbered USING (mac, event_ms)
+GROUP BY mac, journey
+"""

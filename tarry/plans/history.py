@@ -10,7 +10,8 @@ from tarry.operators import history
 from tarry.operators.history import VISIT_KEY
 from tarry.operators.visits import find_visits
 from tarry.settings import GAP_MS
-from tarry.sinks.table_store import TableStore, replace_partitions, upsert
+from tarry.sinks.table_store import TableStore
+from tarry.sinks.writes import replace_partitions, upsert
 from tarry.sources.tables import read_pings, read_table
 from tarry.workspace import materialize
 

@@ -5,19 +5,21 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from tarry.functions.store_text import dwell_key
+from tarry.functions.time_text import time_reader
 from tarry.operators import messages
 from tarry.operators.visits import dwell_per_key
-from tarry.settings import KEY
-from tarry.sinks.table_store import TableStore, replace
+from tarry.settings import GAP_MS, KEY
+from tarry.sinks.table_store import TableStore
+from tarry.sinks.writes import replace
 from tarry.sources.tables import read_messages_to_parse
 from tarry.workspace import materialize
 
 logger = logging.getLogger(__name__)
 
 
-def _decoded_log(spark: SparkSession, data_dir: str) -> DataFrame:
+def _decoded_once(log: DataFrame, free_form_times: bool = False) -> DataFrame:
     """Parse the log once, for jobs that use both its pings and its invalid messages."""
-    decoded = messages.decode(read_messages_to_parse(spark, data_dir))
+    decoded = messages.decode(log, time_reader(free_form_times))
     columns = [*messages.QUARANTINE_COLUMNS, *KEY, "event_ms"]
     return materialize(messages.without_valid_values(decoded).select(*columns))
 
@@ -74,7 +76,7 @@ def quarantine_replay(
     Writes the `recovered` pings and the `quarantine` of messages that are still invalid.
     """
     store = TableStore(spark, output_dir)
-    decoded = _decoded_log(spark, data_dir)
+    decoded = _decoded_once(read_messages_to_parse(spark, data_dir))
     retried = messages.retry_with_retired_times(messages.quarantined(decoded))
     store.commit(
         {
@@ -85,17 +87,43 @@ def quarantine_replay(
     return messages.effect_of_recovery(messages.valid(decoded), store.read("recovered"))
 
 
+def _backfill(
+    log: DataFrame, store: TableStore, gap_ms: int, free_form_times: bool, *columns: str
+) -> DataFrame:
+    decoded = _decoded_once(log, free_form_times)
+    totals = dwell_per_key(messages.valid(decoded), gap_ms=gap_ms)
+    totals = totals.withColumn("store_key", dwell_key()).select(*KEY, *columns)
+    store.commit({"totals": replace(totals), "quarantine": replace(messages.quarantined(decoded))})
+    return store.read("totals")
+
+
 def dwell_backfill_job(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    gap_ms: int = GAP_MS,
+    free_form_times: bool = False,
 ) -> DataFrame:
     """All totals rebuilt from the whole log, counting even pings too late for the stream.
 
     Replaces the tables `totals` and `quarantine` together.
     """
-    store = TableStore(spark, output_dir)
-    decoded = _decoded_log(spark, data_dir)
-    totals = dwell_per_key(messages.valid(decoded)).select(
-        *KEY, dwell_key().alias("store_key"), "stay_ms", "min_event_ms", "max_event_ms"
-    )
-    store.commit({"totals": replace(totals), "quarantine": replace(messages.quarantined(decoded))})
-    return store.read("totals")
+    log, store = read_messages_to_parse(spark, data_dir), TableStore(spark, output_dir)
+    columns = "store_key", "stay_ms", "min_event_ms", "max_event_ms"
+    return _backfill(log, store, gap_ms, free_form_times, *columns)
+
+
+def free_form_backfill_job(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    gap_ms: int = GAP_MS,
+    free_form_times: bool = True,
+) -> DataFrame:
+    """All totals rebuilt from the current and the old senders' logs, in any spelling of a date.
+
+    Replaces the tables `totals` and `quarantine` together.
+    """
+    log = read_messages_to_parse(spark, data_dir, "legacy_messages")
+    columns = "stay_ms", "distinct_times", "max_event_ms"
+    return _backfill(log, TableStore(spark, output_dir), gap_ms, free_form_times, *columns)

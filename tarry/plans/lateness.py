@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tarry.operators import estimates, lateness, legacy
 from tarry.settings import GAP_MS, RETENTION_MS
-from tarry.sinks.table_store import TableStore, replace
+from tarry.sinks.table_store import TableStore
+from tarry.sinks.writes import replace
 from tarry.sources.tables import read_pings
 
 

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from tarry.functions.clock import epoch_ms
 from tarry.operators import commits, offsets
 from tarry.settings import BATCH_MS, GAP_MS
-from tarry.sinks.table_store import TableStore, replace, upsert
+from tarry.sinks.table_store import TableStore
+from tarry.sinks.writes import replace, upsert
 from tarry.sources.tables import read_messages_to_parse, read_table
 from tarry.workspace import materialize
 
@@ -89,7 +90,10 @@ def message_delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return commits.delivery_audit(log, read_table(spark, data_dir, "offset_commits"))
 
 
-def skipped_offset_repair(spark: SparkSession, data_dir: str, gap_ms: int = GAP_MS) -> DataFrame:
+def skipped_offset_repair(
+    spark: SparkSession, data_dir: str, gap_ms: int = GAP_MS, free_form_times: bool = False
+) -> DataFrame:
     """The dwell that each key lost through messages that consumers skipped."""
     log = read_messages_to_parse(spark, data_dir)
-    return commits.repair_skipped(log, read_table(spark, data_dir, "offset_commits"), gap_ms)
+    reported = read_table(spark, data_dir, "offset_commits")
+    return commits.repair_skipped(log, reported, gap_ms, free_form_times)

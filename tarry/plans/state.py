@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarry.functions.clock import DAY_MS, epoch_ms
-from tarry.operators import saved_state, totals_store
+from tarry.operators import repairs, saved_state, totals_store
 from tarry.operators.visits import dwell_per_key
 from tarry.settings import GAP_MS, KEY, RETENTION_MS
 from tarry.sinks.key_value import Connect, publish
-from tarry.sinks.table_store import TableStore, replace
+from tarry.sinks.table_store import TableStore
+from tarry.sinks.writes import replace
 from tarry.sources.tables import read_pings, read_table
 from tarry.workspace import materialize
 
@@ -68,6 +69,25 @@ def state_merge(
     return written.drop("times", "max_ms")
 
 
+def frozen_key_repair(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    retention_ms: int = RETENTION_MS,
+    gap_ms: int = GAP_MS,
+) -> DataFrame:
+    """The dwell that keys regain once their pings from the far future are set aside.
+
+    Those pings go to the table `ahead`, and the keys' new state, from which a stream can start,
+    to `key_states`.
+    """
+    store, pings = TableStore(spark, output_dir), read_pings(spark, data_dir)
+    ahead = store.save("ahead", replace(pings.where(repairs.is_ahead(retention_ms))))
+    states = store.save("key_states", replace(repairs.thaw(pings, ahead, retention_ms, gap_ms)))
+    figures = "ahead_pings", "freed_pings", "frozen_ms", "stay_ms"
+    return states.select(*KEY, *figures, F.nullifzero("max_ms").alias("max_event_ms"))
+
+
 def idle_key_eviction(
     spark: SparkSession,
     data_dir: str,

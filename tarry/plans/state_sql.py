@@ -1,6 +1,13 @@
 """The results of the jobs in `state`, stated in DuckDB's SQL."""
 
-from tarry.plans.shared_sql import SAVED_HISTORY, STORED_NUMBER, USABLE_PINGS, dwell_of, millis
+from tarry.plans.shared_sql import (
+    MARKED_PINGS,
+    SAVED_HISTORY,
+    STORED_NUMBER,
+    USABLE_PINGS,
+    dwell_of,
+    millis,
+)
 
 DWELL_FROM_TIME_LISTS = f"""
 SELECT id, mac,
@@ -143,3 +150,24 @@ LEFT JOIN (SELECT id, mac FROM key_states UNION SELECT id, mac FROM pings) p
     ON p.id || '-' || p.mac = store_key
 GROUP BY store_key, store_value
 """
+
+FROZEN_KEY_REPAIR = f"""
+WITH judged AS (
+    SELECT *, NOT ahead AND coalesce(max(event_ms) FILTER (NOT ahead) OVER (
+        PARTITION BY id, mac ORDER BY batch_id RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
+    ), 0) - event_ms <= 14400000 AS accepted
+    FROM (SELECT *, event_ms - {millis("received_at")} > 14400000 AS ahead FROM ({MARKED_PINGS}))
+), counts AS (
+    SELECT id, mac,
+        count(*) FILTER (ahead) AS ahead_pings,
+        count(*) FILTER (expired AND accepted) AS freed_pings
+    FROM judged
+    GROUP BY ALL
+)
+SELECT id, mac, ahead_pings, freed_pings,
+    frozen.stay_ms AS frozen_ms, coalesce(thawed.stay_ms, 0) AS stay_ms, thawed.max_event_ms
+FROM counts
+JOIN ({dwell_of("FROM judged WHERE NOT expired")}) frozen USING (id, mac)
+LEFT JOIN ({dwell_of("FROM judged WHERE accepted")}) thawed USING (id, mac)
+WHERE ahead_pings > 0
+"""

@@ -1,59 +1,22 @@
 """The streaming jobs, run to the end over a replay of the input tables.
 
 Each returns the table that its job wrote. Given the same `output_dir` again, a job resumes from
-its checkpoint there. Without `settings`, it uses the defaults, sized for its input.
+its checkpoint there and takes in the rows that its input has gained since.
 """
 
-import dataclasses
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarry.functions.clock import DAY_MS, MINUTE_MS
+from tarry.functions.clock import MINUTE_MS
 from tarry.operators.lateness import backfill_expired
+from tarry.plans.stream_run import BY_BATCH, BY_RECEIPT, BY_WHOLE_BATCH, PING_TOPIC, StreamRun
 from tarry.settings import KEY, StreamSettings
-from tarry.sinks.table_store import TableStore, replace
-from tarry.sources.message_log import ArchivedLog
-from tarry.sources.replay import replay, settings_for
-from tarry.sources.tables import read_table, usable
+from tarry.sinks.table_store import TableStore
+from tarry.sinks.writes import replace
+from tarry.sources.tables import usable
 from tarry.streaming import message_jobs, ping_jobs, window_jobs
 from tarry.streaming.progress import progress_report, record_progress
-from tarry.streaming.runner import run_with_retries, stop_after_next_batch
-from tarry.workspace import scratch_folder
-
-PING_TOPIC = "page-pings"
-
-# Orders of replay. With the ping id as a tie-breaker, no trigger outgrows its row limit.
-_BY_BATCH = ["batch_id", "ping_id"]
-_BY_WHOLE_BATCH = ["batch_id"]
-_BY_RECEIPT = ["received_at", "ping_id"]
-
-
-class _Run:
-    """One job's input and its `store`.
-
-    The replayed copy of the input is kept beside a named output, for resuming. Otherwise it goes
-    when the application ends.
-    """
-
-    def __init__(self, spark: SparkSession, data_dir: str, output_dir: str | None) -> None:
-        self._spark, self._data_dir = spark, data_dir
-        self.store = TableStore(spark, output_dir)
-        self._copy = (self.store.path if output_dir else scratch_folder(spark, "input")) / "replay"
-
-    def table(self, name: str) -> DataFrame:
-        return read_table(self._spark, self._data_dir, name)
-
-    def settings_for(self, *tables: str) -> StreamSettings:
-        row_count = sum(self.table(name).count() for name in tables)
-        return settings_for(row_count, self._spark.sparkContext.defaultParallelism)
-
-    def log(self, *unused_columns: str) -> ArchivedLog:
-        return ArchivedLog(self.table("ping_messages").drop("msg_key", *unused_columns), self._copy)
-
-    def pings(self, order_by: list[str]) -> DataFrame:
-        pings = self.table("pings").select(*KEY, "event_ms", *order_by)
-        return usable(replay(pings, order_by, self._copy))
+from tarry.streaming.runner import run_one_trigger, run_with_retries
 
 
 def dwell_stream_job(
@@ -64,9 +27,8 @@ def dwell_stream_job(
     settings: StreamSettings | None = None,
 ) -> DataFrame:
     """The main job: a topic's messages streamed into totals that late pings keep correcting."""
-    run = _Run(spark, data_dir, output_dir)
-    settings = settings or run.settings_for("ping_messages")
-    run_with_retries(lambda: message_jobs.start_dwell(run.log(), topic, run.store, settings))
+    run = StreamRun(spark, data_dir, output_dir, settings, "ping_messages")
+    run_with_retries(lambda: message_jobs.start_dwell(run.log(), topic, run.store, run.settings))
     return run.store.read("totals").select(*KEY, "stay_ms", "max_event_ms")
 
 
@@ -78,21 +40,25 @@ def resumed_dwell_job(
     settings: StreamSettings | None = None,
 ) -> DataFrame:
     """The main job started from stored offsets, with the `messages` that each total rests on."""
-    run = _Run(spark, data_dir, output_dir)
-    settings = settings or run.settings_for("ping_messages")
+    run = StreamRun(spark, data_dir, output_dir, settings, "ping_messages")
     log, stored = run.log(), run.table("offset_store")
-    run_with_retries(lambda: message_jobs.start_dwell(log, topic, run.store, settings, stored))
+    run_with_retries(lambda: message_jobs.start_dwell(log, topic, run.store, run.settings, stored))
     totals = run.store.read("totals")
     return totals.select(*KEY, "stay_ms", F.col("accepted_pings").alias("messages"))
 
 
 def offset_tracking_job(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, topic: str = PING_TOPIC
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    topic: str = PING_TOPIC,
+    settings: StreamSettings | None = None,
 ) -> DataFrame:
     """A copy of the offset store after a topic has been consumed from the positions in it."""
-    run = _Run(spark, data_dir, output_dir)
+    run = StreamRun(spark, data_dir, output_dir, settings)
+    log = run.log(run.table("ping_messages").drop("msg_value"))
     message_jobs.start_offset_tracking(
-        run.log("msg_value"), topic, run.store, StreamSettings(), run.table("offset_store")
+        log, topic, run.store, run.settings, run.table("offset_store")
     ).awaitTermination()
     return run.store.read("offsets")
 
@@ -104,9 +70,8 @@ def ping_ingest_job(
     settings: StreamSettings | None = None,
 ) -> DataFrame:
     """All topics decoded into a typed table of pings, with invalid messages set aside."""
-    run = _Run(spark, data_dir, output_dir)
-    settings = settings or StreamSettings()
-    message_jobs.start_ingest(run.log(), None, run.store, settings).awaitTermination()
+    run = StreamRun(spark, data_dir, output_dir, settings)
+    message_jobs.start_ingest(run.log(), None, run.store, run.settings).awaitTermination()
     return run.store.read("pings")
 
 
@@ -118,10 +83,9 @@ def stream_progress_report(
     settings: StreamSettings | None = None,
 ) -> DataFrame:
     """Each trigger's offset ranges, input rate, duration and state size in the main job."""
-    run = _Run(spark, data_dir, output_dir)
-    settings = settings or run.settings_for("ping_messages")
+    run = StreamRun(spark, data_dir, output_dir, settings, "ping_messages")
     monitor = TableStore(spark, f"{run.store.path}/monitor")
-    record_progress(message_jobs.start_dwell(run.log(), topic, run.store, settings), monitor)
+    record_progress(message_jobs.start_dwell(run.log(), topic, run.store, run.settings), monitor)
     return progress_report(monitor.read("progress"), run.store.read("ranges"))
 
 
@@ -132,13 +96,10 @@ def dwell_restart_job(
     settings: StreamSettings | None = None,
 ) -> DataFrame:
     """A recovery drill: the totals of a stream that is stopped after one trigger and restarted."""
-    run = _Run(spark, data_dir, output_dir)
-    settings = settings or run.settings_for("pings")
-    pings = run.pings(_BY_WHOLE_BATCH)
-    # With its next trigger a day away, the job is idle between batches when it is stopped.
-    daily = dataclasses.replace(settings, trigger_ms=DAY_MS)
-    stop_after_next_batch(ping_jobs.start_totals(pings, run.store, daily))
-    ping_jobs.start_totals(pings, run.store, settings).awaitTermination()
+    run = StreamRun(spark, data_dir, output_dir, settings, "pings")
+    pings = run.pings(BY_BATCH)
+    run_one_trigger(ping_jobs.start_totals, pings, run.store, run.settings)
+    ping_jobs.start_totals(pings, run.store, run.settings).awaitTermination()
     totals = run.store.read("totals")
     return totals.select(*KEY, "accepted_pings", "expired_pings", "stay_ms", "max_event_ms")
 
@@ -150,10 +111,9 @@ def state_restore_job(
     settings: StreamSettings | None = None,
 ) -> DataFrame:
     """The totals of a stream started from saved state, so that open visits go on."""
-    run = _Run(spark, data_dir, output_dir)
-    settings = settings or run.settings_for("pings", "key_states")
-    saved = run.table("key_states")
-    ping_jobs.start_totals(run.pings(_BY_BATCH), run.store, settings, saved).awaitTermination()
+    run = StreamRun(spark, data_dir, output_dir, settings, "pings", "key_states")
+    pings, saved = run.pings(BY_BATCH), run.table("key_states")
+    ping_jobs.start_totals(pings, run.store, run.settings, saved).awaitTermination()
     totals = run.store.read("totals")
     return totals.select(*KEY, "stay_ms", "max_event_ms", "expired_pings", "restored")
 
@@ -165,9 +125,8 @@ def stream_state_export(
     settings: StreamSettings | None = None,
 ) -> DataFrame:
     """A stream's whole state, read from its checkpoint into a table `key_states` to start from."""
-    run = _Run(spark, data_dir, output_dir)
-    settings = settings or run.settings_for("pings")
-    ping_jobs.start_totals(run.pings(_BY_BATCH), run.store, settings).awaitTermination()
+    run = StreamRun(spark, data_dir, output_dir, settings, "pings")
+    ping_jobs.start_totals(run.pings(BY_BATCH), run.store, run.settings).awaitTermination()
     return run.store.save("key_states", replace(ping_jobs.export_state(run.store)))
 
 
@@ -178,14 +137,13 @@ def expired_ping_backfill(
     settings: StreamSettings | None = None,
 ) -> DataFrame:
     """A stream's totals made whole from its side table of expired pings, as a table `repairs`."""
-    run = _Run(spark, data_dir, output_dir)
-    settings = settings or run.settings_for("pings")
-    ping_jobs.start_totals(run.pings(_BY_BATCH), run.store, settings).awaitTermination()
+    run = StreamRun(spark, data_dir, output_dir, settings, "pings")
+    ping_jobs.start_totals(run.pings(BY_BATCH), run.store, run.settings).awaitTermination()
     pings, expired = usable(run.table("pings")), run.store.read("expired")
     repairs = (
         run.store.read("totals")
         .select(*KEY, F.col("stay_ms").alias("streamed_ms"))
-        .join(backfill_expired(pings, expired, settings.gap_ms), KEY)
+        .join(backfill_expired(pings, expired, run.settings.gap_ms), KEY)
         .withColumn("stay_ms", F.col("streamed_ms") + F.col("recovered_ms"))
     )
     return run.store.save("repairs", replace(repairs))
@@ -198,12 +156,11 @@ def dwell_store_sync_job(
     settings: StreamSettings | None = None,
 ) -> DataFrame:
     """A copy of the store of totals after a stream has written to it, with each key's `action`."""
-    run = _Run(spark, data_dir, output_dir)
-    settings = settings or run.settings_for("pings")
+    run = StreamRun(spark, data_dir, output_dir, settings, "pings")
     before = run.table("dwell_store")
     if "entries" not in run.store.tables():
         run.store.commit({"entries": replace(before.withColumn("written", F.lit(False)))})
-    ping_jobs.start_store_sync(run.pings(_BY_BATCH), run.store, settings).awaitTermination()
+    ping_jobs.start_store_sync(run.pings(BY_BATCH), run.store, run.settings).awaitTermination()
     action = (
         F.when(F.col("old_value").isNull(), "inserted")
         .when(F.col("written"), "replaced")
@@ -223,10 +180,9 @@ def stream_dwell_changes(
     settings: StreamSettings | None = None,
 ) -> DataFrame:
     """A change feed of totals that tells newly spent time from corrections by late pings."""
-    run = _Run(spark, data_dir, output_dir)
-    settings = settings or run.settings_for("pings")
-    ping_jobs.start_change_feed(run.pings(_BY_WHOLE_BATCH), run.store, settings).awaitTermination()
-    return run.store.read("changes")
+    run = StreamRun(spark, data_dir, output_dir, settings, "pings")
+    ping_jobs.start_change_feed(run.pings(BY_BATCH), run.store, run.settings).awaitTermination()
+    return ping_jobs.read_changes(run.store)
 
 
 def stream_long_stay_alerts(
@@ -237,10 +193,9 @@ def stream_long_stay_alerts(
     settings: StreamSettings | None = None,
 ) -> DataFrame:
     """One alert per visitor and page, raised when their total dwell reaches the threshold."""
-    run = _Run(spark, data_dir, output_dir)
-    settings = settings or run.settings_for("pings")
-    pings = run.pings(_BY_WHOLE_BATCH)
-    ping_jobs.start_long_stay_alerts(pings, run.store, settings, threshold_ms).awaitTermination()
+    run = StreamRun(spark, data_dir, output_dir, settings, "pings")
+    job = (run.pings(BY_WHOLE_BATCH), run.store, run.settings)
+    ping_jobs.start_long_stay_alerts(*job, threshold_ms).awaitTermination()
     return run.store.read("alerts")
 
 
@@ -251,9 +206,8 @@ def stream_page_dwell(
     settings: StreamSettings | None = None,
 ) -> DataFrame:
     """Live totals of visitors, visits and dwell per page."""
-    run = _Run(spark, data_dir, output_dir)
-    settings = settings or run.settings_for("pings")
-    ping_jobs.start_page_totals(run.pings(_BY_BATCH), run.store, settings).awaitTermination()
+    run = StreamRun(spark, data_dir, output_dir, settings, "pings")
+    ping_jobs.start_page_totals(run.pings(BY_BATCH), run.store, run.settings).awaitTermination()
     return run.store.read("pages")
 
 
@@ -264,12 +218,9 @@ def stream_page_visits(
     settings: StreamSettings | None = None,
 ) -> DataFrame:
     """Each visit, emitted once when no late ping can change it or when the input ends."""
-    run = _Run(spark, data_dir, output_dir)
-    if not window_jobs.visits_are_closed(run.store):
-        settings = settings or run.settings_for("pings")
-        window_jobs.start_visits(run.pings(_BY_RECEIPT), run.store, settings).awaitTermination()
-        window_jobs.close_open_visits(run.store, settings)
-    return run.store.read("visits")
+    run = StreamRun(spark, data_dir, output_dir, settings, "pings")
+    window_jobs.start_visits(run.pings(BY_RECEIPT), run.store, run.settings).awaitTermination()
+    return run.store.read("visits").union(window_jobs.flush_open_visits(run.store, run.settings))
 
 
 def stream_dedupe_pings(
@@ -279,9 +230,8 @@ def stream_dedupe_pings(
     settings: StreamSettings | None = None,
 ) -> DataFrame:
     """Each ping passed on once, however often it is resent, with state that stays bounded."""
-    run = _Run(spark, data_dir, output_dir)
-    settings = settings or run.settings_for("pings")
-    window_jobs.start_dedupe(run.pings(_BY_RECEIPT), run.store, settings).awaitTermination()
+    run = StreamRun(spark, data_dir, output_dir, settings, "pings")
+    window_jobs.start_dedupe(run.pings(BY_RECEIPT), run.store, run.settings).awaitTermination()
     return run.store.read("pings")
 
 
@@ -292,7 +242,7 @@ def stream_page_traffic(
     settings: StreamSettings | None = None,
 ) -> DataFrame:
     """The visitors heard on each page in the last five minutes, for every minute."""
-    run = _Run(spark, data_dir, output_dir)
-    settings = settings or run.settings_for("pings")
-    window_jobs.start_page_traffic(run.pings(_BY_RECEIPT), run.store, settings).awaitTermination()
+    run = StreamRun(spark, data_dir, output_dir, settings, "pings")
+    pings = run.pings(BY_RECEIPT)
+    window_jobs.start_page_traffic(pings, run.store, run.settings).awaitTermination()
     return run.store.read("traffic")

@@ -102,8 +102,11 @@ WITH marks AS (
     FROM ({visits_of(ACCEPTED_PINGS)}) JOIN marks USING (id, mac)
     WHERE end_ms >= mark_ms - 14400000 - 300000
 )
-SELECT id, mac, list(event_ms ORDER BY event_ms) AS times, stay_ms, max_event_ms AS max_ms
-FROM open_times JOIN ({dwell_of(ACCEPTED_PINGS)}) USING (id, mac)
+SELECT id, mac, list(event_ms ORDER BY event_ms) AS times, stay_ms, max_event_ms AS max_ms,
+    visits, accepted_pings, expired_pings
+FROM open_times
+JOIN ({DWELL_RESTART_JOB}) USING (id, mac)
+JOIN (SELECT id, mac, visits FROM ({dwell_of(ACCEPTED_PINGS)})) USING (id, mac)
 GROUP BY ALL
 """
 

@@ -8,6 +8,8 @@ GAP_MS = 300_000
 RETENTION_MS = 14_400_000
 # The length of one batch of the message log.
 BATCH_MS = 5_000
+# What one trigger takes in by default. This also bounds what one key can bring to its task.
+ROWS_PER_CORE_AND_TRIGGER = 500_000
 
 KEY = ["id", "mac"]
 PARTITION = ["topic", "partition_no"]
@@ -25,11 +27,12 @@ class StreamSettings:
         free_form_times: Accept free-form dates in messages instead of quarantining them.
         trigger_ms: Run for ever, looking for input this often. With None the job works
             through the input that is there and stops.
-        state_partitions: Partitions of the state store, fixed by a checkpoint's first run.
-            Defaults to the session's shuffle partitions if set, else to one per core.
-        key_groups: Hash the keys into this many state entries, or with None give each its own.
-            Every entry that a trigger touches costs a Python call and is rewritten whole, so
-            groups are faster if a trigger has pings for more than about one key in fifty.
+        rows_per_trigger: The most that one trigger reads; by default it follows the cores.
+        expected_rows: How many rows the job will take in over its life, which sizes its state.
+            By default, as many as its cores can be expected to serve.
+        state_partitions: Partitions of the state store, instead of the number so found.
+        key_groups: State entries to hash the keys into, likewise. Each entry that a trigger
+            touches costs a Python call, which outweighs rewriting a hundred keys in it.
         idle_ttl_ms: Forget a key after this much wall-clock time without a ping, so that
             its total starts again from 0. With None, keys are kept for ever.
     """
@@ -39,6 +42,8 @@ class StreamSettings:
     batch_ms: int = BATCH_MS
     free_form_times: bool = False
     trigger_ms: int | None = None
+    rows_per_trigger: int | None = None
+    expected_rows: int | None = None
     state_partitions: int | None = None
     key_groups: int | None = None
     idle_ttl_ms: int | None = None
@@ -50,5 +55,6 @@ class StreamSettings:
             raise ValueError("retention_ms must not be negative")
         if self.idle_ttl_ms is not None and self.trigger_ms is None:
             raise ValueError("idle_ttl_ms follows the wall clock, so it needs a trigger_ms")
-        if self.key_groups is not None and (self.key_groups <= 0 or self.idle_ttl_ms is not None):
-            raise ValueError("key_groups must be positive, and cannot be combined with idle_ttl_ms")
+        sizes = self.rows_per_trigger, self.state_partitions, self.key_groups, self.idle_ttl_ms
+        if any(size is not None and size <= 0 for size in sizes):
+            raise ValueError("rows, partitions, key groups and idle_ttl_ms must be positive")

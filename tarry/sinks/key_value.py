@@ -3,12 +3,16 @@
 import re
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import closing
+from dataclasses import dataclass
 from itertools import islice
 from typing import Protocol
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Row, SparkSession
 
+from tarry.sinks.table_store import TableStore
+from tarry.sinks.writes import replace, upsert
+
 _ENTRIES_PER_REQUEST = 1_000
 _ENTRY = pa.schema({"store_key": pa.string(), "store_value": pa.string()})
 
@@ -26,6 +30,8 @@ class KeyValueClient(Protocol):
 
 
 Connect = Callable[[], KeyValueClient]
+# Sets the given entries in some store.
+Publish = Callable[[DataFrame], None]
 
 
 def redis_connector(url: str) -> Connect:
@@ -60,8 +66,30 @@ def fetch(spark: SparkSession, connect: Connect, prefix: str, at_most: int) -> D
     pattern = re.sub(r"[\\*?\[\]]", r"\\\g<0>", prefix) + "*"
     with closing(connect()) as client:
         found = list(islice(client.scan_iter(match=pattern), at_most + 1))
-        if len(found) > at_most:
-            raise ValueError(f"more than {at_most} keys start with {prefix!r}")
-        keys = sorted(set(found))
+    if len(found) > at_most:
+        raise ValueError(f"more than {at_most} keys start with {prefix!r}")
+    return fetch_keys(spark, connect, sorted(set(found)))
+
+
+def fetch_keys(spark: SparkSession, connect: Connect, keys: Sequence[str]) -> DataFrame:
+    """Read the entries of a few `keys`. One that the store lacks gives no row."""
+    with closing(connect()) as client:
         values = client.mget(keys) if keys else []
     return spark.createDataFrame(pa.table([keys, values], schema=_ENTRY)).dropna()
+
+
+@dataclass(frozen=True)
+class TableOfEntries:
+    """A key-value store that needs no server: the table `entries` of a table store."""
+
+    store: TableStore
+
+    def publish(self, entries: DataFrame) -> None:
+        entries = entries.select("store_key", "store_value")
+        self.store.commit({"entries": upsert(entries, ["store_key"])})
+
+    def read(self) -> DataFrame:
+        return self.store.read("entries")
+
+    def clear(self) -> None:
+        self.store.commit({"entries": replace(self.read().limit(0))})

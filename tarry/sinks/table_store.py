@@ -7,82 +7,46 @@ Like a streaming checkpoint, this needs a file system with atomic renames and a
 
 import json
 import logging
-import re
 import uuid
-from collections.abc import Sequence
+from collections import deque
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql import DataFrame, SparkSession
 
+from tarry.sinks import compaction
+from tarry.sinks.writes import Part, Table, Write
 from tarry.workspace import SharedPath, new_folder
 
 logger = logging.getLogger(__name__)
 
 
-@dataclass(frozen=True)
-class Write:
-    """What one commit does to one table. Made by the four functions below."""
-
-    rows: DataFrame
-    key: Sequence[str] = ()
-    removed: DataFrame | None = None
-    partition: str | None = None
-    whole: bool = False
-
-
-def append(rows: DataFrame) -> Write:
-    """Add rows."""
-    return Write(rows)
-
-
-def upsert(rows: DataFrame, key: Sequence[str], removed: DataFrame | None = None) -> Write:
-    """Insert or replace one row per key, and drop the other keys listed in `removed`."""
-    return Write(rows, key, removed)
-
-
-def replace(rows: DataFrame) -> Write:
-    """Replace the table as a whole."""
-    return Write(rows, whole=True)
-
-
-def replace_partitions(rows: DataFrame, column: str) -> Write:
-    """Replace the partitions that `rows` have a value of `column` for, and keep the others."""
-    return Write(rows, partition=column)
-
-
-def _newest_per_key(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    newest_first = Window.partitionBy(*key).orderBy(F.desc("_version"))
-    ranked = rows.withColumn("_age", F.row_number().over(newest_first))
-    return ranked.where((F.col("_age") == 1) & ~F.col("_removed")).drop("_age")
-
-
 def _folder_name(version: int) -> str:
     """Versions are filed by the thousand, so that no folder grows by an entry per trigger."""
     return f"v{version // 1_000:09d}/{version % 1_000:03d}"
 
 
-def _version_of(path: str) -> int:
-    thousands, units = re.findall(r"/v(\d{9})/(\d{3})/", path)[-1]
-    return int(thousands + units)
-
-
 class TableStore:
     """Named tables under one folder that change together, one numbered version at a time."""
 
-    def __init__(self, spark: SparkSession, path: str | None = None, compact_every: int = 720):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str | None = None,
+        compact_every: int = 16,
+        keep_versions: int = 720,
+    ) -> None:
         """Open the store at `path`, or a new one in the session's shared folder.
 
-        An upsert writes only its own rows, and readers pick each key's newest. Every
-        `compact_every` versions a keyed table is rewritten, which bounds that work.
+        Args:
+            compact_every: The commits to a table between two steps of its compaction.
+            keep_versions: How long superseded files stay for readers that are still at work.
         """
         self.spark = spark
         self.path = SharedPath(spark, path or new_folder(spark, "output"))
-        self._compact_every = compact_every
-        self._own_versions: dict[str, list[int]] = {}
+        self._compact_every, self._keep_versions = compact_every, keep_versions
+        self._own_folders: set[str] = set()
+        self._superseded: deque[tuple[int, str]] = deque()
         self._version = 0
 
     def version(self) -> int:
@@ -98,20 +62,21 @@ class TableStore:
         """Return the names of the tables that have been written."""
         return sorted(self._manifest(self.version())["tables"])
 
-    def has_stream_batches(self) -> bool:
-        """Whether any stream has committed a batch here."""
-        return bool(self._manifest(self.version())["batches"])
+    def stream_batches(self) -> dict[str, int]:
+        """Return the last batch that each stream, by id, has committed here."""
+        return self._manifest(self.version())["batches"]
+
+    def table(self, name: str, version: int | None = None) -> Table:
+        """Describe a table as of `version`, by default the newest."""
+        entry = self._manifest(self.version() if version is None else version)["tables"].get(name)
+        if entry is None:
+            raise KeyError(f"no table {name!r} in {self.path}")
+        parts = [Part(*part) for part in entry.pop("parts")]
+        return Table(self.spark, str(self.path), parts=parts, **entry)
 
     def read(self, name: str, version: int | None = None) -> DataFrame:
         """Read a table. Pass one `version` to see several tables as of the same commit."""
-        version = self.version() if version is None else version
-        table = self._manifest(version)["tables"].get(name)
-        if table is None:
-            raise KeyError(f"no table {name!r} in {self.path}")
-        rows = self._scan(name, table, version)
-        if table["key"]:
-            rows = _newest_per_key(rows, table["key"])
-        return rows.drop("_version", "_removed")
+        return self.table(name, version).read()
 
     def save(self, name: str, write: Write) -> DataFrame:
         """Commit one write and return the table as it then stands."""
@@ -119,87 +84,67 @@ class TableStore:
         return self.read(name)
 
     def commit(self, writes: dict[str, Write], batch: tuple[str, int] | None = None) -> None:
-        """Apply `writes`, by table name, all or nothing.
+        """Apply `writes`, by table name, all or nothing. Then compact what is due.
 
         `batch` is a stream's id and its batch number. If that batch has been committed
         already, nothing happens.
         """
+        if batch is not None and self.stream_batches().get(batch[0], -1) >= batch[1]:
+            return
+        self._add_version(writes, batch)
+        for name in writes:
+            while step := compaction.due(self.table(name), self._compact_every):
+                self._add_version({name: step})
+        # Only what this object wrote is ever removed.
+        while self._superseded and self._superseded[0][0] + self._keep_versions <= self._version:
+            (self.path / self._superseded.popleft()[1]).delete()
+
+    def _manifest(self, version: int) -> dict:
+        if version == 0:
+            return {"batches": {}, "tables": {}}
+        return json.loads((self.path / f"{_folder_name(version)}/manifest.json").read_text())
+
+    def _add_version(self, writes: dict[str, Write], batch: tuple[str, int] | None = None) -> None:
         version = self.version() + 1
         manifest = self._manifest(version - 1)
-        if batch is not None:
-            stream_id, batch_id = batch
-            if manifest["batches"].get(stream_id, -1) >= batch_id:
-                return
-            manifest["batches"][stream_id] = batch_id
+        manifest["batches"].update([batch] if batch else [])
         staging = self.path / f"_staging-{uuid.uuid4().hex}"
-        earlier = dict(manifest["tables"])
-
-        def stage(name: str) -> dict:
-            return self._stage(name, writes[name], earlier.get(name), version, staging)
-
         in_this_job = inheritable_thread_target(self.spark)
         with ThreadPoolExecutor() as pool:
-            tasks = {name: pool.submit(in_this_job(stage), name) for name in writes}
-        manifest["tables"].update({name: task.result() for name, task in tasks.items()})
+            staged = {
+                name: pool.submit(in_this_job(_stage), write, staging, name, version)
+                for name, write in writes.items()
+            }
+        written, superseded = set(), set()
+        for name, write in writes.items():
+            schema, new = staged[name].result()
+            entry = manifest["tables"].setdefault(name, {"parts": [], "folded_until": []})
+            earlier = [Part(*part) for part in entry["parts"]]
+            gone = {part.folder for part in earlier if write.supersedes(part, new)}
+            parts = [part for part in earlier if part.folder not in gone] + new
+            entry.update(write.layout, schema=schema, parts=parts)
+            written |= {part.folder for part in new}
+            superseded |= gone & self._own_folders
         (staging / "manifest.json").write_text(json.dumps(manifest))
         staging.rename_to(self.path / _folder_name(version))
         logger.info("committed %s as version %d of %s", ", ".join(writes), version, self.path)
-        for name in writes:
-            self._own_versions.setdefault(name, []).append(version)
-            if name in earlier and manifest["tables"][name]["since"] == version:
-                self._remove_own_versions(name, before=earlier[name]["since"])
-
-    def _manifest(self, version: int) -> dict:
-        if version == 0:
-            return {"batches": {}, "tables": {}}
-        return json.loads((self.path / f"{_folder_name(version)}/manifest.json").read_text())
-
-    def _stage(
-        self, name: str, write: Write, earlier: dict | None, version: int, staging: SharedPath
-    ) -> dict:
-        """Write one table's files and return its manifest entry."""
-        rows = write.rows.withColumn("_removed", F.lit(False))
-        if write.removed is not None:
-            tombstones = write.removed.select(*write.key, F.lit(True).alias("_removed"))
-            rows = rows.unionByName(tombstones, allowMissingColumns=True)
-        rows = rows.withColumn("_version", F.lit(version).cast("long"))
-        since = version if write.whole or earlier is None else earlier["since"]
-        if write.key and version - since >= self._compact_every:
-            history = self._scan(name, earlier, version - 1)
-            rows, since = _newest_per_key(history.unionByName(rows), write.key), version
-        if write.partition:
-            parted = rows.withColumn("part", F.col(write.partition)).hint("rebalance", "part")
-            writer = parted.write.partitionBy("part")
-        else:
-            writer = rows.write
-        writer.parquet(f"{staging}/{name}")
-        return {
-            "schema": rows.schema.jsonValue(),
-            "key": list(write.key),
-            "partitioned": write.partition is not None,
-            "since": since,
-        }
-
-    def _scan(self, name: str, table: dict, version: int) -> DataFrame:
-        """Read the files that make up a table at `version`, superseded rows included."""
-        inside = f"{name}/part=*" if table["partitioned"] else name
-        folders = [
-            folder
-            for thousand in range(table["since"] // 1_000, version // 1_000 + 1)
-            for folder in self.path.glob(f"v{thousand:09d}/*/{inside}")
-            if table["since"] <= _version_of(folder) <= version
-        ]
-        if table["partitioned"]:
-            folders = list({folder.split("/")[-1]: folder for folder in folders}.values())
-        reader = self.spark.read.schema(StructType.fromJson(table["schema"]))
-        return reader.option("recursiveFileLookup", "true").parquet(*folders)
-
-    def _remove_own_versions(self, name: str, before: int) -> None:
-        """Free the files that this object wrote and that two rewrites have since superseded.
-
-        One generation is spared for readers that are still at work. What earlier runs wrote
-        is never touched.
-        """
-        versions = self._own_versions[name]
-        while versions[0] < before:
-            (self.path / f"{_folder_name(versions.pop(0))}/{name}").delete()
+        self._own_folders = self._own_folders - superseded | written
+        self._superseded.extend((version, folder) for folder in superseded)
+
+
+def _stage(write: Write, staging: SharedPath, name: str, version: int) -> tuple[dict, list[Part]]:
+    """Write one table's new files; return their schema and the parts that they make."""
+    rows, values = write.stamped(version), [None]
+    if write.filed_by is None:
+        rows.write.parquet(f"{staging}/{name}")
+    else:
+        filed = rows.withColumn("part", write.filed_by).hint("rebalance", "part")
+        filed.write.partitionBy("part").parquet(f"{staging}/{name}")
+        values = [folder.rpartition("/part=")[2] for folder in staging.glob(f"{name}/part=*")]
+
+    def part(value: str | None) -> Part:
+        inside = name if value is None else f"{name}/part={value}"
+        folder = f"{_folder_name(version)}/{inside}"
+        return Part(folder, value, version, write.merges, (staging / inside).size())
+
+    return rows.schema.jsonValue(), [part(value) for value in values]

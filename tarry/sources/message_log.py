@@ -2,6 +2,7 @@
 
 import json
 from collections.abc import Mapping
+from contextlib import closing
 from dataclasses import dataclass, field
 from typing import Protocol
 
@@ -9,10 +10,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarry.sources.replay import ROWS_PER_TRIGGER, replay
+from tarry.settings import ROWS_PER_CORE_AND_TRIGGER
+from tarry.sources.replay import replay
 from tarry.workspace import SharedPath
 
 _KAFKA_EARLIEST = -2
+_KAFKA_LOG_APPEND_TIME = 1
+_BY_APPEND = ["appended_at", "msg_offset"]
 
 
 class MessageLog(Protocol):
@@ -26,29 +30,42 @@ class MessageLog(Protocol):
         ...
 
 
+def _from_offsets(messages: DataFrame, start_offsets: Mapping[int, int]) -> DataFrame:
+    if not start_offsets:
+        return messages
+    starts = messages.sparkSession.createDataFrame(
+        pa.table({"partition_no": list(start_offsets), "start": list(start_offsets.values())})
+    )
+    return (
+        messages.join(F.broadcast(starts), "partition_no", "left")
+        .where(F.col("start").isNull() | (F.col("msg_offset") >= F.col("start")))
+        .select(*messages.columns)
+    )
+
+
 @dataclass(frozen=True)
 class ArchivedLog:
-    """A table of messages, replayed in the order they were appended through a copy in `folder`."""
+    """A table of messages, replayed in the order they were appended through a copy in `folder`.
+
+    The table may hold a row twice, and may grow between one start and the next.
+    """
 
     messages: DataFrame
     folder: SharedPath
-    rows_per_trigger: int = ROWS_PER_TRIGGER
+    rows_per_trigger: int | None = None
 
     def stream(self, topic: str | None, start_offsets: Mapping[int, int]) -> DataFrame:
         rows = self.messages if topic is None else self.messages.where(F.col("topic") == topic)
-        order = ["appended_at", "msg_offset"]
-        # An archive may hold a row twice; the log it stands for has one message per position.
-        stream = replay(rows.distinct(), order, self.folder, self.rows_per_trigger, rows.count())
-        if not start_offsets:
-            return stream
-        starts = rows.sparkSession.createDataFrame(
-            pa.table({"partition_no": list(start_offsets), "start": list(start_offsets.values())})
-        )
-        return (
-            stream.join(F.broadcast(starts), "partition_no", "left")
-            .where(F.col("start").isNull() | (F.col("msg_offset") >= F.col("start")))
-            .select(*rows.columns)
+        stream = replay(
+            _from_offsets(rows, start_offsets),
+            _BY_APPEND,
+            self.folder,
+            self.rows_per_trigger,
+            subject="all topics" if topic is None else f"the topic {topic!r}",
+            drop_repeats=True,
         )
+        # The copy may have been begun from lower offsets.
+        return _from_offsets(stream, start_offsets)
 
 
 @dataclass(frozen=True)
@@ -56,29 +73,45 @@ class KafkaLog:
     """A Kafka cluster. The session needs the `spark-sql-kafka-0-10` package.
 
     Attributes:
-        partitions: The topic's partition count. Spark wants a start for every partition or for
-            none, so give it if the highest partitions may lack a stored offset.
+        rows_per_trigger: The most that a trigger reads; by default it follows the cores.
         extra_options: Further source options, such as `kafka.security.protocol`.
     """
 
     spark: SparkSession
     bootstrap_servers: str
-    partitions: int = 0
-    rows_per_trigger: int = ROWS_PER_TRIGGER
+    rows_per_trigger: int | None = None
     extra_options: Mapping[str, str] = field(default_factory=dict)
 
+    def partitions_of(self, topic: str) -> list[int]:
+        """Ask the brokers which partitions a topic has, through the source's own client library."""
+        client_settings = {
+            name.removeprefix("kafka."): value
+            for name, value in self.options(topic, {}).items()
+            if name.startswith("kafka.")
+        }
+        kafka = self.spark._jvm.org.apache.kafka
+        as_bytes = kafka.common.serialization.ByteArrayDeserializer()
+        client = kafka.clients.consumer.KafkaConsumer(client_settings, as_bytes, as_bytes)
+        with closing(client):
+            return sorted(info.partition() for info in client.partitionsFor(topic))
+
     def options(self, topic: str | None, start_offsets: Mapping[int, int]) -> dict[str, str]:
-        """Return the source's options. Spark ignores the starts once there is a checkpoint."""
+        """Return the source's options. Spark ignores the starts once there is a checkpoint.
+
+        It wants a start for exactly the partitions that exist. So those without a stored offset
+        start at their earliest message, and offsets of partitions that are gone are left out.
+        """
         starts = "earliest"
         if start_offsets:
-            numbers = range(self.partitions or max(start_offsets) + 1)
+            numbers = self.partitions_of(topic)
             offsets = {number: start_offsets.get(number, _KAFKA_EARLIEST) for number in numbers}
             starts = json.dumps({topic: offsets})
+        cores = self.spark.sparkContext.defaultParallelism
         return {
             "kafka.bootstrap.servers": self.bootstrap_servers,
             **({"subscribePattern": ".*"} if topic is None else {"subscribe": topic}),
             "startingOffsets": starts,
-            "maxOffsetsPerTrigger": str(self.rows_per_trigger),
+            "maxOffsetsPerTrigger": str(self.rows_per_trigger or cores * ROWS_PER_CORE_AND_TRIGGER),
             **self.extra_options,
         }
 
@@ -88,12 +121,18 @@ class KafkaLog:
 
 
 def from_kafka_records(records: DataFrame) -> DataFrame:
-    """Give the rows of Spark's Kafka source the columns of `ping_messages`."""
+    """Give the rows of Spark's Kafka source the columns of `ping_messages`.
+
+    Unless the broker stamped a record, its time is the producer's and may lie in the future. That
+    would open a batch of its key that never ends, so such a time is held to the trigger's own.
+    """
+    by_broker = F.col("timestampType") == _KAFKA_LOG_APPEND_TIME
+    not_ahead = F.least("timestamp", F.current_timestamp())
     return records.select(
         "topic",
         F.col("partition").alias("partition_no"),
         F.col("offset").alias("msg_offset"),
-        F.col("timestamp").alias("appended_at"),
+        F.when(by_broker, F.col("timestamp")).otherwise(not_ahead).alias("appended_at"),
         F.col("key").cast("string").alias("msg_key"),
         F.col("value").cast("string").alias("msg_value"),
     )

@@ -1,79 +1,130 @@
-"""Replaying a table as a stream, in the order in which its rows once arrived."""
+"""Replaying a table as a stream, in the order in which its rows once arrived.
 
+The rows are copied to files that each hold a range of that order, and the files are dated in it,
+which is the order that Spark's file source follows. The copy grows with the table, by a *segment*
+whenever a start finds new rows, so a job can resume from its checkpoint and read just those.
+"""
+
+import json
 import math
 import time
 from collections.abc import Sequence
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from tarry.settings import StreamSettings
+from tarry.settings import ROWS_PER_CORE_AND_TRIGGER
 from tarry.workspace import SharedPath, write_once
 
-# What one trigger takes in. This also bounds what a single key can bring to the task that
-# holds its state.
-ROWS_PER_TRIGGER = 20_000_000
 _MIN_TRIGGERS = 3
 _MIN_ROWS_PER_FILE = 30_000
-# A huge table gets few files per trigger. Small row groups still let many tasks read each.
+# A huge segment gets few files per trigger. Small row groups still let many tasks read each.
 _MAX_FILES = 20_000
 _ROW_GROUP_BYTES = 4 << 20
-_PACE_FILE = "_files_per_trigger"
-_ROWS_PER_STATE_PARTITION = 5_000_000
-_ROWS_PER_KEY_GROUP = 4_096
-_MIN_KEY_GROUPS = 128
-_MAX_TRIGGERS_WITH_KEY_GROUPS = 50
+_SEGMENTS = "segment-*"
+_RECORD = "_copied.json"
+
+
+class _Copied(NamedTuple):
+    """The table as it was when a segment was made, and how that segment's files are to be read."""
+
+    subject: str
+    rows: int = 0
+    checksum: int | None = None
+    last_arrival: int | None = None
+    last_file_second: int = 0
+    files_per_trigger: int = 1
 
 
 def replay(
     rows: DataFrame,
     order_by: Sequence[str],
     folder: SharedPath,
-    rows_per_trigger: int = ROWS_PER_TRIGGER,
-    expected_rows: int | None = None,
+    rows_per_trigger: int | None = None,
+    subject: str = "",
+    drop_repeats: bool = False,
 ) -> DataFrame:
-    """Return a stream of `rows` by ascending `order_by`. Rows that tie in it share a trigger.
+    """Bring the copy in `folder` up to date, and return a stream of it by ascending `order_by`.
+
+    Rows that tie in the order share a trigger, and even a small table takes several triggers.
+    Rows may leave the table once they have been copied. But a new row that lies before a copied
+    one in the first column of the order would change results already written, and is an error.
 
-    The first call copies the rows to `folder`, one file per range of `order_by`, and dates the
-    files in that order, which is the order that Spark's file source follows. Later calls reuse
-    the copy, so that a job can resume from its checkpoint. Even a small table takes several
-    triggers. `expected_rows` saves counting the rows; it need not be exact.
+    Args:
+        rows_per_trigger: The pace; by default it follows the number of cores.
+        subject: Says what `rows` are. A copy of something else is refused.
+        drop_repeats: Deliver equal rows once. This needs no further shuffle.
     """
     spark = rows.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    segments = folder.glob(_SEGMENTS)
+    copied = _read_record(SharedPath(spark, segments[-1])) if segments else _Copied(subject)
+    if copied.subject != subject:
+        raise ValueError(f"{folder} replays {copied.subject}, not {subject}")
+    new_rows, new_count, now = _not_yet_copied(rows, order_by, folder, copied)
 
-    def write_copy(target: SharedPath) -> None:
-        row_count = rows.count() if expected_rows is None else expected_rows
-        triggers = max(_MIN_TRIGGERS, math.ceil(row_count / rows_per_trigger))
-        files_per_trigger = min(
-            row_count // (triggers * _MIN_ROWS_PER_FILE) + 1,
-            spark.sparkContext.defaultParallelism,
-            math.ceil(_MAX_FILES / triggers),
-        )
-        ranges = rows.repartitionByRange(triggers * files_per_trigger, *order_by)
-        ranges.write.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(str(target))
+    def write_segment(target: SharedPath) -> None:
+        triggers = math.ceil(new_count / (rows_per_trigger or cores * ROWS_PER_CORE_AND_TRIGGER))
+        triggers = max(triggers, 1 if segments else _MIN_TRIGGERS)
+        useful_files = new_count // (triggers * _MIN_ROWS_PER_FILE) + 1
+        pace = min(useful_files, cores, math.ceil(_MAX_FILES / triggers))
+        ranges = new_rows.repartitionByRange(triggers * pace, *order_by)
+        writer = (ranges.distinct() if drop_repeats else ranges).write
+        writer.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(str(target))
         files = sorted(target.glob("part-*"), key=_partition_index)
-        first_second = int(time.time()) - len(files)
-        for index, file in enumerate(files):
-            SharedPath(spark, file).set_modified((first_second + index) * 1_000)
-        (target / _PACE_FILE).write_text(str(files_per_trigger))
+        second = max(int(time.time()) - len(files), copied.last_file_second)
+        for file in files:
+            second += 1
+            SharedPath(spark, file).set_modified(second * 1_000)
+        record = now._replace(last_file_second=second, files_per_trigger=pace)
+        (target / _RECORD).write_text(json.dumps(record._asdict()))
 
-    write_once(folder, write_copy)
-    reader = spark.readStream.option("maxFilesPerTrigger", (folder / _PACE_FILE).read_text())
-    return reader.schema(rows.schema).parquet(str(folder))
+    if new_count or not segments:
+        write_once(segment := folder / f"segment-{len(segments):09d}", write_segment)
+        copied = _read_record(segment)
+    reader = spark.readStream.option("maxFilesPerTrigger", copied.files_per_trigger)
+    return reader.schema(rows.schema).parquet(f"{folder}/{_SEGMENTS}")
 
 
-def settings_for(row_count: int, cores: int) -> StreamSettings:
-    """Return the default settings, with the state store sized for a replay of so many rows.
+def _read_record(segment: SharedPath) -> _Copied:
+    return _Copied(**json.loads((segment / _RECORD).read_text()))
 
-    Key groups grow in number with the rows, so each holds a few thousand keys at most, and not
-    with the cores, so a job can resume on another cluster. A long replay gets none, because each
-    of its triggers touches only a small share of the keys.
+
+def _as_number(rows: DataFrame, column: str) -> Column:
+    return F.unix_micros(column) if dict(rows.dtypes)[column] == "timestamp" else F.col(column)
+
+
+def _not_yet_copied(
+    rows: DataFrame, order_by: Sequence[str], folder: SharedPath, copied: _Copied
+) -> tuple[DataFrame, int, _Copied]:
+    """Return the rows that the copy lacks, their number, and the record to keep once it has them.
+
+    One scan of the order's columns tells whether the table has only grown at its end. Only if it
+    has changed elsewhere are its earlier rows compared with the copy.
     """
-    if row_count > _MAX_TRIGGERS_WITH_KEY_GROUPS * ROWS_PER_TRIGGER:
-        return StreamSettings()
-    return StreamSettings(
-        state_partitions=max(cores, row_count // _ROWS_PER_STATE_PARTITION),
-        key_groups=max(_MIN_KEY_GROUPS, row_count // _ROWS_PER_KEY_GROUP),
-    )
+    arrival, last = _as_number(rows, order_by[0]), F.lit(copied.last_arrival)
+    is_earlier = (arrival <= last).eqNullSafe(True)
+    count, checksum, last_arrival, earlier_count, earlier_checksum = rows.agg(
+        F.count("*"),
+        F.sum(F.hash(*order_by)),
+        F.greatest(F.max(arrival), last),
+        F.count_if(is_earlier),
+        F.sum(F.when(is_earlier, F.hash(*order_by))),
+    ).first()
+    now = copied._replace(rows=count, checksum=checksum, last_arrival=last_arrival)
+    if not earlier_count or (earlier_count, earlier_checksum) == (copied.rows, copied.checksum):
+        return rows.where(~is_earlier), count - earlier_count, now
+
+    copy = rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/{_SEGMENTS}")
+    missed = rows.where(is_earlier).subtract(copy)
+    missed_count, out_of_order = missed.agg(F.count("*"), F.count_if(arrival < last)).first()
+    if out_of_order:
+        raise ValueError(
+            f"{out_of_order} new rows have a lower {order_by[0]} than rows already replayed from"
+            f" {folder}; start anew in another folder"
+        )
+    return rows.where(~is_earlier).union(missed), count - earlier_count + missed_count, now
 
 
 def _partition_index(file: str) -> int:

@@ -1,19 +1,23 @@
 """The input tables: `<data_dir>/<name>.parquet`, each a file or a folder of files."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Timestamps are stored as UTC without a zone. Declaring them `timestamp` reads them as the
 # instants they are, whatever the session's time zone.
+_MESSAGE = (
+    "topic string, partition_no int, msg_offset bigint, appended_at timestamp,"
+    " msg_key string, msg_value string"
+)
 SCHEMAS = {
     "pings": (
         "ping_id bigint, batch_id bigint, received_at timestamp,"
         " id string, mac string, mmac string, event_ms bigint"
     ),
-    "ping_messages": (
-        "topic string, partition_no int, msg_offset bigint, appended_at timestamp,"
-        " msg_key string, msg_value string"
-    ),
+    "ping_messages": _MESSAGE,
+    "legacy_messages": _MESSAGE,
     "offset_store": "store_key string, store_value string",
     "offset_commits": (
         "commit_id bigint, committed_at timestamp, topic string, partition_no int,"
@@ -49,11 +53,12 @@ def read_pings(spark: SparkSession, data_dir: str) -> DataFrame:
     return usable(read_table(spark, data_dir, "pings"))
 
 
-def read_messages_to_parse(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read the message log, dealt out to all cores if its scan would leave most of them idle.
+def read_messages_to_parse(spark: SparkSession, data_dir: str, *other_logs: str) -> DataFrame:
+    """Read `ping_messages` and any `other_logs`, dealt out if the scan would leave cores idle.
 
     Parsing a message costs far more than moving it. A large log has splits enough and stays put.
     """
-    messages = read_table(spark, data_dir, "ping_messages")
+    logs = (read_table(spark, data_dir, name) for name in ("ping_messages", *other_logs))
+    messages = reduce(DataFrame.unionByName, logs)
     cores = spark.sparkContext.defaultParallelism
     return messages.repartition(cores) if 2 * messages.rdd.getNumPartitions() < cores else messages

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
-from tarry.functions.gaps import list_dwell, usable_times
+from tarry.functions.gaps import list_dwell, list_visits, usable_times
 from tarry.functions.store_text import dwell_key
 from tarry.settings import KEY, StreamSettings
 from tarry.streaming.combine import pack_pings
@@ -18,8 +18,13 @@ from tarry.streaming.folding import unfold
 from tarry.streaming.key_state import SAVED_BATCH
 from tarry.streaming.state_step import STATE_SCHEMA, UPDATE_SCHEMA, StateStep
 
-TOTALS_COLUMNS = [*KEY, "stay_ms", "max_event_ms", "accepted_pings", "expired_pings", "restored"]
-_A_GROUP_PER_KEY = 2**62
+_PING_COUNTS = ["accepted_pings", "expired_pings"]
+TOTALS_COLUMNS = [*KEY, "stay_ms", "max_event_ms", *_PING_COUNTS, "restored", "visits"]
+# What a job can start from. Where the counts are null, they start from what `times` shows.
+SAVED_STATE_SCHEMA = (
+    "id string, mac string, times array<bigint>, stay_ms bigint,"
+    " visits bigint, accepted_pings bigint, expired_pings bigint"
+)
 _NOTE_GROUPS_PER_CORE = 4
 
 
@@ -32,7 +37,11 @@ def _saved_as_pings(states: DataFrame, gap_ms: int) -> DataFrame:
             F.array_repeat(F.lit(SAVED_BATCH), length), "times", F.array_repeat(F.lit(0), length)
         ).alias("pings"),
         # In a list, since pandas would round a column of 64-bit integers that has nulls.
-        F.array(F.col("stay_ms") - list_dwell("times", gap_ms)).alias("carried_ms"),
+        F.array(
+            F.col("stay_ms") - list_dwell("times", gap_ms),
+            F.zeroifnull(F.col("visits") - list_visits("times", gap_ms)),
+            *map(F.zeroifnull, _PING_COUNTS),
+        ).alias("carried"),
     )
 
 
@@ -48,6 +57,7 @@ def track_dwell(
     `expired_of` and `changes_of`, or sum their `added_ms`, `added_visits` and `is_new`.
 
     Args:
+        settings: With their state layout filled in.
         saved_states: A stream of saved states that all arrive in the first trigger.
         with_changes: Also report what each batch added to a key.
     """
@@ -68,7 +78,7 @@ def track_packed(
     if saved_states is not None:
         saved = _saved_as_pings(saved_states, settings.gap_ms)
         packed = packed.unionByName(saved, allowMissingColumns=True)
-    group = F.pmod(F.xxhash64(dwell_key()), settings.key_groups or _A_GROUP_PER_KEY)
+    group = F.pmod(F.xxhash64(dwell_key()), settings.key_groups)
     if "note" in packed.columns:
         lanes = _NOTE_GROUPS_PER_CORE * packed.sparkSession.sparkContext.defaultParallelism
         note_group = -1 - F.pmod(F.hash("note"), lanes)
@@ -148,4 +158,6 @@ def as_saved_states(entries: DataFrame, gap_ms: int) -> DataFrame:
         F.flatten(F.zip_with("starts", "ends", times_along)).alias("times"),
         "stay_ms",
         F.col("max_event_ms").alias("max_ms"),
+        "visits",
+        *_PING_COUNTS,
     )

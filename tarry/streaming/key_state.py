@@ -28,6 +28,7 @@ STATE_FIELDS = {
     "accepted_pings": "bigint",
     "expired_pings": "bigint",
     "restored": "boolean",
+    "heard_ms": "bigint",
 }
 
 
@@ -36,7 +37,8 @@ class KeyState:
     """The `STATE_FIELDS` of one key. A time of 0 stands for none.
 
     `batch_id` is the key's latest batch and `mark_ms` its greatest time before that batch, kept
-    so that a batch is judged the same way if it is split over two triggers.
+    so that a batch is judged the same way if it is split over two triggers. `heard_ms` is the
+    wall-clock time of its last ping, noted only where idle keys are to be forgotten.
     """
 
     starts: list[int] = field(default_factory=list)
@@ -49,6 +51,7 @@ class KeyState:
     accepted_pings: int = 0
     expired_pings: int = 0
     restored: bool = False
+    heard_ms: int = 0
 
     def cover(self, start: int, end: int, gap_ms: int) -> int:
         """Merge a span of presence with the visits within a gap of it; return the rise in dwell."""
@@ -156,20 +159,20 @@ def _merge_runs(
 ) -> tuple[np.ndarray, np.ndarray]:
     """Add pings to their keys' visits; return the dwell that each adds in order and late.
 
-    A run has no long gap and goes on into another batch only in order. All its late pings thus
-    lie in its first batch, so what they add can be put down to its first ping.
+    A run has no long gap, is late or in order throughout, and goes on into another batch only
+    from the newest time. What it fills in below that time can thus be put down to its first ping.
     """
     step, lead = pings.time - _previous(pings.time), pings.time - pings.newest
     in_order_ms = np.where((pings.newest > 0) & (lead > 0) & (lead <= gap_ms), lead, 0)
     follows_newest = (step == lead) & (lead >= 0)
-    firsts, lasts = _bounds(
-        _opens_group(pings.key) | (step > gap_ms) | (_opens_group(pings.batch) & ~follows_newest)
-    )
+    is_late = pings.time < pings.mark
+    breaks = (step > gap_ms) | (_opens_group(pings.batch) & ~follows_newest)
+    firsts, lasts = _bounds(_opens_group(pings.key, is_late) | breaks)
     runs = np.array((pings.key[firsts], pings.time[firsts], pings.time[lasts])).T.tolist()
     rises = np.array([states[key].cover(start, end, gap_ms) for key, start, end in runs], np.int64)
-    late_ms = np.zeros_like(in_order_ms)
-    late_ms[firsts] = rises - np.add.reduceat(in_order_ms, firsts)
-    return in_order_ms, late_ms
+    filled_ms = np.zeros_like(in_order_ms)
+    filled_ms[firsts] = rises - np.add.reduceat(in_order_ms, firsts)
+    return in_order_ms + filled_ms * ~is_late, filled_ms * is_late
 
 
 def _move_on(

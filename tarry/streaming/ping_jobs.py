@@ -7,9 +7,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tarry.operators.totals_store import as_entries
 from tarry.settings import KEY, StreamSettings
-from tarry.sinks.key_value import Connect, publish
-from tarry.sinks.table_store import TableStore, Write, append, upsert
+from tarry.sinks.key_value import Publish
+from tarry.sinks.table_store import TableStore
+from tarry.sinks.writes import Write, append, upsert
 from tarry.streaming.dwell import (
     as_saved_states,
     changes_of,
@@ -25,6 +27,7 @@ from tarry.streaming.runner import (
     recorded_rule,
     start_job,
     upsert_into,
+    with_state_layout,
 )
 
 # Spark refuses an aggregate after custom state in case a watermark drops rows between the two.
@@ -32,19 +35,35 @@ from tarry.streaming.runner import (
 _SUM_AFTER_STATE = {"spark.sql.streaming.statefulOperator.checkCorrectness.enabled": "false"}
 
 
+def _updates(
+    pings: DataFrame,
+    store: TableStore,
+    settings: StreamSettings,
+    saved_states: DataFrame | None = None,
+    with_changes: bool = False,
+) -> DataFrame:
+    return track_dwell(pings, with_state_layout(settings, store), saved_states, with_changes)
+
+
 def start_totals(
     pings: DataFrame,
     store: TableStore,
     settings: StreamSettings,
     saved_states: DataFrame | None = None,
+    publish: Publish | None = None,
 ) -> StreamingQuery:
-    """Keep the tables `totals`, by key, and `expired`, optionally going on from saved state."""
+    """Keep the tables `totals`, by key, and `expired`, optionally going on from saved state.
+
+    With `publish`, the totals that change also go to a key-value store.
+    """
 
     def writes(updates: DataFrame, _trigger_no: int) -> dict[str, Write]:
+        if publish is not None:
+            publish(entries_of(updates))
         return {"totals": upsert(totals_of(updates), KEY), "expired": append(expired_of(updates))}
 
     saved = delivered_once(saved_states, store)
-    return start_job(track_dwell(pings, settings, saved), store, writes, settings)
+    return start_job(_updates(pings, store, settings, saved), store, writes, settings)
 
 
 def export_state(store: TableStore) -> DataFrame:
@@ -55,23 +74,36 @@ def export_state(store: TableStore) -> DataFrame:
     return as_saved_states(read_state(store), recorded_rule(store)["gap_ms"])
 
 
+def current_entries(store: TableStore) -> DataFrame:
+    """Return every total of a job, idle keys included, as text keys and values."""
+    return as_entries(store.read("totals")) if "totals" in store.tables() else store.read("entries")
+
+
+def republish(store: TableStore, publish: Publish) -> None:
+    """Refill a key-value store from a job's own totals, without reading a ping.
+
+    Stop the job meanwhile, or a total that it publishes could be overwritten by an older one.
+    """
+    publish(current_entries(store))
+
+
 def start_store_sync(
     pings: DataFrame,
     store: TableStore,
     settings: StreamSettings,
-    connect: Connect | None = None,
+    publish: Publish | None = None,
 ) -> StreamingQuery:
-    """Keep the table `entries` of text keys and totals, and with `connect` a key-value store.
+    """Keep the table `entries` of text keys and totals, and with `publish` a key-value store.
 
     Pairs that share a text key are summed. Entries that the job writes have `written` set.
     """
 
     def writes(entries: DataFrame, _trigger_no: int) -> dict[str, Write]:
-        if connect is not None:
-            publish(entries, connect)
+        if publish is not None:
+            publish(entries)
         return {"entries": upsert(entries, ["store_key"])}
 
-    entries = entries_of(track_dwell(pings, settings)).withColumn("written", F.lit(True))
+    entries = entries_of(_updates(pings, store, settings)).withColumn("written", F.lit(True))
     return start_job(entries, store, writes, settings)
 
 
@@ -80,7 +112,7 @@ def start_page_totals(
 ) -> StreamingQuery:
     """Keep the table `pages` of visitors, visits and dwell, by adding up each key's changes."""
     pages = (
-        track_dwell(pings, settings)
+        _updates(pings, store, settings)
         .groupBy("id")
         .agg(
             F.count_if("is_new").alias("visitors"),
@@ -95,11 +127,24 @@ def start_page_totals(
 def start_change_feed(
     pings: DataFrame, store: TableStore, settings: StreamSettings
 ) -> StreamingQuery:
-    """Append to the table `changes` every batch that raises a key's dwell."""
-    changes = changes_of(track_dwell(pings, settings, with_changes=True))
+    """Append to the table `changes` every batch that raises a key's dwell; see `read_changes`."""
+    changes = changes_of(_updates(pings, store, settings, with_changes=True))
     return start_job(changes, store, append_to("changes"), settings)
 
 
+def read_changes(store: TableStore) -> DataFrame:
+    """Read a change feed with one row per key and batch, also if a trigger ended inside one."""
+    return (
+        store.read("changes")
+        .groupBy(*KEY, "batch_id")
+        .agg(
+            F.sum("in_order_ms").alias("in_order_ms"),
+            F.sum("compensation_ms").alias("compensation_ms"),
+            F.max("stay_ms").alias("stay_ms"),
+        )
+    )
+
+
 def start_long_stay_alerts(
     pings: DataFrame, store: TableStore, settings: StreamSettings, threshold_ms: int
 ) -> StreamingQuery:
@@ -109,7 +154,7 @@ def start_long_stay_alerts(
     """
     stay_before = F.col("stay_ms") - F.col("in_order_ms") - F.col("compensation_ms")
     alerts = (
-        changes_of(track_dwell(pings, settings, with_changes=True))
+        changes_of(_updates(pings, store, settings, with_changes=True))
         .where((stay_before < threshold_ms) & (F.col("stay_ms") >= threshold_ms))
         .select(*KEY, "batch_id", "stay_ms")
     )

@@ -1,16 +1,22 @@
 """A table of what each trigger of a job read, how long it took and how much state it left."""
 
+import time
+
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.listener import StreamingQueryProgress
 
 from tarry.settings import PARTITION
-from tarry.sinks.table_store import TableStore, upsert
+from tarry.sinks.table_store import TableStore
+from tarry.sinks.writes import upsert
 
 _OBSERVATION = "dwell_keys"
-_FIGURES = ["duration_ms", "updated_keys", "new_keys", "state_entries", "state_bytes"]
+_FIGURES = ["duration_ms", "updated_keys", "new_keys", "total_keys", "state_bytes"]
+# Spark remembers a query's last 100 triggers. None is so quick that half of them fit in one poll.
+_POLL_SECONDS = 0.5
+_MAX_UNSAVED_TRIGGERS = 40
 
 
 def with_key_counts(updates: DataFrame) -> DataFrame:
@@ -25,41 +31,58 @@ def _as_row(progress: StreamingQueryProgress) -> dict[str, int]:
         "trigger_no": progress.batchId,
         "duration_ms": progress.batchDuration,
         **progress.observedMetrics[_OBSERVATION].asDict(),
-        "state_entries": state.numRowsTotal,
         "state_bytes": state.memoryUsedBytes + state.customMetrics["rocksdbSstFileSize"],
     }
 
 
+def _save_from(first: int, query: StreamingQuery, monitor: TableStore) -> int:
+    """Save the finished triggers from number `first` on; return the number of the next."""
+    ran = [p for p in query.recentProgress if "addBatch" in p.durationMs and p.batchId >= first]
+    if ran:
+        table = monitor.spark.createDataFrame(pa.Table.from_pylist(list(map(_as_row, ran))))
+        monitor.commit({"progress": upsert(table.coalesce(1), ["trigger_no"])})
+        if ran[0].batchId > first:
+            raise RuntimeError(f"the figures of triggers {first} to {ran[0].batchId - 1} are lost")
+    return first + len(ran)
+
+
 def record_progress(query: StreamingQuery, monitor: TableStore, every_seconds: float = 30) -> None:
     """Wait for the main job's `query` to end, saving its triggers to the table `progress`.
 
-    `monitor` is a store of its own, since the job's has the job as its only writer. Spark
-    remembers a query's last 100 triggers, so `every_seconds` must be shorter than those take.
+    `monitor` is a store of its own, since the job's has the job as its only writer. Figures are
+    saved `every_seconds`, and sooner if many triggers pass. If Spark has forgotten any all the
+    same, that is an error and stops the job.
     """
-    recorded, ended = -1, False
-    while not ended:
-        try:
-            ended = query.awaitTermination(every_seconds)
-        finally:
-            ran = [p for p in query.recentProgress if "addBatch" in p.durationMs]
-            rows = [_as_row(progress) for progress in ran if progress.batchId > recorded]
-            if rows:
-                table = monitor.spark.createDataFrame(pa.Table.from_pylist(rows))
-                monitor.commit({"progress": upsert(table.coalesce(1), ["trigger_no"])})
-                recorded = rows[-1]["trigger_no"]
+    unsaved, saved_at, ended = None, time.monotonic(), False
+    try:
+        while not ended:
+            try:
+                ended = query.awaitTermination(_POLL_SECONDS)
+            finally:
+                if (last := query.lastProgress) is not None:
+                    unsaved = query.recentProgress[0].batchId if unsaved is None else unsaved
+                    is_time = time.monotonic() - saved_at >= every_seconds or not query.isActive
+                    if is_time or last.batchId - unsaved >= _MAX_UNSAVED_TRIGGERS:
+                        unsaved, saved_at = _save_from(unsaved, query, monitor), time.monotonic()
+    finally:
+        query.stop()
 
 
 def progress_report(progress: DataFrame, ranges: DataFrame) -> DataFrame:
     """Give one row per trigger and partition: the offsets read, beside the trigger's figures.
 
-    A trigger `keeps_up` if it took no longer than the log took to receive its messages. A state
-    entry is a key, or a group of keys if the job has key groups.
+    A trigger `keeps_up` if it took no longer than the log took to receive its messages.
+    `total_keys` counts the keys that have entered the state so far.
     """
     triggers = ranges.groupBy("trigger_no").agg(
         F.sum("messages").alias("trigger_messages"),
         (F.max("until_ms") - F.min("from_ms")).alias("log_span_ms"),
     )
 
+    # Triggers follow the clock, so they are few enough to be ordered in one place.
+    so_far = Window.orderBy("trigger_no")
+    progress = progress.withColumn("total_keys", F.sum("new_keys").over(so_far))
+
     def per_second(duration: str) -> Column:
         return F.try_divide(F.col("trigger_messages") * 1_000, duration)
 

@@ -1,17 +1,22 @@
 """Starting streaming jobs that write to a table store, and waiting for them."""
 
+import dataclasses
 import json
 import logging
 import time
 from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
+from tarry.functions.clock import DAY_MS
 from tarry.session import overridden
-from tarry.settings import KEY, StreamSettings
-from tarry.sinks.table_store import TableStore, Write, append, upsert
+from tarry.settings import StreamSettings
+from tarry.sinks.table_store import TableStore
+from tarry.sinks.writes import Write, append, upsert
+from tarry.streaming.dwell import SAVED_STATE_SCHEMA
 from tarry.workspace import SharedPath, write_once
 
 logger = logging.getLogger(__name__)
@@ -32,8 +37,11 @@ _PLAIN_RENAMES = {
         "FileSystemBasedCheckpointFileManager"
     ),
 }
-_RULE_SETTINGS = ("gap_ms", "retention_ms", "batch_ms", "key_groups")
-_SAVED_STATE = "id string, mac string, times array<bigint>, stay_ms bigint"
+_RULE_SETTINGS = ("gap_ms", "retention_ms", "batch_ms", "state_partitions", "key_groups")
+_ROWS_PER_STATE_PARTITION = 25_000_000
+# At some thirty pings a key, a group then holds about a hundred keys.
+_ROWS_PER_KEY_GROUP = 4_096
+_MIN_GROUPS_PER_PARTITION = 16
 _ROWS_PER_FILE = 100_000
 _POLL_SECONDS = 0.05
 _IDLE_MESSAGES = ("Waiting for next trigger", "Waiting for data to arrive")
@@ -44,9 +52,25 @@ def checkpoint_of(store: TableStore) -> SharedPath:
     return store.path / "checkpoint"
 
 
-def _state_partitions(spark: SparkSession, settings: StreamSettings) -> str:
-    configured = settings.state_partitions or spark.conf.get("spark.sql.shuffle.partitions", None)
-    return str(configured or spark.sparkContext.defaultParallelism)
+def _stream_id(store: TableStore) -> str:
+    return json.loads((checkpoint_of(store) / "metadata").read_text())["id"]
+
+
+def with_state_layout(settings: StreamSettings, store: TableStore) -> StreamSettings:
+    """Fill in the state partitions and key groups that `settings` leave open.
+
+    A new job gets both in proportion to the rows it expects, and a partition per core at least.
+    A job that has run keeps its own, whatever its input and its cluster have become since.
+    """
+    partitions, groups = settings.state_partitions, settings.key_groups
+    if (store.path / "rule").exists():
+        rule = recorded_rule(store)
+        partitions, groups = partitions or rule["state_partitions"], groups or rule["key_groups"]
+    cores, rows = store.spark.sparkContext.defaultParallelism, settings.expected_rows
+    rows = cores * _ROWS_PER_STATE_PARTITION if rows is None else rows
+    partitions = partitions or max(cores, rows // _ROWS_PER_STATE_PARTITION)
+    groups = groups or max(partitions * _MIN_GROUPS_PER_PARTITION, rows // _ROWS_PER_KEY_GROUP)
+    return dataclasses.replace(settings, state_partitions=partitions, key_groups=groups)
 
 
 def recorded_rule(store: TableStore) -> dict[str, int | None]:
@@ -71,29 +95,33 @@ def start_job(
     output_mode: str = "append",
     conf: Mapping[str, str] | None = None,
     outlives_checkpoint: bool = False,
+    after_commit: Callable[[DataFrame], None] | None = None,
 ) -> StreamingQuery:
     """Start `stream`, or resume it from its checkpoint, with one commit per trigger.
 
     `writes` turns a trigger's rows and its number into the writes of that commit, by table name.
     If a write fails, so does the job, and its next start repeats the batch. A batch that is
-    already in the store rebuilds the state but changes no table.
+    already in the store rebuilds the state but changes no table. `after_commit` gets a trigger's
+    rows once they are in the store, and again if the batch is repeated.
 
     A job that has lost its checkpoint would append rows again and overwrite totals with lower
     ones, so it is refused unless it `outlives_checkpoint`.
     """
     spark = stream.sparkSession
     checkpoint = checkpoint_of(store)
-    if store.has_stream_batches() and not checkpoint.exists() and not outlives_checkpoint:
+    if store.stream_batches() and not checkpoint.exists() and not outlives_checkpoint:
         raise RuntimeError(f"{checkpoint} is gone; restore it, or start anew in another folder")
+    settings = with_state_layout(settings, store)
     _require_same_rule(store, settings)
 
     def commit(batch: DataFrame, batch_id: int) -> None:
-        stream_id = json.loads((checkpoint / "metadata").read_text())["id"]
         batch.persist()
         try:
             # State advances here, exactly once, however many tables read the batch afterwards.
-            files = batch.count() // _ROWS_PER_FILE + 1
-            store.commit(writes(batch.coalesce(files), batch_id), (stream_id, batch_id))
+            rows = batch.coalesce(batch.count() // _ROWS_PER_FILE + 1)
+            store.commit(writes(rows, batch_id), (_stream_id(store), batch_id))
+            if after_commit is not None:
+                after_commit(rows)
         finally:
             batch.unpersist()
 
@@ -102,7 +130,7 @@ def start_job(
         writer = writer.trigger(availableNow=True)
     else:
         writer = writer.trigger(processingTime=f"{settings.trigger_ms} milliseconds")
-    partitions = {"spark.sql.shuffle.partitions": _state_partitions(spark, settings)}
+    partitions = {"spark.sql.shuffle.partitions": str(settings.state_partitions)}
     renames = _PLAIN_RENAMES if checkpoint.scheme() == "file" else {}
     # A query copies the session's settings as it starts, so they need not outlive this call.
     with overridden(spark, {**_STATE_ON_DISK, **partitions, **renames, **(conf or {})}):
@@ -138,11 +166,11 @@ def delivered_once(states: DataFrame | None, store: TableStore) -> DataFrame | N
     """
     folder = store.path / "saved_state"
     if states is not None and not checkpoint_of(store).exists():
-        states = states.select(*KEY, "times", "stay_ms")
+        states = states.to(StructType.fromDDL(SAVED_STATE_SCHEMA))
         write_once(folder, lambda staging: states.write.parquet(str(staging)))
     if not folder.exists():
         return None
-    return store.spark.readStream.schema(_SAVED_STATE).parquet(str(folder))
+    return store.spark.readStream.schema(SAVED_STATE_SCHEMA).parquet(str(folder))
 
 
 def append_to(table: str) -> Writes:
@@ -155,8 +183,15 @@ def upsert_into(table: str, key: list[str]) -> Writes:
     return lambda rows, _trigger_no: {table: upsert(rows, key)}
 
 
-def stop_after_next_batch(query: StreamingQuery) -> None:
-    """Wait until a query that has just been started is through its first trigger, then stop it."""
+def run_one_trigger(
+    start: Callable[[DataFrame, TableStore, StreamSettings], StreamingQuery],
+    stream: DataFrame,
+    store: TableStore,
+    settings: StreamSettings,
+) -> None:
+    """Start a job, wait until it is through its next trigger, and stop it."""
+    # With the trigger after that a day away, the job is idle between batches when it is stopped.
+    query = start(stream, store, dataclasses.replace(settings, trigger_ms=DAY_MS))
     try:
         while query.lastProgress is None and query.status["message"] not in _IDLE_MESSAGES:
             if query.awaitTermination(_POLL_SECONDS):
@@ -166,7 +201,14 @@ def stop_after_next_batch(query: StreamingQuery) -> None:
 
 
 def read_state(store: TableStore) -> DataFrame:
-    """Read the `key` and `value` of everything in the state of a job's last stateful step."""
+    """Read the `key` and `value` of everything in the state of a job's last stateful step.
+
+    The state is that of the batch that the job's tables have last.
+    """
+    commits = checkpoint_of(store).glob("commits/[0-9]*")
+    finished = max((int(file.rpartition("/")[2]) for file in commits), default=None)
+    if finished != store.stream_batches().get(_stream_id(store)):
+        raise RuntimeError(f"the job in {store.path} broke off inside a batch; let it finish that")
     provider = "spark.sql.streaming.stateStore.providerClass"
     with overridden(store.spark, {provider: _STATE_ON_DISK[provider]}):
         return store.spark.read.format("statestore").load(str(checkpoint_of(store)))

@@ -1,7 +1,7 @@
 """The function that Spark calls with one entry of the state store and that entry's new rows.
 
-An entry is a small table of keys, one array per column. By default those are the keys that share
-one store key, so nearly always just one; with `StreamSettings.key_groups` it is a larger group.
+An entry is a small table, one array per column, of the keys that hash to one group. Keys that share
+a store key are always in the same group.
 """
 
 from collections import Counter
@@ -22,8 +22,8 @@ STATE_SCHEMA = "id array<string>, mac array<string>, " + ", ".join(
 )
 UPDATE_SCHEMA = (
     "id string, mac string, stay_ms bigint, max_event_ms bigint, accepted_pings bigint,"
-    " expired_pings bigint, restored boolean, is_new boolean, added_ms bigint,"
-    " added_visits bigint, store_ms bigint, changes array<array<bigint>>,"
+    " expired_pings bigint, restored boolean, visits bigint, is_new boolean, first_batch_id bigint,"
+    " added_ms bigint, added_visits bigint, store_ms bigint, changes array<array<bigint>>,"
     " expired array<array<bigint>>, expired_fold binary, note string"
 )
 # One wild clock can expire all of a hot key's pings, so they are spread over several rows.
@@ -37,7 +37,8 @@ class Update(NamedTuple):
 
     `store_ms` is the dwell of all keys that share this one's store key, given for one of them.
     `changes` and `expired` are small tables, each given as a list of its columns. The pings in an
-    `expired_fold` all have the row's `max_event_ms` as their mark.
+    `expired_fold` all have the row's `max_event_ms` as their mark. `first_batch_id` is the key's
+    first batch in this trigger.
     """
 
     id: str | None = None
@@ -47,7 +48,9 @@ class Update(NamedTuple):
     accepted_pings: int | None = None
     expired_pings: int | None = None
     restored: bool | None = None
+    visits: int | None = None
     is_new: bool = False
+    first_batch_id: int | None = None
     added_ms: int = 0
     added_visits: int = 0
     store_ms: int | None = None
@@ -67,16 +70,16 @@ class _Input:
     owners: list[Key] = field(default_factory=list)
     packs: list[np.ndarray] = field(default_factory=list)
     folds: list[tuple[Key, bytes]] = field(default_factory=list)
-    carried_ms: dict[Key, int] = field(default_factory=dict)
+    carried: dict[Key, list[int]] = field(default_factory=dict)
 
     def add(self, rows: pd.DataFrame) -> None:
         owners = list(zip(rows["id"].values, rows["mac"].values, strict=True))
         self.owners += owners
         self.packs += [pack.reshape(3, -1) for pack in rows["pings"].values]
         self.folds += [row for row in zip(owners, rows["fold"].values, strict=True) if row[1]]
-        if "carried_ms" in rows:
-            carried = zip(owners, rows["carried_ms"].values, strict=True)
-            self.carried_ms.update((key, int(ms[0])) for key, ms in carried if ms is not None)
+        if "carried" in rows:
+            carried = zip(owners, rows["carried"].values, strict=True)
+            self.carried.update((key, rest.tolist()) for key, rest in carried if rest is not None)
 
     def newest_times(self, keys: set[Key]) -> dict[Key, int]:
         """Return the greatest time that each of `keys` brings. It is never inside a fold."""
@@ -119,7 +122,7 @@ class StateStep:
     """Takes rows of `id`, `mac`, packed `pings` and their `fold` into the state; yields updates.
 
     A pack lists its pings' batches, then their times, then their copies. A row that restores
-    saved state has a `carried_ms` of one entry: the dwell that its pings don't account for.
+    saved state has `carried`: the dwell, visits, accepted and expired pings that its pack lacks.
     Rows in a negative group have only a `note`, which is passed on.
     """
 
@@ -131,37 +134,54 @@ class StateStep:
     def __call__(
         self, group: tuple[int], chunks: Iterator[pd.DataFrame], entry: GroupState
     ) -> Iterator[pd.DataFrame]:
-        if entry.hasTimedOut:
-            entry.remove()
-        elif group[0] < 0:
+        if group[0] < 0:
             for chunk in chunks:
                 yield _as_frame([Update(note=note) for note in chunk["note"].values])
+        elif entry.hasTimedOut:
+            self._keep(entry, _load(entry), heard=[])
         else:
             states, new = _load(entry), _Input()
             for chunk in chunks:
                 new.add(chunk)
             updates = list(self._update(states, new))
-            _save(entry, states)
-            if self.idle_ttl_ms is not None:
-                entry.setTimeoutDuration(self.idle_ttl_ms)
+            self._keep(entry, states, heard=new.owners)
             yield _as_frame(updates)
 
+    def _keep(self, entry: GroupState, states: dict[Key, KeyState], heard: list[Key]) -> None:
+        """Save the states, but for those that have been idle for too long."""
+        if self.idle_ttl_ms is None:
+            _save(entry, states)
+            return
+        now = entry.getCurrentProcessingTimeMs()
+        for key in heard:
+            states[key].heard_ms = now
+        horizon = now - self.idle_ttl_ms
+        if active := {key: state for key, state in states.items() if state.heard_ms > horizon}:
+            _save(entry, active)
+            entry.setTimeoutDuration(min(state.heard_ms for state in active.values()) - horizon)
+        else:
+            entry.remove()
+
     def _update(self, states: dict[Key, KeyState], new: _Input) -> Iterator[Update]:
         before = {key: (state.stay_ms, state.visits) for key, state in states.items()}
         if new.folds:
             yield from self._settle_folds(states, new)
         keys, pings = new.keys_and_pings()
         touched = [states.setdefault(key, KeyState()) for key in keys]
-        for key, carried_ms in new.carried_ms.items():
-            states[key].stay_ms += carried_ms
-            states[key].restored = True
+        for key, (stay_ms, visits, accepted, expired) in new.carried.items():
+            state = states[key]
+            state.stay_ms, state.visits, state.restored = stay_ms, visits, True
+            state.accepted_pings += accepted
+            state.expired_pings += expired
+        first_batches = np.full(len(keys), np.iinfo(np.int64).max)
+        np.minimum.at(first_batches, pings[0], pings[1])
         tables = absorb(touched, pings, self.gap_ms, self.retention_ms)
 
         store_ms = Counter()
         for key, state in states.items():
             store_ms["-".join(key)] += state.stay_ms
-        per_key = (_split_by_key(table, len(keys)) for table in tables)
-        for key, state, changes, expired in zip(keys, touched, *per_key, strict=True):
+        per_key = first_batches.tolist(), *(_split_by_key(table, len(keys)) for table in tables)
+        for key, state, first_batch, changes, expired in zip(keys, touched, *per_key, strict=True):
             stay_before, visits_before = before.get(key, (0, 0))
             yield Update(
                 *key,
@@ -170,7 +190,9 @@ class StateStep:
                 accepted_pings=state.accepted_pings,
                 expired_pings=state.expired_pings,
                 restored=state.restored,
+                visits=state.visits,
                 is_new=key not in before,
+                first_batch_id=first_batch,
                 added_ms=state.stay_ms - stay_before,
                 added_visits=state.visits - visits_before,
                 store_ms=store_ms.pop("-".join(key), None),

@@ -11,10 +11,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tarry.functions.clock import MINUTE_MS, SECOND_MS, delay_ms, floor_to
 from tarry.settings import KEY, StreamSettings
-from tarry.sinks.table_store import TableStore, append, replace
+from tarry.sinks.table_store import TableStore
+from tarry.sinks.writes import replace
 from tarry.streaming.combine import least_locally, pack_locally
 from tarry.streaming.runner import append_to, read_state, start_job, upsert_into
-from tarry.workspace import materialize
 
 # How far a gateway's clock may run ahead of the moment of receipt.
 MAX_AHEAD_MS = 300_000
@@ -63,18 +63,19 @@ def start_page_traffic(
         .select(*KEY, F.explode(kinds).alias("is_ping", "times"))
         .select(*KEY, "is_ping", F.explode("times").alias("event_ms"))
     )
-    window = F.window(
-        "event_time", f"{reach_ms + slide_ms} milliseconds", f"{slide_ms} milliseconds"
-    )
-    window_start = F.unix_millis("window.start")
+    facts = _watermarked(facts, settings, extra_ms=reach_ms + slide_ms)
+    last = floor_to(time, slide_ms)
+    counted_in = F.sequence(last - F.when(is_ping, reach_ms).otherwise(0), last, F.lit(slide_ms))
+    # The margin covers a window's whole length, so its start can carry the watermark on.
+    window = F.timestamp_millis("start").alias("window", metadata=facts.schema[-1].metadata)
     traffic = (
-        _watermarked(facts, settings, extra_ms=reach_ms + slide_ms)
-        .dropDuplicates([*KEY, "is_ping", "event_time"])
-        .withColumn("window", window)
-        .where(is_ping | (window_start == time))
+        facts.dropDuplicates([*KEY, "is_ping", "event_time"])
+        .select("id", "is_ping", F.explode(counted_in).alias("start"))
+        .select("id", "is_ping", window)
         .groupBy("id", "window")
         .agg(F.count_if(~is_ping).alias("visitors"), F.count_if(is_ping).alias("distinct_pings"))
-        .select("id", window_start.alias("window_start_ms"), "visitors", "distinct_pings")
+        .withColumn("window", F.unix_millis("window"))
+        .withColumnRenamed("window", "window_start_ms")
     )
     writes = upsert_into("traffic", ["id", "window_start_ms"])
     return start_job(traffic, store, writes, settings, "update", _UNCOUNTED_STATE)
@@ -89,15 +90,8 @@ def _as_visits(sessions: DataFrame, gap_ms: int) -> DataFrame:
     )
 
 
-def visits_are_closed(store: TableStore) -> bool:
-    """Whether `close_open_visits` has ended the visits job of `store`."""
-    return "closed_at_end" in store.tables()
-
-
 def start_visits(pings: DataFrame, store: TableStore, settings: StreamSettings) -> StreamingQuery:
     """Append each visit to the table `visits` once no admitted ping can change it any more."""
-    if visits_are_closed(store):
-        raise RuntimeError(f"the visits in {store.path} were closed when their input ended")
     sessions = (
         _watermarked(_admitted(pings, settings), settings)
         .groupBy(*KEY, F.session_window("event_time", f"{settings.gap_ms} milliseconds"))
@@ -107,11 +101,11 @@ def start_visits(pings: DataFrame, store: TableStore, settings: StreamSettings)
     return start_job(visits, store, append_to("visits"), settings)
 
 
-def close_open_visits(store: TableStore, settings: StreamSettings) -> None:
-    """End a stopped visits job for good, appending the visits that are still in its state.
+def flush_open_visits(store: TableStore, settings: StreamSettings) -> DataFrame:
+    """Replace the table `open_visits` by the visits still in a stopped job's state, and return it.
 
-    They are also listed in `closed_at_end`, since the end of the input may have cut them short.
+    Together with `visits` that is every visit so far, once. They are kept apart because the end
+    of the input may have cut them short: if more arrives, the job goes on and completes them.
     """
-    if not visits_are_closed(store):
-        remaining = materialize(_as_visits(read_state(store).select("value.*"), settings.gap_ms))
-        store.commit({"visits": append(remaining), "closed_at_end": replace(remaining)})
+    remaining = _as_visits(read_state(store).select("value.*"), settings.gap_ms)
+    return store.save("open_visits", replace(remaining))

@@ -27,6 +27,10 @@ class SharedPath:
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
+    def size(self) -> int:
+        """Return the bytes of all files below this path."""
+        return self._fs.getContentSummary(self._path).getLength()
+
     def glob(self, pattern: str) -> list[str]:
         """Return the sorted paths below this one that match `pattern`."""
         found = self._fs.globStatus((self / pattern)._path) or []

@@ -11,6 +11,11 @@ from tests.doubles import Feed
 from tests.odd_tables import odd_rows, write_tables
 
 
+def pytest_configure() -> None:
+    if "TEST_DATA_DIR" not in os.environ:
+        raise pytest.UsageError("set TEST_DATA_DIR to the folder of sf0.001, sf0.01 and sf0.1")
+
+
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
     """A local session, in a zone far from UTC because no result may depend on it."""

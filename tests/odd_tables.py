@@ -197,6 +197,16 @@ def odd_messages(seed: int = 0) -> list[tuple]:
     return rng.sample(rows, len(rows))
 
 
+def _odd_legacy_messages() -> list[tuple]:
+    """Free-form times a minute apart, in a log whose second partition opens on its second day."""
+    times = ["Tue Mar 18 16:00:00 EST 2025", "3/18/25 9:01 PM", "18 march 2025 21:02 (a)", "now"]
+    values = [json.dumps({"id": "old", "mac": "c", "time": time}) for time in times]
+    return [
+        ("legacy-pings", n // 3, n, moment(LOG_START_MS + 2 * n * HOUR_MS), None, value)
+        for n, value in enumerate(values)
+    ] * 2
+
+
 def _odd_commits(rng: random.Random) -> list[tuple]:
     starts = {
         ("page-pings", 0): 9,
@@ -235,6 +245,7 @@ def odd_rows(seed: int = 0) -> dict[str, list[tuple]]:
     return {
         "pings": pings,
         "ping_messages": odd_messages(seed),
+        "legacy_messages": _odd_legacy_messages(),
         "offset_store": [
             ("page-pings-0", "60"),
             ("page-pings-1", " 65600"),

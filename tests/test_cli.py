@@ -7,6 +7,7 @@ from pathlib import Path
 import pytest
 
 from tarry import cli
+from tarry.operators.totals_store import as_entries
 from tarry.plans import dwell_sql, streams_sql
 from tarry.plans.catalog import all_jobs
 from tests.compare import assert_matches_sql, rows_of, run_sql
@@ -40,7 +41,7 @@ def test_every_job_is_documented():
     assert re.findall(r"(?m)^\*\*`(\w+)`", guide) == list(all_jobs())
 
 
-def test_dwell_then_show_and_export(spark, odd_dir, store, consume, tmp_path, capsys):
+def test_dwell_then_read_and_export(spark, odd_dir, store, consume, tmp_path, capsys, monkeypatch):
     consume("dwell", "--state-partitions", "2")
     totals = store.read("totals").select("id", "mac", "stay_ms", "max_event_ms")
     assert_matches_sql(totals, streams_sql.DWELL_STREAM_JOB, odd_dir)
@@ -48,8 +49,20 @@ def test_dwell_then_show_and_export(spark, odd_dir, store, consume, tmp_path, ca
 
     cli.main(["show", str(store.path), "totals", "--where", "id = 'a-b'"], spark)
     assert capsys.readouterr().out.count("|a-b") == 1
-    cli.main(["export-state", str(store.path), str(tmp_path / "state")], spark)
-    assert rows_of(spark.read.parquet(str(tmp_path / "state")).drop("times")) == rows_of(totals)
+    state, positions = str(tmp_path / "state"), str(tmp_path / "offsets")
+    cli.main(["export-state", str(store.path), state, positions], spark)
+    exported = spark.read.parquet(state).select("id", "mac", "stay_ms", "max_ms")
+    assert rows_of(exported) == rows_of(totals)
+    assert rows_of(spark.read.parquet(positions)) == rows_of(store.read("offsets"))
+
+    client = FolderKeyValueStore(tmp_path / "flushed")
+    redis = ["--totals-redis", "redis://example.invalid/5"]
+    monkeypatch.setattr(cli, "redis_connector", lambda _url: client.connect)
+    cli.main(["republish", str(store.path), *redis], spark)
+    assert client.content() == dict(rows_of(as_entries(totals)))
+    for source in (redis, ["--output", str(store.path)]):
+        cli.main(["lookup", "a-b-c", *source], spark)
+        assert f"|true |{client.content()['a-b-c']}" in capsys.readouterr().out
 
     with pytest.raises(ValueError, match="was started with"):
         consume("dwell", "--gap-ms", "1000")

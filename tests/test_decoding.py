@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 from tarry.functions import time_text
 from tarry.functions.clock import HOUR_MS, epoch_ms
 from tarry.operators import messages
-from tarry.plans.ingest import event_time_parse, lenient_time_parse
+from tarry.plans.catalog import all_jobs
+from tarry.plans.ingest import event_time_parse, free_form_backfill_job, lenient_time_parse
 from tests.compare import rows_of
-from tests.odd_tables import ODD_VALUES, arrow_table, moment
+from tests.odd_tables import ODD_VALUES, arrow_table, moment, write_tables
 
 HALF_PAST_NINE = epoch_ms(datetime(2025, 3, 17, 9, 30))
 JSON_TYPES = {
@@ -32,9 +33,9 @@ def log_of(spark, values):
     return spark.createDataFrame(arrow_table("ping_messages", rows))
 
 
-def as_object(text):
+def as_object(text, **options):
     try:
-        parsed = json.loads(text or "")
+        parsed = json.loads(text or "", **options)
     except ValueError:
         return None
     return parsed if isinstance(parsed, dict) else None
@@ -48,6 +49,7 @@ def mangled():
     sources.append(
         '{"id":"a:","a:":"\\u12ab","mac" : -120.50e+10, "n": [10, {"m": "\\\\"}], "b":false}'
     )
+    sources += ['{"id":1.10,"mac":"1.50,","x":[-0, 2E+3]}', '{"mac":"\\":1.0}","id": -0.50e-1 }']
     values = list(ODD_VALUES)
     for text in rng.choices(sources, k=4_000):
         for _edit in range(rng.randint(1, 2)):
@@ -100,6 +102,9 @@ def mangled():
                 "17 Mar 2025 17:30:00 +8": HALF_PAST_NINE,
                 "Mon Mar 17 09:30:00 2025": HALF_PAST_NINE,
                 "3/17/25 9:30": HALF_PAST_NINE,
+                "3/17/44": epoch_ms(datetime(2044, 3, 17)),
+                "3/17/45": epoch_ms(datetime(1945, 3, 17)),
+                "3/17/2045": epoch_ms(datetime(2045, 3, 17)),
                 "2025/02/45 09:30:00": HALF_PAST_NINE,
                 "2025-03-17T09:30:00Z": None,
                 "1742203800000": None,
@@ -141,12 +146,34 @@ def test_the_first_reason_that_applies_is_given(spark):
 def test_decoding_agrees_with_a_strict_json_parser(spark, mangled):
     decoded = messages.decode(log_of(spark, mangled)).select("msg_offset", "reason", "id")
     for offset, reason, page in rows_of(decoded):
-        record = as_object(mangled[offset])
+        record = as_object(mangled[offset], parse_float=str, parse_int=str)
         assert (reason == "bad_json") == (record is None), mangled[offset]
         if record is not None and isinstance(record.get("id"), str | None):
             assert page == record.get("id"), mangled[offset]
 
 
+@pytest.mark.parametrize("job", ["dwell_backfill_job", "dwell_stream_job"])
+def test_numbers_stay_as_they_were_written(spark, tmp_path, job):
+    pages = ["1.10", "1.1", "1e3", "-0", "1E400", '{"a":[1.50,-0,"2.50",7]}']
+    pages += ["12345678901234567890.5", "12345678901234567891.5"]
+    values = (
+        f'{{"id":{page},"mac":"c","time":"2025/03/17 09:3{minute}:00"}}'
+        for minute, page in enumerate(pages)
+    )
+    rows = [("page-pings", 0, n, moment(0), None, value) for n, value in enumerate(values)]
+    totals = all_jobs()[job](spark, write_tables(tmp_path, {"ping_messages": rows}))
+    assert rows_of(totals.select("id", "stay_ms")) == [(page, 0) for page in sorted(pages)]
+
+
+def test_the_free_form_backfill_reads_both_logs_with_any_gap_limit(spark, odd_dir):
+    current = all_jobs()["dwell_backfill_job"](spark, odd_dir, gap_ms=60_000, free_form_times=True)
+    both = free_form_backfill_job(spark, odd_dir, gap_ms=60_000)
+    last_ms = epoch_ms(datetime(2025, 3, 18, 21, 2))
+    assert rows_of(both.where("id = 'old'")) == [("old", "c", 120_000, 3, last_ms)]
+    shared = ["id", "mac", "stay_ms", "max_event_ms"]
+    assert rows_of(both.where("id != 'old'").select(shared)) == rows_of(current.select(shared))
+
+
 def test_field_drift_agrees_with_a_strict_json_parser(spark, mangled):
     fields = (field for text in mangled for field in (as_object(text) or {}).items())
     wanted = Counter((name, JSON_TYPES[type(value)]) for name, value in fields)

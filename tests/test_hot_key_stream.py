@@ -43,7 +43,8 @@ def test_totals_and_expired_pings(ping_feed, store, floods):
     for page, batches in floods.items():
         kept = sum(brute_force.accepted(batches), [])
         lost = sum(map(len, batches)) - len(kept)
-        totals.append((page, "c", brute_force.dwell(kept), max(kept), len(kept), lost, False))
+        counts = len(kept), lost, False, brute_force.visits(kept)
+        totals.append((page, "c", brute_force.dwell(kept), max(kept), *counts))
         for n, batch in enumerate(batches):
             mark = max(sum(batches[:n], [0]))
             expired.update((page, n, ms, mark) for ms in batch if mark - ms > RETENTION_MS)

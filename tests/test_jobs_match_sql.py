@@ -18,6 +18,7 @@ WITHOUT_SQL = {
     "approx_page_visitors",
     "approx_visit_length_quantiles",
     "dwell_legacy_parity",
+    "free_form_backfill_job",
     "gap_mixture_fit",
     "lenient_time_parse",
     "page_dwell_forecast",
@@ -37,6 +38,8 @@ SIZE_DEPENDENT = [
     "dwell_bulk_lookup",
     "dwell_lookup_as_of",
     "expired_ping_backfill",
+    "frozen_key_repair",
+    "gateway_delivery_health",
     "key_state_export",
     "late_dropped",
     "late_marginal",
@@ -44,10 +47,13 @@ SIZE_DEPENDENT = [
     "offset_resume_scan",
     "offset_rewind",
     "page_audience_overlap",
+    "page_transitions",
     "record_lateness",
     "site_components",
     "starting_offsets",
     "state_merge",
+    "visitor_journeys",
+    "visitor_presence_time",
 ]
 AS_IF_HUGE = {
     BROADCAST_LIMIT_SETTING: "0",

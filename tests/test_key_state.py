@@ -61,6 +61,21 @@ def test_changes_split_each_rise_into_in_order_and_late(keys, second_trigger):
     assert sorted(earlier + later) == wanted
 
 
+@THOROUGH
+@given(BATCHES_PER_KEY, st.sets(st.integers(0, 72)))
+def test_the_changes_of_a_batch_add_up_however_it_is_split(keys, cuts):
+    pings, states, merged = by_batch(keys), [KeyState() for _ in keys], {}
+    for first, until in pairwise(sorted({0, *cuts, len(pings)})):
+        for key, batch, in_order, late, stay in take_in(states, pings[first:until])[0]:
+            so_far = merged.get((key, batch), (0, 0))
+            merged[key, batch] = so_far[0] + in_order, so_far[1] + late, stay
+    assert merged == {
+        (key, change[0]): tuple(change[1:])
+        for key, batches in enumerate(keys)
+        for change in brute_force.changes(batches, GAP, RETENTION)
+    }
+
+
 def test_state_stays_small_however_long_a_key_lives():
     state = KeyState()
     take_in([state], [(n, 0, 1 + n * (GAP + 1)) for n in range(10_000)])

@@ -6,8 +6,8 @@ import pytest
 
 from tarry.operators.offsets import load_topic_offsets
 from tarry.sinks.key_value import fetch, publish
-from tarry.sources.message_log import KafkaLog, from_kafka_records
-from tarry.sources.replay import replay, settings_for
+from tarry.sources.message_log import ArchivedLog, KafkaLog, from_kafka_records
+from tarry.sources.replay import replay
 from tarry.sources.tables import read_table
 from tarry.workspace import SharedPath
 from tests.compare import rows_of
@@ -26,11 +26,32 @@ def test_replay_delivers_every_row_once_in_order_and_keeps_ties_together(spark,
     assert sum(len({batch_id for batch_id, _ in trigger}) for trigger in triggers) == 50
 
 
-def test_key_groups_grow_with_a_replay_until_they_no_longer_pay():
-    for row_count in (0, 10**7, 10**9):
-        (groups,) = {settings_for(row_count, cores).key_groups for cores in (2, 8_000)}
-        assert row_count / groups < 5_000
-    assert settings_for(10**12, cores=8).key_groups is None
+def test_a_replay_follows_its_table_and_refuses_rows_from_the_past(spark, tmp_path):
+    folder, delivered = SharedPath(spark, str(tmp_path / "copy")), []
+
+    def run(*rows, subject=""):
+        table = spark.sql(f"FROM VALUES {str(list(rows))[1:-1]} AS t(batch_id, id)")
+        stream = replay(table, ["batch_id", "id"], folder, subject=subject, drop_repeats=True)
+        writer = stream.writeStream.foreachBatch(lambda batch, _: delivered.extend(rows_of(batch)))
+        writer = writer.option("checkpointLocation", str(tmp_path / "checkpoint"))
+        writer.trigger(availableNow=True).start().awaitTermination()
+
+    run((1, 5), (1, 5), (2, 5))
+    run((1, 5), (1, 5), (2, 5), (3, 5))
+    run((2, 5), (2, 5), (3, 4), (3, 5), (4, 0))
+    run((4, 0))
+    assert delivered == [(1, 5), (2, 5), (3, 5), (3, 4), (4, 0)]
+    with pytest.raises(ValueError, match="1 new rows have a lower batch_id"):
+        run((3, 9), (4, 0))
+    with pytest.raises(ValueError, match="not another topic"):
+        run((4, 0), subject="another topic")
+
+
+def test_only_pending_messages_are_copied(spark, odd_dir, tmp_path):
+    messages = read_table(spark, odd_dir, "ping_messages")
+    ArchivedLog(messages, SharedPath(spark, str(tmp_path))).stream("page-pings-1", {0: 100})
+    pending = messages.where("topic = 'page-pings-1' AND msg_offset >= 100").distinct()
+    assert rows_of(spark.read.parquet(f"{tmp_path}/segment-*")) == rows_of(pending)
 
 
 def test_only_the_topics_own_usable_offsets_are_loaded(spark, odd_dir):
@@ -40,8 +61,12 @@ def test_only_the_topics_own_usable_offsets_are_loaded(spark, odd_dir):
 
 
 def test_kafka_starts_at_stored_offsets_and_otherwise_at_the_earliest(spark):
-    log = KafkaLog(spark, "broker:9092", partitions=3, extra_options={"minPartitions": "64"})
-    options = log.options("t", {1: 2**33})
+    class ThreePartitions(KafkaLog):
+        def partitions_of(self, topic):
+            return [0, 1, 2]
+
+    log = ThreePartitions(spark, "broker:9092", extra_options={"minPartitions": "64"})
+    options = log.options("t", {1: 2**33, 7: 40})
     assert json.loads(options["startingOffsets"]) == {"t": {"0": -2, "1": 2**33, "2": -2}}
     assert (options["subscribe"], options["minPartitions"]) == ("t", "64")
     assert log.options("t", {})["startingOffsets"] == "earliest"
@@ -62,6 +87,20 @@ def test_kafka_records_become_the_rows_of_the_archive(spark, odd_dir):
     assert rows_of(from_kafka_records(records)) == rows_of(archive)
 
 
+def test_a_producers_clock_cannot_date_a_record_after_its_trigger(spark):
+    records = spark.range(2).selectExpr(
+        "'' AS key",
+        "'' AS value",
+        "'t' AS topic",
+        "0 AS partition",
+        "id AS offset",
+        "timestamp'9000-01-01' AS timestamp",
+        "id AS timestampType",
+    )
+    ahead = from_kafka_records(records).selectExpr("msg_offset", "appended_at > now()")
+    assert rows_of(ahead) == [(0, False), (1, True)]
+
+
 def test_published_entries_can_be_fetched_back_by_prefix(spark, tmp_path):
     client = FolderKeyValueStore(tmp_path / "store")
     entries = spark.range(2_500, numPartitions=2).selectExpr(

@@ -6,16 +6,19 @@ from dataclasses import replace
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from tarry.functions.clock import HOUR_MS, MINUTE_MS
 from tarry.operators.offsets import load_topic_offsets
 from tarry.plans import streams, streams_sql
+from tarry.session import overridden
 from tarry.settings import StreamSettings
 from tarry.sinks.table_store import TableStore
 from tarry.sources.message_log import ArchivedLog
 from tarry.sources.tables import read_table
 from tarry.streaming import message_jobs, ping_jobs
-from tarry.streaming.runner import checkpoint_of, read_state, run_with_retries
+from tarry.streaming.progress import progress_report
+from tarry.streaming.runner import checkpoint_of, read_state, run_with_retries, with_state_layout
 from tests.compare import assert_matches_sql, rows_of, run_sql
 from tests.doubles import FolderKeyValueStore, refuse_connection
 from tests.odd_tables import arrow_table, moment
@@ -59,8 +62,8 @@ def start_alerts(pings, store, settings):
             ping_jobs.start_totals,
             {
                 "totals": [
-                    ("a", "b-c", 3, NOON + 3, 2, 0, False),
-                    ("a-b", "c", 660_000, NOON + 660_000, 6, 1, False),
+                    ("a", "b-c", 3, NOON + 3, 2, 0, False, 1),
+                    ("a-b", "c", 660_000, NOON + 660_000, 6, 1, False, 1),
                 ],
                 "expired": [("a-b", "c", 1, 7, 1, NOON + 600_000)],
             },
@@ -249,6 +252,54 @@ def test_exported_state_carries_a_job_over_to_other_key_groups(spark, ping_feed,
     rest, saved = ping_feed.stream().where("batch_id > 0"), ping_jobs.export_state(store)
     ping_jobs.start_totals(rest, successor, regrouped, saved).awaitTermination()
     assert rows_of(successor.read("totals").select("id", "stay_ms")) == [("a", 3), ("a-b", 660_000)]
+    ping_jobs.start_totals(ping_feed.stream(), store, SETTINGS).awaitTermination()
+    unbroken = store.read("totals").drop("restored")
+    assert rows_of(successor.read("totals").drop("restored")) == rows_of(unbroken)
+
+
+def test_state_is_not_exported_while_the_tables_are_a_batch_ahead(ping_feed, store):
+    for pings in (FIRST, SECOND):
+        ping_feed.add(pings)
+    crashing = CrashingStore(store, after_commit=True)
+    expect_failure(ping_jobs.start_totals(ping_feed.stream(), crashing, SETTINGS), "gone")
+    with pytest.raises(RuntimeError, match="broke off"):
+        ping_jobs.export_state(store)
+
+
+def test_state_grows_with_the_input_and_a_resumed_job_keeps_its_layout(ping_feed, store):
+    def layout(rows):
+        settings = with_state_layout(StreamSettings(expected_rows=rows), store)
+        return settings.state_partitions, settings.key_groups
+
+    for rows in (10**7, 10**9, 10**9 + 1, 10**12):
+        partitions, groups = layout(rows)
+        assert rows / partitions < 5 * 10**7 and rows / groups < 5_000
+    ping_feed.add(FIRST)
+    small = replace(SETTINGS, expected_rows=4)
+    ping_jobs.start_totals(ping_feed.stream(), store, small).awaitTermination()
+    assert layout(10**12) == layout(None) == (2, 32)
+
+
+def test_a_batch_split_over_two_triggers_is_one_change(ping_feed, store):
+    ping_feed.add(FIRST)
+    ping_feed.add([("a-b", "c", 0, NOON + 5 * MINUTE_MS)])
+    ping_jobs.start_change_feed(ping_feed.stream(), store, SETTINGS).awaitTermination()
+    assert rows_of(ping_jobs.read_changes(store)) == [("a-b", "c", 0, 600_000, 0, 600_000)]
+
+
+@pytest.mark.parametrize("after_commit", [False, True])
+def test_published_offsets_never_run_ahead_of_the_tables(spark, store, tmp_path, after_commit):
+    rows = [("t", 0, offset, moment(NOON + offset), None, "{}") for offset in range(2)]
+    log = ArchivedLog(spark.createDataFrame(arrow_table("ping_messages", rows)), store.path / "log")
+    client = FolderKeyValueStore(tmp_path / "offsets")
+
+    def start(into):
+        return message_jobs.start_dwell(log, "t", into, SETTINGS, connect_offsets=client.connect)
+
+    expect_failure(start(CrashingStore(store, after_commit)), "gone")
+    assert client.content() == {"t-0": "1"}
+    start(store).awaitTermination()
+    assert client.content() == {"t-0": "2"}
 
 
 def test_idle_keys_leave_the_state_but_keep_their_published_total(ping_feed, store):
@@ -270,8 +321,25 @@ def test_progress_report_accounts_for_every_message(spark, odd_dir):
     assert report["messages"].sum() == triggers["trigger_messages"].sum()
     assert (report["until_offset"] - report["from_offset"] >= report["messages"]).all()
     assert list(triggers.index) == [0, 1, 2]
-    assert triggers["state_entries"].is_monotonic_increasing
-    assert (triggers[["duration_ms", "state_entries", "state_bytes"]] > 0).all(axis=None)
+    assert triggers["total_keys"].is_monotonic_increasing
+    assert (triggers[["duration_ms", "total_keys", "state_bytes"]] > 0).all(axis=None)
     assert triggers["new_keys"].sum() == len(run_sql(streams_sql.DWELL_STREAM_JOB, odd_dir))
     assert (triggers["updated_keys"] >= triggers["new_keys"]).all()
     assert triggers["keeps_up"].all()
+
+
+def test_a_trigger_slower_than_its_log_does_not_keep_up(spark):
+    trigger = spark.range(1).withColumnRenamed("id", "trigger_no")
+    figures = dict(duration_ms=5_001, updated_keys=1, new_keys=1, state_bytes=1)
+    read = dict(topic="t", partition_no=0, from_offset=0, until_offset=9, messages=9)
+    progress, ranges = (
+        trigger.withColumns({name: F.lit(value) for name, value in columns.items()})
+        for columns in (figures, read | dict(from_ms=0, until_ms=5_000))
+    )
+    assert rows_of(progress_report(progress, ranges).select("keeps_up")) == [(False,)]
+
+
+def test_triggers_that_spark_has_forgotten_are_an_error(spark, odd_dir):
+    with overridden(spark, {"spark.sql.streaming.numRecentProgressUpdates": "2"}):
+        with pytest.raises(RuntimeError, match="are lost"):
+            streams.stream_progress_report(spark, odd_dir, settings=SETTINGS)

@@ -6,7 +6,9 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from tarry.sinks.table_store import TableStore, append, replace, replace_partitions, upsert
+from tarry.sinks import compaction
+from tarry.sinks.table_store import TableStore
+from tarry.sinks.writes import append, replace, replace_partitions, upsert
 from tests.compare import rows_of
 
 
@@ -55,15 +57,39 @@ def test_one_failed_write_keeps_the_whole_commit_out(store, table):
     assert rows_of(store.read("t")) == [("a", 1), ("b", 2)]
 
 
-def test_compaction_bounds_what_is_read_and_spares_earlier_runs(spark, store, table):
-    store.commit({"t": upsert(table(a=0, old=0), ["key"])})
-    compacting = TableStore(spark, str(store.path), compact_every=2)
-    for value in range(1, 7):
-        compacting.commit({"t": upsert(table(a=value), ["key"])})
-    assert rows_of(store.read("t")) == [("a", 6), ("old", 0)]
-    assert len(store.read("t").inputFiles()) == 1
-    assert len(store.path.glob("v*/*/t")) == 4
-    assert rows_of(store.read("t", version=1)) == [("a", 0), ("old", 0)]
+def test_an_upsert_can_refuse_to_lower_a_value(store, table):
+    for values in ({"a": 5, "b": 5}, {"a": 4, "b": 6}):
+        store.commit({"t": upsert(table(**values), ["key"], never_lowering=F.col("value"))})
+    assert rows_of(store.read("t")) == [("a", 5), ("b", 6)]
+
+
+def test_a_keyed_table_of_one_version_is_read_without_a_shuffle(store, table, capsys):
+    store.save("t", upsert(table(a=1), ["key"])).explain()
+    assert "Exchange" not in capsys.readouterr().out
+
+
+def test_compaction_bounds_what_is_read_and_spares_earlier_runs(spark, store, table, monkeypatch):
+    monkeypatch.setattr(compaction, "KEY_BUCKETS", 2)
+    store.commit({"t": upsert(table(a=0, old=0, gone=0), ["key"])})
+    compacting = TableStore(spark, str(store.path), compact_every=3, keep_versions=0)
+    for value in range(1, 10):
+        removed = table(gone=0) if value == 1 else None
+        compacting.commit({"t": upsert(table(a=value), ["key"], removed)})
+        assert rows_of(store.read("t")) == [("a", value), ("old", 0)]
+    parts = store.table("t").parts
+    assert {part.value for part in parts} - {None} and min(part.version for part in parts) > 3
+    assert len(store.path.glob("v*/*/t/_SUCCESS")) < 10 and len(parts) <= 5
+    assert rows_of(store.read("t", version=1)) == [("a", 0), ("gone", 0), ("old", 0)]
+
+
+def test_an_append_table_is_read_from_a_few_folders_after_many_commits(spark, store, table):
+    compacting = TableStore(spark, str(store.path), compact_every=3)
+    for value in range(30):
+        compacting.commit({"t": append(table(a=value))}, batch=("stream", value))
+        assert len(store.table("t").parts) <= 6
+    compacting.commit({"t": append(table(a=29))}, batch=("stream", 29))
+    assert rows_of(store.read("t")) == [("a", value) for value in range(30)]
+    assert len(store.read("t").inputFiles()) == 2
 
 
 def test_a_table_spans_the_thousandth_version(spark, store, table, tmp_path):

@@ -49,7 +49,7 @@ def test_overridden_settings_are_put_back(spark):
         {"retention_ms": -1},
         {"key_groups": 0},
         {"idle_ttl_ms": 1},
-        {"idle_ttl_ms": 1, "trigger_ms": 1, "key_groups": 8},
+        {"rows_per_trigger": 0},
     ],
 )
 def test_impossible_settings_are_refused(settings):
