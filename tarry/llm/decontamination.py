@@ -14,7 +14,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tarry.llm.frames import filter_by_id, let, or_empty
+from tarry.functions.binding import let
+from tarry.llm.frames import filter_by_id, or_empty
 from tarry.operators.skew import fits_broadcast, prefilter
 from tarry.workspace import materialize
 

@@ -1,7 +1,6 @@
 """Small DataFrame steps that several corpus operators share."""
 
 import pickle
-from collections.abc import Callable
 
 from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,14 +9,6 @@ from pyspark.sql import functions as F
 from tarry.operators.skew import fits_broadcast
 
 
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """Evaluate `value` once and hand it to `body`.
-
-    Without this, an expression used inside a lambda is computed anew for every array element.
-    """
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
-
-
 def or_empty(text: Column | str) -> Column:
     """Read a null text as the empty one."""
     return F.coalesce(text, F.lit(""))
