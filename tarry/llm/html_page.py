@@ -34,6 +34,7 @@ _ENDED_BY = {
     "tr": {"td", "th", "tr"},
 }
 _ENDED_BY_ANY = HEADINGS | {"p"}
+_RECORD_DISCOUNT = 4
 
 # Words in a class, id or ARIA role by which sites mark what is not the article.
 _HEADER_WORDS = frozenset(("header", "masthead"))
@@ -82,6 +83,8 @@ class Role:
         kind: What its tag or an ancestor makes of it for certain.
         hint: What its class, id or ARIA role suggests.
         landmarks: Which of `h1`, `main` and the page's first `article` it is or holds.
+        elements: How many elements have it.
+        in_record: Whether it lies in a box with several fields that is repeated, as comments are.
     """
 
     token: int
@@ -92,6 +95,8 @@ class Role:
     hint: Kind = Kind.CONTENT
     children: list["Role"] = field(default_factory=list)
     landmarks: set[str] = field(default_factory=set)
+    elements: int = 0
+    in_record: bool = False
 
 
 class Block(NamedTuple):
@@ -153,10 +158,13 @@ class Page:
         self._settle_kinds()
 
     def totals(self, blocks: Iterable[Block]) -> dict[Role, int]:
-        """Sum the prose of `blocks` over each role and all that lies within it."""
+        """Sum the prose of `blocks` over each role and all that lies within it.
+
+        Records count for less, so that a long discussion doesn't outweigh its article.
+        """
         totals = dict.fromkeys(self.roles, 0)
-        for block in blocks:
-            totals[block.role] += block.prose
+        for _, role, _, prose in blocks:
+            totals[role] += prose // _RECORD_DISCOUNT if role.in_record else prose
         for role in reversed(self.roles[1:]):
             totals[role.parent] += totals[role]
         return totals
@@ -208,6 +216,7 @@ class Page:
         if (role := self._roles.get(token)) is None:
             role = self._roles[token] = Role(token, tag, parent, bool(name), kind, hint)
             parent.children.append(role)
+        role.elements += 1
         self.tokens.append(token)
         self._open.append(role)
         self._open_tags[tag] += 1
@@ -226,7 +235,10 @@ class Page:
                 role.landmarks.add(role.tag)
             if role.kind == Kind.CONTENT:
                 role.parent.landmarks |= role.landmarks
-        prose = self.totals(self.blocks)
+        prose, with_text = self.totals(self.blocks), {block.role for block in self.blocks}
         for role in self.roles[1:]:
+            fields = len(role.children) + (role in with_text)
+            is_record = role.elements > 1 and fields > 1 and role.tag in ("div", "li")
+            role.in_record = is_record or role.parent.in_record
             is_wrapper = role.landmarks and 2 * prose[role] > prose[self.root]
             role.kind = max(role.kind, role.parent.kind, Kind.CONTENT if is_wrapper else role.hint)

@@ -8,6 +8,9 @@ from tarry.llm.html_page import CONTAINERS, HEADINGS, Block, Kind, Page, Role
 
 # How much more a container's text counts if it holds one of these.
 _LANDMARK_PULL = {"h1": 3, "main": 1000, "article": 1000}
+_LEAD_OVER_RIVAL = 1.25
+# Paragraphs that stand beside a container suggest that it is only part of the article.
+_LEAD_OVER_LOOSE_TEXT = 4
 _PROSE_TAGS = HEADINGS | {"p", "pre", "blockquote"}
 _MIN_PROSE_SHARE = 0.25
 
@@ -80,7 +83,7 @@ class Template:
 
 
 def _main_slot(role: Role, varying: Mapping[Role, float]) -> Role:
-    """Go down from `role` for as long as one container outweighs everything beside it."""
+    """Go down from `role` for as long as one container clearly outweighs the others."""
 
     def pull(inner: Role) -> float:
         return (varying[inner] + 1) * max(map(_LANDMARK_PULL.get, inner.landmarks), default=1) - 1
@@ -93,9 +96,9 @@ def _main_slot(role: Role, varying: Mapping[Role, float]) -> Role:
             if child.children or child.is_named or child.landmarks
         ]
         best = max(containers, key=pull, default=None)
+        rival = max((varying[child] for child in containers if child is not best), default=0)
         loose = max(varying[role] - sum(varying[child] for child in containers), 0)
-        # Paragraphs that stand beside a container suggest that it is only part of the article.
-        if best is None or pull(best) <= varying[role] - varying[best] + 3 * loose:
+        if best is None or pull(best) <= _LEAD_OVER_RIVAL * rival + _LEAD_OVER_LOOSE_TEXT * loose:
             break
         role = best
     return role

@@ -80,7 +80,7 @@ def test_a_host_template_sets_the_article_apart(spark, conf):
             markup = layout.format(
                 about=prose(999, 300),
                 article="".join(f"<p>{block}</p>" for block in blocks),
-                comments=f"<div><p>{prose(500 + number, 15)}</p></div>",
+                comments=f"<div class=k5><b>reader</b><p>{prose(500 + number, 60)}</p></div>" * 3,
             )
             rows.append((len(rows), f"https://{host}/{number}", markup))
             wanted.append((*rows[-1][:2], "\n".join(blocks)))
