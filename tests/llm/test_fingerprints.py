@@ -8,8 +8,11 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
+from tarry.llm.__main__ import main
 from tarry.llm.fingerprints import fingerprint_documents, likeness, signature
+from tests.compare import rows_of
 from tests.llm.rows import documents, invented_words, prose, table, uses_python
+from tests.llm.sql import run_sql
 
 SPARK_SEED = 42
 
@@ -80,3 +83,9 @@ def test_odd_rows(spark):
 
 def test_an_empty_table_has_no_fingerprints(spark):
     assert fingerprint_documents(documents(spark, [])).collect() == []
+
+
+def test_the_command_line_fingerprints_a_corpus(spark, small_dir, tmp_path):
+    main(["document_fingerprints", small_dir, str(tmp_path / "result")], spark)
+    written = spark.read.parquet(str(tmp_path / "result")).select("doc_id")
+    assert rows_of(written) == rows_of(run_sql("SELECT doc_id FROM documents", small_dir))
