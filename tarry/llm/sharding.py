@@ -18,11 +18,12 @@ from tarry.operators.running import sum_before, with_running
 from tarry.operators.skew import fits_broadcast, join_lookup
 from tarry.workspace import materialize
 
-_LOG = logging.getLogger(__name__)
+logger = logging.getLogger(__name__)
+
 _MIN_BLOCKS = 2048
 _ROWS_PER_BLOCK = 1_000_000
-# Moves between two shards are admitted in classes: by the order of their gain, then by lot.
-_LOTS = 64
+# A shard admits moves in classes: by the order of their gain, then by lot and by their source.
+_CLASSES_PER_GAIN = 512
 
 
 def _with_total_before(rows: DataFrame, keys: Sequence[str], column: str, blocks: int) -> DataFrame:
@@ -73,7 +74,7 @@ def _wishes(placed: DataFrame, edges: DataFrame, small: bool) -> DataFrame:
     )
 
 
-def _compatible_moves(wishes: DataFrame, edges: DataFrame) -> DataFrame:
+def _compatible_moves(wishes: DataFrame, edges: DataFrame, lots: int) -> DataFrame:
     """Keep the wishes that cannot spoil each other, and give each its `priority`.
 
     Where one neighbour would leave the shard that the other is heading for, the one with more
@@ -90,7 +91,7 @@ def _compatible_moves(wishes: DataFrame, edges: DataFrame) -> DataFrame:
         .select("doc_id")
         .distinct()
     )
-    priority = F.floor(F.log2("gain")) * _LOTS + F.pmod(F.hash("doc_id"), F.lit(_LOTS))
+    priority = F.floor(F.log2("gain")) * lots + F.pmod(F.hash("doc_id"), F.lit(lots))
     return wishes.join(waiting, "doc_id", "left_anti").withColumn("priority", priority)
 
 
@@ -126,7 +127,7 @@ def _propagate(
         wishes = materialize(_wishes(placed, edges, small))
         if wishes.isEmpty():
             return placed
-        moves = materialize(_compatible_moves(wishes, edges))
+        moves = materialize(_compatible_moves(wishes, edges, max(_CLASSES_PER_GAIN // shards, 1)))
         quotas = _quotas(moves, _loads(placed, shards), capacity)
         if not quotas:
             return placed
@@ -137,7 +138,7 @@ def _propagate(
                 "doc_id", "size", F.coalesce("target", "shard").alias("shard")
             )
         )
-    _LOG.warning("label propagation was still lowering the cut after %d passes", max_passes)
+    logger.warning("label propagation was still lowering the cut after %d passes", max_passes)
     return placed
 
 
