@@ -46,8 +46,10 @@ class StreamRun:
     def table(self, name: str) -> DataFrame:
         return read_table(self._spark, self._data_dir, name)
 
-    def replay(self, rows: DataFrame, order_by: list[str]) -> DataFrame:
-        return replay(rows, order_by, self.copy, self.settings.rows_per_trigger)
+    def replay(self, pings: DataFrame, order_by: list[str]) -> DataFrame:
+        """Stream `pings` with each key's side by side, where a hot key's repeats collapse."""
+        pace = self.settings.rows_per_trigger
+        return replay(pings, order_by, self.copy, pace, cluster_by=[*KEY, "event_ms"])
 
     def log(self, messages: DataFrame | None = None) -> ArchivedLog:
         """The log of `messages`, by default of the table `ping_messages`."""

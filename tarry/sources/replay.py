@@ -44,6 +44,7 @@ def replay(
     rows_per_trigger: int | None = None,
     subject: str = "",
     drop_repeats: bool = False,
+    cluster_by: Sequence[str] = (),
 ) -> DataFrame:
     """Bring the copy in `folder` up to date, and return a stream of it by ascending `order_by`.
 
@@ -55,6 +56,7 @@ def replay(
         rows_per_trigger: The pace; by default it follows the number of cores.
         subject: Says what `rows` are. A copy of something else is refused.
         drop_repeats: Deliver equal rows once. This needs no further shuffle.
+        cluster_by: Orders the rows inside each file, so that tasks can reduce them early.
     """
     spark = rows.sparkSession
     cores = spark.sparkContext.defaultParallelism
@@ -70,8 +72,9 @@ def replay(
         useful_files = new_count // (triggers * _MIN_ROWS_PER_FILE) + 1
         pace = min(useful_files, cores, math.ceil(_MAX_FILES / triggers))
         ranges = new_rows.repartitionByRange(triggers * pace, *order_by)
-        writer = (ranges.distinct() if drop_repeats else ranges).write
-        writer.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(str(target))
+        ranges = ranges.distinct() if drop_repeats else ranges
+        ranges = ranges.sortWithinPartitions(*cluster_by) if cluster_by else ranges
+        ranges.write.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(str(target))
         files = sorted(target.glob("part-*"), key=_partition_index)
         second = max(int(time.time()) - len(files), copied.last_file_second)
         for file in files:
