@@ -1,6 +1,7 @@
 """Finding hot keys, and joining without sending one of them to a single task."""
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +12,8 @@ LANE_ROWS_SETTING = "spark.tarry.rowsPerLane"
 _DEFAULTS = {BROADCAST_LIMIT_SETTING: 32 << 20, LANE_ROWS_SETTING: 10_000}
 
 _MAX_CROWDED_KEYS = 100_000
+_SIEVE_ROW_BYTES = 48
+_SIEVE_PROBES = 4
 
 
 def _setting(rows: DataFrame, name: str) -> int:
@@ -79,13 +82,27 @@ def fits_broadcast(rows: DataFrame, as_widest: bool = False) -> bool:
 def prefilter(rows: DataFrame, values: Sequence[Column | str], wanted: DataFrame) -> DataFrame:
     """Drop, before any shuffle, the rows whose `values` are not a row of `wanted`.
 
-    This only saves work. Values are compared by hash, so a few others may stay, and all rows
-    stay if there are too many wanted values to broadcast.
+    This only saves work. It is a Bloom filter in 64-bit words, of which there are never more than
+    the broadcast limit allows. So other rows may stay: hardly any up to a few million wanted
+    values, and more and more beyond that.
     """
-    hashes = wanted.select(F.xxhash64(*wanted.columns).alias("wanted")).distinct()
-    if not fits_broadcast(hashes):
-        return rows
-    return rows.join(F.broadcast(hashes), F.xxhash64(*values) == F.col("wanted"), "left_semi")
+    word_count = 1 << (_setting(rows, BROADCAST_LIMIT_SETTING) // _SIEVE_ROW_BYTES).bit_length()
+
+    def place(code: Column) -> tuple[Column, Column]:
+        positions = (F.shiftright(code, 58 - 6 * n).bitwiseAND(63) for n in range(_SIEVE_PROBES))
+        one = F.lit(1).cast("long")
+        bits = (F.call_function("shiftleft", one, position.cast("int")) for position in positions)
+        return code.bitwiseAND(word_count - 1).alias("sieve_word"), reduce(Column.bitwiseOR, bits)
+
+    word, bits = place(F.xxhash64(*wanted.columns))
+    sieve = wanted.groupBy(word).agg(F.bit_or(bits).alias("sieve_bits"))
+    word, bits = place(F.xxhash64(*values))
+    return (
+        rows.select("*", word, bits.alias("sieve_probe"))
+        .join(F.broadcast(sieve), "sieve_word")
+        .where("sieve_bits & sieve_probe = sieve_probe")
+        .select(*rows.columns)
+    )
 
 
 def join_lookup(

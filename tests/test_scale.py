@@ -105,6 +105,13 @@ def test_a_crowded_join_key_is_spread_over_the_tasks(spark, key):
     assert rows_of(joined.groupBy("value").count()) == [(1 if key else None, ROWS)]
 
 
+@pytest.mark.parametrize(("limit", "most_kept"), [(1 << 20, 4_010), (1 << 15, 4_500), (0, ROWS)])
+def test_a_prefilter_keeps_what_is_wanted_however_small_it_must_be(spark, limit, most_kept):
+    with overridden(spark, {skew.BROADCAST_LIMIT_SETTING: str(limit)}):
+        kept = rows_of(skew.prefilter(spark.range(ROWS), ["id"], spark.range(0, ROWS, 10)))
+    assert set(kept) >= {(n,) for n in range(0, ROWS, 10)} and len(kept) <= most_kept
+
+
 def test_a_dense_key_shrinks_before_it_meets_in_one_task(spark):
     assert visits.time_cells(flood(spark, ["1 + id AS event_ms"])).count() == 1
     packs = pack_locally(flood(spark, ONE_PING).coalesce(1), KEY, ["event_ms"])
