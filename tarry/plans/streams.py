@@ -220,7 +220,7 @@ def stream_page_visits(
     """Each visit, emitted once when no late ping can change it or when the input ends."""
     run = StreamRun(spark, data_dir, output_dir, settings, "pings")
     window_jobs.start_visits(run.pings(BY_RECEIPT), run.store, run.settings).awaitTermination()
-    return run.store.read("visits").union(window_jobs.flush_open_visits(run.store, run.settings))
+    return run.store.read("visits").union(window_jobs.close_open_visits(run.store, run.settings))
 
 
 def stream_dedupe_pings(

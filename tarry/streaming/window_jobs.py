@@ -101,11 +101,11 @@ def start_visits(pings: DataFrame, store: TableStore, settings: StreamSettings)
     return start_job(visits, store, append_to("visits"), settings)
 
 
-def flush_open_visits(store: TableStore, settings: StreamSettings) -> DataFrame:
-    """Replace the table `open_visits` by the visits still in a stopped job's state, and return it.
+def close_open_visits(store: TableStore, settings: StreamSettings) -> DataFrame:
+    """Close the visits still in a stopped job's state, as the table `closed_at_end`; return it.
 
     Together with `visits` that is every visit so far, once. They are kept apart because the end
     of the input may have cut them short: if more arrives, the job goes on and completes them.
     """
     remaining = _as_visits(read_state(store).select("value.*"), settings.gap_ms)
-    return store.save("open_visits", replace(remaining))
+    return store.save("closed_at_end", replace(remaining))

@@ -61,13 +61,13 @@ def test_a_visit_waits_for_the_latest_ping_that_could_extend_it(feed, store):
     assert read_state(store).count() == 1
 
     for _attempt in range(2):
-        flushed = window_jobs.flush_open_visits(store, SETTINGS)
+        flushed = window_jobs.close_open_visits(store, SETTINGS)
     assert rows_of(flushed.select("mac", "length_ms")) == [("open", 0)]
 
     feed.add([ping(5, "open", 2 * DAY_MS + 7), ping(6, "last", 3 * DAY_MS)])
     window_jobs.start_visits(feed.stream(), store, SETTINGS).awaitTermination()
     assert rows_of(store.read("visits").select("mac", "length_ms")) == [*closed, ("open", 7)]
-    assert rows_of(window_jobs.flush_open_visits(store, SETTINGS).select("mac")) == [("last",)]
+    assert rows_of(window_jobs.close_open_visits(store, SETTINGS).select("mac")) == [("last",)]
 
 
 def test_traffic_counts_a_late_ping_in_its_own_windows_and_then_releases_them(feed, store):
