@@ -82,7 +82,7 @@ class Role:
     Attributes:
         kind: What its tag or an ancestor makes of it for certain.
         hint: What its class, id or ARIA role suggests.
-        landmarks: Which of `h1`, `main` and the page's first `article` it is or holds.
+        landmarks: Which of `h1`, `main`, an `article` and the `first article` it is or holds.
         elements: How many elements have it.
         in_record: Whether it lies in a box with several fields that is repeated, as comments are.
     """
@@ -231,14 +231,16 @@ class Page:
         """Pass kinds down. A hint holds unless its element is plainly a wrapper of the page."""
         first_article = next((role for role in self.roles if role.tag == "article"), None)
         for role in reversed(self.roles[1:]):
-            if role.tag in ("h1", "main") or role is first_article:
+            if role.tag in ("h1", "main", "article") and role.elements == 1:
                 role.landmarks.add(role.tag)
+            if role is first_article:
+                role.landmarks.add("first article")
             if role.kind == Kind.CONTENT:
                 role.parent.landmarks |= role.landmarks
         prose, with_text = self.totals(self.blocks), {block.role for block in self.blocks}
         for role in self.roles[1:]:
             fields = len(role.children) + (role in with_text)
-            is_record = role.elements > 1 and fields > 1 and role.tag in ("div", "li")
+            is_record = role.elements > 1 and fields > 1 and role.tag in ("div", "li", "article")
             role.in_record = is_record or role.parent.in_record
-            is_wrapper = role.landmarks and 2 * prose[role] > prose[self.root]
+            is_wrapper = role.landmarks - {"article"} and 2 * prose[role] > prose[self.root]
             role.kind = max(role.kind, role.parent.kind, Kind.CONTENT if is_wrapper else role.hint)

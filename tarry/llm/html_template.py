@@ -1,13 +1,14 @@
 """A host's template, made of equivalence classes of tokens, and the text in its main slot."""
 
+import math
 from collections.abc import Iterable, Mapping, Sequence
 from itertools import groupby
 from operator import itemgetter
 
 from tarry.llm.html_page import CONTAINERS, HEADINGS, Block, Kind, Page, Role
 
-# How much more a container's text counts if it holds one of these.
-_LANDMARK_PULL = {"h1": 3, "main": 1000, "article": 1000}
+# How much more a container's text counts for each of these that it holds.
+_LANDMARK_PULL = {"h1": 3, "main": 10, "article": 10, "first article": 1}
 _LEAD_OVER_RIVAL = 1.25
 # Paragraphs that stand beside a container suggest that it is only part of the article.
 _LEAD_OVER_LOOSE_TEXT = 4
@@ -86,7 +87,7 @@ def _main_slot(role: Role, varying: Mapping[Role, float]) -> Role:
     """Go down from `role` for as long as one container clearly outweighs the others."""
 
     def pull(inner: Role) -> float:
-        return (varying[inner] + 1) * max(map(_LANDMARK_PULL.get, inner.landmarks), default=1) - 1
+        return (varying[inner] + 1) * math.prod(map(_LANDMARK_PULL.get, inner.landmarks)) - 1
 
     while role.tag != "article":
         containers = [
@@ -96,7 +97,7 @@ def _main_slot(role: Role, varying: Mapping[Role, float]) -> Role:
             if child.children or child.is_named or child.landmarks
         ]
         best = max(containers, key=pull, default=None)
-        rival = max((varying[child] for child in containers if child is not best), default=0)
+        rival = max((pull(child) for child in containers if child is not best), default=0)
         loose = max(varying[role] - sum(varying[child] for child in containers), 0)
         if best is None or pull(best) <= _LEAD_OVER_RIVAL * rival + _LEAD_OVER_LOOSE_TEXT * loose:
             break

@@ -48,6 +48,10 @@ def extracted(spark, rows):
             "Title\nSee this.\none\ntwo",
         ),
         ("<form><div class=has-sidebar><h1>Title</h1><p>Body</div></form>", "Title\nBody"),
+        (
+            "<div class=x><article><p>A teaser</article></div><article><h1>Title</h1><p>Body",
+            "Title\nBody",
+        ),
         ("</div></p><p>cut <a hre", "cut"),
         ("<div>" * 20_000 + "deep", "deep"),
         (f"<p>&#{'9' * 5_000};", "�"),
