@@ -5,11 +5,11 @@ pings. These jobs therefore admit only pings whose time is plausible for their r
 the watermark back by that whole margin. It then frees state but never drops an admitted ping.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tarry.functions.clock import MINUTE_MS, SECOND_MS, delay_ms, floor_to
+from tarry.functions.clock import MINUTE_MS, SECOND_MS, delay_ms, floor_to, periods_touched
 from tarry.settings import KEY, StreamSettings
 from tarry.sinks.table_store import TableStore
 from tarry.sinks.writes import replace
@@ -40,6 +40,19 @@ def start_dedupe(pings: DataFrame, store: TableStore, settings: StreamSettings)
     return start_job(firsts.drop("event_time"), store, writes, settings, conf=_UNCOUNTED_STATE)
 
 
+def _traffic_facts(pings: DataFrame, slide_ms: int, reach_ms: int) -> DataFrame:
+    """State that a device pinged at a time (`is_ping`), and was heard in the window from a time."""
+    time = F.col("event_ms")
+    slides = F.array_distinct(F.transform(time, lambda ms: floor_to(ms, slide_ms)))
+    windows = F.transform(slides, lambda ms: F.sequence(ms - reach_ms, ms, F.lit(slide_ms)))
+    kinds = F.create_map(F.lit(True), time, F.lit(False), F.array_distinct(F.flatten(windows)))
+    return (
+        pack_locally(pings, KEY, ["event_ms"])
+        .select(*KEY, F.explode(kinds).alias("is_ping", "times"))
+        .select(*KEY, "is_ping", F.explode("times").alias("event_ms"))
+    )
+
+
 def start_page_traffic(
     pings: DataFrame,
     store: TableStore,
@@ -49,33 +62,36 @@ def start_page_traffic(
 ) -> StreamingQuery:
     """Keep the table `traffic` of exact visitors and distinct pings per page and sliding window.
 
-    A ping stands for two kinds of fact: this device pinged at this time, and this device was
-    heard in this window. Each fact passes once, so plain counts follow and no window has to hold
-    the set of its visitors.
+    Each of the `_traffic_facts` passes once, so plain counts follow and no window has to hold the
+    set of its visitors. The windows that start in one *span*, which is as long as a window, are
+    counted in one row of state.
     """
-    reach_ms = (slides_per_window - 1) * slide_ms
-    time, is_ping = F.col("event_ms"), F.col("is_ping")
-    slides = F.array_distinct(F.transform(time, lambda ms: floor_to(ms, slide_ms)))
-    windows = F.transform(slides, lambda ms: F.sequence(ms - reach_ms, ms, F.lit(slide_ms)))
-    kinds = F.create_map(F.lit(True), time, F.lit(False), F.array_distinct(F.flatten(windows)))
-    facts = (
-        pack_locally(_admitted(pings, settings), KEY, ["event_ms"])
-        .select(*KEY, F.explode(kinds).alias("is_ping", "times"))
-        .select(*KEY, "is_ping", F.explode("times").alias("event_ms"))
-    )
-    facts = _watermarked(facts, settings, extra_ms=reach_ms + slide_ms)
-    last = floor_to(time, slide_ms)
-    counted_in = F.sequence(last - F.when(is_ping, reach_ms).otherwise(0), last, F.lit(slide_ms))
-    # The margin covers a window's whole length, so its start can carry the watermark on.
-    window = F.timestamp_millis("start").alias("window", metadata=facts.schema[-1].metadata)
+    span_ms = slides_per_window * slide_ms
+    reach_ms, is_ping = span_ms - slide_ms, F.col("is_ping")
+    facts = _traffic_facts(_admitted(pings, settings), slide_ms, reach_ms)
+    facts = _watermarked(facts, settings, extra_ms=span_ms + reach_ms)
+    last = floor_to("event_ms", slide_ms)
+    first = last - F.when(is_ping, reach_ms).otherwise(0)
+    spans = F.explode(periods_touched(first, last, span_ms)).alias("span_ms")
+    # The margin covers all of a span's windows, so its start can carry the watermark on.
+    span = F.timestamp_millis("span_ms").alias("span", metadata=facts.schema["event_time"].metadata)
+
+    def window(offset_ms: int) -> Column:
+        inside = (F.col("span_ms") + offset_ms).between(F.col("first"), F.col("last"))
+        return F.struct(
+            (F.unix_millis("span") + offset_ms).alias("window_start_ms"),
+            F.count_if(inside & ~is_ping).alias("visitors"),
+            F.count_if(inside & is_ping).alias("distinct_pings"),
+        )
+
     traffic = (
         facts.dropDuplicates([*KEY, "is_ping", "event_time"])
-        .select("id", "is_ping", F.explode(counted_in).alias("start"))
-        .select("id", "is_ping", window)
-        .groupBy("id", "window")
-        .agg(F.count_if(~is_ping).alias("visitors"), F.count_if(is_ping).alias("distinct_pings"))
-        .withColumn("window", F.unix_millis("window"))
-        .withColumnRenamed("window", "window_start_ms")
+        .select("id", "is_ping", first.alias("first"), last.alias("last"), spans)
+        .select("*", span)
+        .groupBy("id", "span")
+        .agg(F.array(*map(window, range(0, span_ms, slide_ms))).alias("windows"))
+        .select("id", F.inline("windows"))
+        .where("visitors > 0")
     )
     writes = upsert_into("traffic", ["id", "window_start_ms"])
     return start_job(traffic, store, writes, settings, "update", _UNCOUNTED_STATE)

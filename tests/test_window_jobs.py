@@ -79,4 +79,5 @@ def test_traffic_counts_a_late_ping_in_its_own_windows_and_then_releases_them(fe
     windows = rows_of(store.read("traffic"))
     assert windows[:5] == [("home", DAY_MS + minute * MINUTE_MS, 2, 3) for minute in range(-4, 1)]
     assert len(windows) == 15
-    assert read_state(store).count() == 5
+    # The last ping's five windows start in two spans.
+    assert read_state(store).count() == 2
