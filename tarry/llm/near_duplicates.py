@@ -7,8 +7,10 @@ documents hang together.
 1. Documents with equal sets are reduced to the first of them.
 2. A small bucket is one tile. A crowded one is dealt to many tiles, each with the bucket's first
    document. That joins up a large group of near copies in linear work.
-3. Where a crowded bucket still spans several components, it is cut into blocks, and every two
-   blocks meet in a tile unless both belong to its main component. So no bucket is capped.
+3. The members of a crowded bucket then fall into *parties* that need no comparing among
+   themselves: the components, and the documents with so many shingles of their own that no two of
+   them can be linked, as on pages that share only a template. The bucket is cut into blocks, and
+   every two blocks meet in a tile unless both belong to its main party. So no bucket is capped.
 """
 
 import hashlib
@@ -28,12 +30,13 @@ from tarry.llm.circulant_minhash import (
 from tarry.llm.frames import filter_by_id, one_row_per_id
 from tarry.llm.words import runs
 from tarry.operators.graph import connected_components
-from tarry.operators.skew import join_lookup
+from tarry.operators.skew import join_lookup, prefilter
 from tarry.workspace import materialize
 
 # A document weighs its shingles plus this, so a bound on weight bounds both texts and rows.
 _ROW_WEIGHT = 2048
-_LANE_WEIGHT = 32 * _ROW_WEIGHT
+_LANE_ROWS = 32
+_LANE_WEIGHT = 96 * _ROW_WEIGHT
 _BLOCK_WEIGHT = 512 * _ROW_WEIGHT
 
 
@@ -89,7 +92,8 @@ def _bucket_members(signed: DataFrame) -> DataFrame:
         (F.col("n_shingles") + _ROW_WEIGHT).alias("weight"),
         F.explode("buckets").alias("bucket"),
     )
-    lanes = F.pow(2, F.ceil(F.log2(F.ceil(F.sum("weight") / _LANE_WEIGHT)))).cast("long")
+    fill = F.greatest(F.count("*") / _LANE_ROWS, F.sum("weight") / _LANE_WEIGHT)
+    lanes = F.pow(2, F.ceil(F.log2(F.ceil(fill)))).cast("long")
     shared = materialize(
         entries.groupBy("bucket")
         .agg(F.count("*").alias("members"), F.min("doc_id").alias("leader"), lanes.alias("lanes"))
@@ -97,6 +101,7 @@ def _bucket_members(signed: DataFrame) -> DataFrame:
         .drop("members")
     )
     # Both sides come from tables and the result goes to one, so Spark can split a hot bucket.
+    entries = prefilter(entries, ["bucket"], shared.select("bucket"))
     return materialize(entries.join(shared, "bucket"))
 
 
@@ -109,31 +114,64 @@ def _seats_beside_leaders(members: DataFrame) -> DataFrame:
     )
 
 
-def _seats_across_components(members: DataFrame) -> DataFrame:
-    """Seat every two members of a bucket together that are not yet in one component."""
+def _only_of(members: DataFrame, rows: DataFrame) -> DataFrame:
+    return filter_by_id(rows, materialize(members.select("doc_id").distinct()), keep=True)
+
+
+def _in_divided_buckets(members: DataFrame) -> DataFrame:
+    """Keep the buckets with several parties, adding the `main` one and numbers of blocks."""
 
     def blocks(weight: Column) -> Column:
         return F.ceil(weight / _BLOCK_WEIGHT)
 
     divided = materialize(
-        members.groupBy("bucket", "component_id")
+        members.groupBy("bucket", "party")
         .agg(F.sum("weight").alias("weight"))
         .groupBy("bucket")
         .agg(
-            F.max(F.struct("weight", "component_id"))["component_id"].alias("main"),
+            F.max(F.struct("weight", "party"))["party"].alias("main"),
             blocks(F.max("weight")).alias("main_blocks"),
             blocks(F.sum("weight") - F.max("weight")).alias("other_blocks"),
         )
         .where("other_blocks > 0")
     )
-    in_main, others = F.col("component_id") == F.col("main"), F.col("other_blocks")
+    members = members.select("bucket", "doc_id", "weight", "component_id", "party")
+    return materialize(members.join(divided, "bucket"))
+
+
+def _with_loners_as_one_party(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Give a null `party` to members that miss the threshold against any as peculiar as they are.
+
+    A shingle that only one member has is in none of its intersections and in all of its unions.
+    Of two such members, the one with fewer private shingles thus proves that they are not linked.
+    """
+
+    @F.arrow_udf("array<long>")
+    def unpacked(sets: pa.Array) -> pa.Array:
+        return pa.array([np.frombuffer(packed, np.int64) for packed in sets.to_pylist()])
+
+    private = (
+        sets.select("doc_id", F.explode(unpacked("shingles")).alias("shingle"))
+        .groupBy("shingle")
+        .agg(F.count("*").alias("owners"), F.min("doc_id").alias("doc_id"))
+        .where("owners = 1")
+        .groupBy("doc_id")
+        .agg(F.count("*").alias("private"))
+    )
+    size, own = F.col("weight") - _ROW_WEIGHT, F.zeroifnull("private")
+    party = F.when(100 * (size - own) >= percent * (size + own), F.col("party"))
+    return materialize(members.join(private, "doc_id", "left").withColumn("party", party))
+
+
+def _seats_across_components(divided: DataFrame) -> DataFrame:
+    """Seat every two members of a bucket together that are not both of its main party."""
+    in_main, others = F.col("party").eqNullSafe(F.col("main")), F.col("other_blocks")
     lot = F.xxhash64("doc_id")
     block = F.when(in_main, others + F.pmod(lot, "main_blocks")).otherwise(F.pmod(lot, others))
     blocks_to_meet = F.when(in_main, others).otherwise(others + F.col("main_blocks"))
     tile = F.xxhash64("bucket", F.least("block", "partner"), F.greatest("block", "partner"))
     return (
-        members.join(divided, "bucket")
-        .withColumn("block", block)
+        divided.withColumn("block", block)
         .withColumn("partner", F.explode(F.sequence(F.lit(0), blocks_to_meet - 1)))
         .where("block != partner")
         .select(tile.alias("tile"), "doc_id", "component_id")
@@ -179,7 +217,14 @@ def _components(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     links = _verified_links(_seats_beside_leaders(members), sets, percent)
     components = connected_components(links)
     crowded = _with_component(members.where("lanes > 1"), "doc_id", components)
-    further = materialize(_verified_links(_seats_across_components(crowded), sets, percent))
+    divided = _in_divided_buckets(crowded.withColumn("party", F.col("component_id")))
+    if not divided.where("other_blocks > 1").isEmpty():
+        regrouped = _with_loners_as_one_party(divided, _only_of(divided, sets), percent)
+        divided = _in_divided_buckets(regrouped)
+    if divided.isEmpty():
+        return components
+    seats = _seats_across_components(divided)
+    further = materialize(_verified_links(seats, _only_of(divided, sets), percent))
     return components if further.isEmpty() else connected_components(components.union(further))
 
 
@@ -190,8 +235,8 @@ def _classify(docs: DataFrame, width: int, percent: int, miss_probability: float
     bands, rows = choose_bands(percent / 100, miss_probability)
     signed = _with_first_copy(materialize(_sign(docs, width, bands, rows)))
     members = _bucket_members(signed.where("doc_id = first_copy AND n_shingles > 0"))
-    candidates = filter_by_id(docs, materialize(members.select("doc_id").distinct()), keep=True)
-    components = _components(members, materialize(_full_sets(candidates, width)), percent)
+    sets = materialize(_full_sets(_only_of(members, docs), width))
+    components = _components(members, sets, percent)
     return _with_component(signed, "first_copy", components).select(
         "doc_id", "n_shingles", "component_id", F.expr("doc_id = component_id").alias("kept")
     )

@@ -84,6 +84,22 @@ def test_crowded_buckets_lose_no_link(spark, monkeypatch):
     assert found == brute_force(texts, width=2)
 
 
+def test_pages_that_share_only_a_template_are_not_compared_pair_by_pair(spark, monkeypatch):
+    seats_per_member, seat = [], near_duplicates._seats_across_components
+
+    def seat_and_count(members):
+        seats_per_member.append(seat(members).count() / members.count())
+        return seat(members)
+
+    monkeypatch.setattr(near_duplicates, "_BLOCK_WEIGHT", 20_000)
+    monkeypatch.setattr(near_duplicates, "_seats_across_components", seat_and_count)
+    texts = {seed: f"{prose(0, 100)} {prose(seed, 16)}" for seed in range(1, 300)}
+    texts[300] = f"{texts[299]} more"
+    found = rows_of(find_near_duplicates(documents(spark, texts.items())))
+    assert found == brute_force(texts, width=5)
+    assert 1 <= seats_per_member[0] < 1.5
+
+
 def test_the_sample_corpus_matches_its_sql(spark, medium_dir):
     found = jobs.near_duplicates(spark, medium_dir)
     assert rows_of(found) == rows_of(run_sql(jobs_sql.NEAR_DUPLICATES, medium_dir))
