@@ -12,8 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tarry.llm.bpe_transducer import Decoder, Encoder, Vocabulary
-from tarry.llm.frames import per_worker
-from tarry.llm.words import runs
+from tarry.llm.frames import map_runs, per_worker
 
 _CHUNK = 1 << 16
 
@@ -40,16 +39,14 @@ def _decode_all(decoder: Decoder, token_ids: pa.ListArray) -> pa.Array:
     return pa.array(["".join(decoder.decode(_chunks(ids))) for ids in rows], pa.string())
 
 
-def _map_runs(docs: DataFrame, schema: str, compute: Callable[[pa.Array], dict]) -> DataFrame:
+def _map_texts(docs: DataFrame, schema: str, compute: Callable[[pa.Array], dict]) -> DataFrame:
     """Return `doc_id` and the columns of `schema`, which `compute` makes from a run of texts."""
 
-    def by_run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for rows in map(batch.__getitem__, runs(batch["text"])):
-                yield pa.record_batch({"doc_id": rows["doc_id"]} | compute(rows["text"]))
+    def with_ids(rows: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        yield pa.record_batch({"doc_id": rows["doc_id"]} | compute(rows["text"]))
 
     docs = docs.select("doc_id", "text")
-    return docs.mapInArrow(by_run, f"doc_id {docs.dtypes[0][1]}, {schema}")
+    return map_runs(docs, "text", with_ids, f"doc_id {docs.dtypes[0][1]}, {schema}")
 
 
 def encode(docs: DataFrame, tokenizer: str) -> DataFrame:
@@ -58,7 +55,7 @@ def encode(docs: DataFrame, tokenizer: str) -> DataFrame:
     No special token is added, but one that is spelt out in a text gets its own id.
     """
     encoder = per_worker(docs.sparkSession, Encoder(Vocabulary.from_file(tokenizer)))
-    return _map_runs(
+    return _map_texts(
         docs, "token_ids array<int>", lambda texts: {"token_ids": _encode_all(encoder.value, texts)}
     )
 
@@ -88,4 +85,4 @@ def round_trip(docs: DataFrame, tokenizer: str) -> DataFrame:
         token_ids = _encode_all(encoder, texts)
         return {"token_ids": token_ids, "decoded": _decode_all(decoder, token_ids)}
 
-    return _map_runs(docs, "token_ids array<int>, decoded string", there_and_back)
+    return _map_texts(docs, "token_ids array<int>, decoded string", there_and_back)

@@ -15,7 +15,7 @@ import pyarrow as pa
 import tokenizers
 
 _NEVER = 1 << 29
-_MAX_REMEMBERED = 600_000
+_MAX_REMEMBERED = 340_000
 _MAX_REMEMBERED_CHARS = 32
 _LAST_BMP = 0xFFFF
 # Unicode has no letters, numbers or spaces beyond its fourth plane.

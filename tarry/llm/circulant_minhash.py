@@ -50,12 +50,16 @@ class CirculantMinHash:
     """
 
     def __init__(self, bands: int, rows: int, seed: int = 0) -> None:
-        self.bands, self.rows = bands, rows
+        self.bands, self.rows, self.seed = bands, rows, seed
         random, universe = np.random.default_rng(seed), np.arange(_UNIVERSE, dtype=np.int32)
         self.scattering, self.circulant = random.permutation(universe), random.permutation(universe)
         wrapped = np.concatenate([self.circulant, self.circulant[: bands * rows - 1]])
         self._shifts = sliding_window_view(wrapped, bands * rows)
 
+    def __reduce__(self) -> tuple:
+        """Only the seed travels to a task, which draws the permutations anew."""
+        return type(self), (self.bands, self.rows, self.seed)
+
     def signature(self, shingles: np.ndarray) -> np.ndarray:
         """Return the `bands * rows` coordinates of a set of shingle hashes."""
         places = self.scattering[shingles % _UNIVERSE]

@@ -1,13 +1,20 @@
 """Small DataFrame steps that several corpus operators share."""
 
 import pickle
+from collections.abc import Callable, Iterable, Iterator
 
+import pyarrow as pa
 from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from tarry.llm.words import runs
 from tarry.operators.skew import fits_broadcast
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 2 << 20
+
 
 def or_empty(text: Column | str) -> Column:
     """Read a null text as the empty one."""
@@ -42,6 +49,37 @@ def filter_by_id(docs: DataFrame, ids: DataFrame, keep: bool) -> DataFrame:
     return docs.join(side, docs["doc_id"] == side["listed"], "left_semi" if keep else "left_anti")
 
 
+def keep_batches_small(spark: SparkSession) -> None:
+    """Send texts to Python a few megabytes at a time, unless the session has chosen a size.
+
+    Spark's default suits narrow rows. With whole documents, the buffers on both sides grow to
+    hundreds of megabytes outside the executor's heap. The size is read only when a plan runs, so
+    it has to stay set.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
+
+
+def map_runs(
+    rows: DataFrame,
+    text: str,
+    compute: Callable[[pa.RecordBatch], Iterable[pa.RecordBatch]],
+    schema: StructType | str,
+) -> DataFrame:
+    """Apply `compute`, without a shuffle, to runs of whole rows with little `text` in each."""
+
+    def by_run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # A worker outlives its tasks, and its allocators hold on to what earlier ones have freed.
+        pa.default_memory_pool().release_unused()
+        pa.system_memory_pool().release_unused()
+        for batch in batches:
+            for run in runs(batch[text]):
+                yield from compute(batch[run])
+
+    keep_batches_small(rows.sparkSession)
+    return rows.mapInArrow(by_run, schema)
+
+
 class _ByValue:
     """Unpickles as the object that it was given, whose classes travel along with it."""
 

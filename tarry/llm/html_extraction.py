@@ -16,15 +16,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tarry.llm.frames import or_empty
+from tarry.llm.frames import map_runs, or_empty
 from tarry.llm.html_page import Page
 from tarry.llm.html_template import Template
-from tarry.llm.words import runs
 from tarry.operators.skew import join_lookup
 from tarry.workspace import materialize
 
 _HOST = r"^\s*(?:(?:[a-z][a-z0-9+.-]*:)?//)?(?:[^/?#@]*@)?([^/?#:\s]*)"
-_SIGHTINGS = ("host", "page", "token", "count", "position", "is_tag", "prose")
+_SIGHTINGS = ["host", "page", "token", "count", "position", "is_tag", "prose"]
 _MAX_PARSED_TEMPLATES = 1000
 
 
@@ -49,17 +48,15 @@ def deduce_templates(pages: DataFrame, min_pages: int = 4, min_share: float = 0.
     template has at most `1 / min_share` times as many tokens as the host's average page.
     """
 
-    def tokenise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for run in runs(batch["html"]):
-                rows = zip(*batch[run].to_pydict().values(), strict=True)
-                columns = zip(*(seen for row in rows for seen in _sightings(*row)), strict=True)
-                yield pa.record_batch([pa.array(c, pa.int64()) for c in columns], list(_SIGHTINGS))
+    def tokenise(run: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        rows = zip(*run.to_pydict().values(), strict=True)
+        columns = zip(*(seen for row in rows for seen in _sightings(*row)), strict=True)
+        yield pa.record_batch([pa.array(column, pa.int64()) for column in columns], _SIGHTINGS)
 
+    located = pages.select(_host(), F.xxhash64("page_id").alias("page"), "html")
+    located = located.where("host IS NOT NULL AND html != ''")
     tokens = materialize(
-        pages.select(_host(), F.xxhash64("page_id").alias("page"), "html")
-        .where("host IS NOT NULL AND html != ''")
-        .mapInArrow(tokenise, ", ".join(f"{name} long" for name in _SIGHTINGS))
+        map_runs(located, "html", tokenise, ", ".join(f"{name} long" for name in _SIGHTINGS))
         .groupBy("host", "token", F.col("is_tag").cast("boolean").alias("is_tag"))
         .agg(
             F.count("*").alias("pages"),
@@ -95,22 +92,19 @@ def extract_main_text(pages: DataFrame, templates: DataFrame | None = None) -> D
     if templates is None:
         templates = materialize(deduce_templates(pages))
 
-    def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parsed: dict[int | None, Template] = {}
+    parsed: dict[int | None, Template] = {}
 
-        def text_of(host: int | None, members: pa.ListScalar, markup: str) -> str:
-            if host not in parsed:
-                if len(parsed) == _MAX_PARSED_TEMPLATES:
-                    parsed.clear()
-                parsed[host] = Template(members.as_py() or ())
-            return "\n".join(block.text for block in parsed[host].main_blocks(Page(markup)))
+    def text_of(host: int | None, members: pa.ListScalar, markup: str) -> str:
+        if host not in parsed:
+            if len(parsed) == _MAX_PARSED_TEMPLATES:
+                parsed.clear()
+            parsed[host] = Template(members.as_py() or ())
+        return "\n".join(block.text for block in parsed[host].main_blocks(Page(markup)))
 
-        for batch in batches:
-            for run in runs(batch["html"]):
-                rows = batch[run]
-                texts = map(text_of, rows["host"].tolist(), rows["template"], rows["html"].tolist())
-                yield rows.select(["page_id", "url"]).append_column("text", pa.array(texts))
+    def extract(run: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        texts = map(text_of, run["host"].tolist(), run["template"], run["html"].tolist())
+        yield run.select(["page_id", "url"]).append_column("text", pa.array(texts))
 
     located = pages.select("page_id", "url", or_empty("html").alias("html"), _host())
     schema = located.select("page_id", "url", F.col("url").alias("text")).schema
-    return join_lookup(located, templates, ["host"], "page_id").mapInArrow(extract, schema)
+    return map_runs(join_lookup(located, templates, ["host"], "page_id"), "html", extract, schema)

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tarry.llm.frames import uniform
+from tarry.llm.frames import map_runs, uniform
 from tarry.llm.linear_svm import SparseRows, fit_svm
 from tarry.llm.words import SPACE, Words, runs
 
@@ -140,27 +140,20 @@ def _sample_features(labelled: DataFrame, max_examples: int) -> pa.Table:
     texts_of = F.map_from_arrays(F.lit(list(texts)), F.lit(list(texts.values())))
     expected_rank = F.col("lot") * texts_of.cast("map<string, long>")[F.col("lang")]
 
-    def featurise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for run in runs(batch["text"]):
-                rows = _features(batch["text"][run])
-                offsets = np.append(rows.starts, len(rows.columns)).astype(np.int32)
-                yield (
-                    batch[run]
-                    .drop_columns("text")
-                    .append_column("columns", pa.ListArray.from_arrays(offsets, rows.columns))
-                    .append_column("values", pa.ListArray.from_arrays(offsets, rows.values))
-                )
-
-    return (
-        labelled.select("lang", expected_rank.alias("rank"), "text")
-        .where(F.col("rank") * len(texts) <= max_examples)
-        .distinct()
-        .mapInArrow(featurise, "lang string, rank double, columns array<int>, values array<float>")
-        .orderBy("rank", "lang")
-        .limit(max_examples)
-        .toArrow()
-    )
+    def featurise(run: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        rows = _features(run["text"])
+        offsets = np.append(rows.starts, len(rows.columns)).astype(np.int32)
+        yield (
+            run.drop_columns("text")
+            .append_column("columns", pa.ListArray.from_arrays(offsets, rows.columns))
+            .append_column("values", pa.ListArray.from_arrays(offsets, rows.values))
+        )
+
+    ranked = labelled.select("lang", expected_rank.alias("rank"), "text")
+    drawn = ranked.where(F.col("rank") * len(texts) <= max_examples).distinct()
+    schema = "lang string, rank double, columns array<int>, values array<float>"
+    features = map_runs(drawn, "text", featurise, schema)
+    return features.orderBy("rank", "lang").limit(max_examples).toArrow()
 
 
 def fit_language_model(

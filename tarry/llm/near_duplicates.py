@@ -27,8 +27,7 @@ from tarry.llm.circulant_minhash import (
     intersection_sizes,
     shingle_sets,
 )
-from tarry.llm.frames import filter_by_id, one_row_per_id
-from tarry.llm.words import runs
+from tarry.llm.frames import filter_by_id, map_runs, one_row_per_id
 from tarry.operators.graph import connected_components
 from tarry.operators.skew import join_lookup, prefilter
 from tarry.workspace import materialize
@@ -42,31 +41,28 @@ _BLOCK_WEIGHT = 512 * _ROW_WEIGHT
 
 def _sign(docs: DataFrame, width: int, bands: int, rows: int) -> DataFrame:
     """Give each document the size of its set, a `digest` of the set, and its `buckets`."""
+    minhash = CirculantMinHash(bands, rows)
 
-    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        minhash = CirculantMinHash(bands, rows)
-        for batch in batches:
-            for run in runs(batch["text"]):
-                sets = list(shingle_sets(batch["text"][run], width))
-                columns = {
-                    "doc_id": batch["doc_id"][run],
-                    "n_shingles": [len(shingles) for shingles in sets],
-                    "digest": [hashlib.sha256(shingles).digest()[:16] for shingles in sets],
-                    "buckets": list(minhash.buckets(sets)),
-                }
-                yield pa.record_batch(columns)
+    def sign(run: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        sets = list(shingle_sets(run["text"], width))
+        columns = {
+            "doc_id": run["doc_id"],
+            "n_shingles": [len(shingles) for shingles in sets],
+            "digest": [hashlib.sha256(shingles).digest()[:16] for shingles in sets],
+            "buckets": list(minhash.buckets(sets)),
+        }
+        yield pa.record_batch(columns)
 
-    return docs.mapInArrow(sign, "doc_id long, n_shingles long, digest binary, buckets array<long>")
+    schema = "doc_id long, n_shingles long, digest binary, buckets array<long>"
+    return map_runs(docs, "text", sign, schema)
 
 
 def _full_sets(docs: DataFrame, width: int) -> DataFrame:
-    def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for run in runs(batch["text"]):
-                sets = [shingles.tobytes() for shingles in shingle_sets(batch["text"][run], width)]
-                yield pa.record_batch({"doc_id": batch["doc_id"][run], "shingles": sets})
+    def shingle(run: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        sets = [shingles.tobytes() for shingles in shingle_sets(run["text"], width)]
+        yield pa.record_batch({"doc_id": run["doc_id"], "shingles": sets})
 
-    return docs.mapInArrow(shingle, "doc_id long, shingles binary")
+    return map_runs(docs, "text", shingle, "doc_id long, shingles binary")
 
 
 def _with_first_copy(signed: DataFrame) -> DataFrame:

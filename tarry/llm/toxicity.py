@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tarry.llm.frames import uniform
+from tarry.llm.frames import map_runs, uniform
 from tarry.llm.segments import GumbelCalibration, maximal_segments
 from tarry.llm.words import MAX_TEXTS_PER_RUN, Words, runs, scramble
 from tarry.workspace import materialize
@@ -51,24 +51,20 @@ def _count_tokens(labelled: DataFrame) -> DataFrame:
     copies of one document, or a footer that they share, would make its ordinary words toxic.
     """
 
-    def sightings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for run in runs(batch["text"]):
-                words = Words.of_letters(batch["text"][run])
-                texts = words.text_numbers()
-                seen, first = np.unique(_tokens(words) | texts, return_index=True)
-                tokens, word = seen & -MAX_TEXTS_PER_RUN, first % max(len(texts), 1)
-                toxic = batch["toxic"][run].to_numpy()[texts[word]] == 1
-                contexts = words.phrase_hashes(_CONTEXT_WORDS)[word[toxic]].astype(np.int32)
-                clean, counts = np.unique(tokens[~toxic], return_counts=True)
-                for columns in (
-                    [tokens[toxic], contexts, np.zeros(len(contexts), np.int64)],
-                    [clean, pa.nulls(len(clean), pa.int32()), counts],
-                ):
-                    yield pa.record_batch(columns, ["token", "context", "clean"])
+    def sightings(run: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        words = Words.of_letters(run["text"])
+        texts = words.text_numbers()
+        seen, first = np.unique(_tokens(words) | texts, return_index=True)
+        tokens, word = seen & -MAX_TEXTS_PER_RUN, first % max(len(texts), 1)
+        toxic = run["toxic"].to_numpy()[texts[word]] == 1
+        contexts = words.phrase_hashes(_CONTEXT_WORDS)[word[toxic]].astype(np.int32)
+        clean, counts = np.unique(tokens[~toxic], return_counts=True)
+        names = ["token", "context", "clean"]
+        yield pa.record_batch([tokens[toxic], contexts, np.zeros(len(contexts), np.int64)], names)
+        yield pa.record_batch([clean, pa.nulls(len(clean), pa.int32()), counts], names)
 
     return (
-        labelled.mapInArrow(sightings, "token long, context int, clean long")
+        map_runs(labelled, "text", sightings, "token long, context int, clean long")
         .groupBy("token")
         .agg(F.count_distinct("context").alias("toxic"), F.sum("clean").alias("clean"))
     )
