@@ -12,8 +12,7 @@ LANE_ROWS_SETTING = "spark.tarry.rowsPerLane"
 _DEFAULTS = {BROADCAST_LIMIT_SETTING: 32 << 20, LANE_ROWS_SETTING: 10_000}
 
 _MAX_CROWDED_KEYS = 100_000
-_SIEVE_ROW_BYTES = 48
-_SIEVE_PROBES = 4
+_SIEVE_WORDS_PER_PAGE = 64
 
 
 def _setting(rows: DataFrame, name: str) -> int:
@@ -82,25 +81,38 @@ def fits_broadcast(rows: DataFrame, as_widest: bool = False) -> bool:
 def prefilter(rows: DataFrame, values: Sequence[Column | str], wanted: DataFrame) -> DataFrame:
     """Drop, before any shuffle, the rows whose `values` are not a row of `wanted`.
 
-    This only saves work. It is a Bloom filter in 64-bit words, of which there are never more than
-    the broadcast limit allows. So other rows may stay: hardly any up to a few million wanted
-    values, and more and more beyond that.
+    This only saves work. It is a Bloom filter that takes a quarter of the broadcast limit at most,
+    however many values are wanted. So other rows may stay: hardly any up to a few million values,
+    and more and more beyond that.
     """
-    word_count = 1 << (_setting(rows, BROADCAST_LIMIT_SETTING) // _SIEVE_ROW_BYTES).bit_length()
-
-    def place(code: Column) -> tuple[Column, Column]:
-        positions = (F.shiftright(code, 58 - 6 * n).bitwiseAND(63) for n in range(_SIEVE_PROBES))
-        one = F.lit(1).cast("long")
-        bits = (F.call_function("shiftleft", one, position.cast("int")) for position in positions)
-        return code.bitwiseAND(word_count - 1).alias("sieve_word"), reduce(Column.bitwiseOR, bits)
-
-    word, bits = place(F.xxhash64(*wanted.columns))
-    sieve = wanted.groupBy(word).agg(F.bit_or(bits).alias("sieve_bits"))
-    word, bits = place(F.xxhash64(*values))
+    page_bytes = 8 * _SIEVE_WORDS_PER_PAGE
+    page_bits = (_setting(rows, BROADCAST_LIMIT_SETTING) // page_bytes // 8).bit_length()
+
+    def place(code: Column) -> list[Column]:
+        """A hash's page of the filter, its 64-bit word in that, and its bits in the word."""
+        word, *positions = (
+            F.shiftright(code, shift).bitwiseAND(63).cast("int") for shift in (34, 40, 46, 52, 58)
+        )
+        bits = (F.call_function("shiftleft", F.lit(1).cast("long"), at) for at in positions)
+        return [
+            code.bitwiseAND((1 << page_bits) - 1).alias("sieve_page"),
+            word.alias("sieve_word"),
+            reduce(Column.bitwiseOR, bits).alias("sieve_bits"),
+        ]
+
+    every_word = F.sequence(F.lit(0), F.lit(_SIEVE_WORDS_PER_PAGE - 1))
+    sieve = (
+        wanted.select(*place(F.xxhash64(*wanted.columns)))
+        .groupBy("sieve_page", "sieve_word")
+        .agg(F.bit_or("sieve_bits").alias("bits"))
+        .groupBy("sieve_page")
+        .agg(F.map_from_entries(F.collect_list(F.struct("sieve_word", "bits"))).alias("words"))
+        .select("sieve_page", F.transform(every_word, lambda at: F.col("words")[at]).alias("sieve"))
+    )
     return (
-        rows.select("*", word, bits.alias("sieve_probe"))
-        .join(F.broadcast(sieve), "sieve_word")
-        .where("sieve_bits & sieve_probe = sieve_probe")
+        rows.select("*", *place(F.xxhash64(*values)))
+        .join(F.broadcast(sieve), "sieve_page")
+        .where("sieve[sieve_word] & sieve_bits = sieve_bits")
         .select(*rows.columns)
     )
 
