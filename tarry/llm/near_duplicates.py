@@ -96,8 +96,8 @@ def _bucket_members(signed: DataFrame) -> DataFrame:
         .where("members > 1")
         .drop("members")
     )
-    # Both sides come from tables and the result goes to one, so Spark can split a hot bucket.
     entries = prefilter(entries, ["bucket"], shared.select("bucket"))
+    # Both sides come from tables and the result goes to one, so Spark can split a hot bucket.
     return materialize(entries.join(shared, "bucket"))
 
 
@@ -212,7 +212,9 @@ def _with_component(rows: DataFrame, column: str, components: DataFrame) -> Data
 def _components(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     links = _verified_links(_seats_beside_leaders(members), sets, percent)
     components = connected_components(links)
-    crowded = _with_component(members.where("lanes > 1"), "doc_id", components)
+    # A large group meets in most bands, so the buckets of one leader are taken together.
+    crowded = members.where("lanes > 1").select(F.col("leader").alias("bucket"), "doc_id", "weight")
+    crowded = _with_component(materialize(crowded.distinct()), "doc_id", components)
     divided = _in_divided_buckets(crowded.withColumn("party", F.col("component_id")))
     if not divided.where("other_blocks > 1").isEmpty():
         regrouped = _with_loners_as_one_party(divided, _only_of(divided, sets), percent)
