@@ -9,6 +9,7 @@ is counted exactly.
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -90,19 +91,22 @@ def _with_band_keys(rows: DataFrame, length: int, stride: int, settings: ScanSet
         for at in range(length)
     }
     # Inlining makes the members variables that are read once, outside the loop over the bands.
-    stretch = F.struct(*(F.zeroifnull(member).alias(name) for name, member in members.items()))
+    stretch = F.struct(*(F.coalesce(m, F.lit(0)).alias(name) for name, m in members.items()))
 
-    def min_hash(row: int) -> Column:
-        multiplier = F.hash("band", F.lit(row)).bitwiseOR(1)
-        permuted = [(F.col(name) * multiplier).bitwiseAND(_LOW_32_BITS) for name in members]
-        return F.least(F.lit(_LOW_32_BITS), *permuted)
+    def min_hash(multiplier: str) -> Column:
+        """The least hash of the members, tagged with the function that it is of."""
+        permuted = [(F.col(name) * F.col(multiplier)).bitwiseAND(_LOW_32_BITS) for name in members]
+        return F.shiftleft(multiplier, 32).bitwiseOR(F.least(F.lit(_LOW_32_BITS), *permuted))
 
+    multipliers = [f"multiplier_{row}" for row in range(settings.rows_per_band)]
+    band = ", ".join(f"bigint(hash({{0}}, '{name}') | 1) AS {name}" for name in multipliers)
+    bands = ", ".join(f"struct({band.format(number)})" for number in range(settings.bands))
     return (
         rows.withColumn("start", F.explode(starts))
         .select("*", F.inline(F.array(stretch)))
-        .withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(settings.bands))))
-        .withColumn("band_key", F.xxhash64("band", *map(min_hash, range(settings.rows_per_band))))
-        .drop("band", *members)
+        .select("*", F.expr(f"inline(array({bands}))"))
+        .withColumn("band_key", reduce(F.xxhash64, map(min_hash, multipliers)))
+        .drop(*members, *multipliers)
     )
 
 
