@@ -36,7 +36,7 @@ from tarry.workspace import materialize
 _ROW_WEIGHT = 2048
 _LANE_ROWS = 32
 _LANE_WEIGHT = 96 * _ROW_WEIGHT
-_BLOCK_WEIGHT = 512 * _ROW_WEIGHT
+_BLOCK_WEIGHT = 192 * _ROW_WEIGHT
 
 
 def _sign(docs: DataFrame, width: int, bands: int, rows: int) -> DataFrame:
