@@ -48,6 +48,7 @@ class TableStore:
         self._own_folders: set[str] = set()
         self._superseded: deque[tuple[int, str]] = deque()
         self._version = 0
+        self._last_manifest = 0, ""
 
     def version(self) -> int:
         """Return the newest committed version, 0 if there is none."""
@@ -100,9 +101,14 @@ class TableStore:
             (self.path / self._superseded.popleft()[1]).delete()
 
     def _manifest(self, version: int) -> dict:
+        """A manifest never changes, so the one read last is not read again."""
         if version == 0:
             return {"batches": {}, "tables": {}}
-        return json.loads((self.path / f"{_folder_name(version)}/manifest.json").read_text())
+        known_version, text = self._last_manifest
+        if known_version != version:
+            text = (self.path / f"{_folder_name(version)}/manifest.json").read_text()
+            self._last_manifest = version, text
+        return json.loads(text)
 
     def _add_version(self, writes: dict[str, Write], batch: tuple[str, int] | None = None) -> None:
         version = self.version() + 1
