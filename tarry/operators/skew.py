@@ -117,29 +117,41 @@ def prefilter(rows: DataFrame, values: Sequence[Column | str], wanted: DataFrame
     )
 
 
-def join_lookup(
-    rows: DataFrame,
-    lookup: DataFrame,
-    on: Sequence[str],
-    spread_by: str,
-    small: bool | None = None,
+def join_in_lanes(
+    rows: DataFrame, other: DataFrame, on: Sequence[str], spread_by: str, how: str = "inner"
 ) -> DataFrame:
-    """Left-join `rows`, which may be skewed, to a `lookup` with one row per key.
+    """Join `rows`, which may be skewed, to `other` of any size; `how` is `inner` or `left`.
 
-    A lookup that is measured to be small is broadcast. Otherwise a crowded key's rows, a null
-    key's too, are dealt to lanes by their `spread_by` column, and its lookup row is repeated for
-    every lane. A caller that joins many lookups of one size can measure once and pass `small`.
+    A crowded key's rows, a null key's too, are dealt to lanes by their `spread_by` column, and its
+    rows of `other` are repeated for every lane. Spark's own splitting goes by the bytes that enter
+    a join, so it overlooks narrow rows that each pick up a wide row or many. `rows` are counted
+    first, and should be cheap to read again.
     """
     on = list(on)
-    if fits_broadcast(lookup) if small is None else small:
-        return rows.join(F.broadcast(lookup), on, "left")
     crowded = crowded_keys(rows, on)
     if crowded is None:
-        return rows.join(lookup, on, "left")
+        return rows.join(other, on, how)
 
     def in_lanes(side: DataFrame, lane: Column) -> DataFrame:
         return with_lanes(side, on, crowded).withColumn("key_lane", lane).drop("key_lanes")
 
     dealt = in_lanes(rows, F.pmod(F.hash(spread_by), "key_lanes"))
-    repeated = in_lanes(lookup, F.explode(F.sequence(F.lit(0), F.col("key_lanes") - 1)))
-    return dealt.join(repeated, [*on, "key_lane"], "left").drop("key_lane")
+    repeated = in_lanes(other, F.explode(F.sequence(F.lit(0), F.col("key_lanes") - 1)))
+    return dealt.join(repeated, [*on, "key_lane"], how).drop("key_lane")
+
+
+def join_lookup(
+    rows: DataFrame,
+    lookup: DataFrame,
+    on: Sequence[str],
+    spread_by: str,
+    small: bool | None = None,
+) -> DataFrame:
+    """Left-join `rows`, which may be skewed, to a `lookup` with one row per key.
+
+    A lookup that is measured to be small is broadcast, and any other goes by `join_in_lanes`.
+    A caller that joins many lookups of one size can measure once and pass `small`.
+    """
+    if fits_broadcast(lookup) if small is None else small:
+        return rows.join(F.broadcast(lookup), list(on), "left")
+    return join_in_lanes(rows, lookup, on, spread_by, "left")

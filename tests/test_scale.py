@@ -105,6 +105,14 @@ def test_a_crowded_join_key_is_spread_over_the_tasks(spark, key):
     assert rows_of(joined.groupBy("value").count()) == [(1 if key else None, ROWS)]
 
 
+def test_a_crowded_key_meets_each_of_its_several_partners_once(spark):
+    rows = spark.range(ROWS).selectExpr("id AS ping_id", "if(id % 4 = 0, 'door', 'home') AS id")
+    other = spark.sql("SELECT * FROM VALUES ('home', 1), ('home', 2), ('shop', 3) AS t(id, value)")
+    joined = skew.join_in_lanes(rows, other, ["id"], spread_by="ping_id")
+    assert largest_share(joined) < 0.2
+    assert rows_of(joined.groupBy("value").count()) == [(1, 0.75 * ROWS), (2, 0.75 * ROWS)]
+
+
 @pytest.mark.parametrize(("limit", "most_kept"), [(1 << 20, 4_010), (1 << 15, 4_500), (0, ROWS)])
 def test_a_prefilter_keeps_what_is_wanted_however_small_it_must_be(spark, limit, most_kept):
     with overridden(spark, {skew.BROADCAST_LIMIT_SETTING: str(limit)}):
