@@ -29,7 +29,7 @@ from tarry.llm.circulant_minhash import (
 )
 from tarry.llm.frames import filter_by_id, map_runs, one_row_per_id
 from tarry.operators.graph import connected_components
-from tarry.operators.skew import join_lookup, prefilter
+from tarry.operators.skew import join_in_lanes, join_lookup, prefilter
 from tarry.workspace import materialize
 
 # A document weighs its shingles plus this, so a bound on weight bounds both texts and rows.
@@ -199,7 +199,8 @@ def _verified_links(seats: DataFrame, sets: DataFrame, percent: int) -> DataFram
         is_new = components != reached
         return pa.table({"node": components[is_new], "root": reached[is_new]})
 
-    seated = seats.join(sets, "doc_id").drop("doc_id")
+    # A leader sits in every tile of its group, and no one task is to copy its set to them all.
+    seated = join_in_lanes(materialize(seats), sets, ["doc_id"], spread_by="tile").drop("doc_id")
     return seated.groupBy("tile").applyInArrow(link, "node long, root long")
 
 
