@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tarry.functions.binding import let
 from tarry.llm.frames import filter_by_id, or_empty
-from tarry.operators.skew import fits_broadcast, prefilter
+from tarry.operators.skew import fits_broadcast, join_in_lanes, prefilter
 from tarry.workspace import materialize
 
 # A slot's place in a template holds its type; any other token's holds its hash.
@@ -149,7 +149,8 @@ def _aligned_tokens(docs: DataFrame, index: DataFrame, widths: Sequence[int]) ->
     if fits_broadcast(index):
         joined = windows.join(F.broadcast(index), "key")
     else:
-        joined = prefilter(windows, ["key"], index.select("key")).join(index, "key")
+        likely = materialize(prefilter(windows, ["key"], index.select("key")))
+        joined = join_in_lanes(likely, index, ["key"], spread_by="doc_id")
     at = F.col("at")
     return (
         joined.select("*", F.posexplode("values").alias("at", "value"))

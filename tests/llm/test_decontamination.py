@@ -4,9 +4,10 @@ import pytest
 
 from tarry.llm import jobs
 from tarry.llm.decontamination import flag_contaminated
-from tarry.operators.skew import BROADCAST_LIMIT_SETTING
+from tarry.operators.skew import BROADCAST_LIMIT_SETTING, LANE_ROWS_SETTING
 from tarry.session import overridden
 from tests.compare import rows_of
+from tests.event_log import recorded
 from tests.llm.rows import documents, prose, table, uses_python, with_clashes
 from tests.llm.sql import run_sql
 
@@ -54,6 +55,22 @@ def test_copies_and_consistent_variants_leak_and_nothing_else(spark, conf):
     assert not uses_python(flags)
 
 
+def test_a_window_that_all_documents_share_is_spread_over_the_tasks(spark, tmp_path):
+    item, copies = "name the tallest moon of ice", 4_000
+    docs = documents(spark, [(doc_id, item) for doc_id in range(copies)])
+    as_if_huge = {
+        BROADCAST_LIMIT_SETTING: "0",
+        LANE_ROWS_SETTING: "20",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.shuffle.partitions": "16",
+    }
+    with overridden(spark, as_if_huge), recorded(spark, tmp_path) as work:
+        flags = flag_contaminated(docs, table(spark, ITEMS, [(1, item)]))
+        assert flags.where("contaminated").count() == copies
+    assert max(work.shuffled_rows) < copies / 2
+
+
 def test_the_sample_corpus_leaks_where_it_quotes_an_item(spark, medium_dir):
     quoting = """
     SELECT doc_id, EXISTS (FROM benchmark b WHERE contains(d.text, b.text)) FROM documents d
