@@ -29,7 +29,9 @@ def _chunks(whole: Sequence) -> Iterator[Sequence]:
 
 
 def _encode_all(encoder: Encoder, texts: pa.Array) -> pa.ListArray:
-    packed = [b"".join(encoder.encode(_chunks(text or ""))) for text in texts.to_pylist()]
+    packed = [bytearray() for _ in range(len(texts))]
+    for number, ids in encoder.encode_many(_chunks(text or "") for text in texts.to_pylist()):
+        packed[number] += ids
     offsets = np.cumsum([0, *(len(ids) // 4 for ids in packed)], dtype=np.int32)
     return pa.ListArray.from_arrays(offsets, np.frombuffer(b"".join(packed), np.int32))
 

@@ -11,11 +11,14 @@ from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import tokenizers
 
 _NEVER = 1 << 29
-_MAX_REMEMBERED = 340_000
+_GAP = -1
+_PIECES_AT_ONCE = 1 << 16
+_MAX_REMEMBERED = 150_000
 _MAX_REMEMBERED_CHARS = 32
 _LAST_BMP = 0xFFFF
 # Unicode has no letters, numbers or spaces beyond its fourth plane.
@@ -82,7 +85,8 @@ class Vocabulary:
         self.window = self.lookahead + max(map(len, ids))
         self._byte_ids = [ids[bytes([byte])] for byte in range(0x100)]
         self._ranks = {(ids[left], ids[right]): rank for rank, (left, right) in enumerate(merges)}
-        self._products = [ids[left + right] for left, right in merges]
+        self._products = array("q", (ids[left + right] for left, right in merges))
+        self._pair_index = pd.Index([left << 32 | right for left, right in self._ranks], np.int64)
 
     @classmethod
     def from_file(cls, path: str) -> "Vocabulary":
@@ -124,6 +128,32 @@ class Vocabulary:
                 ranks[at] = rank_of((product, ids[at + 1]), _NEVER)
         return ids
 
+    def merge_each(self, windows: Sequence[bytes]) -> list[bytes]:
+        """Do `merge` on many windows in step, one merge of each at a time; return packed ids.
+
+        The windows lie in one array, each followed by a gap that merges with nothing.
+        """
+
+        def rank_of(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+            found = self._pair_index.get_indexer(left << 32 | right)
+            return np.where(found < 0, _NEVER, found)
+
+        lengths = np.fromiter(map(len, windows), np.int64)
+        ids = np.take(self._byte_ids, np.frombuffer(b"".join(windows), np.uint8))
+        ids, starts = np.insert(ids, np.cumsum(lengths), _GAP), np.cumsum(lengths + 1) - lengths - 1
+        ranks, products = rank_of(ids, np.roll(ids, -1)), np.asarray(self._products)
+        while (ranks != _NEVER).any():
+            best = np.minimum.reduceat(ranks << 32 | np.arange(len(ids)), starts)
+            merging = best >> 32 != _NEVER
+            at = best[merging] & 0xFFFFFFFF
+            ids[at] = merged = products[ranks[at]]
+            ranks[at - 1], ranks[at] = rank_of(ids[at - 1], merged), rank_of(merged, ids[at + 2])
+            ids, ranks = np.delete(ids, at + 1), np.delete(ranks, at + 1)
+            starts -= np.cumsum(merging) - merging
+        packed = ids.astype(np.int32).tobytes()
+        bounds = pairwise([*(4 * starts).tolist(), len(packed)])
+        return [packed[start : end - 4] for start, end in bounds]
+
     def settle(self, data: bytes, is_complete: bool) -> tuple[bytes, bytes]:
         """Slide a window over a piece; return its stable ids, packed, and the bytes still open.
 
@@ -143,21 +173,35 @@ class Vocabulary:
 
 
 class _PieceIds(dict):
-    """The packed ids of complete pieces. A bounded number of short pieces is remembered."""
+    """The packed ids of complete pieces. A bounded number of short pieces is remembered.
+
+    A new short piece gets an empty buffer, because merging many together is far cheaper than one
+    by one. Its ids are there after the next `fill`.
+    """
 
     def __init__(self, vocabulary: Vocabulary) -> None:
         super().__init__()
         self._vocabulary = vocabulary
+        self._unfilled: list[str] = []
 
     def __missing__(self, piece: str) -> bytes:
-        ids, _ = self._vocabulary.settle(piece.encode(), is_complete=True)
-        if len(self) >= _MAX_REMEMBERED:
-            # Frequent pieces were met first, so the latest quarter is the cheapest to forget.
-            for _ in range(_MAX_REMEMBERED // 4):
-                self.popitem()
-        if len(piece) <= _MAX_REMEMBERED_CHARS:
+        if len(piece) > _MAX_REMEMBERED_CHARS:
+            return self._vocabulary.settle(piece.encode(), is_complete=True)[0]
+        self._unfilled.append(piece)
+        self[piece] = buffer = bytearray()
+        return buffer
+
+    def fill(self) -> None:
+        if not self._unfilled:
+            return
+        merged = self._vocabulary.merge_each([piece.encode() for piece in self._unfilled])
+        for piece, ids in zip(self._unfilled, merged, strict=True):
+            self[piece].extend(ids)
             self[piece] = ids
-        return ids
+        self._unfilled.clear()
+        # Frequent pieces were met first, so the latest are the cheapest to forget.
+        for _ in range(len(self) - _MAX_REMEMBERED):
+            self.popitem()
 
 
 class Encoder:
@@ -177,20 +221,48 @@ class Encoder:
 
         Between chunks only a few characters and one window of an unfinished piece are kept.
         """
+        return (ids for _, ids in self.encode_many([chunks], pieces_at_once=1))
+
+    def encode_many(
+        self, texts: Iterable[Iterable[str]], pieces_at_once: int = _PIECES_AT_ONCE
+    ) -> Iterator[tuple[int, bytes]]:
+        """Do `encode` on one text after another, yielding the ids with their text's number.
+
+        Stable pieces wait until there are `pieces_at_once` of them to be merged together.
+        """
+        waiting: list[tuple[int, list[bytes]]] = []
+        count = 0
+
+        def emit() -> list[tuple[int, bytes]]:
+            self._piece_ids.fill()
+            return [(number, b"".join(stable)) for number, stable in waiting]
+
+        for number, chunks in enumerate(texts):
+            for stable in self._stable_ids(chunks):
+                waiting.append((number, stable))
+                count += len(stable) + 1
+                if count >= pieces_at_once:
+                    yield from emit()
+                    waiting, count = [], 0
+        yield from emit()
+
+    def _stable_ids(self, chunks: Iterable[str]) -> Iterator[list[bytes]]:
+        """Yield, as text arrives, the buffers for the ids that no further text can change."""
         settle, held, open_bytes = self._vocabulary.settle, "", b""
         for text, ending in self._between_added_tokens(chunks):
-            text = held + text
+            text, stable = held + text, []
             pieces = (self._wide if _ASTRAL.search(text) else self._narrow).findall(text)
             begun, held = _take_unfinished(pieces) if ending is None else ("", "")
             if open_bytes and pieces:
                 ids, open_bytes = settle(open_bytes + pieces.pop(0).encode(), is_complete=True)
-                yield ids
-            yield b"".join(map(self._piece_ids.__getitem__, pieces))
+                stable.append(ids)
+            stable.extend(map(self._piece_ids.__getitem__, pieces))
             if begun:
                 ids, open_bytes = settle(open_bytes + begun.encode(), is_complete=False)
-                yield ids
+                stable.append(ids)
             if ending:
-                yield ending
+                stable.append(ending)
+            yield stable
 
     def _between_added_tokens(self, chunks: Iterable[str]) -> Iterator[tuple[str, bytes | None]]:
         """Yield ordinary text with the packed ids that end it, or with None if it goes on."""

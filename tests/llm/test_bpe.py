@@ -11,7 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from tarry.llm import bpe, jobs
+from tarry.llm import bpe, bpe_transducer, jobs
 from tarry.llm.bpe_transducer import Decoder, Encoder, Vocabulary, sufficient_lookahead
 from tests.compare import rows_of
 from tests.llm.rows import documents, prose, table
@@ -66,6 +66,16 @@ def test_every_character_is_classed_as_the_library_does(library, encoder):
     assert unpacked(encoder.encode([text])) == ids_of(library, text)
 
 
+@pytest.mark.parametrize("pieces_at_once", [7, 5_000])
+def test_texts_encoded_together_keep_their_own_ids(library, encoder, monkeypatch, pieces_at_once):
+    monkeypatch.setattr(bpe_transducer, "_MAX_REMEMBERED", 20)
+    texts = [*FRAGMENTS, "", "x" * 300, *(prose(seed % 9, seed) for seed in range(60))]
+    found = [[] for _ in texts]
+    for number, ids in encoder.encode_many(([text] for text in texts), pieces_at_once):
+        found[number] += unpacked([ids])
+    assert found == [ids_of(library, text) for text in texts]
+
+
 def test_an_endless_word_yields_tokens_as_it_goes(library, encoder):
     early = unpacked(islice(encoder.encode(repeat("there" * 20)), 60))
     assert len(early) > 100
@@ -92,6 +102,9 @@ def test_the_lookahead_suffices_for_random_merge_lists(seed):
     vocabulary = Vocabulary({t: n for n, t in enumerate(chain(singles, tokens[3:]))}, merges, {})
     data = bytes(draw.choices(b"abc", k=1_500))
     assert unpacked(vocabulary.settle(data, is_complete=True)) == vocabulary.merge(data)
+    windows = [data[start : start + start % 23] for start in range(200)]
+    together = [unpacked([ids]) for ids in vocabulary.merge_each(windows)]
+    assert together == [vocabulary.merge(window) for window in windows]
 
 
 def test_broken_utf8_decodes_as_in_the_library_however_it_is_cut(library, vocabulary):
