@@ -26,6 +26,17 @@ def uniform(*columns: Column | str) -> Column:
     return F.shiftrightunsigned(F.xxhash64(*columns), 11) / float(1 << 53)
 
 
+def map_phrases(words: Column, width: int, compute: Callable[..., Column]) -> Column:
+    """List `compute(position, *phrase)` for each run of `width` words, with positions from 1.
+
+    Fewer words make one phrase that ends in nulls, which hashes skip. Reading the words one by one
+    costs a fraction of what a `slice` does inside a lambda.
+    """
+    starts = F.sequence(F.lit(1), F.greatest(F.size(words) - width + 1, F.lit(1)))
+    steps = range(-1, width - 1)
+    return F.transform(starts, lambda at: compute(at, *(F.get(words, at + step) for step in steps)))
+
+
 def one_row_per_id(docs: DataFrame) -> DataFrame:
     """Make `doc_id` a key: rows without one go, and of rows that share one the least stays.
 

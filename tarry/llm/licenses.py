@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarry.functions.binding import let
-from tarry.llm.frames import or_empty
+from tarry.llm.frames import map_phrases, or_empty
 from tarry.llm.license_templates import CATEGORIES, TEMPLATES, Template
 from tarry.workspace import materialize
 
@@ -70,12 +70,11 @@ class ScanSettings:
 
 def _shingles(text: str, width: int) -> Column:
     """Hash each run of `width` lower-case words. A text with fewer has one shingle."""
-
-    def hashed(words: Column) -> Column:
-        starts = F.sequence(F.lit(1), F.greatest(F.size(words) - width + 1, F.lit(1)))
-        return F.transform(starts, lambda start: F.xxhash64(F.slice(words, start, width)))
-
-    return let(F.regexp_extract_all(F.lower(or_empty(text)), F.lit(r"[\p{L}\p{N}]+"), 0), hashed)
+    words = F.regexp_extract_all(F.lower(or_empty(text)), F.lit(r"[\p{L}\p{N}]+"), 0)
+    return let(
+        F.transform(words, lambda word: F.xxhash64(word)),
+        lambda hashes: map_phrases(hashes, width, lambda _, *phrase: F.xxhash64(*phrase)),
+    )
 
 
 def _with_band_keys(rows: DataFrame, length: int, stride: int, settings: ScanSettings) -> DataFrame:
