@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tarry.functions.binding import let
-from tarry.llm.frames import or_empty
+from tarry.llm.frames import map_phrases, or_empty
 
 # Kana and Han are written without spaces, so each such character is a word.
 _WORD = r"[^\s\x{3040}-\x{9FFF}]+|\S"
@@ -37,8 +37,7 @@ def _repeats_previous(entries: Column, entry: Column, index: Column) -> Column:
 
 def _sorted_kmers(words: Column, k: int) -> Column:
     """Equal k-mers side by side, in text order. Fewer than `k` words make one k-mer."""
-    starts = F.sequence(F.lit(1), F.greatest(F.size(words) - k + 1, F.lit(1)))
-    return F.sort_array(F.transform(starts, lambda at: _entry(at, F.slice(words, at, k))))
+    return F.sort_array(map_phrases(words, k, _entry))
 
 
 def _number_repeats(repeats: Column) -> Column:
