@@ -1,12 +1,16 @@
-"""The main text of web pages, by deducing each host's template (Arasu and Garcia-Molina, 2003).
+"""The main text of web pages, by deducing their templates (Arasu and Garcia-Molina, 2003).
 
 Tokens that one part of a template prints occur equally often on every page. So a host's tokens are
 grouped by their *occurrence vector*, their count on each of its pages. Frequent groups that keep
 their order and nest are the template; what lies between their tokens are its slots. The article is
 the slot with the most varying text across the host, less what is marked as furniture within it.
 
-A vector is as long as its host is large, so it is kept as a sum of hashes that each task adds up
-before the shuffle. No task needs more than one page and its host's template.
+A host may have many *layouts*, and each is treated as a host of its own. Pages have the same layout
+if they agree in all *marks* that recur on their host (see `Page.marks`). A page that agrees with
+too few others takes the template of all the pages that have its rarest recurring mark.
+
+A vector is as long as its layout is large, so it is kept as a sum of hashes that each task adds up
+before the shuffle. No task needs more than one page and its layout's template.
 """
 
 from collections import Counter
@@ -23,7 +27,11 @@ from tarry.operators.skew import join_lookup
 from tarry.workspace import materialize
 
 _HOST = r"^\s*(?:(?:[a-z][a-z0-9+.-]*:)?//)?(?:[^/?#@]*@)?([^/?#:\s]*)"
-_SIGHTINGS = ["host", "page", "token", "count", "position", "is_tag", "prose"]
+_SIGHTINGS = ["host", "page", "token", "count", "position", "is_tag", "prose", "is_mark"]
+_PAGE, _LAYOUT = ["host", "page"], ["host", "layout"]
+# The mark that every page has: the token of its root.
+_WHOLE_HOST = 0
+_MIN_PAGES, _MIN_SHARE = 4, 0.1
 _MAX_PARSED_TEMPLATES = 1000
 
 
@@ -33,48 +41,101 @@ def _host() -> Column:
     return F.when(name != "", F.xxhash64(name)).alias("host")
 
 
+def _page() -> Column:
+    """A hash of the page's html, so that exact copies count once."""
+    return F.xxhash64("html").alias("page")
+
+
 def _sightings(host: int, page_key: int, markup: str) -> Iterator[tuple[int, ...]]:
-    """Describe each distinct token of a page by the columns of `_SIGHTINGS`."""
+    """Describe each distinct token and mark of a page by the columns of `_SIGHTINGS`."""
     page = Page(markup)
     prose = {role.token: total for role, total in page.totals(page.content()).items()}
-    for position, (token, count) in enumerate(Counter(page.tokens).items()):
-        yield host, page_key, token, count, position, int(token in prose), prose.get(token, 0)
-
+    counts, marks = Counter(page.tokens), page.marks()
+    for position, token in enumerate([*counts, *(marks - counts.keys())]):
+        traits = int(token in prose), prose.get(token, 0), int(token in marks)
+        yield host, page_key, token, counts[token], position, *traits
 
-def deduce_templates(pages: DataFrame, min_pages: int = 4, min_share: float = 0.1) -> DataFrame:
-    """Return, for each `host` of `pages`, the `template` from which a `Template` is made.
 
-    A token belongs to it if it is on `min_pages` pages and on `min_share` of the host's. So a
-    template has at most `1 / min_share` times as many tokens as the host's average page.
-    """
+def _tokenised(pages: DataFrame) -> DataFrame:
+    """Return the `_sightings` of all distinct pages that have a host."""
 
     def tokenise(run: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         rows = zip(*run.to_pydict().values(), strict=True)
         columns = zip(*(seen for row in rows for seen in _sightings(*row)), strict=True)
         yield pa.record_batch([pa.array(column, pa.int64()) for column in columns], _SIGHTINGS)
 
-    located = pages.select(_host(), F.xxhash64("page_id").alias("page"), "html")
-    located = located.where("host IS NOT NULL AND html != ''")
-    tokens = materialize(
-        map_runs(located, "html", tokenise, ", ".join(f"{name} long" for name in _SIGHTINGS))
-        .groupBy("host", "token", F.col("is_tag").cast("boolean").alias("is_tag"))
+    located = pages.select(_host(), _page(), "html").where("host IS NOT NULL AND html != ''")
+    schema = ", ".join(f"{name} long" for name in _SIGHTINGS)
+    return materialize(map_runs(located, "html", tokenise, schema).distinct())
+
+
+def _marks(sightings: DataFrame) -> DataFrame:
+    return sightings.where("is_mark = 1").select(*_PAGE, F.col("token").alias("layout"))
+
+
+def _recurring(rows: DataFrame, min_pages: int) -> DataFrame:
+    sizes = rows.groupBy(*_LAYOUT).agg(F.count("*").alias("layout_pages"))
+    return materialize(sizes.where(F.col("layout_pages") >= min_pages))
+
+
+def _among(rows: DataFrame, layouts: DataFrame) -> DataFrame:
+    """Keep the rows that have one of `layouts`, and add its `layout_pages`."""
+    sizes = layouts.select(*_LAYOUT, "layout_pages")
+    return join_lookup(rows, sizes, _LAYOUT, "page").where("layout_pages IS NOT NULL")
+
+
+def _candidates(sightings: DataFrame, recurring: DataFrame) -> DataFrame:
+    """Give each page a `layout` for each of its `recurring` marks, and one for them together."""
+    return (
+        _among(_marks(sightings), recurring)
+        .groupBy(*_PAGE)
+        .agg(F.sort_array(F.collect_list("layout")).alias("marks"))
+        .select(*_PAGE, F.explode(F.array_append("marks", F.xxhash64("marks"))).alias("layout"))
+    )
+
+
+def _narrowest(candidates: DataFrame, layouts: DataFrame) -> DataFrame:
+    """Give each page that of its candidates among `layouts` which has the fewest pages."""
+    least = F.min(F.struct("layout_pages", "layout")).alias("least")
+    return _among(candidates, layouts).groupBy(*_PAGE).agg(least).select(*_PAGE, "least.*")
+
+
+def _deduce(
+    sightings: DataFrame, min_pages: int = _MIN_PAGES, min_share: float = _MIN_SHARE
+) -> DataFrame:
+    candidates = materialize(_candidates(sightings, _recurring(_marks(sightings), min_pages)))
+    layouts = _recurring(candidates, min_pages)
+    chosen = _narrowest(candidates, layouts).drop("page")
+    used = materialize(chosen.unionByName(layouts.where(F.col("layout") == _WHOLE_HOST)).distinct())
+    rarity = (-F.col("pages")).alias("rarity")
+    member = F.struct(rarity, "vector", "position", "token", "is_tag", "prose")
+    templates = (
+        sightings.where("count > 0")
+        .join(_among(candidates, used).hint("merge"), _PAGE)
+        .groupBy(*_LAYOUT, "layout_pages", "token", F.col("is_tag").cast("boolean").alias("is_tag"))
         .agg(
             F.count("*").alias("pages"),
             F.sum(F.hash("page", "count")).alias("vector"),
             F.sum("position").alias("position"),
             (F.sum("prose") / F.count("*")).alias("prose"),
         )
-        .where(F.col("pages") >= min_pages)
-    )
-    hosts = tokens.groupBy("host").agg(F.max("pages").alias("host_pages"))
-    rarity = (-F.col("pages")).alias("rarity")
-    member = F.struct(rarity, "vector", "position", "token", "is_tag", "prose")
-    return (
-        join_lookup(tokens, hosts, ["host"], spread_by="token")
-        .where(F.col("pages") >= min_share * F.col("host_pages"))
-        .groupBy("host")
+        .where(F.col("pages") >= F.greatest(F.lit(min_pages), min_share * F.col("layout_pages")))
+        .groupBy(*_LAYOUT)
         .agg(F.sort_array(F.collect_list(member)).alias("template"))
     )
+    return layouts.join(templates.hint("merge"), _LAYOUT, "left")
+
+
+def deduce_templates(
+    pages: DataFrame, min_pages: int = _MIN_PAGES, min_share: float = _MIN_SHARE
+) -> DataFrame:
+    """Return each `host` and `layout` with `min_pages` pages, its `layout_pages` and `template`.
+
+    A token belongs to the template if it is on `min_pages` pages and on `min_share` of the
+    layout's. So a template has at most `1 / min_share` times as many tokens as its average page.
+    It is null for a single mark whose pages all have a narrower layout.
+    """
+    return _deduce(_tokenised(pages), min_pages, min_share)
 
 
 def extract_main_text(pages: DataFrame, templates: DataFrame | None = None) -> DataFrame:
@@ -89,22 +150,27 @@ def extract_main_text(pages: DataFrame, templates: DataFrame | None = None) -> D
     Args:
         templates: From `deduce_templates`; by default they are deduced from `pages`.
     """
-    if templates is None:
-        templates = materialize(deduce_templates(pages))
+    sightings = _tokenised(pages)
+    templates = materialize(_deduce(sightings) if templates is None else templates)
+    deduced = templates.where("template IS NOT NULL")
+    layouts = _narrowest(_candidates(sightings, templates), deduced).drop("layout_pages")
 
-    parsed: dict[int | None, Template] = {}
+    parsed: dict[tuple, Template] = {}
 
-    def text_of(host: int | None, members: pa.ListScalar, markup: str) -> str:
-        if host not in parsed:
+    def text_of(layout: tuple, members: pa.ListScalar, markup: str) -> str:
+        if layout not in parsed:
             if len(parsed) == _MAX_PARSED_TEMPLATES:
                 parsed.clear()
-            parsed[host] = Template(members.as_py() or ())
-        return "\n".join(block.text for block in parsed[host].main_blocks(Page(markup)))
+            parsed[layout] = Template(members.as_py() or ())
+        return "\n".join(block.text for block in parsed[layout].main_blocks(Page(markup)))
 
     def extract(run: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        texts = map(text_of, run["host"].tolist(), run["template"], run["html"].tolist())
+        keys = zip(run["host"].tolist(), run["layout"].tolist(), strict=True)
+        texts = map(text_of, keys, run["template"], run["html"].tolist())
         yield run.select(["page_id", "url"]).append_column("text", pa.array(texts))
 
-    located = pages.select("page_id", "url", or_empty("html").alias("html"), _host())
+    located = pages.select("page_id", "url", or_empty("html").alias("html"), _host(), _page())
     schema = located.select("page_id", "url", F.col("url").alias("text")).schema
-    return map_runs(join_lookup(located, templates, ["host"], "page_id"), "html", extract, schema)
+    located = join_lookup(located, materialize(layouts), _PAGE, "page_id")
+    located = join_lookup(located, deduced.drop("layout_pages"), _LAYOUT, "page_id")
+    return map_runs(located, "html", extract, schema)

@@ -61,6 +61,7 @@ _MARKUP = re.compile(
     re.DOTALL | re.IGNORECASE | re.VERBOSE | re.ASCII,
 )
 _ATTRIBUTE = re.compile(r"""([\w-]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
+_LANGUAGE = re.compile(r"""\blang\s*=\s*["']?([\w-]+)""", re.IGNORECASE)
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _SERIAL_NUMBER = re.compile(r"\d{3,}|[-_]\d+")
 _NOT_SHOWN = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
@@ -153,6 +154,7 @@ class Page:
         self._open = [self.root]
         self._open_tags: Counter[str] = Counter()
         self._nameless_children: Counter[Role] = Counter()
+        self._language = ""
         self._read(markup)
         self.roles = list(self._roles.values())
         self._settle_kinds()
@@ -173,6 +175,17 @@ class Page:
         """The blocks that the markup doesn't rule out as part of the article."""
         return [block for block in self.blocks if block.role.kind == Kind.CONTENT]
 
+    def marks(self) -> set[int]:
+        """The tokens that tell layouts apart: language, named roles and boxes outside articles."""
+        marks, in_article = {self.root.token, _token(f"\nlang {self._language}", self.root)}, set()
+        for role in self.roles[1:]:
+            if role.parent.tag == "article" or role.parent in in_article:
+                in_article.add(role)
+            is_box = role.tag in CONTAINERS or role.kind > role.parent.kind
+            if role.is_named or (is_box and role not in in_article):
+                marks.add(role.token)
+        return marks
+
     def _read(self, markup: str) -> None:
         parts = _MARKUP.split(markup)
         run, linked, in_link = [parts[0]], [], False
@@ -206,6 +219,8 @@ class Page:
         ended = _ENDED_BY.get(tag, ())
         while (parent := self._open[-1]).tag in _ENDED_BY_ANY or parent.tag in ended:
             self._end(parent.tag)
+        if tag == "html" and (declared := _LANGUAGE.search(attributes)):
+            self._language = declared[1].lower()
         name, kind, hint = _describe(tag, attributes)
         # Only their place tells nameless layout boxes apart.
         place = 0

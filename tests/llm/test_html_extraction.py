@@ -6,7 +6,7 @@ import re
 import pytest
 
 from tarry.llm import jobs
-from tarry.llm.html_extraction import extract_main_text
+from tarry.llm.html_extraction import deduce_templates, extract_main_text
 from tarry.llm.html_page import Page
 from tarry.llm.html_template import Template
 from tarry.operators.skew import BROADCAST_LIMIT_SETTING, LANE_ROWS_SETTING
@@ -118,3 +118,43 @@ def test_the_sample_pages_give_their_articles(spark, medium_dir):
 
 def test_an_empty_table_has_no_text(spark):
     assert extracted(spark, []) == []
+
+
+def site(layout, numbers, about=0, words=20):
+    """Rows of one host, each with the text that is wanted of it."""
+    for number in numbers:
+        blocks = [prose(number * 9 + n, words) for n in range(1 + number % 4)]
+        markup = layout.format(
+            about=prose(9_000 + about, 300),
+            article="".join(f"<p>{block}</p>" for block in blocks),
+            comments=f"<div class=k5><b>reader</b><p>{prose(5_000 + number, 6)}</p></div>" * 3,
+        )
+        yield number, f"https://large.example/{number}", markup, "\n".join(blocks)
+
+
+def wrong_pages(spark, rows):
+    found = extracted(spark, [row[:3] for row in rows])
+    return [row[0] for row, page in zip(rows, found, strict=True) if page != (*row[:2], row[3])]
+
+
+@pytest.mark.parametrize("conf", [{}, AS_IF_HUGE], ids=["small", "as if huge"])
+def test_rare_layouts_of_a_large_host_have_their_own_templates(spark, conf):
+    named, nameless = LAYOUTS.values()
+    rows = [
+        *site(f"<html lang=en><body>{nameless}", range(150), words=200),
+        *site(f"<html lang=fr><body>{nameless}", range(150, 154), about=1),
+        *site(f"<html lang=en>{named}", range(154, 158), about=2),
+        *site(f"<html lang=en>{named}<div id=once></div>", [158], about=2),
+        *site(f"<html lang=en>{named}<table></table>", [159], about=2),
+    ]
+    with overridden(spark, conf):
+        assert wrong_pages(spark, rows) == []
+
+
+def test_templates_serve_pages_that_they_were_not_deduced_from(spark):
+    named, nameless = LAYOUTS.values()
+    schema = "page_id long, url string, html string, wanted string"
+    *seen, new = [*site(nameless, range(60)), *site(named, range(60, 65))]
+    templates = deduce_templates(table(spark, schema, seen))
+    found = extract_main_text(table(spark, schema, [new]), templates)
+    assert rows_of(found) == [(*new[:2], new[3])]
