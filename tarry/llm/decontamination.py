@@ -101,59 +101,74 @@ def _is_slot(token: Column) -> Column:
     return F.shiftright(token, 2) == 0
 
 
-def _with_windows(texts: DataFrame, widths: Column, max_width: int) -> DataFrame:
-    """Replace `tokens` by a row per window: its `start`, join `key`, `values` and `template`.
+def _has_word(template: Column) -> Column:
+    return ~(_is_slot(F.array_min(template)) & _is_slot(F.array_max(template)))
 
-    A window that is mostly slots, such as part of a table of numbers, says nothing as a template.
-    Its key is made from its values, so it matches only word for word.
+
+def _with_windows(texts: DataFrame, widths: Column, templates: Sequence[str]) -> DataFrame:
+    """Replace `tokens` by a row per window and join `key`, with `start`, `values` and `template`.
+
+    Each of `templates` gives a key. A window of slots alone, such as part of a table of numbers,
+    says nothing as a template. Its key is made from its values, so it matches only word for word.
     """
-    start, width = F.col("start"), F.col("width")
-    values, template = (F.slice(f"tokens.{p}", start + 1, width) for p in ("values", "template"))
-    slots = sum(
-        F.when((width > at) & _is_slot(F.get("tokens.template", start + at)), 1).otherwise(0)
-        for at in range(max_width)
-    )
-    key = F.when(2 * slots > width, F.xxhash64(values)).otherwise(F.xxhash64(template))
-    last_start = F.greatest(F.size("tokens.values") - width, F.lit(0))
+
+    def window(tokens: str) -> Column:
+        return F.slice(tokens, F.col("start") + 1, F.col("width"))
+
+    values = window("tokens.values")
+    keys = [
+        F.when(_has_word(template), F.xxhash64(template)).otherwise(F.xxhash64(values))
+        for template in map(window, templates)
+    ]
+    last_start = F.greatest(F.size("tokens.values") - F.col("width"), F.lit(0))
     return (
         texts.withColumn("width", F.explode(widths))
         .withColumn("start", F.explode(F.sequence(F.lit(0), last_start)))
-        .withColumns({"key": key, "values": values, "template": template})
+        .withColumn("key", F.explode(F.array(*keys)))
+        .withColumns({"values": values, "template": window("tokens.template")})
         .drop("tokens")
     )
 
 
 def _benchmark_windows(benchmark: DataFrame, settings: LeakSettings) -> DataFrame:
     """Index each item as written, in lower case and in title case, since case decides names."""
-    spellings = F.array_distinct(F.array("text", F.lower("text"), F.initcap("text")))
     items = materialize(
-        benchmark.select("item_id", F.explode(spellings).alias("text"))
+        benchmark.select("item_id", "text")
         .distinct()
         .select(
             "item_id",
             F.xxhash64("text").alias("spelling"),
             _canonical(F.col("text")).alias("tokens"),
+            _canonical(F.lower("text"))["template"].alias("lowered"),
+            _canonical(F.initcap("text"))["template"].alias("titled"),
         )
     ).withColumn("item_tokens", F.size("tokens.values"))
     long_enough = items.where(F.col("item_tokens") >= max(settings.min_item_tokens, 1))
     width = F.array(F.least("item_tokens", F.lit(settings.window)))
-    windows = _with_windows(long_enough, width, settings.window)
+    windows = _with_windows(long_enough, width, ["tokens.template", "lowered", "titled"])
+    windows = windows.drop("lowered", "titled").distinct()
     return materialize(windows.withColumnsRenamed({"start": "item_start", "values": "item_values"}))
 
 
 def _aligned_tokens(docs: DataFrame, index: DataFrame, widths: Sequence[int]) -> DataFrame:
     """Return each token of an item that a window covers, beside its counterpart in the document."""
     texts = docs.select("doc_id", F.explode(F.array(_canonical(F.col("text")))).alias("tokens"))
-    windows = _with_windows(texts, F.lit(list(widths)), max(widths))
+    windows = _with_windows(texts, F.lit(list(widths)), ["tokens.template"])
     windows = windows.select("doc_id", "start", "key", "values")
     if fits_broadcast(index):
         joined = windows.join(F.broadcast(index), "key")
     else:
         likely = materialize(prefilter(windows, ["key"], index.select("key")))
         joined = join_in_lanes(likely, index, ["key"], spread_by="doc_id")
+    # In title case plain words look like names, but only the item's own slots may be swapped.
+    agrees = F.transform(
+        "template",
+        lambda token, at: _is_slot(token) | (F.get("values", at) == F.get("item_values", at)),
+    )
     at = F.col("at")
     return (
-        joined.select("*", F.posexplode("values").alias("at", "value"))
+        joined.where(F.array_min(agrees))
+        .select("*", F.posexplode("values").alias("at", "value"))
         .groupBy(
             "doc_id",
             "item_id",

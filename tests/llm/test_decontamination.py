@@ -3,7 +3,7 @@
 import pytest
 
 from tarry.llm import jobs
-from tarry.llm.decontamination import flag_contaminated
+from tarry.llm.decontamination import find_leaks, flag_contaminated
 from tarry.operators.skew import BROADCAST_LIMIT_SETTING, LANE_ROWS_SETTING
 from tarry.session import overridden
 from tests.compare import rows_of
@@ -83,3 +83,29 @@ def test_empty_tables(spark):
     unchallenged = flag_contaminated(documents(spark, [(1, ORIGINAL)]), table(spark, ITEMS, []))
     assert unchallenged.collect() == [(1, False, 0, None, 0, False)]
     assert flag_contaminated(documents(spark, []), table(spark, ITEMS, BENCHMARK)).collect() == []
+
+
+def leaks(spark, items, texts):
+    """Each leak's text and item by number, its tokens, and whether other values were put in."""
+    found = find_leaks(documents(spark, enumerate(texts)), table(spark, ITEMS, enumerate(items)))
+    return rows_of(found.select("doc_id", "item_id", "matched_tokens", "reparameterised"))
+
+
+def test_questions_dense_in_slots_leak_with_other_values(spark):
+    money = "{} has ${}, {} has ${} and {} has ${}. How much do they have together?"
+    speed = "{} drives {} miles in {} hours. What is his speed?"
+    items = [
+        money.format("Ann", 5, "Bob", 7, "Carl", 9),
+        speed.format("Tom", 60, 2),
+        "name the tallest moon of ice",
+    ]
+    texts = [
+        money.format("Ann", 6, "Bob", 8, "Carl", 11),
+        speed.format("Tom", 90, 3),
+        speed.format("Kai", 90, 3),
+        speed.format("Kai", 90, 3).title(),
+        money.format("Kai", 6, "Kai", 8, "Kai", 11),
+        "Meet The Famous King Of Spain",
+    ]
+    wanted = [(0, 0, 19, True), (1, 1, 11, True), (2, 1, 11, True), (3, 1, 11, True)]
+    assert leaks(spark, items, texts) == wanted
