@@ -84,15 +84,28 @@ def _template_token(word: Column, value: Column) -> Column:
     )
 
 
+def _caseless_token(token: Column, value: Column) -> Column:
+    return F.when(token == _NAME, F.xxhash64(value)).otherwise(token)
+
+
 def _canonical(text: Column) -> Column:
-    """A struct of a text's lower-case token `values` and its `template`."""
+    """A struct of a text's lower-case token `values`, `template` and `caseless` template.
+
+    Case decides what is a name, so in the caseless template names are plain words.
+    """
+
+    def of_template(values: Column, template: Column) -> Column:
+        caseless = F.zip_with(template, values, _caseless_token)
+        return F.struct(
+            values.alias("values"), template.alias("template"), caseless.alias("caseless")
+        )
 
-    def both(words: Column, values: Column) -> Column:
+    def of_values(words: Column, values: Column) -> Column:
         template = F.zip_with(words, values, _template_token)
-        return F.struct(values.alias("values"), template.alias("template"))
+        return let(template, lambda template: of_template(values, template))
 
     def of_words(words: Column) -> Column:
-        return let(F.transform(words, F.lower), lambda values: both(words, values))
+        return let(F.transform(words, F.lower), lambda values: of_values(words, values))
 
     return let(F.regexp_extract_all(or_empty(text), F.lit(_TOKEN), 0), of_words)
 
@@ -108,30 +121,33 @@ def _has_word(template: Column) -> Column:
 def _with_windows(texts: DataFrame, widths: Column, templates: Sequence[str]) -> DataFrame:
     """Replace `tokens` by a row per window and join `key`, with `start`, `values` and `template`.
 
-    Each of `templates` gives a key. A window of slots alone, such as part of a table of numbers,
-    says nothing as a template. Its key is made from its values, so it matches only word for word.
+    Every window has a key that ignores case, and one for each of `templates` with a name there.
+    A window of slots alone, such as part of a table of numbers, says nothing as a template. Its
+    key is made from its values, so it matches only word for word.
     """
 
     def window(tokens: str) -> Column:
         return F.slice(tokens, F.col("start") + 1, F.col("width"))
 
-    values = window("tokens.values")
-    keys = [
-        F.when(_has_word(template), F.xxhash64(template)).otherwise(F.xxhash64(values))
+    values, caseless = window("tokens.values"), window("tokens.caseless")
+    any_case = F.when(_has_word(caseless), F.xxhash64(caseless)).otherwise(F.xxhash64(values))
+    any_names = [
+        F.when(F.array_contains(template, _NAME) & _has_word(template), F.xxhash64(template))
         for template in map(window, templates)
     ]
     last_start = F.greatest(F.size("tokens.values") - F.col("width"), F.lit(0))
     return (
         texts.withColumn("width", F.explode(widths))
         .withColumn("start", F.explode(F.sequence(F.lit(0), last_start)))
-        .withColumn("key", F.explode(F.array(*keys)))
+        .withColumn("key", F.explode(F.array(any_case, *any_names)))
+        .where(F.col("key").isNotNull())
         .withColumns({"values": values, "template": window("tokens.template")})
         .drop("tokens")
     )
 
 
 def _benchmark_windows(benchmark: DataFrame, settings: LeakSettings) -> DataFrame:
-    """Index each item as written, in lower case and in title case, since case decides names."""
+    """Index each item regardless of case, as written and in title case, since case decides names."""
     items = materialize(
         benchmark.select("item_id", "text")
         .distinct()
@@ -139,14 +155,13 @@ def _benchmark_windows(benchmark: DataFrame, settings: LeakSettings) -> DataFram
             "item_id",
             F.xxhash64("text").alias("spelling"),
             _canonical(F.col("text")).alias("tokens"),
-            _canonical(F.lower("text"))["template"].alias("lowered"),
             _canonical(F.initcap("text"))["template"].alias("titled"),
         )
     ).withColumn("item_tokens", F.size("tokens.values"))
     long_enough = items.where(F.col("item_tokens") >= max(settings.min_item_tokens, 1))
     width = F.array(F.least("item_tokens", F.lit(settings.window)))
-    windows = _with_windows(long_enough, width, ["tokens.template", "lowered", "titled"])
-    windows = windows.drop("lowered", "titled").distinct()
+    windows = _with_windows(long_enough, width, ["tokens.template", "titled"])
+    windows = windows.drop("titled").distinct()
     return materialize(windows.withColumnsRenamed({"start": "item_start", "values": "item_values"}))
 
 

@@ -109,3 +109,10 @@ def test_questions_dense_in_slots_leak_with_other_values(spark):
     ]
     wanted = [(0, 0, 19, True), (1, 1, 11, True), (2, 1, 11, True), (3, 1, 11, True)]
     assert leaks(spark, items, texts) == wanted
+
+
+def test_a_copy_leaks_in_any_mix_of_case(spark):
+    copy = "Who wrote the song that John Lennon sang in Paris for Yoko Ono in 1969"
+    texts = [copy, copy.replace("song", "Song").replace("Paris", "PARIS"), copy.replace("69", "71")]
+    wanted = [(text, item, 15, text == 2) for text in range(3) for item in range(2)]
+    assert leaks(spark, [copy.lower(), copy], texts) == wanted
