@@ -21,7 +21,10 @@ from tarry.workspace import materialize
 
 # A slot's place in a template holds its type; any other token's holds its hash.
 _NUMBER, _NAME, _UNIT = 1, 2, 3
-_TOKEN = r"[\p{L}\p{M}]+|[0-9]++(?:[.,][0-9]++)*+|[\p{N}\p{Sc}%°]"
+# Chinese and Japanese have no spaces between words, so each of their characters is a token.
+_HAN_OR_KANA = r"\x{3005}-\x{9FFF}\x{F900}-\x{FAFF}\x{FF66}-\x{FF9F}\x{20000}-\x{3FFFF}"
+_WORD = r"[\p{L}\p{M}&&[^" + _HAN_OR_KANA + r"]]+|\p{L}\p{M}*"
+_TOKEN = _WORD + r"|[0-9]++(?:[.,][0-9]++)*+|[\p{N}\p{Sc}%°]"
 _CAPITALISED = r"^\p{Lu}\p{M}*\p{Ll}"
 
 # English numbers that are spelt out.

@@ -116,3 +116,11 @@ def test_a_copy_leaks_in_any_mix_of_case(spark):
     texts = [copy, copy.replace("song", "Song").replace("Paris", "PARIS"), copy.replace("69", "71")]
     wanted = [(text, item, 15, text == 2) for text in range(3) for item in range(2)]
     assert leaks(spark, [copy.lower(), copy], texts) == wanted
+
+
+def test_chinese_and_japanese_items_leak(spark):
+    chinese = "小明有5个苹果，吃了2个，还剩下几个苹果？"
+    japanese = "このまちでいちばん高いビルはどれですか"
+    texts = [f"请问{chinese}", chinese.replace("5", "8"), f"さて{japanese}と聞いた", "你好，苹果"]
+    wanted = [(0, 0, 18, False), (1, 0, 18, True), (2, 1, 19, False)]
+    assert leaks(spark, [chinese, japanese, "你好"], texts) == wanted
