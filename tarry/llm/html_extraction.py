@@ -27,7 +27,7 @@ from tarry.operators.skew import join_lookup
 from tarry.workspace import materialize
 
 _HOST = r"^\s*(?:(?:[a-z][a-z0-9+.-]*:)?//)?(?:[^/?#@]*@)?([^/?#:\s]*)"
-_SIGHTINGS = ["host", "page", "token", "count", "position", "is_tag", "prose", "is_mark"]
+_SIGHTINGS = "host page token count position is_tag prose is_mark in_record".split()
 _PAGE, _LAYOUT = ["host", "page"], ["host", "layout"]
 # The mark that every page has: the token of its root.
 _WHOLE_HOST = 0
@@ -50,10 +50,11 @@ def _sightings(host: int, page_key: int, markup: str) -> Iterator[tuple[int, ...
     """Describe each distinct token and mark of a page by the columns of `_SIGHTINGS`."""
     page = Page(markup)
     prose = {role.token: total for role, total in page.totals(page.content()).items()}
+    records = {role.token for role in page.roles if role.in_record}
     counts, marks = Counter(page.tokens), page.marks()
     for position, token in enumerate([*counts, *(marks - counts.keys())]):
         traits = int(token in prose), prose.get(token, 0), int(token in marks)
-        yield host, page_key, token, counts[token], position, *traits
+        yield host, page_key, token, counts[token], position, *traits, int(token in records)
 
 
 def _tokenised(pages: DataFrame) -> DataFrame:
@@ -108,7 +109,7 @@ def _deduce(
     chosen = _narrowest(candidates, layouts).drop("page")
     used = materialize(chosen.unionByName(layouts.where(F.col("layout") == _WHOLE_HOST)).distinct())
     rarity = (-F.col("pages")).alias("rarity")
-    member = F.struct(rarity, "vector", "position", "token", "is_tag", "prose")
+    member = F.struct(rarity, "vector", "position", "token", "is_tag", "prose", "in_record")
     templates = (
         sightings.where("count > 0")
         .join(_among(candidates, used).hint("merge"), _PAGE)
@@ -118,6 +119,7 @@ def _deduce(
             F.sum(F.hash("page", "count")).alias("vector"),
             F.sum("position").alias("position"),
             (F.sum("prose") / F.count("*")).alias("prose"),
+            (F.max("in_record") == 1).alias("in_record"),
         )
         .where(F.col("pages") >= F.greatest(F.lit(min_pages), min_share * F.col("layout_pages")))
         .groupBy(*_LAYOUT)

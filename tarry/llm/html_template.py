@@ -1,7 +1,7 @@
 """A host's template, made of equivalence classes of tokens, and the text in its main slot."""
 
 import math
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from itertools import groupby
 from operator import itemgetter
 
@@ -20,15 +20,18 @@ class Template:
     """The frequent equivalence classes of one host.
 
     Args:
-        members: For each token its `token`, occurrence `vector`, `is_tag` and mean `prose`.
+        members: For each token its `token`, occurrence `vector`, `is_tag`, mean `prose` and
+            whether it is `in_record` on any page.
             A class's tokens are adjacent and in their usual order; commoner classes come first.
     """
 
     def __init__(self, members: Iterable[Mapping]) -> None:
         self._classes: list[list[int]] = []
         self._prose: dict[int, float] = {}
+        self._records: set[int] = set()
         for _, group in groupby(members, itemgetter("vector")):
             tokens = list(group)
+            self._records |= {member["token"] for member in tokens if member.get("in_record")}
             # Text that recurs without any markup of its own is quoted by articles.
             if any(member["is_tag"] for member in tokens):
                 self._classes.append([member["token"] for member in tokens])
@@ -80,7 +83,28 @@ class Template:
             for role, own in page.totals(content).items()
         }
         free = [block for block in page.blocks if block.token not in fixed]
-        return _blocks_within(page, _main_slot(page.root, varying), free)
+        slot = _main_slot(page.root, varying)
+        text = [block for block in content if block.token not in fixed]
+        total, listed = page.totals(text), page.totals(filter(self._is_in_record, text))
+        running = {role for role in page.roles if total[role] > 2 * listed[role]}
+        return _blocks_within(page, {slot, *_other_parts(slot, running, bool(fixed))}, free)
+
+    def _is_in_record(self, block: Block) -> bool:
+        return block.role.in_record or block.role.token in self._records
+
+
+def _containers(role: Role) -> list[Role]:
+    return [
+        child
+        for child in role.children
+        if child.kind == Kind.CONTENT and child.tag in CONTAINERS
+        if child.children or child.is_named or child.landmarks
+    ]
+
+
+def _is_whole_article(role: Role) -> bool:
+    holds_article = role.landmarks & {"article", "first article"}
+    return role.tag == "article" or (role.tag == "main" and not holds_article)
 
 
 def _main_slot(role: Role, varying: Mapping[Role, float]) -> Role:
@@ -89,13 +113,8 @@ def _main_slot(role: Role, varying: Mapping[Role, float]) -> Role:
     def pull(inner: Role) -> float:
         return (varying[inner] + 1) * math.prod(map(_LANDMARK_PULL.get, inner.landmarks)) - 1
 
-    while role.tag != "article":
-        containers = [
-            child
-            for child in role.children
-            if child.kind == Kind.CONTENT and child.tag in CONTAINERS
-            if child.children or child.is_named or child.landmarks
-        ]
+    while not _is_whole_article(role):
+        containers = _containers(role)
         best = max(containers, key=pull, default=None)
         rival = max((pull(child) for child in containers if child is not best), default=0)
         loose = max(varying[role] - sum(varying[child] for child in containers), 0)
@@ -105,13 +124,28 @@ def _main_slot(role: Role, varying: Mapping[Role, float]) -> Role:
     return role
 
 
-def _blocks_within(page: Page, slot: Role, blocks: Sequence[Block]) -> list[Block]:
-    """Keep the slot's own text, and the headline even if that stands in a header or above it."""
-    inside = {slot}
+def _other_parts(slot: Role, running: set[Role], has_template: bool) -> Iterator[Role]:
+    """Go up from `slot` to the article's bounds, and name the siblings with `running` text.
+
+    That is text which is neither constant, furniture nor mostly records. Without a template
+    nothing is known to vary, so there the containers must stand under one headline.
+    """
+    while slot.parent and slot.tag not in ("main", "article") and slot.landmarks <= {"h1"}:
+        containers = _containers(slot.parent)
+        beside = (child for child in slot.parent.children if child is not slot)
+        if has_template or any("h1" in child.landmarks and child in running for child in beside):
+            yield from (role for role in containers if role is not slot and role in running)
+        slot = slot.parent
+
+
+def _blocks_within(page: Page, slots: set[Role], blocks: Sequence[Block]) -> list[Block]:
+    """Keep the slots' own text, and the headline even if that stands in a header or above them."""
+    inside = set(slots)
     for role in page.roles:
         if role.parent in inside:
             inside.add(role)
-    headline_kind = Kind.CONTENT if slot.tag in ("", "html", "body") else Kind.HEADER
+    is_whole_page = any(slot.tag in ("", "html", "body") for slot in slots)
+    headline_kind = Kind.CONTENT if is_whole_page else Kind.HEADER
     kept, headline_above = [], []
     for block in blocks:
         role = block.role

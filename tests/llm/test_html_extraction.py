@@ -158,3 +158,29 @@ def test_templates_serve_pages_that_they_were_not_deduced_from(spark):
     templates = deduce_templates(table(spark, schema, seen))
     found = extract_main_text(table(spark, schema, [new]), templates)
     assert rows_of(found) == [(*new[:2], new[3])]
+
+
+@pytest.mark.parametrize("tag", ["main", "div"])
+def test_an_article_in_sibling_containers_is_kept_whole(tag):
+    long, short = prose(1, 90), prose(2, 40)
+    page = Page(f"<{tag}><h1>T</h1><div><p>{long}</div><div><p>{short}</div></{tag}>")
+    assert [block.text for block in Template([]).main_blocks(page)] == ["T", long, short]
+
+
+def test_varying_siblings_of_the_main_slot_are_kept_but_comments_are_not(spark):
+    rows = []
+    for number in range(9):
+        lead, body, end = (prose(number * 9 + n, words) for n, words in enumerate((15, 90, 40)))
+        comment = f"<div class=k6><b>reader</b><p>{prose(500 + number, 9)}</p></div>"
+        markup = (
+            f"<div class=k1><p>{prose(999, 300)}</div><div class=k2><p>{lead}</div>"
+            f"<div class=k3><p>{body}</div><div class=k4><p>{end}</div>"
+            f"<div class=k5><h3>{number} likes</h3>{comment * (1 + number % 3)}</div>"
+        )
+        rows.append((number, f"https://split.example/{number}", markup, f"{lead}\n{body}\n{end}"))
+    assert wrong_pages(spark, rows) == []
+
+
+def test_no_part_of_an_article_is_sought_outside_main():
+    page = Page("<div><h1>T</h1><p>no</div><main><article><p>a</article><p>" + "b" * 99 + "</main>")
+    assert [block.text for block in Template([]).main_blocks(page)] == ["T", "a", "b" * 99]
