@@ -15,8 +15,9 @@ from tarry.functions.store_text import dwell_key
 from tarry.settings import KEY, StreamSettings
 from tarry.streaming.combine import pack_pings
 from tarry.streaming.folding import unfold
+from tarry.streaming.key_group import FIRST_BOUND, RECORD_FIELDS, STATE_SCHEMA
 from tarry.streaming.key_state import SAVED_BATCH
-from tarry.streaming.state_step import STATE_SCHEMA, UPDATE_SCHEMA, StateStep
+from tarry.streaming.state_step import UPDATE_SCHEMA, StateStep
 
 _PING_COUNTS = ["accepted_pings", "expired_pings"]
 TOTALS_COLUMNS = [*KEY, "stay_ms", "max_event_ms", *_PING_COUNTS, "restored", "visits"]
@@ -142,6 +143,25 @@ def changes_of(updates: DataFrame) -> DataFrame:
     return updates.select(*KEY, _as_rows("changes", *columns))
 
 
+def _key_states(entries: DataFrame) -> DataFrame:
+    """Open the entries of the state store, each a `KeyGroup`, into one row per key."""
+    store_keys = F.from_json("store_keys", "array<string>").alias("store_key")
+    store_key, record = F.col("store_key"), F.col("record")
+    id_length, visits = record[0].cast("int"), ((F.size(record) - FIRST_BOUND) / 2).cast("int")
+    return (
+        entries.select("value.groupState.*")
+        .select(F.inline(F.arrays_zip(store_keys, F.split("lines", "\n").alias("line"))))
+        .select(store_key, F.explode(F.from_json("line", "array<array<bigint>>")).alias("record"))
+        .select(
+            F.left(store_key, id_length).alias("id"),
+            F.substr(store_key, id_length + 2).alias("mac"),
+            *(record[place].alias(name) for place, name in enumerate(RECORD_FIELDS, 1)),
+            F.slice(record, FIRST_BOUND + 1, visits).alias("starts"),
+            F.slice(record, FIRST_BOUND + 1 + visits, visits).alias("ends"),
+        )
+    )
+
+
 def as_saved_states(entries: DataFrame, gap_ms: int) -> DataFrame:
     """Turn the entries of the state store into saved states, from which a new job can start.
 
@@ -152,8 +172,7 @@ def as_saved_states(entries: DataFrame, gap_ms: int) -> DataFrame:
     def times_along(start: Column, end: Column) -> Column:
         return F.array_union(F.sequence(start, end, F.lit(gap_ms)), F.array(end))
 
-    columns = entries.select("value.groupState.*")
-    return columns.select(F.inline(F.arrays_zip(*columns.columns))).select(
+    return _key_states(entries).select(
         *KEY,
         F.flatten(F.zip_with("starts", "ends", times_along)).alias("times"),
         "stay_ms",

@@ -17,24 +17,10 @@ import numpy as np
 # The batch in which saved history arrives, before any ping.
 SAVED_BATCH = -(2**63)
 
-STATE_FIELDS = {
-    "starts": "array<bigint>",
-    "ends": "array<bigint>",
-    "stay_ms": "bigint",
-    "visits": "bigint",
-    "max_event_ms": "bigint",
-    "batch_id": "bigint",
-    "mark_ms": "bigint",
-    "accepted_pings": "bigint",
-    "expired_pings": "bigint",
-    "restored": "boolean",
-    "heard_ms": "bigint",
-}
-
 
 @dataclass
 class KeyState:
-    """The `STATE_FIELDS` of one key. A time of 0 stands for none.
+    """What is remembered of one key. A time of 0 stands for none.
 
     `batch_id` is the key's latest batch and `mark_ms` its greatest time before that batch, kept
     so that a batch is judged the same way if it is split over two triggers. `heard_ms` is the

@@ -1,10 +1,9 @@
 """The function that Spark calls with one entry of the state store and that entry's new rows.
 
-An entry is a small table, one array per column, of the keys that hash to one group. Keys that share
-a store key are always in the same group.
+An entry is a `KeyGroup`: the keys that hash to one group. Keys that share a store key are always in
+the same group.
 """
 
-from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from itertools import chain, pairwise
@@ -15,11 +14,9 @@ import pandas as pd
 from pyspark.sql.streaming.state import GroupState
 
 from tarry.streaming.folding import summary_of, unfold
-from tarry.streaming.key_state import STATE_FIELDS, KeyState, absorb
+from tarry.streaming.key_group import Key, KeyGroup
+from tarry.streaming.key_state import KeyState, absorb
 
-STATE_SCHEMA = "id array<string>, mac array<string>, " + ", ".join(
-    f"{name} array<{kind}>" for name, kind in STATE_FIELDS.items()
-)
 UPDATE_SCHEMA = (
     "id string, mac string, stay_ms bigint, max_event_ms bigint, accepted_pings bigint,"
     " expired_pings bigint, restored boolean, visits bigint, is_new boolean, first_batch_id bigint,"
@@ -29,8 +26,6 @@ UPDATE_SCHEMA = (
 # One wild clock can expire all of a hot key's pings, so they are spread over several rows.
 _EXPIRED_PER_ROW = 10_000
 
-Key = tuple[str, str]
-
 
 class Update(NamedTuple):
     """A row of `UPDATE_SCHEMA`: a key's new totals, some of its `expired` pings, or a `note`.
@@ -97,15 +92,6 @@ class _Input:
         return list(indices), np.vstack((owners, np.concatenate(self.packs, axis=1)))
 
 
-def _load(entry: GroupState) -> dict[Key, KeyState]:
-    return {row[:2]: KeyState(*row[2:]) for row in zip(*(entry.getOption or ()), strict=True)}
-
-
-def _save(entry: GroupState, states: dict[Key, KeyState]) -> None:
-    rows = [(*key, *vars(state).values()) for key, state in states.items()]
-    entry.update(tuple(list(column) for column in zip(*rows, strict=True)))
-
-
 def _split_by_key(table: np.ndarray, key_count: int) -> list[np.ndarray]:
     borders = table[0].searchsorted(np.arange(key_count + 1)).tolist()
     return [table[1:, first:until] for first, until in pairwise(borders)]
@@ -138,36 +124,39 @@ class StateStep:
             for chunk in chunks:
                 yield _as_frame([Update(note=note) for note in chunk["note"].values])
         elif entry.hasTimedOut:
-            self._keep(entry, _load(entry), heard=[])
+            self._keep(entry, KeyGroup(*entry.get), heard=[])
         else:
-            states, new = _load(entry), _Input()
+            known, new = KeyGroup(*(entry.getOption or ())), _Input()
             for chunk in chunks:
                 new.add(chunk)
-            updates = list(self._update(states, new))
-            self._keep(entry, states, heard=new.owners)
+            updates = list(self._update(known, new))
+            self._keep(entry, known, heard=new.owners)
             yield _as_frame(updates)
 
-    def _keep(self, entry: GroupState, states: dict[Key, KeyState], heard: list[Key]) -> None:
+    def _keep(self, entry: GroupState, known: KeyGroup, heard: list[Key]) -> None:
         """Save the states, but for those that have been idle for too long."""
         if self.idle_ttl_ms is None:
-            _save(entry, states)
+            entry.update(known.as_entry())
             return
         now = entry.getCurrentProcessingTimeMs()
         for key in heard:
-            states[key].heard_ms = now
+            known.sharing("-".join(key))[key].heard_ms = now
         horizon = now - self.idle_ttl_ms
-        if active := {key: state for key, state in states.items() if state.heard_ms > horizon}:
-            _save(entry, active)
-            entry.setTimeoutDuration(min(state.heard_ms for state in active.values()) - horizon)
+        if (longest_idle := known.forget_idle(horizon)) is not None:
+            entry.update(known.as_entry())
+            entry.setTimeoutDuration(longest_idle - horizon)
         else:
             entry.remove()
 
-    def _update(self, states: dict[Key, KeyState], new: _Input) -> Iterator[Update]:
-        before = {key: (state.stay_ms, state.visits) for key, state in states.items()}
+    def _update(self, known: KeyGroup, new: _Input) -> Iterator[Update]:
+        sharing = {key: known.sharing("-".join(key)) for key in dict.fromkeys(new.owners)}
+        earlier = ((key, peers[key]) for key, peers in sharing.items() if key in peers)
+        before = {key: (state.stay_ms, state.visits) for key, state in earlier}
+        states = {key: peers.setdefault(key, KeyState()) for key, peers in sharing.items()}
         if new.folds:
             yield from self._settle_folds(states, new)
         keys, pings = new.keys_and_pings()
-        touched = [states.setdefault(key, KeyState()) for key in keys]
+        touched = [states[key] for key in keys]
         for key, (stay_ms, visits, accepted, expired) in new.carried.items():
             state = states[key]
             state.stay_ms, state.visits, state.restored = stay_ms, visits, True
@@ -177,9 +166,10 @@ class StateStep:
         np.minimum.at(first_batches, pings[0], pings[1])
         tables = absorb(touched, pings, self.gap_ms, self.retention_ms)
 
-        store_ms = Counter()
-        for key, state in states.items():
-            store_ms["-".join(key)] += state.stay_ms
+        store_ms = {
+            "-".join(key): sum(state.stay_ms for state in peers.values())
+            for key, peers in sharing.items()
+        }
         per_key = first_batches.tolist(), *(_split_by_key(table, len(keys)) for table in tables)
         for key, state, first_batch, changes, expired in zip(keys, touched, *per_key, strict=True):
             stay_before, visits_before = before.get(key, (0, 0))
@@ -205,7 +195,7 @@ class StateStep:
         """Count the folds that are surely accepted or expired, and open the others into `new`."""
         newest = new.newest_times({key for key, _ in new.folds})
         for key, folded in new.folds:
-            state, summary = states.setdefault(key, KeyState()), summary_of(folded)
+            state, summary = states[key], summary_of(folded)
             highest_mark = max(state.max_event_ms, newest[key])
             horizon = highest_mark - self.retention_ms
             if summary.from_ms >= horizon:
