@@ -8,7 +8,7 @@ from tarry.functions.store_text import dwell_key
 from tarry.operators.dwell import gaps
 from tarry.operators.marginal import with_added_dwell
 from tarry.operators.running import following, sum_before, with_running
-from tarry.operators.skew import join_lookup, prefilter
+from tarry.operators.skew import deal_out, join_lookup, prefilter, tasks_for
 from tarry.operators.stretches import with_full_stretch
 from tarry.operators.visits import dwell_of_subsets, merge_spans, time_cells
 from tarry.settings import GAP_MS, KEY
@@ -16,19 +16,33 @@ from tarry.workspace import materialize
 
 VISIT_KEY = [*KEY, "start_ms"]
 _AS_OF_BLOCK_US = 30 * MINUTE_MS * 1_000
+_LANES_PER_BATCH = 16
 
 
-def _added_per_arrival(pings: DataFrame, arrival: str, gap_ms: int) -> DataFrame:
+def _added_per_arrival(cells: DataFrame, arrival: str, gap_ms: int) -> DataFrame:
     """Give the dwell that each cell's pings add with each value of the `arrival` column."""
-    cells = time_cells(pings, gap_ms=gap_ms, split_by=[arrival]).drop("distinct_times")
+    cells = cells.select(*KEY, arrival, "start_ms", "end_ms")
     return with_added_dwell(cells, KEY, [arrival, "start_ms"], gap_ms, ("start_ms", "end_ms"))
 
 
+def _cells_per_batch(pings: DataFrame, gap_ms: int) -> DataFrame:
+    """Reduce pings to the time cells of each batch, which are nearly as many as the pings.
+
+    So a large table is dealt out before it is grouped. Lanes keep a flood within one batch from
+    meeting in one task; a cell then comes in several parts, which together add the same dwell.
+    """
+    if tasks_for(pings) is None:
+        return time_cells(pings, gap_ms=gap_ms, split_by=["batch_id"])
+    lane, parts = F.spark_partition_id() % _LANES_PER_BATCH, ["batch_id", "lane"]
+    in_lanes = pings.select(*KEY, "batch_id", "event_ms", lane.alias("lane"))
+    return time_cells(deal_out(in_lanes, *KEY, *parts), gap_ms=gap_ms, split_by=parts)
+
+
 def running_totals(pings: DataFrame, gap_ms: int = GAP_MS) -> DataFrame:
     """Give each key's total after each of its batches, and the batch until which it holds."""
+    added = _added_per_arrival(_cells_per_batch(pings, gap_ms), "batch_id", gap_ms)
     per_batch = (
-        with_full_stretch(_added_per_arrival(pings, "batch_id", gap_ms))
-        .repartition(*KEY, "stretch")
+        deal_out(with_full_stretch(added), *KEY, "stretch")
         .groupBy(*KEY, "stretch", "batch_id")
         .agg(F.sum("added_ms").alias("added_ms"))
     )
@@ -57,7 +71,7 @@ def daily_snapshots(pings: DataFrame, gap_ms: int = GAP_MS) -> DataFrame:
         return (day >= F.col("day")) & (F.col("next_day").isNull() | (day < F.col("next_day")))
 
     return (
-        _added_per_arrival(pings, "day", gap_ms)
+        _added_per_arrival(time_cells(pings, gap_ms=gap_ms, split_by=["day"]), "day", gap_ms)
         .repartition(*KEY)
         .groupBy(*KEY, "day")
         .agg(F.sum("added_ms").alias("added_ms"))

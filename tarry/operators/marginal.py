@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tarry.functions.clock import bucket
 from tarry.functions.gaps import counted
+from tarry.operators.skew import deal_out
 from tarry.settings import GAP_MS
 
 _CELLS_PER_ZONE = 16
@@ -41,12 +42,8 @@ def with_added_dwell(
     start, end = (F.col(name) for name in span)
     cell, last, first = F.col("cell"), F.col("last_on_left"), F.col("first_on_right")
     zones = F.sequence(bucket(cell - 1, _CELLS_PER_ZONE), bucket(cell + 1, _CELLS_PER_ZONE))
-    rows = (
-        arrivals.withColumn("cell", bucket(start, gap_ms))
-        .withColumn("zone", F.explode(zones))
-        .repartition(*keys, "zone")
-        .withColumn("added_ms", F.lit(0))
-    )
+    zoned = arrivals.withColumn("cell", bucket(start, gap_ms)).withColumn("zone", F.explode(zones))
+    rows = deal_out(zoned, *keys, "zone").withColumn("added_ms", F.lit(0))
     for parity in (0, 1):
         on_left = (cell + parity) % 2 == 0
         left_end, right_start = F.when(on_left, end), F.when(~on_left, start)

@@ -96,6 +96,23 @@ def test_corrections_scan_the_pings_at_most_twice(spark, small_dir, tmp_path, na
     assert 1 <= "".join(work.plans).count("/pings.parquet") <= 2
 
 
+@pytest.mark.parametrize("columns", [ONE_KEY, ONE_BURST, ONE_PING])
+def test_running_totals_take_more_tasks_for_more_input(spark, tmp_path, columns):
+    folder = tmp_path / "pings"
+    flood(spark, columns).repartition(16).write.parquet(str(folder))
+    pings = spark.read.parquet(str(folder))
+    wanted = rows_of(history.running_totals(pings))
+    size = sum(file.stat().st_size for file in folder.glob("*.parquet"))
+    conf = {
+        skew.TASK_BYTES_SETTING: str(size // (32 + spark.sparkContext.defaultParallelism)),
+        "spark.sql.files.minPartitionNum": "16",
+        "spark.sql.shuffle.partitions": "2",
+    }
+    with overridden(spark, conf), recorded(spark, tmp_path) as work:
+        assert rows_of(history.running_totals(pings)) == wanted
+    assert 0 < max(work.shuffled_rows) < 0.3 * ROWS
+
+
 @pytest.mark.parametrize("key", ["home", None])
 def test_a_crowded_join_key_is_spread_over_the_tasks(spark, key):
     rows = flood(spark, ONE_PING).withColumn("id", F.lit(key).cast("string"))
