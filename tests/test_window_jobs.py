@@ -1,5 +1,8 @@
 """The event-time jobs let go of old state, resume cleanly and never drop an admitted ping."""
 
+import random
+from collections import defaultdict
+
 import pytest
 
 from tarry.functions.clock import DAY_MS, MINUTE_MS
@@ -81,3 +84,41 @@ def test_traffic_counts_a_late_ping_in_its_own_windows_and_then_releases_them(fe
     assert len(windows) == 15
     # The last ping's five windows start in two spans.
     assert read_state(store).count() == 2
+
+
+def test_traffic_takes_no_row_of_state_per_ping_and_releases_old_blocks(feed, store):
+    feed.add([ping(n, str(n % 50), DAY_MS + 5 * MINUTE_MS + 100 * n) for n in range(2_000)])
+    settings = StreamSettings(state_partitions=2, expected_rows=2_000)
+    query = window_jobs.start_page_traffic(feed.stream(), store, settings)
+    query.awaitTermination()
+    steps = [step for trigger in query.recentProgress for step in trigger.stateOperators]
+    # One block in two lanes, and two spans.
+    assert sum(step.numRowsUpdated for step in steps) == 4
+
+    feed.add([ping(2_000, "c", 3 * DAY_MS)])
+    query = window_jobs.start_page_traffic(feed.stream(), store, SETTINGS)
+    query.awaitTermination()
+    later = [step for trigger in query.recentProgress for step in trigger.stateOperators]
+    assert sum(step.numRowsRemoved for step in later) == 4
+
+
+@pytest.mark.parametrize(("slide_ms", "slides"), [(MINUTE_MS, 5), (7_001, 1)])
+def test_traffic_is_exact_for_resent_late_and_early_pings(feed, store, slide_ms, slides):
+    rng, heard, sent = random.Random(0), defaultdict(set), [("home", "c", 1)]
+    delays = (-DAY_MS, -MAX_AHEAD_MS, 0, 0, 1, GAP_MS, RETENTION_MS, RETENTION_MS + 1)
+    for first in range(0, 800, 160):
+        rows = []
+        for now in range(first * MINUTE_MS, (first + 160) * MINUTE_MS, 20_000):
+            key = rng.choice(("home", "书店")), rng.choice("cde")
+            sent.append((*key, max(1, now - rng.choice(delays))))
+            for page, device, time in (sent[-1], rng.choice(sent)):
+                rows.append((page, device, time, moment(now), len(rows)))
+                if -MAX_AHEAD_MS <= now - time <= RETENTION_MS:
+                    for back in range(slides):
+                        heard[page, (time // slide_ms - back) * slide_ms].add((device, time))
+        feed.add(rows)
+    job = feed.stream(), store, SETTINGS
+    window_jobs.start_page_traffic(*job, slide_ms, slides).awaitTermination()
+    assert rows_of(store.read("traffic")) == sorted(
+        (*window, len(dict(pings)), len(pings)) for window, pings in heard.items()
+    )
