@@ -51,6 +51,7 @@ def track_dwell(
     settings: StreamSettings,
     saved_states: DataFrame | None = None,
     with_changes: bool = False,
+    reaching_ms: int | None = None,
 ) -> DataFrame:
     """Keep each key's dwell over a stream of usable pings that arrive by `batch_id`.
 
@@ -61,9 +62,10 @@ def track_dwell(
         settings: With their state layout filled in.
         saved_states: A stream of saved states that all arrive in the first trigger.
         with_changes: Also report what each batch added to a key.
+        reaching_ms: Of those changes, report only the one that takes a key's dwell this far.
     """
     packed = pack_pings(pings, KEY, settings).select(*KEY, "pings", "fold")
-    return track_packed(packed, settings, saved_states, with_changes)
+    return track_packed(packed, settings, saved_states, with_changes, reaching_ms)
 
 
 def track_packed(
@@ -71,6 +73,7 @@ def track_packed(
     settings: StreamSettings,
     saved_states: DataFrame | None = None,
     with_changes: bool = False,
+    reaching_ms: int | None = None,
 ) -> DataFrame:
     """Do as `track_dwell` does, with the `pings` and `fold` per key that `pack_pings` makes.
 
@@ -84,12 +87,13 @@ def track_packed(
         lanes = _NOTE_GROUPS_PER_CORE * packed.sparkSession.sparkContext.defaultParallelism
         note_group = -1 - F.pmod(F.hash("note"), lanes)
         group = F.when(F.col("note").isNull(), group).otherwise(note_group)
+    rule = settings.gap_ms, settings.retention_ms, settings.idle_ttl_ms
     keeps_keys = settings.idle_ttl_ms is None
     return (
         packed.withColumn("key_group", group)
         .groupBy("key_group")
         .applyInPandasWithState(
-            StateStep(settings.gap_ms, settings.retention_ms, settings.idle_ttl_ms, with_changes),
+            StateStep(*rule, with_changes, reaching_ms),
             UPDATE_SCHEMA,
             STATE_SCHEMA,
             "append",

@@ -8,7 +8,7 @@ runs are then merged one by one, so a key that sends millions of pings costs lit
 """
 
 from bisect import bisect_left, bisect_right
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
 from typing import NamedTuple
 
@@ -16,6 +16,8 @@ import numpy as np
 
 # The batch in which saved history arrives, before any ping.
 SAVED_BATCH = -(2**63)
+# Judging a ping takes some thirty numbers of scratch space, so only so many are judged at once.
+_PINGS_PER_SLICE = 32_768
 
 
 @dataclass
@@ -73,7 +75,11 @@ class _Arrivals(NamedTuple):
 
 
 def absorb(
-    states: Sequence[KeyState], pings: np.ndarray, gap_ms: int, retention_ms: int
+    states: Sequence[KeyState],
+    pings: np.ndarray,
+    gap_ms: int,
+    retention_ms: int,
+    reaching_ms: int | None = None,
 ) -> tuple[np.ndarray, np.ndarray]:
     """Take pings, in any order, into `states`.
 
@@ -82,11 +88,43 @@ def absorb(
 
     Args:
         pings: The columns key, batch, time and copies.
+        reaching_ms: Of the batches that raise a total, list only the one that takes it this far.
 
     Returns:
         The batches that raised a total, as key, batch, in-order rise, late rise and new total,
         and the expired pings, as key, batch, time, copies and mark. Both are sorted by key.
     """
+    results = []
+    for part in _slices(states, pings):
+        changes, expired = _absorb_slice(states, part, gap_ms, retention_ms)
+        if reaching_ms is not None:
+            *_, in_order_ms, late_ms, stay_ms = changes
+            was_short = stay_ms - in_order_ms - late_ms < reaching_ms
+            changes = changes[:, was_short & (stay_ms >= reaching_ms)]
+        results.append((changes, expired))
+    changes, expired = (np.hstack(tables) for tables in zip(*results, strict=True))
+    return _sorted_by_key(changes), _sorted_by_key(expired)
+
+
+def _sorted_by_key(table: np.ndarray) -> np.ndarray:
+    return table[:, table[0].argsort(kind="stable")]
+
+
+def _slices(states: Sequence[KeyState], pings: np.ndarray) -> Iterator[np.ndarray]:
+    """Cut pings into runs of whole batches, the earliest first."""
+    if pings.shape[1] <= _PINGS_PER_SLICE:
+        yield pings
+        return
+    batch = np.maximum(pings[1], np.array([state.batch_id for state in states])[pings[0]])
+    order = batch.argsort()
+    batch.sort()
+    for rows in np.split(order, np.unique(batch.searchsorted(batch[::_PINGS_PER_SLICE]))[1:]):
+        yield pings[:, rows]
+
+
+def _absorb_slice(
+    states: Sequence[KeyState], pings: np.ndarray, gap_ms: int, retention_ms: int
+) -> tuple[np.ndarray, np.ndarray]:
     stay_before = np.array([state.stay_ms for state in states])
     arrivals = _line_up(states, pings)
     is_expired = arrivals.mark - arrivals.time > retention_ms

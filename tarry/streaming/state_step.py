@@ -85,11 +85,14 @@ class _Input:
         return newest
 
     def keys_and_pings(self) -> tuple[list[Key], np.ndarray]:
-        """Return the distinct keys, and all pings as one table that refers to them by index."""
+        """Return the distinct keys, and move all pings to a table that refers to them by index."""
         indices = {key: index for index, key in enumerate(dict.fromkeys(self.owners))}
         sizes = [pack.shape[1] for pack in self.packs]
-        owners = np.repeat([indices[key] for key in self.owners], sizes)
-        return list(indices), np.vstack((owners, np.concatenate(self.packs, axis=1)))
+        table = np.empty((4, sum(sizes)), np.int64)
+        table[0] = np.repeat([indices[key] for key in self.owners], sizes)
+        np.concatenate(self.packs, axis=1, out=table[1:])
+        self.packs.clear()
+        return list(indices), table
 
 
 def _split_by_key(table: np.ndarray, key_count: int) -> list[np.ndarray]:
@@ -110,12 +113,15 @@ class StateStep:
     A pack lists its pings' batches, then their times, then their copies. A row that restores
     saved state has `carried`: the dwell, visits, accepted and expired pings that its pack lacks.
     Rows in a negative group have only a `note`, which is passed on.
+
+    With `reaching_ms`, only the change that takes a key's dwell that far is listed.
     """
 
     gap_ms: int
     retention_ms: int
     idle_ttl_ms: int | None
     with_changes: bool
+    reaching_ms: int | None = None
 
     def __call__(
         self, group: tuple[int], chunks: Iterator[pd.DataFrame], entry: GroupState
@@ -164,7 +170,7 @@ class StateStep:
             state.expired_pings += expired
         first_batches = np.full(len(keys), np.iinfo(np.int64).max)
         np.minimum.at(first_batches, pings[0], pings[1])
-        tables = absorb(touched, pings, self.gap_ms, self.retention_ms)
+        tables = absorb(touched, pings, self.gap_ms, self.retention_ms, self.reaching_ms)
 
         store_ms = {
             "-".join(key): sum(state.stay_ms for state in peers.values())

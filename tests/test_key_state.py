@@ -1,6 +1,8 @@
 """Keys' states against the plain rule, for any batches cut into triggers anywhere."""
 
+import tracemalloc
 from itertools import chain, pairwise
+from unittest.mock import patch
 
 import numpy as np
 from hypothesis import given, settings
@@ -94,3 +96,28 @@ def test_a_straggler_from_an_earlier_batch_is_judged_with_the_latest():
     state = KeyState()
     take_in([state], [(1, 0, 50), (2, 0, 90)])
     assert take_in([state], [(0, 0, 29), (0, 0, 48)]) == [[[0, 2, 0, 2, 2]], [[0, 2, 29, 1, 50]]]
+
+
+@THOROUGH
+@given(BATCHES_PER_KEY, BATCHES_PER_KEY, st.integers(1, 20))
+def test_slices_change_no_result_even_with_stragglers(earlier, later, slice_size):
+    whole, sliced = ([KeyState() for _ in range(3)] for _ in range(2))
+    for pings in map(by_batch, (earlier, later)):
+        wanted = take_in(whole, pings)
+        with patch("tarry.streaming.key_state._PINGS_PER_SLICE", slice_size):
+            assert take_in(sliced, pings) == wanted
+        assert sliced == whole
+
+
+def test_finding_a_busy_keys_alert_takes_less_memory_than_its_pings():
+    number = np.arange(1_000_000)
+    pings, state = np.array((number * 0, number, 1 + 2 * number, number * 0 + 1)), KeyState()
+    tracemalloc.start()
+    try:
+        changes, _expired = absorb([state], pings, GAP, RETENTION, reaching_ms=1_000_000)
+        _now, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert changes.T.tolist() == [[0, 500_000, 2, 0, 1_000_000]]
+    assert state.stay_ms == 1_999_998
+    assert peak < pings.nbytes
