@@ -1,18 +1,23 @@
 """A key that floods the stream is reduced before the shuffle, and no result changes for it."""
 
 import random
+import re
 from collections import Counter
+from itertools import groupby
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
 from tarry.functions.clock import DAY_MS
+from tarry.plans.stream_run import BY_BATCH, StreamRun
 from tarry.settings import GAP_MS, KEY, RETENTION_MS, StreamSettings
 from tarry.streaming import ping_jobs
 from tarry.streaming.combine import pack_pings
 from tarry.streaming.folding import fold, summary_of, unfold
 from tests import brute_force
 from tests.compare import rows_of
+from tests.event_log import recorded
 
 SETTINGS = StreamSettings(state_partitions=2)
 NOON = DAY_MS // 2
@@ -86,3 +91,18 @@ def test_a_flood_crosses_the_shuffle_as_two_pings_and_a_small_fold(spark):
     )
     (pack,) = pack_pings(flood, KEY, SETTINGS).collect()
     assert pack.event_ms == [1, 10_000] and len(pack.fold) < 5_000
+
+
+def test_a_replay_puts_each_keys_pings_together_without_comparing_texts(spark, tmp_path):
+    pings = spark.range(900).selectExpr(
+        "id ping_id", "id batch_id", "'home' id", "string(id % 3) mac", "1 + id % 101 event_ms"
+    )
+    with recorded(spark, tmp_path) as work:
+        StreamRun(spark, "", str(tmp_path / "output"), SETTINGS).pings(BY_BATCH, pings)
+    sorts = re.findall(r"\) Sort\nInput.*\nArguments: (.*)", "".join(work.plans))
+    assert [sort.count(" ASC ") for sort in sorts] == [1]
+    files = [pq.read_table(file).to_pylist() for file in tmp_path.rglob("*.parquet")]
+    assert sum(map(len, files)) == 900
+    for rows in files:
+        runs = [[row["event_ms"] for row in run] for _, run in groupby(rows, lambda r: r["mac"])]
+        assert len(runs) == 3 and all(run == sorted(run) for run in runs)
